@@ -40,11 +40,9 @@ def candle_struct() -> Column:
     return F.struct("ts", "fetched_at", *PRICES)
 
 
-def earliest_candle(candle: Column) -> Column:
-    """Aggregate: the earliest of the candles, in the version that holds."""
-    return F.max_by(candle, F.struct(-F.unix_micros(candle["ts"]), candle))
+def mirrored_in_time(candle: Column) -> Column:
+    """The candle with its time negated, so that the greatest is the earliest that holds.
 
-
-def latest_candle(candle: Column) -> Column:
-    """Aggregate: the latest of the candles, in the version that holds."""
-    return F.max(candle)
+    Mirroring twice gives the candle back.
+    """
+    return candle.withField("ts", F.timestamp_micros(-F.unix_micros(candle["ts"])))

@@ -14,13 +14,8 @@ _CASHTAG = r"(?<![A-Za-z0-9])\$([A-Za-z]++(?:[._][A-Za-z]++)*+)"
 
 
 def to_ticker(symbol: Column | str) -> Column:
-    """A symbol stripped of surrounding white space and upper-cased; empty if it is blank."""
-    return F.upper(F.btrim(symbol, F.lit(WHITE_SPACE)))
-
-
-def typed_symbols() -> Column:
-    """A raw post's non-null symbol texts, in order and untouched; empty if there are none."""
-    return F.array_compact(F.coalesce(F.col("entities.symbols.text"), F.array()))
+    """A symbol stripped of surrounding white space and upper-cased; empty if null or blank."""
+    return F.coalesce(F.upper(F.btrim(symbol, F.lit(WHITE_SPACE))), F.lit(""))
 
 
 def distinct_tickers(symbols: Column | str) -> Column:

@@ -12,7 +12,7 @@ from tickertrail.sources.tables import Table
 
 
 class MergeRule(NamedTuple):
-    """An incoming row replaces a stored one if ``wins(incoming, stored)`` holds for ``deciding``."""
+    """An incoming row replaces a stored one if ``wins(incoming, stored)`` on ``deciding``."""
 
     schema: str
     key: list[str]

@@ -54,7 +54,7 @@ def train(examples: DataFrame, model_dir: str) -> None:
     # Laplace's prior of one blank gain and one blank loss: without history the odds are even.
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     rows = rows.unionByName(prior, allowMissingColumns=True)
-    learner = LogisticRegression(regParam=0.05, maxIter=50, tol=1e-5)
+    learner = LogisticRegression(regParam=0.05, maxIter=20)
     learner.fit(_with_features(rows)).save(f"{model_dir}/regression")
 
 
@@ -84,7 +84,7 @@ def _records_table(examples: DataFrame, model_dir: str) -> Table:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="words", outputCol="wording", numFeatures=_WORD_FEATURES, binary=True)
-    assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "wording"], outputCol="features")
+    hasher = HashingTF(inputCol="words", outputCol="terms", numFeatures=_WORD_FEATURES, binary=True)
+    assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "terms"], outputCol="features")
     filled = rows.fillna(0.0, _NUMERIC_FEATURES).withColumn("words", words("text"))
     return assembler.transform(hasher.transform(filled))

@@ -29,7 +29,7 @@ _TIE_BUCKETS = 256
 
 
 def recommend(posts: DataFrame, before: datetime, n_suggestions: int = N_SUGGESTIONS) -> DataFrame:
-    """Each account's best new tickers with ``place`` and ``score``, learned from posts ``before``."""
+    """Each account's best new tickers with ``place`` and ``score``, from the posts ``before``."""
     history = posts.where(F.col("posted_at") < F.lit(before))
     picks = materialize(first_mentions(history).select(*PICK_KEY))
     popularity = materialize(_popularity(picks))
@@ -94,11 +94,12 @@ def _most_popular_unpicked(picks: DataFrame, popularity: DataFrame, n_tickers: i
         .agg(F.collect_list("rank").alias("taken"))
     )
     next_if_crowded = F.when(F.size("taken") > width - n_tickers, block + 1).otherwise(0)
-    needed = taken.select("screen_name", F.explode(F.array(F.lit(0), next_if_crowded)).alias("block"))
+    needed = F.explode(F.array(F.lit(0), next_if_crowded)).alias("block")
     ranks = F.sequence(block * width, (block + 1) * width - 1)
     free = F.slice(F.array_except(ranks, F.coalesce("taken", F.array())), 1, n_tickers)
     wanted = (
-        needed.distinct()
+        taken.select("screen_name", needed)
+        .distinct()
         .join(taken, ["screen_name", "block"], "left")
         .select("screen_name", F.explode(free).alias("rank"))
     )

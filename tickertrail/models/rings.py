@@ -21,14 +21,14 @@ MIN_SHARED_SPIKES = 3
 MIN_OVERLAP = 0.5
 
 
-def spike_pushes(mentions: DataFrame, bars: DataFrame, spike_return: float = SPIKE_RETURN) -> DataFrame:
+def spike_pushes(mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETURN) -> DataFrame:
     """The distinct spikes, by ``ticker`` and ``spike_day``, around which each account posted.
 
     A mention that is near several spikes counts for the first only.
     """
     near = F.date_add("day", F.col("offset")).alias("mention_date")
     spikes = (
-        bars.where(F.col("day_return") >= spike_return)
+        bars.where(F.col("day_return") >= rise)
         .withColumn("offset", F.explode(F.sequence(F.lit(-DAYS_BEFORE), F.lit(DAYS_AFTER))))
         .groupBy("ticker", near)
         .agg(F.min("day").alias("spike_day"))

@@ -64,7 +64,7 @@ def learn_lexicon(
 
 
 def classify(worded: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per post and ticker with its ``score``, ``stance`` and ``direction`` of 1, -1 or 0."""
+    """Each post and ticker with its ``score``, ``stance`` and ``direction`` of 1, -1 or 0."""
     usage = worded.select(*POST_KEY, F.explode("words").alias("word"))
     scores = (
         salted_join(usage, lexicon, ["word"], spread_by=POST_KEY)

@@ -5,6 +5,8 @@ distinct times asked for are sorted in among the series and answered once, and t
 to the events by an equi-join on ticker and time, which spreads a busy ticker over its times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,26 +14,36 @@ from tickertrail.functions.times import HOUR, period_no
 from tickertrail.operators.running import Running, over_earlier_rows, running_max, running_min
 
 
-def join_next_day(events: DataFrame, date: str, daily: DataFrame, how: str = "inner") -> DataFrame:
+def join_next_day(
+    events: DataFrame,
+    date: str,
+    daily: DataFrame,
+    how: str = "inner",
+    from_last_day: Sequence[str] = (),
+) -> DataFrame:
     """Add the columns of the ticker's first ``daily`` row whose ``day`` is on or after ``date``.
 
-    ``daily`` has one row per ticker and day, so the window holds two rows per calendar day at
-    most. With ``how="left"``, events without such a row stay, with nulls.
+    The columns ``from_last_day`` come from the ticker's last row instead. ``daily`` has one row
+    per ticker and day, so the window holds two rows per calendar day at most. With ``how="left"``,
+    events without such a row stay, with nulls.
     """
-    asked = events.select("ticker", date).distinct()
-    values = F.struct(*[name for name in daily.columns if name != "ticker"])
-    offered = daily.select("ticker", F.col("day").alias(date), values.alias("_match"))
+    asked = _times_asked(events, date)
+    values = F.struct(*[name for name in daily.columns if name not in ("ticker", *from_last_day)])
+    offered = daily.select(
+        "ticker", F.col("day").alias(date), values.alias("_match"), *from_last_day
+    )
 
     from_the_end = (
         Window.partitionBy("ticker")
         .orderBy(F.desc_nulls_first(date), F.col("_match").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    found = {name: F.first(name, ignorenulls=True).over(from_the_end) for name in from_last_day}
     answers = (
         offered.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_next", F.last("_match", ignorenulls=True).over(from_the_end))
+        .withColumns({"_next": F.last("_match", ignorenulls=True).over(from_the_end), **found})
         .where(F.col("_match").isNull() & F.col("_next").isNotNull())
-        .select("ticker", date, "_next.*")
+        .select("ticker", date, "_next.*", *from_last_day)
     )
     return _return_answers(events, answers, date, how)
 
@@ -58,7 +70,7 @@ def _scan_series(
     events: DataFrame, time: str, series: DataFrame, direction: int, **results: Running
 ) -> DataFrame:
     """Walk each series hour by hour, forwards (1) or backwards (-1), and answer at each event."""
-    asked = events.select("ticker", time).distinct()
+    asked = _times_asked(events, time)
     values = F.struct("ts", *[name for name in series.columns if name not in ("ticker", "ts")])
     offered = series.select("ticker", F.col("ts").alias(time), values.alias("_match"))
     scanned = over_earlier_rows(
@@ -72,12 +84,21 @@ def _scan_series(
     return _return_answers(events, answers, time, "left")
 
 
+def _times_asked(events: DataFrame, time: str) -> DataFrame:
+    """The distinct tickers and times of the events.
+
+    They are counted because Spark would fold a plain ``distinct`` into one that made the events,
+    and then read the source a second time.
+    """
+    return events.groupBy("ticker", time).count().where(F.col("count") > 0).drop("count")
+
+
 def _return_answers(events: DataFrame, answers: DataFrame, time: str, how: str) -> DataFrame:
-    """Join on ticker and time as one value.
+    """Join the answers, one per ticker and time, back to the events.
 
-    Spark then infers no null filters for just one of the two uses of ``events``, so their plans
-    stay equal and the events are computed once.
+    The comparison is null-safe only so that Spark infers no null filter for one of the two uses of
+    ``events``: their plans then stay equal, and the events are computed once.
     """
-    asked = F.struct("ticker", time)
-    keyed_answers = answers.withColumn("_asked", asked).drop("ticker", time)
-    return events.withColumn("_asked", asked).join(keyed_answers, "_asked", how).drop("_asked")
+    keyed = answers.withColumnsRenamed({"ticker": "_ticker", time: "_time"})
+    matches = F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col(time).eqNullSafe(F.col("_time"))
+    return events.join(keyed, matches, how).drop("_ticker", "_time")

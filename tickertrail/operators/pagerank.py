@@ -19,22 +19,30 @@ from tickertrail.sources.scratch import materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
+# If a node has more outgoing edges than this, each step spreads them over several tasks.
+HUB_EDGES = 100_000
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 100
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    hub_edges: int = HUB_EDGES,
+) -> DataFrame:
     """Each ``node`` and its ``score``, from distinct edges ``source``, ``target``, ``weight``.
 
     It stops when one more step would change no score by more than the fraction ``tolerance``.
     """
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     flows = materialize(_flows(edges, nodes, damping))
-    scores = nodes.withColumn("score", F.lit(1.0))
+    has_hub = not flows.groupBy("node").count().where(F.col("count") > hub_edges).isEmpty()
+    scores = flows.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("score"))
 
     last_change, extrapolate = math.inf, True
     for _ in range(_MAX_CYCLES):
-        history = materialize(_take_steps(scores, flows, _STEPS_PER_CYCLE))
+        history = materialize(_take_steps(scores, flows, has_hub))
         iterates = [F.col(name) for name in history.columns[1:]]
         progress = _measure_progress(history, iterates)
         if progress.worst is None or progress.worst <= tolerance:
@@ -58,20 +66,24 @@ def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return shares.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True)
 
 
-def _take_steps(scores: DataFrame, flows: DataFrame, n_steps: int) -> DataFrame:
-    """Each node with its score before and after each step. The loops carry the earlier scores."""
+def _take_steps(scores: DataFrame, flows: DataFrame, has_hub: bool) -> DataFrame:
+    """Each node with its score before and after each step of a cycle.
+
+    The loops carry the earlier scores along. Without a hub, the flows are shuffled once for all
+    steps, and each step's sums come out partitioned as the next step's join needs them.
+    """
     history = scores.toDF("node", "score_0")
     on_loop = F.col("share").isNull()
-    for step in range(1, n_steps + 1):
+    for step in range(1, _STEPS_PER_CYCLE + 1):
+        if has_hub:
+            sent = salted_join(flows, history, ["node"], spread_by=["target"])
+        else:
+            sent = flows.join(history.hint("merge"), "node")
         earlier = history.columns[1:]
         inflow = F.zeroifnull(F.sum(F.col("share") * F.col(earlier[-1])))
-        history = (
-            salted_join(flows, history, ["node"], spread_by=["target"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *[F.sum(F.when(on_loop, F.col(name))).alias(name) for name in earlier],
-                (1 + inflow).alias(f"score_{step}"),
-            )
+        history = sent.groupBy(F.col("target").alias("node")).agg(
+            *[F.sum(F.when(on_loop, F.col(name))).alias(name) for name in earlier],
+            (1 + inflow).alias(f"score_{step}"),
         )
     return history
 

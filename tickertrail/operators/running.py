@@ -54,7 +54,8 @@ def over_earlier_rows(
     be null. Choose a bucket that keeps both the rows per bucket and the buckets per group modest,
     such as the hour of a time.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
+    # Declaring the bucket non-null keeps the two plans of ``rows`` equal, so they run only once.
+    bucketed = rows.withColumn("_bucket", bucket).fillna(0, ["_bucket"])
     summaries = bucketed.groupBy(*group, "_bucket").agg(
         *[result.aggregate(result.value).alias(name) for name, result in results.items()]
     )

@@ -97,7 +97,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
         bucket=F.col("frequency") * _BUCKETS_PER_RARITY + tie_break,
         order=["item"],
         position=running_count(),
-    ).select("item", "owner", "size", "signature", (F.col("size") - F.col("position")).alias("rest"))
+    ).withColumn("rest", F.col("size") - F.col("position"))
 
     # A pair needs this share of its two sizes together as shared items.
     share = threshold / (1 + threshold)

@@ -41,7 +41,7 @@ def frequent_baskets(posts: DataFrame, min_posts: int = 5, sizes: range = range(
 
 
 def themes(pairs: DataFrame, one_post_in: int = 20) -> DataFrame:
-    """Group tickers that are chained by pairs sharing ``one_post_in`` of the posts naming either."""
+    """Group tickers chained by pairs sharing ``one_post_in`` of the posts naming either."""
     n_both = F.col("n_both")
     is_strong = one_post_in * n_both >= F.col("n_a") + F.col("n_b") - n_both
     links = materialize(pairs.where(is_strong).select(*PAIR_KEY))
@@ -84,7 +84,7 @@ def _baskets(posts: DataFrame) -> DataFrame:
 
 
 def _for_both_tickers(pairs: DataFrame, per_ticker: DataFrame, name: str) -> DataFrame:
-    """Look up the two-column ``per_ticker`` for each side of a pair, as ``name_a`` and ``name_b``."""
+    """Look up a ticker's one value for each side of a pair, as ``name_a`` and ``name_b``."""
     for side in "ab":
         lookup = per_ticker.toDF(f"ticker_{side}", f"{name}_{side}")
         pairs = salted_join(pairs, lookup, [f"ticker_{side}"], spread_by=PAIR_KEY)
@@ -96,8 +96,7 @@ def _returns_by_market_day(bars: DataFrame) -> DataFrame:
     bars = materialize(bars.select("ticker", "day", "day_return"))
     days_missed = F.col("day_no") - F.lag("day_no", 1, -1).over(ticker_days()) - 1
     gap = F.array_repeat(F.lit(None).cast("double"), days_missed)
-    pieces = join_by_day(bars, market_calendar(bars)).select(
-        "ticker", F.struct("day", F.concat(gap, F.array("day_return")).alias("values")).alias("piece")
-    )
+    piece = F.struct("day", F.concat(gap, F.array("day_return")).alias("values"))
+    pieces = join_by_day(bars, market_calendar(bars)).select("ticker", piece.alias("piece"))
     in_order = F.sort_array(F.collect_list("piece"))
     return pieces.groupBy("ticker").agg(F.flatten(in_order["values"]))

@@ -4,6 +4,8 @@ A ticker may have any number of candles, so these are only aggregated or walked
 Windows over a whole ticker are kept for daily rows, of which it has one per calendar day at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ from tickertrail.functions.prices import (
     PRICES,
     all_prices_positive,
     candle_struct,
-    earliest_candle,
     finite,
-    latest_candle,
+    mirrored_in_time,
     price_deltas,
     relative_change,
 )
 from tickertrail.functions.times import HOUR, period_no, period_start, utc_day
 from tickertrail.operators.running import over_earlier_rows, running_count
+from tickertrail.operators.versions import reduce_by_key
 from tickertrail.schemas import CANDLE_KEY
 
 DAY_KEY = ["ticker", "day"]
@@ -44,7 +46,7 @@ def timed_candles(candles: DataFrame) -> DataFrame:
 def current_candles(candles: DataFrame) -> DataFrame:
     """One candle per ticker and time: the last fetched, then the one with the greatest prices."""
     version = F.max(F.struct("fetched_at", *PRICES)).alias("version")
-    current = timed_candles(candles).groupBy(*CANDLE_KEY).agg(version)
+    current = reduce_by_key(timed_candles(candles), CANDLE_KEY, version)
     return current.select(*CANDLE_KEY, *[f"version.{name}" for name in (*PRICES, "fetched_at")])
 
 
@@ -62,14 +64,14 @@ def newest_first(candles: DataFrame) -> DataFrame:
 
 def series_endpoints(candles: DataFrame) -> DataFrame:
     """Each ticker's first and last candle, and the change of every price between them."""
-    ends = (
-        current_candles(candles)
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("n_candles"),
-            F.min(candle_struct()).alias("earliest"),
-            F.max(candle_struct()).alias("latest"),
-        )
+
+    def end(choose: Callable[[str, str], Column]) -> Column:
+        return F.struct(*[choose(name, "ts").alias(name) for name in ("ts", *PRICES)])
+
+    ends = current_candles(candles).groupBy("ticker").agg(
+        F.count("*").alias("n_candles"),
+        end(F.min_by).alias("earliest"),
+        end(F.max_by).alias("latest"),
     )
     return ends.select(
         "ticker",
@@ -88,14 +90,12 @@ def day_ends(candles: DataFrame) -> DataFrame:
     These are all that a return between two days depends on. Corrections are resolved in the same
     aggregate, so the raw feed is reduced to daily rows before it is ever shuffled.
     """
-    rows = timed_candles(candles).select(
-        "ticker", utc_day("ts").alias("day"), candle_struct().alias("candle")
-    )
-    return _ends_by_day(rows, F.col("candle"), F.col("candle"))
+    rows = timed_candles(candles).withColumn("day", utc_day("ts"))
+    return _ends_by_day(rows, candle_struct(), candle_struct())
 
 
 def merge_day_ends(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ends of the days in ``arrived``, taking into account the ``stored`` ends of those days."""
+    """The ends of the days in ``arrived``, allowing for the ``stored`` ends of those days."""
     both = stored.join(arrived, DAY_KEY, "left_semi").unionByName(arrived)
     return _ends_by_day(both, F.col("earliest"), F.col("latest"))
 
@@ -120,9 +120,8 @@ def quoted_days(candles: DataFrame) -> DataFrame:
 
 
 def _ends_by_day(rows: DataFrame, earliest: Column, latest: Column) -> DataFrame:
-    return rows.groupBy(*DAY_KEY).agg(
-        earliest_candle(earliest).alias("earliest"), latest_candle(latest).alias("latest")
-    )
+    first = mirrored_in_time(F.max(mirrored_in_time(earliest)))
+    return reduce_by_key(rows, DAY_KEY, first.alias("earliest"), F.max(latest).alias("latest"))
 
 
 def _resample(current: DataFrame, period: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickertrail.functions.exits import exit_positions
 from tickertrail.functions.prices import relative_change
 from tickertrail.operators.asof import join_next_day
 from tickertrail.plans.candles import ticker_days
@@ -79,42 +80,30 @@ def peak_and_drawdown(picks: DataFrame, bars: DataFrame) -> DataFrame:
 def target_or_stop(
     picks: DataFrame, bars: DataFrame, target: float = 0.1, stop: float = -0.1
 ) -> DataFrame:
-    """Whether each pick's close first reached the ``target`` gain or the ``stop`` loss, and when."""
-    series = bars.groupBy("ticker").agg(
-        F.sort_array(F.collect_list(F.struct("day", "close"))).alias("bars")
+    """Whether each pick's close first reached the ``target`` gain or the ``stop`` loss."""
+    series = F.col("series")
+    positions = exit_positions(series["close"], target, stop)
+    exits = (
+        bars.groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "close"))).alias("series"))
+        .select("*", F.posexplode_outer(positions).alias("base", "exit"))
     )
-
-    def exit_from(base: Column, position: Column) -> Column:
-        def is_exit(bar: Column) -> Column:
-            change = relative_change(base["close"], bar["close"])
-            return (change >= target) | (change <= stop)
-
-        n_later = F.size("bars") - position - 1
-        exits = F.transform(F.slice("bars", position + 2, n_later), is_exit)
-        return F.struct(base.alias("base"), F.array_position(exits, True).alias("exit_after"))
-
-    bases = series.select(
-        "ticker", "bars", F.posexplode(F.transform("bars", exit_from)).alias("position", "found")
-    )
-    is_closed = F.col("found.exit_after") > 0
-    to_the_end = F.size("bars") - F.col("position") - 1
-    bars_held = F.when(is_closed, F.col("found.exit_after")).otherwise(to_the_end).cast("int")
-    exit_bar = F.get("bars", F.col("position") + bars_held)
-    exit_return = relative_change(F.col("found.base.close"), exit_bar["close"])
-    outcome = F.when(~is_closed, "open").when(exit_return >= target, "target").otherwise("stop")
-    per_bar = bases.select(
+    base_bar, exit_bar = F.get(series, "base"), F.get(series, "exit")
+    change = relative_change(base_bar["close"], exit_bar["close"])
+    outcome = F.when(change >= target, "target").when(change <= stop, "stop").otherwise("open")
+    per_bar = exits.select(
         "ticker",
-        "found.base.day",
+        base_bar["day"].alias("day"),
         outcome.alias("outcome"),
         exit_bar["day"].alias("exit_day"),
-        exit_return.alias("exit_return"),
-        bars_held.alias("bars_held"),
+        change.alias("exit_return"),
+        (F.col("exit") - F.col("base")).alias("bars_held"),
     )
     return _figures_of(picks, per_bar)
 
 
 def risk_profile(picks: DataFrame, bars: DataFrame, bars_before: int = 20) -> DataFrame:
-    """Yearly volatility before and after each pick's base, and its return per unit of the latter."""
+    """Yearly volatility before and after each pick's base, and its return per unit of risk."""
     before = ticker_days().rowsBetween(-bars_before, -1)
     after = bars_from_here(skip=1)
 

@@ -25,10 +25,11 @@ def portfolio_curve(picks: DataFrame, bars: DataFrame) -> DataFrame:
         "until_next_bar", F.array_repeat("close", next_bar - F.col("day_no"))
     )
     closes = F.flatten(F.reverse(F.collect_list("until_next_bar").over(bars_from_here())))
-    holdings = at_base(picks, held.select("ticker", "day", "day_no", "close", closes.alias("closes")))
+    per_bar = held.select("ticker", "day", "day_no", "close", closes.alias("closes"))
 
     positions = (
-        holdings.select("screen_name", "day_no", "close", "closes")
+        at_base(picks, per_bar)
+        .select("screen_name", "day_no", "close", "closes")
         .hint("rebalance", "screen_name")
         .select("*", F.posexplode_outer("closes").alias("days_held", "price"))
     )

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from tickertrail.functions.symbols import cashtags, distinct_tickers
 from tickertrail.plans.posts import current_posts
-from tickertrail.schemas import POST_KEY
+from tickertrail.schemas import POST_KEY, QUEUE_WIDTH, RESULTS_WIDTH
 from tickertrail.sources.scratch import materialize
 
-# Widths, in code points, of the ticker columns in the database tables.
-RESULTS_WIDTH = 5
-QUEUE_WIDTH = 10
 FITS = "ok"
 
 # How a quoted ticker differs from a mistyped one. A replacement is known by its position, from 1.
@@ -45,6 +42,69 @@ def paging_audit(decoded_pages: DataFrame) -> DataFrame:
     )
 
 
+def page_requests(decoded_pages: DataFrame) -> DataFrame:
+    """The requests that would carry each crawl on: a ``page_no`` and the ``max_id`` to ask with.
+
+    A crawl needs a first page, and after each page with posts one that starts just below its oldest
+    id. Those of these pages that have not landed in good shape are listed.
+    """
+    page_no, no_id = F.col("page_no"), F.lit(None).cast("bigint")
+    oldest_id = F.array_min("posts.id")
+
+    def note(number: Column, is_needed: Column, has_landed: Column, max_id: Column) -> Column:
+        return F.struct(
+            number.alias("page_no"),
+            is_needed.alias("is_needed"),
+            has_landed.alias("has_landed"),
+            max_id.alias("max_id"),
+        )
+
+    notes = F.array(
+        note(F.lit(1), F.lit(True), F.lit(False), no_id),
+        note(page_no, F.lit(False), F.col("posts").isNotNull(), no_id),
+        note(page_no + 1, oldest_id.isNotNull(), F.lit(False), F.try_subtract(oldest_id, F.lit(1))),
+    )
+    is_missing = F.bool_or("is_needed") & ~F.bool_or("has_landed")
+    return (
+        decoded_pages.select("screen_name", "crawl_id", F.inline(notes))
+        .groupBy("screen_name", "crawl_id", "page_no")
+        .agg(F.min("max_id").alias("max_id"), is_missing.alias("is_missing"))
+        .where("is_missing")
+        .drop("is_missing")
+    )
+
+
+def account_coverage(accounts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each listed account with its posts so far, judged ``covered``, ``wrong_case`` or ``unknown``.
+
+    For a name in the wrong case, ``suggestion`` is the spelling that has the most posts.
+    """
+    timelines = materialize(
+        posts.groupBy("screen_name").agg(
+            F.count_distinct("id").alias("n_posts"), F.max("fetched_at").alias("last_fetched_at")
+        )
+    )
+    busiest = F.min_by("screen_name", F.struct(-F.col("n_posts"), "screen_name"))
+    folded = F.lower("screen_name").alias("folded")
+    spellings = timelines.groupBy(folded).agg(busiest.alias("meant"))
+    suggestion = F.when(F.col("n_posts").isNull(), F.col("meant"))
+    verdict = F.when(F.col("n_posts") > 0, "covered").when(suggestion.isNotNull(), "wrong_case")
+    return (
+        accounts.select("screen_name", folded)
+        .dropna()
+        .distinct()
+        .join(timelines, "screen_name", "left")
+        .join(spellings, "folded", "left")
+        .select(
+            "screen_name",
+            F.zeroifnull("n_posts").alias("n_posts"),
+            "last_fetched_at",
+            verdict.otherwise("unknown").alias("verdict"),
+            suggestion.alias("suggestion"),
+        )
+    )
+
+
 def with_width_verdict(picks: DataFrame) -> DataFrame:
     """Add each ticker's ``width`` and a ``verdict`` on which table it is too wide for, if any."""
     width = F.length("ticker")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertrail.functions.symbols import typed_symbols
 from tickertrail.functions.times import parse_post_time
 from tickertrail.operators.joins import salted_join
 from tickertrail.operators.versions import keep_latest
@@ -11,7 +10,7 @@ from tickertrail.schemas import POST_KEY, READY
 
 
 def typed_posts(raw_posts: DataFrame) -> DataFrame:
-    """Every fetch of a post as flat columns, with its time parsed and its symbols listed."""
+    """Every fetch of a post as flat columns, with its time parsed and its symbols as typed."""
     return raw_posts.select(
         *POST_KEY,
         "created_at",
@@ -19,11 +18,16 @@ def typed_posts(raw_posts: DataFrame) -> DataFrame:
         "text",
         F.col("retweet_count").alias("rt_count"),
         F.col("favorite_count").alias("fav_count"),
-        typed_symbols().alias("symbols"),
+        F.coalesce("entities.symbols.text", F.array()).alias("symbols"),
         "fetched_at",
     )
 
 
+def without_null_symbols(posts: DataFrame) -> DataFrame:
+    """Typed posts whose ``symbols`` keep their order, case and padding, but hold no nulls."""
+    return posts.withColumn("symbols", F.array_compact("symbols"))
+
+
 def current_posts(posts: DataFrame) -> DataFrame:
     """The latest fetch of each typed post."""
     return keep_latest(posts, POST_KEY, ["fetched_at"])
@@ -31,7 +35,8 @@ def current_posts(posts: DataFrame) -> DataFrame:
 
 def posts_with_symbols(posts: DataFrame) -> DataFrame:
     """The latest fetch of each typed post, if it carries a symbol, marked ready for processing."""
-    return current_posts(posts).where(F.size("symbols") > 0).withColumn("status", F.lit(READY))
+    current = current_posts(without_null_symbols(posts))
+    return current.where(F.size("symbols") > 0).withColumn("status", F.lit(READY))
 
 
 def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertrail.functions.prices import PRICES, all_prices_positive
-from tickertrail.plans.candles import quoted_days, ticker_days, with_finite_prices
+from tickertrail.functions.prices import PRICES, all_prices_positive, relative_change
+from tickertrail.functions.times import utc_day
+from tickertrail.operators.joins import salted_join
+from tickertrail.plans.candles import current_candles, quoted_days, ticker_days, with_finite_prices
 from tickertrail.plans.market import join_by_day, market_calendar
 from tickertrail.schemas import CANDLE_KEY
 from tickertrail.sources.scratch import materialize
@@ -82,3 +84,33 @@ def request_plan(picks: DataFrame, candles: DataFrame) -> DataFrame:
             F.array_min("missing").alias("fetch_from"),
         )
     )
+
+
+def stale_results(picks: DataFrame, candles: DataFrame) -> DataFrame:
+    """The priced picks whose ticker's series ends before the market's, and by how many days."""
+    last_days = materialize(candles.groupBy("ticker").agg(utc_day(F.max("ts")).alias("last_day")))
+    days_stale = F.datediff(last_days.agg(F.max("last_day")).scalar(), "last_day")
+    stale = last_days.withColumn("days_stale", days_stale).where(F.col("days_stale") > 0)
+    return (
+        salted_join(picks, stale, ["ticker"], spread_by=["screen_name"])
+        .where(F.col("first_mention_date") <= F.col("last_day"))
+        .select(*picks.columns, "last_day", "days_stale")
+    )
+
+
+def compare_sources(feed: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per ticker, how far two raw sources of candles overlap, and how much they disagree there."""
+
+    def prices_of(candles: DataFrame, name: str) -> DataFrame:
+        return current_candles(candles).select(*CANDLE_KEY, F.struct(*PRICES).alias(name))
+
+    in_feed, in_fetched = F.col("feed").isNotNull(), F.col("fetched").isNotNull()
+    close_gap = F.abs(relative_change(F.col("feed.close"), F.col("fetched.close")))
+    both = prices_of(feed, "feed").join(prices_of(fetched, "fetched"), CANDLE_KEY, "full")
+    return both.groupBy("ticker").agg(
+        F.count_if(~in_fetched).alias("n_feed_only"),
+        F.count_if(~in_feed).alias("n_fetched_only"),
+        F.count_if(in_feed & in_fetched).alias("n_common"),
+        F.count_if(F.col("feed") != F.col("fetched")).alias("n_different"),
+        F.max(close_gap).alias("max_close_gap"),
+    )

@@ -16,7 +16,7 @@ def stage_counts(posts: DataFrame, candles: DataFrame) -> DataFrame:
     """One row per ``stage`` with its ``n_rows``. Stages that share a pass are counted together."""
     per_post = posts.groupBy(*POST_KEY).agg(
         F.count("*").alias("n_fetches"),
-        F.max_by(F.size("symbols") > 0, "fetched_at").alias("has_symbols"),
+        F.max_by(F.array_max("symbols").isNotNull(), "fetched_at").alias("has_symbols"),
     )
     per_pick = ticker_mentions(posts).groupBy(*PICK_KEY).agg(
         F.count("*").alias("n_mentions"), F.min("mention_date").alias("first_day")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertrail.functions.prices import DELTAS, price_deltas, relative_change
@@ -24,15 +24,13 @@ def price_picks(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFr
     The base is the ticker's earliest candle from UTC midnight of ``first_mention_date`` on, and is
     compared with its latest. With ``how="left"``, picks without a base stay, with nulls.
     """
-    series_end = F.max("latest").over(Window.partitionBy("ticker"))
-    from_each_day = ends.withColumn("latest", series_end).select(
-        "ticker",
-        "day",
+    matched = join_next_day(picks, "first_mention_date", ends, how, from_last_day=["latest"])
+    return matched.select(
+        *picks.columns,
         F.col("earliest.ts").alias("base_ts"),
         F.col("latest.ts").alias("latest_ts"),
         *price_deltas(F.col("earliest"), F.col("latest")),
     )
-    return join_next_day(picks, "first_mention_date", from_each_day, how).drop("day")
 
 
 def is_priced() -> Column:

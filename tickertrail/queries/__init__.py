@@ -4,3 +4,24 @@ A query that keeps tables writes them to a new scratch folder; call the job behi
 somewhere lasting. Where SQL can state a query's result, ``<NAME>_SQL`` beside the query does so,
 in DuckDB's dialect and with no regard for speed. The tests hold the query to it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query in this package, by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -22,6 +22,7 @@ from tickertrail.queries.prices import (
 )
 from tickertrail.queries.reports import RETURNS_SINCE_MENTION_SQL
 from tickertrail.sources.pages import decode_pages
+from tickertrail.sources.responses import response_candles
 from tickertrail.sources.scratch import scratch_folder
 
 _QUOTED_DAYS_SQL = f"""
@@ -54,7 +55,7 @@ RUN_STAGE_COUNTS_SQL = " UNION ALL ".join(
 
 
 def quote_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every price-history response as ok, empty or malformed, with the period it covers."""
+    """Classify every quote response as ok, empty or malformed, with the period it covers."""
     return price_audits.validate_responses(Dataset(spark, data_dir).responses)
 
 
@@ -81,7 +82,9 @@ REJECTED_TICKERS_SQL = f"""
     WITH history AS ({QUOTE_HISTORY_INGEST_SQL}), last_answers AS (
         SELECT ticker, status
         FROM quote_responses JOIN ({QUOTE_RESPONSE_VALIDATION_SQL}) USING (response_id, ticker)
-        QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, response_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY ticker ORDER BY fetched_at DESC, response_id DESC
+        ) = 1
     )
     SELECT picks.*, CASE WHEN status IS NULL THEN 'no_response'
         WHEN ticker IN (SELECT ticker FROM history) THEN 'no_candle_in_range'
@@ -106,7 +109,7 @@ TICKER_WIDTH_CHECK_SQL = f"""
 
 
 def timeline_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crawl's lost, broken and overlapping pages, and whether it can be trusted as complete."""
+    """Each crawl's lost, broken and overlapping pages, and whether it is complete."""
     return post_audits.paging_audit(decode_pages(Dataset(spark, data_dir).read("timeline_pages")))
 
 
@@ -167,7 +170,7 @@ CANDLE_GAPS_SQL = f"""
 
 
 def quote_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history that must still be fetched per mentioned ticker, for all accounts at once."""
+    """The price history still to be fetched per mentioned ticker, for all accounts at once."""
     data = Dataset(spark, data_dir)
     return price_audits.request_plan(data.picks, data.candles)
 
@@ -186,7 +189,7 @@ QUOTE_REQUEST_PLAN_SQL = f"""
 
 
 def cashtag_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers written in a post's text but missing from its symbols, which the report never sees."""
+    """Tickers in a post's text but missing from its symbols, which the report never sees."""
     return post_audits.unlisted_cashtags(Dataset(spark, data_dir).posts)
 
 
@@ -224,3 +227,78 @@ UNQUOTED_TICKER_SUGGESTIONS_SQL = f"""
            first(q ORDER BY n_picks DESC, q) AS suggestion
     FROM unquoted LEFT JOIN candidates USING (ticker) GROUP BY ticker, n_accounts
 """
+
+
+def timeline_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests, each with its ``max_id``, that would repair or finish every crawl."""
+    return post_audits.page_requests(decode_pages(Dataset(spark, data_dir).read("timeline_pages")))
+
+
+TIMELINE_REQUEST_PLAN_SQL = f"""
+    WITH decoded AS ({DECODED_PAGES_SQL}), needed AS (
+        SELECT DISTINCT screen_name, crawl_id, 1 AS page_no, NULL::BIGINT AS max_id FROM decoded
+        UNION ALL
+        SELECT screen_name, crawl_id, page_no + 1, (entry ->> 'id')::BIGINT - 1
+        FROM (SELECT *, unnest(entries) AS entry FROM decoded) WHERE (entry ->> 'id') IS NOT NULL
+    )
+    SELECT screen_name, crawl_id, page_no, min(max_id) AS max_id
+    FROM needed ANTI JOIN (FROM decoded WHERE entries IS NOT NULL)
+    USING (screen_name, crawl_id, page_no) GROUP BY screen_name, crawl_id, page_no
+"""
+
+
+def tracked_account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which names on the hand-kept list of accounts have posts, and which are misspelled."""
+    data = Dataset(spark, data_dir)
+    return post_audits.account_coverage(data.read("tracked_accounts"), data.posts)
+
+
+TRACKED_ACCOUNT_COVERAGE_SQL = f"""
+    WITH timelines AS (
+        SELECT screen_name AS name, count(DISTINCT id) AS n, max(fetched_at) AS last_fetched_at
+        FROM ({CURRENT_POSTS_SQL}) GROUP BY name
+    ), listed AS (
+        SELECT DISTINCT screen_name, (
+            SELECT first(name ORDER BY n DESC, name) FROM timelines
+            WHERE lower(name) = lower(screen_name)
+        ) AS meant
+        FROM tracked_accounts WHERE screen_name IS NOT NULL
+    )
+    SELECT screen_name, coalesce(n, 0) AS n_posts, last_fetched_at,
+           if(n > 0, 'covered', if(meant IS NULL, 'unknown', 'wrong_case')) AS verdict,
+           if(n > 0, NULL, meant) AS suggestion
+    FROM listed LEFT JOIN timelines ON name = screen_name
+"""
+
+
+def stale_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's rows whose latest price is out of date, as the ticker's series has ended."""
+    data = Dataset(spark, data_dir)
+    return price_audits.stale_results(data.picks, data.candles)
+
+
+STALE_RETURNS_SQL = f"""
+    WITH quoted AS ({_QUOTED_DAYS_SQL})
+    SELECT screen_name, ticker, first_mention_date, max(day) AS last_day,
+           ((SELECT max(day) FROM quoted) - max(day))::INT AS days_stale
+    FROM ({PICKS_SQL}) JOIN quoted USING (ticker) WHERE day >= first_mention_date
+    GROUP BY screen_name, ticker, first_mention_date HAVING max(day) < (SELECT max(day) FROM quoted)
+"""
+
+
+def price_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, where the price feed and the fetched histories overlap and disagree."""
+    data = Dataset(spark, data_dir)
+    return price_audits.compare_sources(data.candles, response_candles(data.responses))
+
+
+PRICE_SOURCE_COMPARISON_SQL = f"""
+    SELECT ticker, count(*) - count(b.ts) AS n_feed_only, count(*) - count(a.ts) AS n_fetched_only,
+           count(*) FILTER (a.ts = b.ts) AS n_common,
+           count(*) FILTER (a.ts = b.ts AND
+               [a.open, a.close, a.high, a.low] IS DISTINCT FROM [b.open, b.close, b.high, b.low]
+           ) AS n_different,
+           max(abs((b.close - a.close) / nullif(a.close, 0))) AS max_close_gap
+    FROM ({CURRENT_CANDLES_SQL}) a FULL JOIN ({QUOTE_HISTORY_INGEST_SQL}) b USING (ticker, ts)
+    GROUP BY ticker
+"""

@@ -23,7 +23,8 @@ def oldest_posts_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OLDEST_POSTS_CAP_SQL = f"""
-    SELECT screen_name, id, (row_number() OVER (PARTITION BY screen_name ORDER BY id))::INT AS place,
+    SELECT screen_name, id,
+           (row_number() OVER (PARTITION BY screen_name ORDER BY id))::INT AS place,
            created_at, posted_at, symbols
     FROM ({POSTS_NORMALIZE_SQL}) QUALIFY place <= 200
 """
@@ -55,7 +56,8 @@ LEGACY_FIRST_MENTION_AUDIT_SQL = f"""
     SELECT screen_name, ticker, by_time.first_mention_date,
            by_text.first_mention_date AS text_order_date, capped.first_mention_date AS legacy_date,
            CASE WHEN legacy_date IS NULL THEN 'lost'
-                WHEN legacy_date = by_time.first_mention_date THEN 'same' ELSE 'moved' END AS verdict
+                WHEN legacy_date = by_time.first_mention_date THEN 'same'
+                ELSE 'moved' END AS verdict
     FROM ({PICKS_SQL}) by_time
     JOIN ({_text_order_picks_sql(TYPED_POSTS_SQL)}) by_text USING (screen_name, ticker)
     LEFT JOIN ({_LEGACY_PICKS_SQL}) capped USING (screen_name, ticker)

@@ -11,7 +11,8 @@ from tickertrail.queries.prices import CURRENT_CANDLES_SQL, DAILY_BARS_SQL, MARK
 # Every pick with every bar of its ticker: ``step`` bars from the base, ``gain`` above its close.
 PICK_BARS_SQL = f"""
     WITH bars AS (
-        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY day) AS nth FROM ({DAILY_BARS_SQL})
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY day) AS nth
+        FROM ({DAILY_BARS_SQL})
     ), bases AS (
         SELECT screen_name, ticker, first_mention_date, min(day) AS base_day,
                arg_min(close, day) AS base_close, min(nth) AS base_nth
@@ -92,7 +93,7 @@ def target_or_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TARGET_OR_STOP_SQL = f"""
     SELECT screen_name, ticker,
-           CASE WHEN gain >= 0.1 THEN 'target' WHEN gain <= -0.1 THEN 'stop' ELSE 'open' END outcome,
+           if(gain >= 0.1, 'target', if(gain <= -0.1, 'stop', 'open')) AS outcome,
            day AS exit_day, gain AS exit_return, step AS bars_held
     FROM ({PICK_BARS_SQL}) WHERE step >= 0 WINDOW pick AS (PARTITION BY screen_name, ticker)
     QUALIFY step = coalesce(min(step) FILTER (abs(gain) >= 0.1) OVER pick, max(step) OVER pick)
@@ -107,7 +108,8 @@ def pick_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PICK_RISK_PROFILE_SQL = f"""
     SELECT screen_name, ticker, max(step) AS n_days,
-           stddev_samp(day_return) FILTER (step BETWEEN -20 AND -1) * sqrt(252) AS volatility_before,
+           stddev_samp(day_return) FILTER (step BETWEEN -20 AND -1) * sqrt(252)
+               AS volatility_before,
            stddev_samp(later) * sqrt(252) AS volatility_after,
            if(min(later) < max(later), 252 * avg(later) / volatility_after, NULL) AS reward_to_risk
     FROM (SELECT *, if(step > 0, day_return, NULL) AS later FROM ({PICK_BARS_SQL}))

@@ -47,7 +47,7 @@ def timeline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     land_posts(data.read("posts"), landing)
     tracked = posts.of_accounts(read_landed_posts(spark, landing), data.read("tracked_accounts"))
     columns = ["id", "screen_name", "created_at", "text", "rt_count", "fav_count", "symbols"]
-    return posts.typed_posts(tracked).select(*columns)
+    return posts.without_null_symbols(posts.typed_posts(tracked)).select(*columns)
 
 
 TIMELINE_SCAN_SQL = f"""
@@ -63,7 +63,7 @@ def timeline_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECODED_PAGES_SQL = """
-    WITH documents AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM timeline_pages)
+    WITH documents AS (SELECT *, if(json_valid(body), body, NULL) AS doc FROM timeline_pages)
     SELECT * EXCLUDE (body, doc), CASE
         WHEN json_type(doc) = 'ARRAY'
          AND list_has_all(['OBJECT'], json_type(doc, '$[*]'))

@@ -14,7 +14,9 @@ PICK_CUTOFF = date(2021, 2, 1)
 POST_CUTOFF = datetime(2021, 3, 1, tzinfo=UTC)
 
 
-def pick_gain_classifier(spark: SparkSession, data_dir: str, cutoff: date = PICK_CUTOFF) -> DataFrame:
+def pick_gain_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = PICK_CUTOFF
+) -> DataFrame:
     """How likely each pick since ``cutoff`` was to be up after 20 trading days, and if it was."""
     data = Dataset(spark, data_dir)
     return gain.backtest(data.posts, data.bars, cutoff, scratch_folder(spark, "gain-model"))
@@ -23,7 +25,7 @@ def pick_gain_classifier(spark: SparkSession, data_dir: str, cutoff: date = PICK
 def post_engagement_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = POST_CUTOFF
 ) -> DataFrame:
-    """The predicted and the real likes, as logarithms, of each post with symbols since ``cutoff``."""
+    """Predicted and real likes, as logarithms, of each post with symbols since ``cutoff``."""
     model_dir = scratch_folder(spark, "engagement-model")
     return engagement.backtest(Dataset(spark, data_dir).posts, cutoff, model_dir)
 
@@ -35,7 +37,7 @@ def account_skill_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight clusters of tickers by trend, volatility and range, to compare picks with their like."""
+    """Eight clusters of tickers by trend, volatility and range, to compare like with like."""
     return clusters.cluster_tickers(Dataset(spark, data_dir).bars)
 
 
@@ -53,7 +55,7 @@ def pick_stance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stance_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pick's return in the direction of its call, so that a good short call counts as a gain."""
+    """Each pick's return in the direction of its call, so that a good short call is a gain."""
     results = Dataset(spark, data_dir).results
     return stance.directed_returns(results, pick_stance_model(spark, data_dir))
 

@@ -58,6 +58,19 @@ _CRAWLED_PICKS_SQL = f"""
 DAILY_RETURNS_REPORT_SQL = returns_sql(_CRAWLED_PICKS_SQL, QUOTE_HISTORY_INGEST_SQL)
 
 
+def tracked_accounts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run for the accounts on the tracked list only; other pages are never decoded."""
+    data = Dataset(spark, data_dir)
+    inputs = data.path("timeline_pages"), data.path("quote_responses")
+    output_dir = scratch_folder(spark, "tracked-report")
+    return run_daily_report(spark, *inputs, output_dir, accounts=data.read("tracked_accounts"))
+
+
+TRACKED_ACCOUNTS_REPORT_SQL = f"""
+    SELECT * FROM ({DAILY_RETURNS_REPORT_SQL}) SEMI JOIN tracked_accounts USING (screen_name)
+"""
+
+
 def results_full_refresh(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Load the results into a catalog table, then restate it ``as_of`` a day; nothing old stays."""
     data = Dataset(spark, data_dir)

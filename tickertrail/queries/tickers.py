@@ -21,7 +21,7 @@ POST_TICKERS_SQL = f"""
 
 
 def ticker_mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which talk about a ticker jumps to five times its recent level, with the price move."""
+    """Days when talk of a ticker jumps to five times its recent level, with the price move."""
     data = Dataset(spark, data_dir)
     return buzz.mention_spikes(data.mentions, data.bars)
 
@@ -117,7 +117,8 @@ FREQUENT_TICKER_BASKETS_SQL = f"""
         SELECT screen_name, id, [ticker] AS tickers FROM named
         UNION ALL
         SELECT screen_name, id, list_append(tickers, ticker)
-        FROM found JOIN named USING (screen_name, id) WHERE ticker > tickers[-1] AND len(tickers) < 5
+        FROM found JOIN named USING (screen_name, id)
+        WHERE ticker > tickers[-1] AND len(tickers) < 5
         QUALIFY count(*) OVER (PARTITION BY tickers, ticker) >= 5
     )
     SELECT tickers, len(tickers)::INT AS n_tickers, count(*) AS n_posts
@@ -126,7 +127,7 @@ FREQUENT_TICKER_BASKETS_SQL = f"""
 
 
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many accounts talk about each ticker, by month and overall, from stored sketches."""
+    """Roughly how many accounts name each ticker, by month and overall, from stored sketches."""
     posts = Dataset(spark, data_dir).posts
     return sketches.estimate_reach(loads.load_reach_sketches(posts, scratch_folder(spark, "reach")))
 

@@ -90,7 +90,7 @@ CANDLE_STORE_UPSERT_SQL = _merge_sql(
 def results_incremental_upsert(
     spark: SparkSession, data_dir: str, last_report: datetime = LAST_REPORT
 ) -> DataFrame:
-    """Store the results as of the ``last_report``, take in all later arrivals, show what changed."""
+    """Store the results as of the ``last_report``, take in the rest, and show what changed."""
     data = Dataset(spark, data_dir)
     results = IncrementalResults(spark, scratch_folder(spark, "incremental"))
     results.update(data.posts, data.candles, before=last_report)

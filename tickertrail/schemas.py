@@ -9,6 +9,11 @@ MENTION_KEY = ["screen_name", "ticker", "posted_at"]
 POST_KEY = ["screen_name", "id"]
 CANDLE_KEY = ["ticker", "ts"]
 
+# Widths, in code points, of the text columns in database tables.
+RESULTS_WIDTH = 5
+QUEUE_WIDTH = 10
+ACCOUNT_WIDTH = 10_000
+
 INPUTS = {
     "posts": """
         id BIGINT, screen_name STRING, created_at STRING, text STRING,

@@ -1,17 +1,27 @@
-"""Exchange rows with a SQL database over JDBC."""
+"""Exchange rows with a SQL database over JDBC. The statements are standard SQL."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import repeat
+from functools import reduce
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VarcharType
+from pyspark.sql.types import StructType
 
-from tickertrail.sources.scratch import runs_in_one_process
+from tickertrail.sources.scratch import materialize, runs_in_one_process
 
 URL_SETTING = "spark.tickertrail.jdbc.url"
+_ROWS_PER_CALL = 10_000
+# Text is staged without a limit, and some databases can compare it only under a bounded type.
+_COMPARABLE_TEXT = "VARCHAR(32000)"
+
+
+def fits_widths(widths: Mapping[str, int]) -> Column:
+    """Whether each of the named text columns is null or within its width in code points."""
+    return reduce(and_, [F.zeroifnull(F.length(name)) <= width for name, width in widths.items()])
 
 
 @dataclass(frozen=True)
@@ -25,7 +35,7 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session names; for a local session, else a new one in memory."""
+        """The database that the session names. A local session may do with one in its memory."""
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
@@ -39,20 +49,39 @@ class Database:
 
     def recreate(self, table: str, schema: str) -> None:
         """Drop ``table`` if it exists, and create it empty with the columns of ``schema``."""
-        empty = self.spark.range(0).select(*_by_position(repeat(F.lit(None)), schema))
+        names = StructType.fromDDL(schema).names
+        empty = self.spark.range(0).select(*[F.lit(None).cast("string").alias(n) for n in names])
         self._write(empty, "overwrite", dbtable=table, createTableColumnTypes=schema)
 
-    def append(self, table: str, schema: str, rows: DataFrame) -> None:
-        """Insert ``rows`` by column position into ``table``, which has the given ``schema``."""
-        values = [rows[position] for position in range(len(rows.columns))]
-        self._write(rows.select(*_by_position(values, schema)), "append", dbtable=table)
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert ``rows`` into ``table`` by column position, all of them once or none.
+
+        A task that is lost just after it commits inserts its rows again. So the tasks fill a
+        staging table with numbered rows, and one statement moves each number to ``table``.
+        """
+        staging = f"tickertrail_staging_{uuid4().hex}"
+        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        staged_columns = ", ".join(
+            f'CAST("{name}" AS {_COMPARABLE_TEXT}) AS "{name}"' if kind == "string" else f'"{name}"'
+            for name, kind in numbered.dtypes
+        )
+        columns = ", ".join(f'"{name}"' for name in rows.columns)
+        self._write(numbered.limit(0), "errorifexists", dbtable=staging)
+        try:
+            self._write(numbered, "append", dbtable=staging)
+            self._execute(
+                f"INSERT INTO {table} SELECT {columns} "
+                f"FROM (SELECT DISTINCT {staged_columns} FROM {staging}) staged"
+            )
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The result of ``sql``, fetched in parallel ranges of the number or date ``split_by``."""
         source = f"({sql}) pulled"
         if split_by is None:
             return self._read(dbtable=source)
-        bounds = f'SELECT MIN("{split_by}") AS "lo", MAX("{split_by}") AS "hi" FROM {source}'
+        bounds = f'SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {source}'
         lowest, highest = self._read(query=bounds).first()
         if lowest is None:
             return self._read(dbtable=source)
@@ -64,19 +93,18 @@ class Database:
         return {"url": self.url, "numPartitions": str(self.max_connections), **self.options}
 
     def _read(self, **options: object) -> DataFrame:
-        reader = self.spark.read.format("jdbc").option("fetchsize", 10_000)
+        reader = self.spark.read.format("jdbc").option("fetchsize", _ROWS_PER_CALL)
         return reader.options(**self._connection(), **options).load()
 
     def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
-        writer = rows.write.format("jdbc").mode(mode).option("batchsize", 10_000)
+        writer = rows.write.format("jdbc").mode(mode).option("batchsize", _ROWS_PER_CALL)
         writer.options(**self._connection(), **options).save()
 
-
-def _by_position(values: Iterable[Column], schema: str) -> Iterator[Column]:
-    """Name and type values after the columns of ``schema``. A VARCHAR's width is metadata."""
-    for value, column in zip(values, StructType.fromDDL(schema)):
-        if isinstance(column.dataType, VarcharType):
-            width = {"__CHAR_VARCHAR_TYPE_STRING": column.dataType.simpleString()}
-            yield value.cast("string").alias(column.name, metadata=width)
-        else:
-            yield value.cast(column.dataType).alias(column.name)
+    def _execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, for which Spark's JDBC source has no means."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
