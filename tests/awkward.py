@@ -119,7 +119,7 @@ def _responses(chance, candles):
         body = chance.choice([chance.sample(own, len(own) // 3)] * 14 + _BAD_RESPONSES)
         fetched_at = chance.choice([at("2021-01-15"), at("2021-02-02")])
         rows.append(response(response_id, ticker, body, fetched_at))
-    return rows
+    return [*rows, response(60, "NULL", [candle("NULL", START + timedelta(days=60), 5.0)])]
 
 
 def _queue(chance):

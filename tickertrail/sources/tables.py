@@ -89,7 +89,10 @@ class Table:
         version = current + 1 if version is None else version
         if version < current:
             raise ValueError(f"{self.path} is at version {current}, beyond {version}")
-        if version > current:
+        if version == current:
+            # A stream's state advances only when its batch is computed, even one already stored.
+            rows.write.format("noop").mode("append").save()
+        else:
             if self.key and len(writes) > UPSERTS_PER_SNAPSHOT:
                 self._write(self._typed(self.read(), current), current, _SNAPSHOT)
             changes = self._typed(rows, version)
