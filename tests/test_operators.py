@@ -13,10 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, table
-from tickertrail.operators import asof
+from tickertrail.operators import asof, itemsets
 from tickertrail.operators.bootstrap import bootstrap_mean
 from tickertrail.operators.components import connected_components
-from tickertrail.operators.itemsets import itemsets_of_sizes
 from tickertrail.operators.joins import salted_join, tiled_join
 from tickertrail.operators.median import exact_median
 from tickertrail.operators.pagerank import pagerank
@@ -106,8 +105,9 @@ def test_pagerank_with_a_hub_dead_ends_and_closed_circles(spark, hub_edges):
     assert_same_rows(scores, list(enumerate(expected.tolist())), tolerance=1e-7)
 
 
-@pytest.mark.parametrize("min_support", [1, 3, 5])
-def test_frequent_itemsets(spark, min_support):
+@pytest.mark.parametrize("min_support, block_items", [(1, 32), (3, 32), (5, 32), (3, 2)])
+def test_frequent_itemsets(spark, min_support, block_items, monkeypatch):
+    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", block_items)
     chance = random.Random(4)
     baskets = [(sorted(chance.sample(range(12), chance.randrange(7))), 1) for _ in range(60)]
     baskets += [(list(range(20, 28)), 5), (list(range(25, 33)), 2)]
@@ -119,7 +119,7 @@ def test_frequent_itemsets(spark, min_support):
     rows = [(number, *basket) for number, basket in enumerate(baskets)]
     frame = table(spark, "basket BIGINT, items ARRAY<INT>, weight BIGINT", rows)
     frequent = [pair for pair in expected.items() if pair[1] >= min_support]
-    assert_same_rows(itemsets_of_sizes(frame, min_support, range(1, 5)), frequent)
+    assert_same_rows(itemsets.itemsets_of_sizes(frame, min_support, range(1, 5)), frequent)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

@@ -67,12 +67,14 @@ def test_a_replayed_batch_takes_effect_once_and_an_older_one_is_refused(spark, t
 
 
 def test_many_upserts_are_folded_into_a_snapshot(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
     for batch_no in range(7):
         keyed.upsert(table(spark, PAIRS, [("abc"[batch_no % 3], float(batch_no))]), batch_no)
     assert rows_of(keyed.read()) == [("a", 6.0), ("b", 4.0), ("c", 5.0)]
     assert rows_of(keyed.read(3)) == [("a", 3.0), ("b", 1.0), ("c", 2.0)]
-    assert len({Path(name).parent for name in keyed.read().inputFiles()}) <= 3
+    in_use = {Path(name).parent.name for name in keyed.read().inputFiles()}
+    superseded = {Path(name).name for name in keyed.superseded_folders()}
+    assert len(in_use) <= 3 and superseded and not superseded & in_use
 
 
 def test_report_cells_come_back_unchanged_and_in_order(spark, tmp_path, monkeypatch):

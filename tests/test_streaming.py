@@ -60,8 +60,8 @@ def run_with_mishaps(spark, folder, job, inputs, stop_after, fixed=()):
         (posts.ingest_posts, ["posts"], 2, "STREAM_POST_INGEST_SQL"),
         (posts.track_first_mentions, ["posts"], 2, "STREAM_FIRST_MENTIONS_SQL"),
         (posts.count_mentions, ["posts"], 2, "STREAM_MENTION_COUNTS_SQL"),
-        (posts.track_campaigns, ["posts"], 3, "STREAM_MENTION_CAMPAIGNS_SQL"),
-        (posts.track_campaigns, ["posts"], 4, "STREAM_MENTION_CAMPAIGNS_SQL"),
+        (posts.track_campaigns, ["posts"], 1, "STREAM_MENTION_CAMPAIGNS_SQL"),
+        (posts.track_campaigns, ["posts"], 2, "STREAM_MENTION_CAMPAIGNS_SQL"),
         (prices.track_quotes, ["quote_responses"], 4, "STREAM_LATEST_QUOTES_SQL"),
         (prices.track_hourly_bars, ["candles"], 3, "STREAM_HOURLY_BARS_SQL"),
         (prices.match_next_candle, ["posts", "candles"], 4, "STREAM_MENTION_NEXT_CANDLE_SQL"),

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertrail import schemas
+from tickertrail.functions.prices import price_deltas
+from tickertrail.operators.asof import join_next_day
+from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import day_ends
-from tickertrail.plans.returns import returns_since
 from tickertrail.sources import files
 from tickertrail.sources.scratch import materialize
 from tickertrail.sources.tables import Table
@@ -34,15 +36,15 @@ class ReportHistory:
     ) -> list[date]:
         """Store the report for those ``dates`` that lack one, or all if ``redo``; say which.
 
-        The inputs are reduced to picks and day ends once, whatever the number of dates.
+        A pick's base candle is the same at every date, so it is found once for all of them.
         """
         pending = sorted(set(dates) - set([] if redo else self.complete_dates()))
         if not pending:
             return []
-        picks, ends = materialize(picks), materialize(day_ends(candles))
+        ends = materialize(day_ends(candles))
+        based = materialize(join_next_day(picks, "first_mention_date", ends.drop("latest")))
         for as_of in pending:
-            report = returns_since(picks, ends, as_of).withColumn("as_of", F.lit(as_of))
-            self._part(as_of).replace(report)
+            self._part(as_of).replace(_report_at(as_of, based, ends))
         return pending
 
     def read(self) -> DataFrame:
@@ -52,3 +54,12 @@ class ReportHistory:
 
     def _part(self, as_of: date) -> Table:
         return Table(self._spark, f"{self._folder}/{as_of}", HISTORY)
+
+
+def _report_at(as_of: date, based_picks: DataFrame, ends: DataFrame) -> DataFrame:
+    """The picks whose base had come by ``as_of``, against their ticker's latest candle by then."""
+    by_then = F.col("day") <= F.lit(as_of)
+    latest = ends.where(by_then).groupBy("ticker").agg(F.max("latest").alias("latest"))
+    return salted_join(based_picks.where(by_then), latest, ["ticker"], ["screen_name"]).select(
+        "*", F.lit(as_of).alias("as_of"), *price_deltas(F.col("earliest"), F.col("latest"))
+    )

@@ -5,9 +5,9 @@ distinct times asked for are sorted in among the series and answered once, and t
 to the events by an equi-join on ticker and time, which spreads a busy ticker over its times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertrail.functions.times import HOUR, period_no
@@ -48,6 +48,26 @@ def join_next_day(
     return _return_answers(events, answers, date, how)
 
 
+def join_remaining_days(
+    events: DataFrame, date: str, daily: DataFrame, **results: Callable[[Column], Column]
+) -> DataFrame:
+    """Add one column per keyword: its function of the ticker's ``daily`` rows from ``date`` on.
+
+    Those rows come as an array in order of ``day``, which the calendar bounds, and each function is
+    evaluated once per ticker and date. Events without such rows are dropped.
+    """
+    row = F.struct("day", *[name for name in daily.columns if name not in ("ticker", "day")])
+    series = daily.groupBy("ticker").agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    answers = (
+        _times_asked(events, date)
+        .join(series, "ticker")
+        .where(F.col(date) <= F.element_at("_rows", -1)["day"])
+        .withColumn("_rows", F.filter("_rows", lambda row: row["day"] >= F.col(date)))
+        .withColumns({name: result(F.col("_rows")) for name, result in results.items()})
+    )
+    return events.join(answers.drop("_rows"), ["ticker", date])
+
+
 def join_previous(events: DataFrame, time: str, series: DataFrame) -> DataFrame:
     """Add ``previous``: the ticker's latest ``series`` row with ``ts`` at or before ``time``.
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tickertrail.operators.joins import salted_join
 from tickertrail.sources.scratch import materialize
 
+BLOCK_ITEMS = 32
+
 
 def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> list[DataFrame]:
     """The frequent sets of each size from 1 to ``max_size``, as ``itemset`` and ``support``.
@@ -20,16 +22,16 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> li
     number of times it occurs. A set is tried only where the two smaller sets that make it up have
     proved frequent, and is counted within each task before anything is shuffled.
     """
-    no_items = F.slice("items", 1, 0).alias("prefix")
-    candidates = baskets.select("basket", "weight", no_items, F.explode("items").alias("item"))
-
+    candidates = _one_per_item(baskets.withColumn("prefix", F.slice("items", 1, 0)))
     levels = []
     for size in range(1, max_size + 1):
         counted = candidates.groupBy("prefix", "item").agg(F.sum("weight").alias("support"))
         frequent = counted.where(F.col("support") >= min_support)
         if size < max_size:
             frequent = materialize(frequent)
-            candidates = _extend(materialize(_surviving_branches(candidates, frequent)))
+            branches = _surviving_branches(candidates, frequent)
+            # The last candidates are only counted; the others are also sifted afterwards.
+            candidates = _extend(branches if size + 1 == max_size else materialize(branches))
         levels.append(frequent.select(_grown_prefix().alias("itemset"), "support"))
     return levels
 
@@ -41,22 +43,35 @@ def itemsets_of_sizes(baskets: DataFrame, min_support: int, sizes: range) -> Dat
 
 
 def _surviving_branches(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per basket and prefix, the items that form a frequent set with it, if there are several."""
+    """Per basket and prefix, the items that form a frequent set with it, if there are several.
+
+    A long basket gives one branch per block of its items. A branch has the items from its block
+    on, of which only its ``n_own`` first will be extended, so no task gets all the basket's work.
+    """
     kept = salted_join(candidates, frequent, ["prefix", "item"], ["basket"], "left_semi")
-    branches = kept.groupBy("basket", "weight", "prefix").agg(
-        F.sort_array(F.collect_list("item")).alias("items")
+    own_block = F.floor(F.col("position") / BLOCK_ITEMS)
+    return (
+        kept.withColumn("block", F.explode(F.sequence(F.lit(0), own_block)))
+        .groupBy("basket", "weight", "prefix", "block")
+        .agg(
+            F.sort_array(F.collect_list("item")).alias("items"),
+            F.count_if(F.col("block") == own_block).cast("int").alias("n_own"),
+        )
+        .where((F.size("items") > 1) & (F.col("n_own") > 0))
     )
-    return branches.where(F.size("items") > 1)
 
 
 def _extend(branches: DataFrame) -> DataFrame:
-    """Move each item of a branch into its prefix, to be tried with the items after it."""
-    anchored = branches.select("*", F.posexplode("items").alias("position", "item"))
+    """Move each of a branch's own items into the prefix, to be tried with the items after it."""
+    own_items = F.slice("items", 1, F.col("n_own"))
+    anchored = branches.select("*", F.posexplode(own_items).alias("position", "item"))
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    grown = anchored.select(
-        "basket", "weight", _grown_prefix().alias("prefix"), later_items.alias("items")
-    )
-    return grown.select("basket", "weight", "prefix", F.explode("items").alias("item"))
+    return _one_per_item(anchored.withColumns({"prefix": _grown_prefix(), "items": later_items}))
+
+
+def _one_per_item(branches: DataFrame) -> DataFrame:
+    item = F.posexplode_outer("items").alias("position", "item")
+    return branches.select("basket", "weight", "prefix", item).where(F.col("item").isNotNull())
 
 
 def _grown_prefix() -> Column:

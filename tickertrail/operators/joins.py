@@ -24,8 +24,11 @@ def salted_join(
     comes straight from an aggregate on the key. Spark broadcasts the lookup if it measures small.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Unlike an explode, an unpivot shows in the size estimate that decides on a broadcast.
+    salts = [f"_salt_{salt}" for salt in range(SALTS)]
+    widened = lookup.selectExpr("*", *[f"{salt} AS {name}" for salt, name in enumerate(salts)])
+    copies = widened.unpivot(lookup.columns, salts, "_salt_name", "_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_salt_name")
 
 
 def tiled_join(

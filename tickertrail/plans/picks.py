@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertrail.functions.exits import exit_positions
 from tickertrail.functions.prices import relative_change
-from tickertrail.operators.asof import join_next_day
+from tickertrail.operators.asof import join_next_day, join_remaining_days
 from tickertrail.plans.candles import ticker_days
 from tickertrail.plans.market import join_by_day, market_index
 from tickertrail.schemas import PICK_KEY
@@ -179,13 +179,20 @@ def event_study(picks: DataFrame, bars: DataFrame, before: int = 10, after: int
 
 def return_paths(picks: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per pick and bar from its base on, with the return reached by that bar."""
-    path = F.reverse(F.collect_list(F.struct("day", "close")).over(bars_from_here()))
-    per_bar = bars.select("ticker", "day", F.col("close").alias("base_close"), path.alias("path"))
-    steps = at_base(picks, per_bar).select(
-        *picks.columns, "base_close", F.posexplode("path").alias("bar_no", "bar")
+    paths = join_remaining_days(
+        picks,
+        "first_mention_date",
+        bars.select("ticker", "day", "close"),
+        days=lambda rest: rest["day"],
+        closes=lambda rest: rest["close"],
+    )
+    return paths.select("*", F.posexplode_outer("closes").alias("bar_no", "close")).select(
+        *picks.columns,
+        F.get("days", "bar_no").alias("day"),
+        "bar_no",
+        "close",
+        relative_change(F.get("closes", 0), F.col("close")).alias("close_delta"),
     )
-    change = relative_change(F.col("base_close"), F.col("bar.close")).alias("close_delta")
-    return steps.select(*picks.columns, "bar.day", "bar_no", "bar.close", change)
 
 
 def _figures_of(picks: DataFrame, per_bar: DataFrame) -> DataFrame:

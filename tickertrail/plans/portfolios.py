@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertrail.operators.asof import join_remaining_days
 from tickertrail.plans.candles import ticker_days
 from tickertrail.plans.market import join_by_day, market_calendar
-from tickertrail.plans.picks import at_base, bars_from_here, on_last_bar
+from tickertrail.plans.picks import at_base, on_last_bar
 from tickertrail.sources.scratch import materialize
 
 _NEWTON_STEPS = 20
@@ -21,22 +22,25 @@ def portfolio_curve(picks: DataFrame, bars: DataFrame) -> DataFrame:
     bars = materialize(bars.select("ticker", "day", "close"))
     calendar = market_calendar(bars)
     next_bar = F.coalesce(F.lead("day_no").over(ticker_days()), "n_market_days")
-    held = join_by_day(bars, calendar).withColumn(
-        "until_next_bar", F.array_repeat("close", next_bar - F.col("day_no"))
+    held = join_by_day(bars, calendar).select(
+        "ticker", "day", "day_no", F.array_repeat("close", next_bar - F.col("day_no")).alias("held")
+    )
+    holdings = join_remaining_days(
+        picks,
+        "first_mention_date",
+        held,
+        base_no=lambda rest: rest[0]["day_no"],
+        closes=lambda rest: F.flatten(rest["held"]),
     )
-    closes = F.flatten(F.reverse(F.collect_list("until_next_bar").over(bars_from_here())))
-    per_bar = held.select("ticker", "day", "day_no", "close", closes.alias("closes"))
-
     positions = (
-        at_base(picks, per_bar)
-        .select("screen_name", "day_no", "close", "closes")
+        holdings.select("screen_name", "base_no", "closes")
         .hint("rebalance", "screen_name")
-        .select("*", F.posexplode_outer("closes").alias("days_held", "price"))
+        .select("*", F.posexplode_outer("closes").alias("days_held", "close"))
     )
-    day_no = (F.col("day_no") + F.col("days_held")).alias("day_no")
+    day_no = (F.col("base_no") + F.col("days_held")).alias("day_no")
     curve = positions.groupBy("screen_name", day_no).agg(
         F.count("*").alias("n_picks"),
-        F.sum(F.col("price") / F.col("close")).alias("portfolio_value"),
+        F.sum(F.col("close") / F.get("closes", 0)).alias("portfolio_value"),
     )
     dated = join_by_day(curve, calendar, on="day_no")
     return dated.select("screen_name", "day", "n_picks", "portfolio_value")

@@ -14,7 +14,7 @@ from tickertrail.plans.candles import day_ends
 from tickertrail.plans.returns import returns_since
 from tickertrail.queries.posts import PICKS_SQL, TIMELINE_PAGE_ASSEMBLY_SQL, tickers_sql
 from tickertrail.queries.prices import CURRENT_CANDLES_SQL, DELTAS, QUOTE_HISTORY_INGEST_SQL
-from tickertrail.sources.scratch import scratch_folder
+from tickertrail.sources.scratch import materialize, scratch_folder
 
 YEAR_END = date(2020, 12, 31)
 MONTH_ENDS = (
@@ -75,9 +75,9 @@ def results_full_refresh(spark: SparkSession, data_dir: str, as_of: date = YEAR_
     """Load the results into a catalog table, then restate it ``as_of`` a day; nothing old stays."""
     data = Dataset(spark, data_dir)
     table, output_dir = f"results_{uuid4().hex}", scratch_folder(spark, "catalog")
-    loads.refresh_catalog_results(data.results, table, output_dir)
-    restated = returns_since(data.picks, day_ends(data.candles), as_of)
-    return loads.refresh_catalog_results(restated, table, output_dir)
+    picks, ends = materialize(data.picks), materialize(day_ends(data.candles))
+    loads.refresh_catalog_results(returns_since(picks, ends), table, output_dir)
+    return loads.refresh_catalog_results(returns_since(picks, ends, as_of), table, output_dir)
 
 
 def _returns_as_of_sql(as_of: date) -> str:

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertrail import schemas
 from tickertrail.sources import files
 
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 1_000
+# The inputs that hold JSON bodies, with the column that identifies a body.
+_BODY_IDS = {"timeline_pages": "page_id", "quote_responses": "response_id"}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -14,8 +16,17 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The input ``name`` from the Parquet data at ``path``."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(path)
+    """The input ``name`` from the Parquet data at ``path``.
+
+    JSON bodies take far longer to parse than to move. If they come in fewer files than there are
+    cores, they are dealt out to all cores; an input with enough files is never shuffled for this.
+    """
+    rows = spark.read.schema(schemas.INPUTS[name]).parquet(path)
+    if name in _BODY_IDS:
+        n_cores = spark.sparkContext.defaultParallelism
+        if len(rows.inputFiles()) < n_cores:
+            return rows.repartition(n_cores, _BODY_IDS[name])
+    return rows
 
 
 def stream_input(

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tickertrail.operators.versions import keep_latest
 from tickertrail.sources import files
 
-# A keyed table is rewritten whole after this many upserts, which keeps it quick to read.
-UPSERTS_PER_SNAPSHOT = 32
+# A table is rewritten whole after this many changes, which keeps it quick to read.
+CHANGES_PER_SNAPSHOT = 32
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -83,6 +83,11 @@ class Table:
             raise ValueError(f"{self.path} has no key; use append")
         return self._change(rows, version, removed)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions need, for a retention policy to clear."""
+        live = self._live_writes()
+        return [w.path for w in self._all_writes() if live and w.version < live[0].version]
+
     def _change(self, rows: DataFrame, version: int | None, removed: DataFrame | None) -> DataFrame:
         writes = self._live_writes()
         current = writes[-1].version if writes else -1
@@ -93,7 +98,7 @@ class Table:
             # A stream's state advances only when its batch is computed, even one already stored.
             rows.write.format("noop").mode("append").save()
         else:
-            if self.key and len(writes) > UPSERTS_PER_SNAPSHOT:
+            if len(writes) > CHANGES_PER_SNAPSHOT:
                 self._write(self._typed(self.read(), current), current, _SNAPSHOT)
             changes = self._typed(rows, version)
             if writes and removed is not None:
@@ -113,12 +118,16 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid4().hex[:12]}")
 
-    def _live_writes(self, version: int | None = None) -> list[_Write]:
-        """The complete writes from the last snapshot up to ``version``, oldest first."""
+    def _all_writes(self) -> list[_Write]:
+        """Every write that was begun, oldest first."""
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         writes = [_Write(int(n[1]), n[2] == _SNAPSHOT, f"{self.path}/{n[0]}") for n in names if n]
+        return sorted(writes)
+
+    def _live_writes(self, version: int | None = None) -> list[_Write]:
+        """The complete writes from the last snapshot up to ``version``, oldest first."""
         live = []
-        for write in sorted(writes, reverse=True):
+        for write in reversed(self._all_writes()):
             in_range = version is None or write.version <= version
             if in_range and files.exists(self.spark, f"{write.path}/_SUCCESS"):
                 live.append(write)

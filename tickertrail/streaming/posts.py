@@ -7,7 +7,7 @@ from tickertrail.functions.times import DAY, utc_day
 from tickertrail.plans.mentions import first_posts, named_tickers
 from tickertrail.schemas import MENTION_KEY, PICK_KEY, POST_KEY
 from tickertrail.sources.tables import Table
-from tickertrail.streaming.runner import first_arrivals, run_stream
+from tickertrail.streaming.runner import cached, first_arrivals, run_stream
 
 INGESTED_POSTS = """
     screen_name STRING, id BIGINT, posted_at TIMESTAMP, rt_count BIGINT, fav_count BIGINT,
@@ -18,7 +18,7 @@ FIRST_POSTS = """
     first_post_id BIGINT
 """
 MENTION_COUNTS = "ticker STRING, period_start TIMESTAMP, n_mentions BIGINT, n_late BIGINT"
-SPELLS = """
+CAMPAIGNS = """
     screen_name STRING, ticker STRING, started_at TIMESTAMP, ended_at TIMESTAMP, n_mentions BIGINT
 """
 CAMPAIGN_KEY = [*PICK_KEY, "started_at"]
@@ -84,15 +84,14 @@ def track_campaigns(posts: DataFrame, output_dir: str, every: str | None = None)
     New mentions are merged with the stored campaigns of their own picks only. A campaign that a
     late mention extends backwards, or joins to an earlier one, is removed in the same step.
     """
-    spark = posts.sparkSession
-    arrivals = Table(spark, f"{output_dir}/new_spells", SPELLS)
-    campaigns = Table(spark, f"{output_dir}/campaigns", SPELLS, CAMPAIGN_KEY)
+    campaigns = Table(posts.sparkSession, f"{output_dir}/campaigns", CAMPAIGNS, CAMPAIGN_KEY)
 
     def apply_batch(mentions: DataFrame, batch_no: int) -> None:
-        new = arrivals.append(_daily_spells(mentions), batch_no)
-        known = campaigns.read(batch_no - 1).join(new, PICK_KEY, "left_semi")
-        merged = _unite_spells(known.unionByName(new))
-        campaigns.upsert(merged, batch_no, removed=known.join(merged, CAMPAIGN_KEY, "left_anti"))
+        with cached(_daily_spells(mentions).drop("day")) as new:
+            known = campaigns.read(batch_no - 1).join(new, PICK_KEY, "left_semi")
+            merged = _unite_spells(known.unionByName(new))
+            absorbed = known.join(merged, CAMPAIGN_KEY, "left_anti")
+            campaigns.upsert(merged, batch_no, removed=absorbed)
 
     new_mentions = first_arrivals(named_tickers(posts).select(*MENTION_KEY))
     run_stream(new_mentions, apply_batch, output_dir, every)

@@ -63,7 +63,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch cached while the block writes it to several tables."""
+    """Keep a batch cached while the block uses it more than once."""
     try:
         yield rows.persist()
     finally:
