@@ -1,6 +1,7 @@
 """Every query against its SQL statement, and on empty input."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,19 +16,39 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The selected cases' queries, run a few at a time: on inputs this small, cores mostly idle."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
-    assert result.columns == expected.column_names
+def test_query_agrees_with_its_sql(running, request, name, data):
+    result = running[name, data].result()
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(data))
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
     assert expected.num_rows > 0 or data == "small_data"
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_input_gives_an_empty_result(spark, empty_data, name):
-    rows = rows_of(QUERIES[name](spark, empty_data))
+def test_empty_input_gives_an_empty_result(running, name, data):
+    rows = rows_of(running[name, data].result())
     if name == "run_stage_counts":
         assert [n_rows for _, n_rows in rows] == [0] * 9
     else:

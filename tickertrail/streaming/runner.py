@@ -6,6 +6,7 @@ state therefore grows with the number of distinct keys, and is kept on disk in R
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 def run_stream(
@@ -38,7 +41,7 @@ def run_stream(
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
     )
-    with _default_settings(updates.sparkSession, _STATE_ON_DISK):
+    with _STARTING, _default_settings(updates.sparkSession, _STATE_ON_DISK):
         stream = writer.start()
     try:
         stream.awaitTermination()
