@@ -7,21 +7,14 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.support import write_dataset
-from tickertrail.session import session_builder
+from tickertrail.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session far from UTC, so that any reliance on its time zone shows."""
-    session = (
-        session_builder()
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    session = local_session(cores=8)
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1 +1,5 @@
-"""The analyses, as functions from DataFrames to DataFrames."""
+"""The analyses, as functions from DataFrames to DataFrames.
+
+Most only build a plan. Those that use an intermediate result several times compute it at once,
+into the shared scratch folder, so that the inputs are not read again for each use.
+"""

@@ -78,9 +78,8 @@ def _baskets(posts: DataFrame) -> DataFrame:
     """The distinct sets of tickers that posts name, each with the number of such posts."""
     tickers = F.sort_array(distinct_tickers("symbols")).alias("items")
     counted = posts.groupBy(tickers).agg(F.count("*").alias("weight"))
-    return materialize(counted.withColumn("basket", F.monotonically_increasing_id())).where(
-        F.size("items") > 0
-    )
+    numbered = materialize(counted.withColumn("basket", F.monotonically_increasing_id()))
+    return numbered.where(F.size("items") > 0)
 
 
 def _for_both_tickers(pairs: DataFrame, per_ticker: DataFrame, name: str) -> DataFrame:
@@ -99,4 +98,4 @@ def _returns_by_market_day(bars: DataFrame) -> DataFrame:
     piece = F.struct("day", F.concat(gap, F.array("day_return")).alias("values"))
     pieces = join_by_day(bars, market_calendar(bars)).select("ticker", piece.alias("piece"))
     in_order = F.sort_array(F.collect_list("piece"))
-    return pieces.groupBy("ticker").agg(F.flatten(in_order["values"]))
+    return pieces.groupBy("ticker").agg(F.flatten(in_order["values"]).alias("returns"))

@@ -20,6 +20,7 @@ from tickertrail.functions.prices import (
     relative_change,
 )
 from tickertrail.functions.times import HOUR, period_no, period_start, utc_day
+from tickertrail.operators.joins import salted_join
 from tickertrail.operators.running import over_earlier_rows, running_count
 from tickertrail.operators.versions import reduce_by_key
 from tickertrail.schemas import CANDLE_KEY
@@ -50,10 +51,17 @@ def current_candles(candles: DataFrame) -> DataFrame:
     return current.select(*CANDLE_KEY, *[f"version.{name}" for name in (*PRICES, "fetched_at")])
 
 
-def newest_first(candles: DataFrame) -> DataFrame:
-    """The current candles, each with its ``place`` in the ticker's series; 1 is the newest."""
+def candles_since(picks: DataFrame, candles: DataFrame) -> DataFrame:
+    """The candles of each picked ticker, from UTC midnight of its earliest pick on."""
+    starts = picks.groupBy("ticker").agg(F.min("first_mention_date").alias("start"))
+    wanted = salted_join(candles, starts, ["ticker"], spread_by=["ts"])
+    return wanted.where(utc_day("ts") >= F.col("start")).drop("start")
+
+
+def newest_first(current: DataFrame) -> DataFrame:
+    """The ``current`` candles, each with its ``place`` in its series; 1 is the newest."""
     numbered = over_earlier_rows(
-        current_candles(candles).drop("fetched_at"),
+        current.drop("fetched_at"),
         group=["ticker"],
         bucket=-period_no("ts", HOUR),
         order=[F.desc("ts")],

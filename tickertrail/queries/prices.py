@@ -66,7 +66,7 @@ QUOTE_HISTORY_INGEST_SQL = f"""
 
 def candles_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve repeated and corrected candles, and number each ticker's from newest to oldest."""
-    return candles.newest_first(Dataset(spark, data_dir).candles)
+    return candles.newest_first(candles.current_candles(Dataset(spark, data_dir).candles))
 
 
 CANDLES_NEWEST_FIRST_SQL = f"""

@@ -13,6 +13,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_LOCAL_SETTINGS = {
+    # On a local disk, the default manager starts a subprocess for nearly every file operation.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def session_builder() -> SparkSession.Builder:
@@ -25,8 +33,8 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     return (
         session_builder()
         .master(f"local[{cores}]")
+        .config(map=_LOCAL_SETTINGS)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.driver.memory", memory)
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
