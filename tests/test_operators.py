@@ -46,6 +46,8 @@ def test_as_of_joins(spark, events, series):
     assert_same_rows(previous, nearest(max, lambda ts, time: ts <= time))
     following = asof.join_following(asking, "time", offered).select("ticker", "time", "earliest.ts")
     assert_same_rows(following, nearest(min, lambda ts, time: ts >= time))
+    within = asof.join_within(asking, "time", offered, 3_600).select("ticker", "time", "next.ts")
+    assert_same_rows(within, nearest(min, lambda ts, time: time <= ts <= time + timedelta(hours=1)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

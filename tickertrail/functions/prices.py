@@ -12,9 +12,9 @@ CANDLE_TYPE = """STRUCT<
 >"""
 
 
-def finite(price: Column) -> Column:
-    """The price, or null if it is NaN or infinite."""
-    return F.when(F.abs(price) < float("inf"), price)
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def all_prices_positive() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _REPOSTED_ACCOUNT = r"\ART @([A-Za-z0-9_]+):"
 _LINKS_AND_TAGS = r"\ART (?=@)|https?://\S+|[$@][\w.]+|&\w+;"
 # A word, together with a negation just before it, or an emoji.
-_WORD = r"(?:\b(?:not|no|never|\w+n['’]t) )?[\p{L}\p{M}]+|\p{So}"
+_WORD = r"(?:(?:not?|never|[a-z]++['’]t) )?[a-z\p{L}\p{M}]++|\p{So}"
 
 
 def is_repost(text: Column | str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertrail.functions.prices import finite
 from tickertrail.functions.statistics import varies
 from tickertrail.plans.market import MIN_DAYS
 from tickertrail.sources.scratch import materialize
@@ -42,7 +43,7 @@ def cluster_tickers(bars: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = 1
 
     def standardised(trait: str) -> Column:
         mean, deviation = overall[trait]
-        return (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
+        return F.zeroifnull(finite(F.try_divide(F.col(trait) - mean, F.lit(deviation))))
 
     points = traits.withColumn("features", array_to_vector(F.array(*map(standardised, TRAITS))))
     learner = KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster")

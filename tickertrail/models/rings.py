@@ -12,6 +12,7 @@ from tickertrail.operators.components import connected_components
 from tickertrail.operators.joins import salted_join
 from tickertrail.operators.similar_sets import find_similar_sets
 from tickertrail.plans.accounts import win_records, with_places
+from tickertrail.schemas import PICK_KEY
 from tickertrail.sources.scratch import materialize
 
 SPIKE_RETURN = 0.08
@@ -22,9 +23,9 @@ MIN_OVERLAP = 0.5
 
 
 def spike_pushes(mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETURN) -> DataFrame:
-    """The distinct spikes, by ``ticker`` and ``spike_day``, around which each account posted.
+    """Per account and ticker, the first ``spike_day`` around which the account named the ticker.
 
-    A mention that is near several spikes counts for the first only.
+    A ticker counts once, so that the loyal followers of one restless stock do not look like a ring.
     """
     near = F.date_add("day", F.col("offset")).alias("mention_date")
     spikes = (
@@ -34,7 +35,7 @@ def spike_pushes(mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETUR
         .agg(F.min("day").alias("spike_day"))
     )
     pushes = salted_join(mentions, spikes, ["ticker", "mention_date"], spread_by=["screen_name"])
-    return pushes.select("screen_name", "ticker", "spike_day").distinct()
+    return pushes.groupBy(*PICK_KEY).agg(F.min("spike_day").alias("spike_day"))
 
 
 def find_rings(

@@ -53,7 +53,7 @@ def learn_lexicon(
     n_buy, n_sell = F.count_if("buy") + 0.5, F.count_if(~F.col("buy")) + 0.5
     overall_log_odds = examples.agg(F.log(n_buy / n_sell)).scalar()
     usage = (
-        examples.select("buy", F.explode("words").alias("word"))
+        examples.select("buy", F.explode_outer("words").alias("word"))
         .groupBy("word")
         .agg(F.log(n_buy / n_sell).alias("log_odds"), F.sqrt(1 / n_buy + 1 / n_sell).alias("error"))
         .withColumn("weight", F.col("log_odds") - overall_log_odds)

@@ -86,15 +86,45 @@ def join_following(events: DataFrame, time: str, series: DataFrame) -> DataFrame
     return _scan_series(events, time, series, -1, **ends)
 
 
+def join_within(events: DataFrame, time: str, series: DataFrame, seconds: int) -> DataFrame:
+    """Add ``next``: the ticker's earliest ``series`` row from ``time`` to ``seconds`` after it.
+
+    With time cut into periods of that length, the row lies in the event's period or the next, so
+    nothing is carried along the series. Events without such a row stay, with a null.
+    """
+    is_asked = F.col("_match").isNull()
+    own_period = period_no(time, seconds)
+    periods = F.explode(F.sequence(own_period, own_period + is_asked.cast("int")))
+    from_the_end = (
+        Window.partitionBy("ticker", "_period")
+        .orderBy(F.desc(time), is_asked)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    wait_micros = F.unix_micros("next.ts") - F.unix_micros(time)
+    answers = (
+        _among_series(events, time, series)
+        .withColumn("_period", periods)
+        .withColumn("next", F.last("_match", ignorenulls=True).over(from_the_end))
+        .where(is_asked & (wait_micros <= seconds * 1_000_000))
+        .groupBy("ticker", time)
+        .agg(F.min("next").alias("next"))
+    )
+    return _return_answers(events, answers, time, "left")
+
+
+def _among_series(events: DataFrame, time: str, series: DataFrame) -> DataFrame:
+    """The series' rows, each packed as ``_match``, and the times asked for, which have none."""
+    values = F.struct("ts", *[name for name in series.columns if name not in ("ticker", "ts")])
+    offered = series.select("ticker", F.col("ts").alias(time), values.alias("_match"))
+    return offered.unionByName(_times_asked(events, time), allowMissingColumns=True)
+
+
 def _scan_series(
     events: DataFrame, time: str, series: DataFrame, direction: int, **results: Running
 ) -> DataFrame:
     """Walk each series hour by hour, forwards (1) or backwards (-1), and answer at each event."""
-    asked = _times_asked(events, time)
-    values = F.struct("ts", *[name for name in series.columns if name not in ("ticker", "ts")])
-    offered = series.select("ticker", F.col("ts").alias(time), values.alias("_match"))
     scanned = over_earlier_rows(
-        offered.unionByName(asked, allowMissingColumns=True),
+        _among_series(events, time, series),
         group=["ticker"],
         bucket=direction * period_no(time, HOUR),
         order=[direction * F.unix_micros(time), F.col("_match").isNull()],

@@ -12,7 +12,7 @@ def reduce_by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> D
     Spark computes those by sorting. Leading with a hash of the key lets it settle nearly every
     comparison on one number, which saves about a quarter of the time.
     """
-    hashed = F.xxhash64(*key).alias("_key_hash")
+    hashed = F.hash(*key).alias("_key_hash")
     return rows.groupBy(hashed, *key).agg(*aggregates).drop("_key_hash")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertrail.functions.prices import DELTAS, price_deltas, relative_change
 from tickertrail.functions.times import seconds_between, utc_day
-from tickertrail.operators.asof import join_following, join_next_day, join_previous
+from tickertrail.operators.asof import join_following, join_next_day, join_previous, join_within
 from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import current_candles
 from tickertrail.schemas import CANDLE_KEY, MENTION_KEY, PICK_KEY
@@ -74,10 +74,8 @@ def price_at_mention(mentions: DataFrame, candles: DataFrame) -> DataFrame:
 def price_after_mention(mentions: DataFrame, candles: DataFrame, within_seconds: int) -> DataFrame:
     """Each mention with the open of the first candle to begin in the time after it, if any."""
     series = current_candles(candles).select(*CANDLE_KEY, "open")
-    wait_micros = F.unix_micros("earliest.ts") - F.unix_micros("posted_at")
-    match = F.when(wait_micros <= within_seconds * 1_000_000, F.col("earliest"))
-    return join_following(mentions, "posted_at", series).select(
-        *MENTION_KEY, match["ts"].alias("candle_ts"), match["open"].alias("price")
+    return join_within(mentions, "posted_at", series, within_seconds).select(
+        *MENTION_KEY, F.col("next.ts").alias("candle_ts"), F.col("next.open").alias("price")
     )
 
 

@@ -14,6 +14,7 @@ from tickertrail.plans.candles import day_ends
 from tickertrail.plans.returns import returns_since
 from tickertrail.queries.posts import PICKS_SQL, TIMELINE_PAGE_ASSEMBLY_SQL, tickers_sql
 from tickertrail.queries.prices import CURRENT_CANDLES_SQL, DELTAS, QUOTE_HISTORY_INGEST_SQL
+from tickertrail.sources.catalog import drop_table
 from tickertrail.sources.scratch import materialize, scratch_folder
 
 YEAR_END = date(2020, 12, 31)
@@ -77,7 +78,10 @@ def results_full_refresh(spark: SparkSession, data_dir: str, as_of: date = YEAR_
     table, output_dir = f"results_{uuid4().hex}", scratch_folder(spark, "catalog")
     picks, ends = materialize(data.picks), materialize(day_ends(data.candles))
     loads.refresh_catalog_results(returns_since(picks, ends), table, output_dir)
-    return loads.refresh_catalog_results(returns_since(picks, ends, as_of), table, output_dir)
+    restated = loads.refresh_catalog_results(returns_since(picks, ends, as_of), table, output_dir)
+    # The name would outlive the scratch folder in a lasting catalog; the rows stay readable.
+    drop_table(spark, table)
+    return restated
 
 
 def _returns_as_of_sql(as_of: date) -> str:

@@ -14,9 +14,14 @@ def refresh_table(
 
     Each refresh gets a new location inside ``folder``, so no earlier file can show through.
     """
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    drop_table(spark, name)
     location = f"{folder}/load-{uuid4().hex}"
     spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(schema))
     for batch in batches:
         batch.write.insertInto(name)
     return spark.table(name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take the table ``name`` out of the catalog, if there. A refreshed one keeps its files."""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})

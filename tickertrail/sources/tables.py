@@ -108,10 +108,10 @@ class Table:
         return stored.where(~F.col("_removed")).select(*self._schema.names)
 
     def _typed(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
-        return rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self._schema],
-            F.lit(version).cast("bigint").alias("_version"),
-            F.lit(removed).alias("_removed"),
+        return rows.selectExpr(
+            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema],
+            f"CAST({version} AS BIGINT) _version",
+            f"{removed} _removed",
         )
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
