@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertrail.operators.joins import salted_join, tiled_join
+from tickertrail.operators.joins import salted_join
 from tickertrail.operators.running import over_earlier_rows, running_count, top_rows
 from tickertrail.plans.baskets import co_mentions
 from tickertrail.plans.mentions import first_mentions
@@ -34,9 +34,8 @@ def recommend(posts: DataFrame, before: datetime, n_suggestions: int = N_SUGGEST
     picks = materialize(first_mentions(history).select(*PICK_KEY))
     popularity = materialize(_popularity(picks))
 
-    by_rule = tiled_join(picks, materialize(_rules(history)), ["ticker"]).select(
-        "screen_name", F.col("suggested").alias("ticker"), "confidence"
-    )
+    fired = salted_join(picks, _rules(history), ["ticker"], spread_by=["screen_name"])
+    by_rule = fired.select("screen_name", F.col("suggested").alias("ticker"), "confidence")
     by_popularity = _most_popular_unpicked(picks, popularity, n_suggestions)
     candidates = (
         by_rule.unionByName(by_popularity.withColumn("confidence", F.lit(0.0)))

@@ -16,7 +16,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, as an inner, left, semi or anti join.
+    """Join ``rows`` to a ``lookup`` with few rows per key, as an inner, left, semi or anti join.
 
     The rows of a key are dealt into `SALTS` parts by a hash of ``spread_by``, so a retried task
     deals them the same way. The salt also gives both sides a shuffle of their own, which adaptive

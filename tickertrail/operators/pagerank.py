@@ -33,7 +33,8 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node`` and its ``score``, from distinct edges ``source``, ``target``, ``weight``.
 
-    It stops when one more step would change no score by more than the fraction ``tolerance``.
+    The edges are read several times, so they should be stored. It stops when a step has changed no
+    score by more than the fraction ``tolerance``.
     """
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     flows = materialize(_flows(edges, nodes, damping))

@@ -20,8 +20,12 @@ def named_tickers(posts: DataFrame) -> DataFrame:
     """One row per ``ticker`` named in each typed post with a readable time, repeats included."""
     # Testing the time inside the generator, not in a filter, has it parsed only once.
     symbol = F.explode(F.when(F.col("posted_at").isNotNull(), F.col("symbols")))
-    named = posts.withColumn("ticker", symbol).withColumn("ticker", to_ticker("ticker"))
-    return named.where(F.col("ticker") != "")
+    return (
+        posts.where(F.size("symbols") > 0)
+        .withColumn("ticker", symbol)
+        .withColumn("ticker", to_ticker("ticker"))
+        .where(F.col("ticker") != "")
+    )
 
 
 def ticker_mentions(posts: DataFrame) -> DataFrame:

@@ -14,13 +14,9 @@ from tickertrail.sources.scratch import materialize
 
 def validate_responses(decoded_responses: DataFrame) -> DataFrame:
     """Each response's status, with the number of its candles and the period they cover."""
+    n_candles = F.zeroifnull(F.array_size(F.array_compact("entries.datetime"))).cast("bigint")
     return decoded_responses.select(
-        "response_id",
-        "ticker",
-        "status",
-        F.zeroifnull(F.array_size("candles")).cast("bigint").alias("n_candles"),
-        F.array_min("candles.ts").alias("first_ts"),
-        F.array_max("candles.ts").alias("last_ts"),
+        "response_id", "ticker", "status", n_candles.alias("n_candles"), "first_ts", "last_ts"
     )
 
 

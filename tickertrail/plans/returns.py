@@ -82,7 +82,7 @@ def price_after_mention(mentions: DataFrame, candles: DataFrame, within_seconds:
 def rejected_picks(picks: DataFrame, decoded_responses: DataFrame) -> DataFrame:
     """The picks that no response can price, each with the ``reason``."""
     coverage = decoded_responses.groupBy("ticker").agg(
-        utc_day(F.max(F.array_max("candles.ts"))).alias("last_day"),
+        utc_day(F.max("last_ts")).alias("last_day"),
         F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
     )
     covered = salted_join(picks, coverage, ["ticker"], spread_by=["screen_name"], how="left")

@@ -15,48 +15,54 @@ RESPONSE_BODY = """STRUCT<
 >"""
 
 # The first and last epoch millisecond of the years 1 to 9999.
-_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+_EARLIEST_TIME = -62_135_596_800_000
+_LATEST_TIME = 253_402_300_799_999
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Replace each response's ``body`` by a ``status`` and its timed ``candles``.
+    """Replace each response's ``body`` by its ``entries``, their period and a ``status``.
 
-    A malformed response has null candles: not even its readable beginning is trusted.
+    A malformed response has null entries: not even its readable beginning is trusted.
     """
     text = F.try_validate_utf8(F.col("body").cast("string"))
     parsed = responses.withColumn("body", parse_json(text, RESPONSE_BODY))
 
     document = accepted_document(F.col("body"))
     entries = F.coalesce(document["candles"], F.array())
-    timed = F.filter(entries, lambda entry: entry["datetime"].isNotNull())
-    is_usable = document.isNotNull() & F.forall(entries, _is_candle)
-    decoded = parsed.withColumn("candles", F.when(is_usable, F.transform(timed, _typed_candle)))
+    is_usable = (
+        document.isNotNull()
+        & F.forall(entries, F.isnotnull)
+        & (F.zeroifnull(F.array_min(entries["datetime"])) >= _EARLIEST_TIME)
+        & (F.zeroifnull(F.array_max(entries["datetime"])) <= _LATEST_TIME)
+    )
+    decoded = parsed.withColumn("entries", F.when(is_usable, entries)).drop("body")
+
+    last_ts = F.timestamp_millis(F.array_max("entries.datetime"))
+    status = F.when(F.col("entries").isNull(), MALFORMED).when(last_ts.isNull(), EMPTY)
+    return decoded.withColumns(
+        {
+            "first_ts": F.timestamp_millis(F.array_min("entries.datetime")),
+            "last_ts": last_ts,
+            "status": status.otherwise(OK),
+        }
+    )
 
-    n_candles = F.array_size("candles")
-    status = F.when(n_candles > 0, OK).when(n_candles == 0, EMPTY).otherwise(MALFORMED)
-    return decoded.withColumn("status", status).drop("body")
+
+def candle_fields(entry: Column) -> list[Column]:
+    """A decoded response's entry as the fields of a candle: its time, arrival and prices."""
+    prices = [finite(entry[price]).alias(price) for price in PRICES]
+    return [F.timestamp_millis(entry["datetime"]).alias("ts"), F.col("fetched_at"), *prices]
 
 
 def response_candles(decoded_responses: DataFrame) -> DataFrame:
     """One row per received candle, repeats and corrections included, like the raw price feed."""
-    candles = decoded_responses.select("ticker", F.inline_outer("candles"))
-    return candles.where(F.col("ts").isNotNull()).select("ticker", "ts", *PRICES, "fetched_at")
+    # An inner explode would make Spark add a filter that parses every body a second time.
+    entries = decoded_responses.withColumn("entry", F.explode_outer("entries"))
+    timed = entries.where(F.col("entry.datetime").isNotNull())
+    return timed.select("ticker", *candle_fields(F.col("entry")))
 
 
 def failed_responses(decoded_responses: DataFrame) -> DataFrame:
     """The responses that gave no candle, each with its ``reason``."""
     failed = decoded_responses.where(F.col("status") != OK)
     return failed.select("response_id", "ticker", "fetched_at", F.col("status").alias("reason"))
-
-
-def _is_candle(entry: Column) -> Column:
-    time = entry["datetime"]
-    return entry.isNotNull() & (time.isNull() | time.between(*_TIME_RANGE))
-
-
-def _typed_candle(entry: Column) -> Column:
-    return F.struct(
-        F.timestamp_millis(entry["datetime"]).alias("ts"),
-        F.col("fetched_at"),
-        *[finite(entry[price]).alias(price) for price in PRICES],
-    )
