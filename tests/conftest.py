@@ -42,13 +42,13 @@ def empty_data(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    previous = {}
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in previous.items():
+        spark.conf.set(name, value)

@@ -127,16 +127,13 @@ def test_stage_counts(spark, case):
     assert [counts[stage] for stage in stages] == [8, 10, 9, 5, 4]
 
 
-def test_the_command_line(spark, case, tmp_path, capsys):
-    zone = spark.conf.get("spark.sql.session.timeZone")
+def test_the_command_line(spark, case, tmp_path, capsys, configure):
+    configure({"spark.sql.session.timeZone": "UTC"})
     pages, responses = case.path("timeline_pages"), case.path("quote_responses")
-    try:
-        main(["list"])
-        main(["report", "--pages", pages, "--responses", responses, "--output", f"{tmp_path}/a"])
-        main(["query", "returns_since_mention", "--data", case.data_dir, f"--output={tmp_path}/b"])
-        main(["stream", "returns", "--data", case.data_dir, "--output", f"{tmp_path}/c"])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", zone)
+    main(["list"])
+    main(["report", "--pages", pages, "--responses", responses, "--output", f"{tmp_path}/a"])
+    main(["query", "returns_since_mention", "--data", case.data_dir, "--output", f"{tmp_path}/b"])
+    main(["stream", "returns", "--data", case.data_dir, "--output", f"{tmp_path}/c"])
     assert "daily_returns_report: " in capsys.readouterr().out
     assert_same_rows(published(spark, tmp_path / "a"), RESULTS)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/b"), RESULTS)

@@ -11,7 +11,7 @@ from tickertrail.queries import all_queries
 
 
 @pytest.fixture(scope="module")
-def disguised_data(spark, tmp_path_factory):
+def altered_data(spark, tmp_path_factory):
     """The awkward data with doubled prices and padded symbols, repeated and shuffled over files."""
     tables = awkward.tables()
     tables["candles"] = [
@@ -22,7 +22,7 @@ def disguised_data(spark, tmp_path_factory):
         for symbol in filter(None, (row["entities"] or {}).get("symbols") or []):
             symbol["text"] = symbol["text"] and f" {symbol['text'].swapcase()}\n"
 
-    folder = tmp_path_factory.mktemp("disguised")
+    folder = tmp_path_factory.mktemp("altered")
     for name in ("posts", "candles"):
         rows = tables[name] + tables[name][::3] + tables[name][:1] * 1_000
         random.Random(name).shuffle(rows)
@@ -43,7 +43,7 @@ def disguised_data(spark, tmp_path_factory):
     ],
 )
 def test_scale_case_padding_repeats_and_order_do_not_matter(
-    spark, awkward_data, disguised_data, name
+    spark, awkward_data, altered_data, name
 ):
     query = all_queries()[name]
-    assert_same_rows(query(spark, disguised_data), query(spark, awkward_data))
+    assert_same_rows(query(spark, altered_data), query(spark, awkward_data))
