@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertrail.operators.joins import salted_join
-from tickertrail.sources.scratch import materialize
+from tickertrail.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        release(previous)
     node = F.explode(F.array("high", "low")).alias("node")
     return links.select(node, F.col("low").alias("component")).distinct()
 

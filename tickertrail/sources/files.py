@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The temporary folders that this process has made and not yet released.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -49,4 +52,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {path}")
     file_system.deleteOnExit(location)
+    _own_folders.add(path)
     return path
+
+
+def release_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from `make_temporary_folder` early. Any other path is refused."""
+    if path not in _own_folders:
+        raise ValueError(f"{path} is not a temporary folder of this run")
+    _own_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

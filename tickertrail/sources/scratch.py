@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertrail.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,10 +38,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
-    This cuts the lineage, as a checkpoint would. Being Parquet, the copy also lets later steps
-    read only the columns they need, and tells Spark its true size when it chooses a join.
+    This cuts the lineage, as a checkpoint would, so the shuffle files behind the rows are freed at
+    once. Being Parquet, the copy also lets later steps read only the columns they need, and tells
+    Spark its true size when it chooses a join.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        rows.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again."""
+    for step in steps:
+        files.release_temporary_folder(step.sparkSession, _step_folders.pop(step))
