@@ -24,7 +24,9 @@ def least_distance(pattern: list, text: list, anywhere: bool = True) -> int:
     return min(row) if anywhere else row[-1]
 
 
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=99))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=99)
+)
 def test_alignment_against_dynamic_programming(pattern, text):
     distance, start, end = cgk.best_match(pattern, text)
     assert distance == least_distance(pattern, text)

@@ -37,12 +37,14 @@ def brute_force(texts: dict, similarity: Similarity = Similarity()) -> dict:
     for link in all_links(texts, similarity):
         low, high = sorted(label[end] for end in link)
         label = {doc_id: low if own == high else own for doc_id, own in label.items()}
-    sizes = {doc_id: len(shingles(text, similarity.shingle_words)) for doc_id, text in texts.items()}
+    sizes = {
+        doc_id: len(shingles(text, similarity.shingle_words)) for doc_id, text in texts.items()
+    }
     return {doc_id: (doc_id, sizes[doc_id], label[doc_id]) for doc_id in texts}
 
 
 def tangled_texts() -> dict:
-    """A family that straddles the threshold, exact copies, a chain, and texts built on a template."""
+    """A family that straddles the threshold, exact copies, a chain, and a filled-in template."""
     base, road, template = prose("base", 110), prose("road", 300), sentence("template", 70)
     texts = [" ".join(edited(base, 1 + number % 4, number)) for number in range(70)]
     texts += [sentence("copied", 40)] * 20
@@ -56,7 +58,9 @@ def tangled_texts() -> dict:
 def test_the_tree_returns_exactly_the_points_that_pass_the_bound():
     draw = np.random.default_rng(0)
     pool = draw.integers(1 << 63, size=(4, 60), dtype=np.uint64)
-    sets = [draw.choice(pool[number % 4], draw.integers(35, 60), replace=False) for number in range(150)]
+    sets = [
+        draw.choice(pool[number % 4], draw.integers(35, 60), replace=False) for number in range(150)
+    ]
     points, sizes = np.stack([count_vector(own, 32) for own in sets]), np.array([*map(len, sets)])
     tree = CountTree(points, sizes)
     for point, size in zip(points, sizes):
@@ -67,11 +71,15 @@ def test_the_tree_returns_exactly_the_points_that_pass_the_bound():
 
 def test_the_threshold_is_inclusive(spark):
     words = prose(0, 44)
-    rows = by_id(near_duplicate_components(documents(spark, [" ".join(words[:n]) for n in (44, 34, 26)])))
+    rows = by_id(
+        near_duplicate_components(documents(spark, [" ".join(words[:n]) for n in (44, 34, 26)]))
+    )
     assert list(map(rows.get, range(3))) == [(0, 40, 0), (1, 30, 0), (2, 22, 2)]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_rows=4), Similarity(2, 90, 8, 3)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(tile_rows=4), Similarity(2, 90, 8, 3)]
+)
 def test_components_against_all_pairs(spark, similarity):
     texts = tangled_texts()
     result = near_duplicate_components(documents(spark, texts), similarity)
@@ -84,7 +92,9 @@ def test_every_link_between_different_texts_is_listed(spark):
     pairs, membership = similar_pairs(documents(spark, texts), Similarity(tile_rows=8))
     expected = all_links({doc_id: text for text, doc_id in first.items()}, Similarity())
     assert sorted(row[:2] for row in pairs.collect()) == sorted(expected)
-    assert dict(membership.collect()) == {doc_id: first[text or ""] for doc_id, text in texts.items()}
+    assert dict(membership.collect()) == {
+        doc_id: first[text or ""] for doc_id, text in texts.items()
+    }
 
 
 def test_one_document_of_each_group_stays(spark):

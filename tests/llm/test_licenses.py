@@ -41,7 +41,9 @@ def test_the_keyword_gate_loses_no_match(signature, data):
 
 def test_containment_comes_before_priority(spark):
     patterns = ["b", "c d", "a b c", "a b c", "e", "d e f"]
-    signatures = [Signature(f"rule {n}", pattern[0], pattern, 0.5) for n, pattern in enumerate(patterns)]
+    signatures = [
+        Signature(f"rule {n}", pattern[0], pattern, 0.5) for n, pattern in enumerate(patterns)
+    ]
     rows = by_id(scan_licenses(documents(spark, ["A b, c", "a b c d e f", "b b"]), signatures))
     standing = [[d[:3] for d in rows[n].detections if not d.suppressed] for n in range(3)]
     assert standing == [[(0, 3, 2)], [(2, 4, 1)], [(0, 1, 0), (1, 2, 0)]]
@@ -52,5 +54,8 @@ def test_the_query_matches_its_sql(spark, small_data, tmp_path):
     texts = [*STATEMENTS, "cc by nc_CC-BY-NC cc by ncé É" * 50, "cc by nc", None, ""]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for folder in (small_data, str(tmp_path)):
-        assert_matches_sql(queries.license_labels(spark, folder), queries.LICENSE_LABELS_SQL, folder)
-    assert by_id(queries.license_labels(spark, str(tmp_path)))[3].labels == "apache-2,cc-by-nc,cc-by-nc-sa"
+        assert_matches_sql(
+            queries.license_labels(spark, folder), queries.LICENSE_LABELS_SQL, folder
+        )
+    rows = by_id(queries.license_labels(spark, str(tmp_path)))
+    assert rows[3].labels == "apache-2,cc-by-nc,cc-by-nc-sa"

@@ -47,7 +47,9 @@ def templates_of(line: str) -> set[tuple]:
     found = {((), *tokens)}
     for fields in [*combinations(range(6), 1), *combinations(range(6), 2)]:
         rest = tokens[2:]
-        blanked = tokens[:2] + ["*" if 6 * n // len(rest) in fields else t for n, t in enumerate(rest)]
+        blanked = tokens[:2] + [
+            "*" if 6 * n // len(rest) in fields else t for n, t in enumerate(rest)
+        ]
         if len(tokens) - blanked.count("*") >= max(6, len(tokens) / 2):
             found.add((fields, *blanked))
     return found if tokens else set()
@@ -58,7 +60,9 @@ def test_random_lines_against_brute_force(spark):
     models = [prose(length, length) for length in [*range(1, 20), 45]]
 
     def line() -> str:
-        noise = [draw.choice(["x", "y", str(draw.random()), *prose(draw.random(), 2)]) for _ in range(45)]
+        noise = [
+            draw.choice(["x", "y", str(draw.random()), *prose(draw.random(), 2)]) for _ in range(45)
+        ]
         return " ".join(n if draw.random() < 0.2 else w for w, n in zip(draw.choice(models), noise))
 
     texts = [[line() for _ in range(draw.randint(1, 6))] for _ in range(70)]

@@ -13,7 +13,9 @@ from tickertrail.llm.queries import source_mix
 
 def corpus(spark, sizes_by_source: dict):
     rows = [(source, "w " * size) for source, sizes in sizes_by_source.items() for size in sizes]
-    return table(spark, "doc_id BIGINT, source STRING, text STRING", [(n, *r) for n, r in enumerate(rows)])
+    return table(
+        spark, "doc_id BIGINT, source STRING, text STRING", [(n, *r) for n, r in enumerate(rows)]
+    )
 
 
 def by_source(plan) -> dict:
@@ -58,7 +60,9 @@ def test_heavy_tails_converge_and_reruns_agree(spark):
     assert groups["c"][0].target == pytest.approx(2 * groups["b"][0].target)
 
     mixed = mix_documents(docs.repartition(5), weights).collect()
-    assert Counter(row.doc_id for row in mixed) == +Counter({r.doc_id: r.copies for r in plan.collect()})
+    assert Counter(row.doc_id for row in mixed) == +Counter(
+        {r.doc_id: r.copies for r in plan.collect()}
+    )
     assert len({(row.doc_id, row.copy) for row in mixed}) == len(mixed)
 
 
@@ -69,4 +73,6 @@ def test_the_query_shares_out_all_words(spark, small_data):
         assert all(row.taken == row.copies * row.size for row in rows)
         assert rows[0].source_size == sum(row.size for row in rows)
     firsts = [rows[0] for rows in groups.values()]
-    assert sum(row.target for row in firsts) == pytest.approx(sum(row.source_size for row in firsts))
+    assert sum(row.target for row in firsts) == pytest.approx(
+        sum(row.source_size for row in firsts)
+    )

@@ -83,7 +83,10 @@ FILTERS = {
     "quality": (quality.keep_good_documents, [1, 2, 2, 3, None]),
     "benchmark": (lambda docs: decontamination.drop_contaminated(docs, benchmark(docs)), [4, 5]),
     "duplicates": (jaccard_join.drop_near_duplicates, [1, 3, 4, 5, None]),
-    "mix": (lambda docs: mixing.mix_documents(docs, equal_weights()), [1, *[2] * 6, 3, 4, 5, *[None] * 3]),
+    "mix": (
+        lambda docs: mixing.mix_documents(docs, equal_weights()),
+        [1, *[2] * 6, 3, 4, 5, *[None] * 3],
+    ),
 }
 
 

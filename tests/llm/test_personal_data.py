@@ -46,7 +46,8 @@ def found(spark, texts: list[str]) -> list[list[tuple]]:
 
 
 def test_the_query_against_plain_expressions(spark, small_data, tmp_path):
-    pieces = "a@b.c + _ . . - 1 0000000000025 256 10.0.0.1 4111111111111111 +49(30)123456 😀 é x @".split()
+    pieces = "a@b.c + _ . . - 1 0000000000025 256 10.0.0.1 😀 é x @".split()
+    pieces += ["4111111111111111", "+49(30)123456"]
     draw = random.Random(0)
     texts = ["".join(draw.choices([*pieces, " ", " ", "\n"], k=n % 40)) for n in range(600)]
     documents(spark, [*texts, None]).write.parquet(f"{tmp_path}/documents.parquet")
@@ -89,7 +90,13 @@ def test_context_words_move_the_score(spark):
 
 
 def test_long_runs_and_many_matches(spark):
-    texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@" + "b." * 50_000, "é a@b.c" * 20_000]
+    texts = [
+        "1" * 300_000,
+        "1 " * 150_000,
+        "a" * 300_000 + " @",
+        "a@" + "b." * 50_000,
+        "é a@b.c" * 20_000,
+    ]
     spans = found(spark, texts)
     assert [len(own) for own in spans] == [0, 0, 0, 1, 20_000]
     assert {value for _, value, _ in spans[4]} == {"a@b.c"}

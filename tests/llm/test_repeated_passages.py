@@ -86,7 +86,9 @@ def test_windows_by_hand(spark):
 def test_copies_and_common_passages_against_brute_force(spark, window, sharding):
     article, passage = prose("article", 120), sentence("passage", 15)
     texts = [" ".join(edited(article, number % 5, number // 2)) for number in range(40)]
-    texts += [f"{sentence(number // 3, 9)} {passage} {sentence(number % 7, 9)}" for number in range(40)]
+    texts += [
+        f"{sentence(number // 3, 9)} {passage} {sentence(number % 7, 9)}" for number in range(40)
+    ]
     texts += ["a" * 700, "b" + "a" * 49, "a" * 50, "ab" * 300, "ba" * 40, "", None]
     random.Random(1).shuffle(texts)
     texts = dict(enumerate(texts, -20))

@@ -8,7 +8,7 @@ from tests.llm.support import by_id, documents, sentence
 from tests.support import table
 from tickertrail.llm.token_counts import EDITS, apply_edits, attach_edits, count_tokens
 
-PIECES = ["it", "'s", "'", "ll", " ", " ", "  ", "\n", "\n\n", "\t", "42", ".", ",", "漢", "。", "😀", "\x1c", "\xa0"]
+PIECES = ["it", "'s", "ll", "42", "  ", "\n\n", *"'  \n\t.,漢。😀\x1c\xa0"]
 
 
 def noise(draw: random.Random, most: int) -> str:
@@ -45,8 +45,12 @@ def test_random_edits_against_encoding_anew(spark, vocabulary, leaf_chars):
 
 def test_a_stored_tree_takes_a_table_of_edits_and_encodes_little(spark, vocabulary, tmp_path):
     long = sentence(0, 20_000)
-    count_tokens(documents(spark, [long, "untouched", None, "abc"]), vocabulary).write.parquet(f"{tmp_path}/t")
-    edits = [(0, 10, 20, "first"), (0, 10, 20, "first"), (0, 90_000, 90_005, None), (2, 5, 9, "new")]
+    count_tokens(documents(spark, [long, "untouched", None, "abc"]), vocabulary).write.parquet(
+        f"{tmp_path}/t"
+    )
+    edits = [
+        (0, 10, 20, "first"), (0, 10, 20, "first"), (0, 90_000, 90_005, None), (2, 5, 9, "new")
+    ]
     edits += [(3, -4, 1, "X"), (3, None, 2, "ignored"), (9, 0, 1, "no such document")]
     listed = table(spark, "doc_id BIGINT, start INT, end INT, replacement STRING", edits)
     rows = by_id(apply_edits(attach_edits(spark.read.parquet(f"{tmp_path}/t"), listed), vocabulary))

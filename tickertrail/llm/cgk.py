@@ -52,7 +52,9 @@ def calibrated_hashes(length: int, n_edits: int, recall: float, seed: int) -> Ha
     rounds = []
     while len(missed) > (1 - recall) * _TRIALS:
         if len(rounds) * _WALKS_PER_ROUND >= _MAX_WALKS:
-            raise ValueError(f"{n_edits} edits in {length} words are too many for a recall of {recall}")
+            raise ValueError(
+                f"{n_edits} edits in {length} words are too many for a recall of {recall}"
+            )
         rounds.append(_random_hashes(length, random))
         keys = [rounds[-1].keys(windows.ravel(), missed) for windows in (originals, copies)]
         missed = missed[(keys[0] != keys[1]).all(axis=0)]
@@ -60,7 +62,7 @@ def calibrated_hashes(length: int, n_edits: int, recall: float, seed: int) -> Ha
 
 
 def best_match(pattern: list[int], text: list[int]) -> tuple[int, int, int]:
-    """The least edit distance of ``pattern`` to a stretch of ``text``, and that stretch's bounds."""
+    """The least edit distance of ``pattern`` to a stretch of ``text``, and where that lies."""
     distance, end = _best_end(pattern, text)
     _, length = _best_end(pattern[::-1], text[:end][::-1])
     return distance, end - length, end
@@ -94,7 +96,9 @@ def _random_hashes(length: int, random: np.random.Generator) -> Hashes:
     stratum = max(1, 3 * length // (2 * _SAMPLED_POSITIONS))
     shape = (_SAMPLED_POSITIONS, _WALKS_PER_ROUND, _SAMPLINGS_PER_WALK)
     # One position from each stratum of the walk, lest a hash rest on a single common word.
-    steps = stratum * np.arange(_SAMPLED_POSITIONS)[:, None, None] + random.integers(stratum, size=shape)
+    steps = stratum * np.arange(_SAMPLED_POSITIONS)[:, None, None] + random.integers(
+        stratum, size=shape
+    )
     coins = _odd_numbers(random, stratum * _SAMPLED_POSITIONS, _WALKS_PER_ROUND)
     return Hashes(coins, steps, _odd_numbers(random, *shape))
 

@@ -1,8 +1,8 @@
 """Turn conversations into token sequences with loss masks, in the ChatML layout.
 
-A turn is ``<|im_start|>role\\ntext<|im_end|>\\n``. Its role and its text are encoded on their own and
-the two markers are spliced in as reserved ids, so no token straddles the border of the mask and no
-text can forge a marker. Texts are escaped as well, so that the same holds for the formatted string.
+A turn is ``<|im_start|>role\\ntext<|im_end|>\\n``. Its role and its text are encoded on their own
+and the two markers are spliced in as reserved ids, so no token straddles the border of the mask and
+no text can forge a marker. Texts are also escaped, so that the same holds for the formatted string.
 """
 
 import hashlib
@@ -26,7 +26,9 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PART_CHARS = 1 << 18
 _TURNS_PER_BUCKET = 256
 _SEGMENTS_PER_TURN = 6
-_SEQUENCES = "conv_id BIGINT, part BIGINT, formatted STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+_SEQUENCES = """
+    conv_id BIGINT, part BIGINT, formatted STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>
+"""
 _DIGESTS = """
     conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
     formatted_chars BIGINT, n_tokens BIGINT, n_loss_tokens BIGINT
@@ -71,8 +73,12 @@ def format_conversations(
     placed = over_earlier_rows(
         rows, ["conversation"], bucket, ["turn", "role", "text"], offset=running_sum(n_chars)
     )
-    parts = placed.groupBy("conversation.conv_id", F.floor(F.col("offset") / part_chars).alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct("offset", "role", "text"))).alias("turns"))
+    parts = placed.groupBy(
+        "conversation.conv_id", F.floor(F.col("offset") / part_chars).alias("part")
+    )
+    parts = parts.agg(
+        F.sort_array(F.collect_list(F.struct("offset", "role", "text"))).alias("turns")
+    )
     return parts.mapInArrow(
         lambda batches: (_assemble(some, vocabulary, trained_roles) for some in _few_rows(batches)),
         _SEQUENCES,
@@ -101,9 +107,9 @@ def read_trained_texts(
 def audit_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Decode the output of `format_conversations` into counts and digests per conversation.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the
-    trained texts with nothing between them. Comparing these with the source shows that a trainer
-    will see exactly what was meant. Parts stream through the digests one at a time.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
+    the trained texts with nothing between them. Comparing these with the source shows that a
+    trainer will see exactly what was meant. Parts stream through the digests one at a time.
     """
     ordered = sequences.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     arrow_schema = pa.schema(
@@ -144,7 +150,9 @@ def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
-def _assemble(parts: pa.RecordBatch, vocabulary: Vocabulary, trained_roles: Sequence[str]) -> pa.RecordBatch:
+def _assemble(
+    parts: pa.RecordBatch, vocabulary: Vocabulary, trained_roles: Sequence[str]
+) -> pa.RecordBatch:
     turns = parts["turns"].flatten()
     roles = turns.field("role").to_pylist()
     escaped = list(zip(map(_escape_role, roles), map(escape, turns.field("text").to_pylist())))
@@ -152,7 +160,9 @@ def _assemble(parts: pa.RecordBatch, vocabulary: Vocabulary, trained_roles: Sequ
     segments = [
         segment
         for role, text in escaped
-        for segment in (start, vocabulary.encode(role), line_feed, vocabulary.encode(text), end, line_feed)
+        for segment in (
+            start, vocabulary.encode(role), line_feed, vocabulary.encode(text), end, line_feed
+        )
     ]
     input_ids = np.fromiter(chain.from_iterable(segments), np.int32)
 

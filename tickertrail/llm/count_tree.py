@@ -33,7 +33,8 @@ class CountTree:
         self._levels = [(corners, sizes)]
         while len(sizes) > _FANOUT:
             firsts = np.arange(0, len(sizes), _FANOUT)
-            corners, sizes = np.maximum.reduceat(corners, firsts), np.minimum.reduceat(sizes, firsts)
+            corners = np.maximum.reduceat(corners, firsts)
+            sizes = np.minimum.reduceat(sizes, firsts)
             self._levels.append((corners, sizes))
 
     def candidates(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:

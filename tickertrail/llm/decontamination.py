@@ -75,7 +75,7 @@ def drop_contaminated(
 
 
 def _key() -> list[Column]:
-    """Matches depend on the text alone. The id merely spreads copies, so any number serves for null."""
+    """Matches depend on the text alone. The id only spreads copies, so 0 can stand for null."""
     doc_id, text_key = frames.row_key()
     return [F.zeroifnull(doc_id).alias("doc_id"), text_key]
 
@@ -143,7 +143,9 @@ class _Index:
         self._window_start = sizes[item] * part // n_parts[item]
         lengths = sizes[item] * (part + 1) // n_parts[item] - self._window_start
         classes = (np.log(lengths) / np.log(_LENGTH_RATIO)).astype(int)
-        self._tables = [self._table(np.flatnonzero(classes == c), lengths) for c in np.unique(classes)]
+        self._tables = [
+            self._table(np.flatnonzero(classes == c), lengths) for c in np.unique(classes)
+        ]
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """The verified matches of each text."""
@@ -159,11 +161,15 @@ class _Index:
         lengths, matching = np.unique(all_lengths[windows]), self._matching
         # The hashes read as far as the shortest window. Rounding up covers the longer ones' edits.
         n_edits = -matching.max_edits(-int(lengths[0]))
-        hashes = cgk.calibrated_hashes(int(lengths[0]), n_edits, matching.target_recall, matching.seed)
+        hashes = cgk.calibrated_hashes(
+            int(lengths[0]), n_edits, matching.target_recall, matching.seed
+        )
         starts = self._offsets[self._window_item[windows]] + self._window_start[windows]
         keys = np.hstack([hashes.keys(self._words, some) for some in _portions(starts)])
         order = np.argsort(keys, axis=None)
-        return _Table(lengths, hashes, keys.ravel()[order], windows[order % len(windows)].astype(np.int32))
+        return _Table(
+            lengths, hashes, keys.ravel()[order], windows[order % len(windows)].astype(np.int32)
+        )
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
@@ -178,7 +184,9 @@ class _Index:
             possible |= inside >= max(0, length - 1 - 2 * self._matching.max_edits(length))
         return np.flatnonzero(possible)
 
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[
+        tuple[int, int], set[int]
+    ]:
         """By text and item whose windows collide: the words at which the item would then start."""
         slots = self._pair_slots(words)
         is_known = np.zeros(len(words) + _LONGEST_WINDOW, np.uint8)
@@ -194,11 +202,15 @@ class _Index:
                 hits = np.flatnonzero(table.keys.take(first, mode="clip") == keys)
                 n_equal = table.keys.searchsorted(keys[hits], side="right") - first[hits]
                 windows = table.windows[arrays.ranges(first[hits], n_equal)]
-                collisions = np.unique(np.repeat(starts[hits % len(starts)], n_equal) << 32 | windows)
+                collisions = np.unique(
+                    np.repeat(starts[hits % len(starts)], n_equal) << 32 | windows
+                )
                 at, windows = collisions >> 32, collisions & 0xFFFFFFFF
                 texts = offsets.searchsorted(at, side="right") - 1
                 begins = at - offsets[texts] - self._window_start[windows]
-                for text, item, begin in np.stack([texts, self._window_item[windows], begins], 1).tolist():
+                for text, item, begin in np.stack(
+                    [texts, self._window_item[windows], begins], 1
+                ).tolist():
                     candidates.setdefault((text, item), set()).add(begin)
         return candidates
 

@@ -107,7 +107,9 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return shingles, arrays.owners(offsets)
 
     describe = partial(_describe_sets, similarity=similarity)
-    return materialize(map_with_census(frames.identified_texts(docs), fingerprints, describe, _SETS))
+    return materialize(
+        map_with_census(frames.identified_texts(docs), fingerprints, describe, _SETS)
+    )
 
 
 def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -151,7 +153,7 @@ def _component_labels(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tile_cells(members: DataFrame) -> DataFrame:
-    """Each tile as a cell. A large block is tiled twice, so that its tiles' groups chain together."""
+    """Each tile as a cell. A large block is tiled twice, so that its tiles' groups join up."""
     tilings = F.explode(F.sequence(F.lit(1), F.least("n_tiles", F.lit(2))))
     tile = F.pmod(F.xxhash64("doc_id", "tiling"), F.col("n_tiles"))
     tiled = members.withColumn("tiling", tilings)
@@ -164,7 +166,8 @@ def _undecided_grids(members: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
     sizes = labelled.groupBy("block", "label").count()
     blocks = sizes.groupBy("block").agg(
-        F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("n_labels")
+        F.max_by("label", F.struct("count", "label")).alias("largest"),
+        F.count("*").alias("n_labels"),
     )
     mixed = salted_join(labelled, blocks.where(F.col("n_labels") > 1), ["block"], ["doc_id"])
     is_outsider = F.col("label") != F.col("largest")
@@ -277,7 +280,9 @@ class _Cell:
 
     def candidates(self, row: int) -> np.ndarray:
         """The rows that may link with ``row``, the most promising first."""
-        return self._indexed[self._tree.candidates(self._points[row], self.sizes[row], self.percent)]
+        return self._indexed[
+            self._tree.candidates(self._points[row], self.sizes[row], self.percent)
+        ]
 
     def verified_overlap(self, row: int, other: int) -> int:
         """The number of shingles that two rows share, or 0 if it is too few for a link."""

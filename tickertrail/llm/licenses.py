@@ -21,7 +21,8 @@ from tickertrail.llm.license_signatures import SIGNATURES, Signature
 from tickertrail.llm.words import plain_words
 
 _DETECTIONS = """ARRAY<STRUCT<
-    start_word: BIGINT, end_word: BIGINT, rule: BIGINT, label: STRING, score: DOUBLE, suppressed: BOOLEAN
+    start_word: BIGINT, end_word: BIGINT, rule: BIGINT, label: STRING, score: DOUBLE,
+    suppressed: BOOLEAN
 >>"""
 _ARROW_DETECTIONS = pa.list_(
     pa.struct(
@@ -44,8 +45,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     end exclusive), its rule's index, label and score, and whether it is ``suppressed``. ``labels``
     are those of the others, sorted, and ``score`` is their highest, or 0.
 
-    Null and empty texts have no words, and texts of any length are scanned whole. Each row stands
-    alone, so repeated rows agree. Columns named like the outputs are replaced; no rows give no rows.
+    Null and empty texts have no words, and texts of any length are scanned whole. Repeated rows
+    agree. Columns named like the outputs are replaced, and no rows give no rows.
     """
     scan = text_function(_Scanner(signatures).scan, f"n_words BIGINT, detections {_DETECTIONS}")
     standing = F.filter("scanned.detections", lambda detection: ~detection["suppressed"])
@@ -77,7 +78,9 @@ class _Scanner:
 
         detections = [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(bounds)):
-            own_words = words.vocabulary.take(words.codes[words.offsets[text] : words.offsets[text + 1]])
+            own_words = words.vocabulary.take(
+                words.codes[words.offsets[text] : words.offsets[text + 1]]
+            )
             prepared = f" {' '.join(own_words.to_numpy(zero_copy_only=False))} "
             hits = sorted(
                 hit
@@ -101,7 +104,7 @@ class _Scanner:
 
 
 def _unsuppressed(hits: list[_Hit]) -> set[_Hit]:
-    """The hits that no other contains, less those that overlap a standing one of an earlier rule."""
+    """The hits that no other contains, less those overlapping a standing one of an earlier rule."""
     outermost, reach = [], 0
     for hit in sorted(hits, key=lambda hit: (hit.start, -hit.end, hit.rule)):
         if hit.end > reach:

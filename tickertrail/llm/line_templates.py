@@ -49,7 +49,10 @@ class Tree(NamedTuple):
 
 
 def remove_template_lines(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = True, tree: Tree = Tree()
+    docs: DataFrame,
+    min_documents: int = MIN_DOCUMENTS,
+    keep_first: bool = True,
+    tree: Tree = Tree(),
 ) -> DataFrame:
     """``docs`` without the lines whose template occurs in ``min_documents`` different ids or more.
 
@@ -137,7 +140,9 @@ def _template_fits(docs: DataFrame, min_documents: int, tree: Tree, carry=()) ->
 
 def _recurring(fits: DataFrame, min_documents: int, *more: Column) -> DataFrame:
     counted = fits.groupBy("template").agg(
-        F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_doc_id"), *more
+        F.count_distinct("doc_id").alias("n_documents"),
+        F.min("doc_id").alias("first_doc_id"),
+        *more,
     )
     return counted.where(F.col("n_documents") >= min_documents)
 
@@ -152,7 +157,7 @@ def _without_lines(text: Column, dropped: Column) -> Column:
 
 
 def _parse(texts: pa.Array, tree: Tree) -> pa.ListArray:
-    """Each text's lines with a word: hashes of the leaf and the fields, and the template choices."""
+    """Each text's lines with a word: hashes of leaf and fields, and the template choices."""
     lines, line_offsets = split_lines(texts)
     words = split_words(lines)
     worded = np.flatnonzero(words.counts())
@@ -168,7 +173,8 @@ def _parse(texts: pa.Array, tree: Tree) -> pa.ListArray:
 
     # Each row of cuts bounds one line's leading tokens and then its fields.
     n_leading = np.minimum(n_tokens, tree.depth)[:, None]
-    field_starts = n_leading - (n_leading - n_tokens[:, None]) * np.arange(_N_FIELDS + 1) // _N_FIELDS
+    n_rest = n_tokens[:, None] - n_leading
+    field_starts = n_leading + (n_rest * np.arange(_N_FIELDS + 1) + _N_FIELDS - 1) // _N_FIELDS
     cuts = offsets[:-1, None] + np.hstack([np.zeros_like(n_leading), field_starts])
     parts = arrays.sums(hashes, cuts).view(np.int64)
 

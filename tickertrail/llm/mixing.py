@@ -48,7 +48,9 @@ def cycling_weights(cycle: Sequence[float]) -> Weights:
     return weigh
 
 
-def plan_mix(docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES, seed: int = 0
+) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies``.
 
     Sizes are in words. The sources share the corpus's words by weight. A target stops at
@@ -103,7 +105,9 @@ def _fit(sizes: DataFrame, weights: Weights, cap: int, seed: int) -> DataFrame:
     sources = materialize(histogram.groupBy("stratum").agg(F.sum("words").alias("source_size")))
     tilts = _solve_dual(histogram, _targets(weights(sources), cap), cap)
     cutoffs = _cutoffs(sizes, tilts, cap, seed)
-    fitted = tilts.select("stratum", "source_size", "target", "tilt").join(cutoffs, "stratum", "left")
+    fitted = tilts.select("stratum", "source_size", "target", "tilt").join(
+        cutoffs, "stratum", "left"
+    )
     fitted = materialize(fitted.hint("rebalance"))
     release(histogram, sources, tilts)
     return fitted
@@ -131,7 +135,7 @@ def _rate(cap: int) -> Column:
 
 
 def _solve_dual(histogram: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
-    """Newton's method for all sources at once. A step that leaves its bracket bisects it instead."""
+    """Newton's method for all sources at once. A step that would leave its bracket bisects it."""
     target, tilt, words = F.col("target"), F.col("tilt"), F.col("words")
     # At these tilts even a document of one word is taken never, or as often as is allowed.
     never, always = F.lit(-750.0), F.lit(math.log(cap) + 1)
@@ -195,7 +199,9 @@ def _cutoffs(sizes: DataFrame, tilts: DataFrame, cap: int, seed: int) -> DataFra
     # Priorities have a density of at most 1/4, so both the buckets of a source and the rows of a
     # bucket grow only with the square root of the source.
     bucket = F.floor(F.col("priority") * F.sqrt(F.col("source_size")) / 1_000)
-    queue = over_earlier_rows(queue, ["stratum"], bucket, ["priority"], before=running_sum(F.col("words")))
+    queue = over_earlier_rows(
+        queue, ["stratum"], bucket, ["priority"], before=running_sum(F.col("words"))
+    )
     taken = queue.where(F.col("before") + F.col("words") / 2 <= F.col("needed"))
     return taken.groupBy("stratum").agg(F.max("priority").alias("last_priority"))
 

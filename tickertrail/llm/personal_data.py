@@ -159,12 +159,12 @@ def redact_personal_data(
 ) -> DataFrame:
     """``docs`` with each span of `find_personal_data` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans get one mark, the first's. Texts without spans, null ones too, stay as they are.
+    Overlapping spans get one mark, the first's. Texts without spans, even null, stay as they are.
     """
-    places = F.transform("spans", lambda span: F.struct(*[span[n].alias(n) for n in ("start", "end", "kind")]))
-    redacted = _let(
-        lambda spans, characters: _marked(spans, characters), F.array_sort(places), F.split("text", "")
+    places = F.transform(
+        "spans", lambda span: F.struct(*[span[n].alias(n) for n in ("start", "end", "kind")])
     )
+    redacted = _let(_marked, F.array_sort(places), F.split("text", ""))
     text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row.text"))
     return unpacked(_with_spans(docs, min_score, kinds), text=text)
 
@@ -247,7 +247,9 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
         reach = F.pow(2, power).cast("int")
         return F.transform(
             totals,
-            lambda total, at: F.when(at >= reach, combine(totals[at - reach], total)).otherwise(total),
+            lambda total, at: F.when(
+                at >= reach, combine(totals[at - reach], total)
+            ).otherwise(total),
         )
 
     def scanned(bound: Column) -> Column:

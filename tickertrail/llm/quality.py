@@ -105,7 +105,9 @@ def passes(policy: int | Column) -> Column:
 
 def rule_ablation(ledger: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
     """Per rule: how many documents fail it, and what ``policy`` would keep besides without it."""
-    rules = [F.struct(F.lit(name).alias("rule"), F.lit(mask_of(name)).alias("bit")) for name in RULES]
+    rules = [
+        F.struct(F.lit(name).alias("rule"), F.lit(mask_of(name)).alias("bit")) for name in RULES
+    ]
     patterns = _patterns(ledger).select("*", F.inline(F.array(*rules)))
     is_sole_failure = F.col("failures").bitwiseAND(policy) == F.col("bit")
     return patterns.groupBy("rule").agg(
@@ -165,7 +167,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _measure_lines(lines: pa.Array, by_line: Words, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Counts of the lines that have a word: all, repeats, bullet points and those that trail off."""
+    """Counts of the lines with a word: all, repeats, bullet points and those that trail off."""
     worded = np.flatnonzero(by_line.counts())
     owner = arrays.owners(offsets)[worded]
     codes = lines.dictionary_encode().indices.to_numpy()[worded]

@@ -4,6 +4,8 @@ Where SQL can state a result, ``<NAME>_SQL`` beside the query does so in DuckDB'
 columns that it names. The tests hold the query to it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +55,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUALITY_VERDICTS_SQL = r"""
     WITH split AS (
-        SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        SELECT doc_id, coalesce(text, '') AS body,
+            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+            [line FOR line IN string_split(body, chr(10))
+                IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
         FROM documents
     ), placed AS (
         SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
     ), windows AS (
-        SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS phrase
+        SELECT doc_id, place,
+            word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS phrase
         FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
     ), repeated AS (
         SELECT doc_id, place FROM windows WHERE phrase IS NOT NULL
         QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
     ), covered AS (
-        SELECT doc_id, count(DISTINCT place + shift) AS n FROM repeated, range(3) AS shifts(shift) GROUP BY ALL
+        SELECT doc_id, count(DISTINCT place + shift) AS n
+        FROM repeated, range(3) AS shifts(shift) GROUP BY ALL
     )
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -85,7 +91,9 @@ def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how closely."""
-    found = find_benchmark_passages(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    found = find_benchmark_passages(
+        _texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    )
     return found.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -130,10 +138,10 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-LICENSE_LABELS_SQL = r"""
+LICENSE_LABELS_SQL = rf"""
     WITH split AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM documents
     ), placed AS (
@@ -141,7 +149,8 @@ LICENSE_LABELS_SQL = r"""
     ), found AS (
         SELECT doc_id, place, label FROM (
             SELECT doc_id, place, string_agg(word, ' ') OVER (
-                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) || ' ' AS ahead
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+            ) || ' ' AS ahead
             FROM placed
         ) JOIN (
             VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'),
@@ -149,7 +158,8 @@ LICENSE_LABELS_SQL = r"""
         ) AS phrases(phrase, label) ON starts_with(ahead, phrase)
     )
     SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
-        max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+        max(place) AS last_word,
+        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
     FROM split LEFT JOIN found USING (doc_id) GROUP BY ALL
 """
 

@@ -122,7 +122,9 @@ def _sweep(slots: np.ndarray, heads: np.ndarray, before: np.ndarray) -> None:
         lookahead = 4 * len(stretch) + 1024
 
 
-def _sweep_one_by_one(slots: memoryview, heads: memoryview, before: memoryview, span: range) -> None:
+def _sweep_one_by_one(
+    slots: memoryview, heads: memoryview, before: memoryview, span: range
+) -> None:
     for at in span:
         bucket = before[slots[at]]
         if bucket >= 0:

@@ -28,7 +28,7 @@ _ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.in
 
 
 class SegmentTree:
-    """Sums of characters and tokens in heap order: node ``i`` has children ``2i`` and ``2i + 1``."""
+    """Sums of characters and tokens. Node ``i`` has the children ``2i`` and ``2i + 1``."""
 
     def __init__(self, chars: list[int], tokens: list[int]):
         self.chars, self.tokens = chars, tokens
@@ -43,7 +43,7 @@ class SegmentTree:
         return tree
 
     def locate(self, position: int) -> tuple[int, int]:
-        """The leaf that holds the character at ``position``, and the position at which it starts."""
+        """The leaf that holds the character at ``position``, and where that leaf starts."""
         node, start = 1, 0
         while 2 * node < len(self.chars):
             node *= 2
@@ -72,7 +72,9 @@ class SegmentTree:
                     sums[node] = sums[2 * node] + sums[2 * node + 1]
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
     """``docs`` with ``n_tokens`` and the ``token_tree`` that `apply_edits` needs.
 
     Null and empty texts have 0 tokens, and texts of any length count whole. Each row stands alone,
@@ -103,10 +105,11 @@ def attach_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
 def apply_edits(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Carry out the column ``edits``, of type `EDITS`, on the output of `count_tokens` or of this.
 
-    Updates ``text``, ``n_tokens`` and ``token_tree``, drops ``edits``, and adds ``n_encoded_chars``,
-    the work that it took. Edits apply in turn, each to the result of the one before. Offsets are
-    code points, end exclusive, and are clipped to the text. A null replacement deletes, an edit
-    with a null offset is skipped, and a null text is empty. Rows without edits stay as they are.
+    Updates ``text``, ``n_tokens`` and ``token_tree``, drops ``edits``, and adds the work that it
+    took as ``n_encoded_chars``. Edits apply in turn, each to the result of the one before.
+
+    Offsets are code points, end exclusive, and are clipped to the text. A null replacement deletes,
+    an edit with a null offset is skipped, and a null text is empty. Rows without edits stay.
     """
     arrow_type = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, "work": pa.int64()})
 
@@ -120,10 +123,14 @@ def apply_edits(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = LEAF_
 
     @F.arrow_udf(f"text STRING, tree {_TREE}, work BIGINT")
     def edit_all(jobs: pa.Array) -> pa.Array:
-        return pa.array((edit_one(**job.as_py()) if job.is_valid else None for job in jobs), arrow_type)
+        return pa.array(
+            (edit_one(**job.as_py()) if job.is_valid else None for job in jobs), arrow_type
+        )
 
     job = F.struct(
-        text_of().alias("text"), F.col("token_tree").alias("tree"), F.col("edits").cast(EDITS).alias("edits")
+        text_of().alias("text"),
+        F.col("token_tree").alias("tree"),
+        F.col("edits").cast(EDITS).alias("edits"),
     )
     edited = edit_all.asNondeterministic()(F.when(F.size("edits") > 0, job))
     tree = F.coalesce("edited.tree", "row.token_tree")
@@ -147,7 +154,9 @@ def _leaves(text: str, leaf_chars: int, encode: Callable) -> list[tuple[int, int
     return leaves
 
 
-def _edit(text: str, tree: SegmentTree, edit: dict, leaf_chars: int, encode: Callable) -> tuple[str, int]:
+def _edit(
+    text: str, tree: SegmentTree, edit: dict, leaf_chars: int, encode: Callable
+) -> tuple[str, int]:
     """Update ``tree``; return the new text and the number of characters encoded."""
     start = min(max(edit["start"], 0), len(text))
     end = min(max(edit["end"], start), len(text))

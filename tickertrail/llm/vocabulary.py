@@ -30,7 +30,9 @@ class Vocabulary:
     def _encoding(self) -> tiktoken.Encoding:
         lines = (line.split() for line in self._ranks.splitlines() if line.strip())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @property
     def size(self) -> int:
