@@ -7,7 +7,7 @@ Parquet and read again by the next, so a lost executor costs no more than its ta
 
 Every stage takes a null text as empty and a long text whole, gives repeated rows the same fate,
 passes other columns through, and turns an empty table into an empty one. Rows without a ``doc_id``
-are judged for quality and mixed, but never compared with other texts.
+are filtered and mixed, but never compared with other documents.
 """
 
 import argparse
@@ -28,7 +28,7 @@ from tickertrail.sources.scratch import materialize, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the current quality policy. Null and empty texts are too short."""
+    """Keep the documents that pass the current quality policy, which empty texts never do."""
     limit_batches(spark)
     return keep_good_documents(docs)
 
