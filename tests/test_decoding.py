@@ -3,8 +3,11 @@
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, page, post, response, rows_of
+from tickertrail.jobs.loads import load_quotes
+from tickertrail.plans.price_audits import validate_responses
 from tickertrail.sources.pages import assemble_timelines, decode_pages
-from tickertrail.sources.responses import EMPTY, MALFORMED, OK, decode_responses
+from tickertrail.sources.responses import EMPTY, MALFORMED, OK, TIME_OUT_OF_RANGE, decode_responses
+from tickertrail.sources.tables import Table
 
 # Each body with the number of posts it gives; None marks a bad page.
 PAGES = [
@@ -20,6 +23,8 @@ PAGES = [
     ('[{"id": 1}] trailing', None),
     ('[{"id": 1}],[{"id": 2}]', None),
     ('[{"id": 1}]]}', None),
+    ('[{"id":1}]],"x":[1', None),
+    ('[{"id":1}],[]],"x":[1', None),
     ("[{'id': 1}]", None),
     ("[null]", None),
     ("[1]", None),
@@ -36,6 +41,7 @@ PAGES = [
 RESPONSES = [
     (b'{"candles": [{"datetime": 1, "open": 1, "close": 1.5e0, "high": null, "x": "y"}]}', OK),
     (b'\n{"candles":\n[{}, {"datetime": -1}]}\n', OK),
+    (b'{"candles": [{"datetime": 9223372036854775807}]}', OK),
     (b"{}", EMPTY),
     (b'{"error": "busy"}', EMPTY),
     (b'{"candles": null}', EMPTY),
@@ -54,7 +60,10 @@ RESPONSES = [
     (b'{"candles": {"datetime": 1}}', MALFORMED),
     (b'{"candles": [{"datetime": 1}, null]}', MALFORMED),
     (b'{"candles": [{"datetime": 1.5}]}', MALFORMED),
-    (b'{"candles": [{"datetime": 9223372036854775807}]}', MALFORMED),
+    (b'{"candles":[{"datetime":1}]}],"x":[1', MALFORMED),
+    (b'{"candles":[{"datetime":1}]},{}],"x":[1', MALFORMED),
+    (b'{"candles":[{"datetime":1}]}],"closed":true} <html>', MALFORMED),
+    (b'{}],"documents":[{"candles":[{"datetime":1}]}', MALFORMED),
     (b'{"candles": [{"datetime": 1, "open": "1"}]}', MALFORMED),
     (b'{"candles": [{"datetime": 1, "open": NaN}]}', MALFORMED),
 ]
@@ -73,6 +82,16 @@ def test_responses_are_classified(spark):
     assert [(body, statuses[i]) for i, (body, _) in enumerate(RESPONSES)] == RESPONSES
 
 
+def test_good_candles_survive_a_neighbour_stamped_in_microseconds(spark, tmp_path):
+    body = b'{"candles": [{"datetime": 1609718400000000}, {"datetime": 1609718400000}, {}]}'
+    quotes = load_quotes(frame(spark, "quote_responses", [response(1, "A", body)]), str(tmp_path))
+    day = at("2021-01-04")
+    assert rows_of(quotes.candles.select("ts")) == [(day,)]
+    assert rows_of(validate_responses(quotes.responses)) == [(1, "A", OK, 2, day, day)]
+    set_aside = Table(spark, f"{tmp_path}/bad_responses", "reason STRING, odd_times ARRAY<BIGINT>")
+    assert rows_of(set_aside.read()) == [(TIME_OUT_OF_RANGE, (1609718400000000,))]
+
+
 def test_a_repeated_post_comes_from_the_last_place_it_landed(spark):
     big = 2**62 + 1
 

@@ -1,5 +1,7 @@
 """JSON parsing that takes a document whole or not at all."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,24 +10,31 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A field name that no document can know, and so cannot use to imitate the envelope.
+_SEAL = f"seal_{uuid4().hex}"
+
 
+def parse_json(text: Column, fields: str, in_array: bool = False) -> Column:
+    """Parse ``text`` as an object with ``fields``, or as an array of such objects.
 
-def parse_json(text: Column, data_type: str) -> Column:
-    """Parse ``text`` as ``data_type``. Select the result, then pass it to `accepted_document`.
+    Select the result, then pass it to `accepted_document`.
 
     Left alone, ``from_json`` keeps the readable part of a broken document, takes an object for an
-    array of one, and ignores whatever follows the first value. Inside an envelope, each of these
-    faults shows.
+    array of one, and ignores whatever follows the first value. So the text is put in an array with
+    a sealing document after it. Only a whole, single value leaves the seal in second place.
     """
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    schema = f"documents ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING"
-    return F.from_json(envelope, schema, _STRICT)
+    data_type, seal = f"STRUCT<{fields}, {_SEAL}: BOOLEAN>", f'{{"{_SEAL}":true}}'
+    if in_array:
+        data_type, seal = f"ARRAY<{data_type}>", f"[{seal}]"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"{_SEAL} ARRAY<{data_type}>, corrupt STRING", _STRICT)
 
 
-def accepted_document(parsed: Column) -> Column:
+def accepted_document(parsed: Column, in_array: bool = False) -> Column:
     """The document from `parse_json` if it was one complete value of the right type, else null."""
-    is_whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["documents"]) == 1)
-    return F.when(is_whole, F.get(parsed["documents"], 0))
+    second = F.get(parsed[_SEAL], 1)
+    is_sealed = (F.get(second, 0) if in_array else second)[_SEAL]
+    return F.when(parsed["corrupt"].isNull() & is_sealed, F.get(parsed[_SEAL], 0))
 
 
 def is_text_or_null(value: Column) -> Column:

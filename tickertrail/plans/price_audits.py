@@ -1,5 +1,7 @@
 """What is wrong with, or missing from, the price data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tickertrail.sources.scratch import materialize
 
 def validate_responses(decoded_responses: DataFrame) -> DataFrame:
     """Each response's status, with the number of its candles and the period they cover."""
-    n_candles = F.zeroifnull(F.array_size(F.array_compact("entries.datetime"))).cast("bigint")
+    times = F.concat(F.array_compact("entries.datetime"), F.coalesce("odd_times", F.array()))
+    n_candles = F.zeroifnull(F.array_size(times)).cast("bigint")
     return decoded_responses.select(
         "response_id", "ticker", "status", n_candles.alias("n_candles"), "first_ts", "last_ts"
     )
@@ -82,9 +85,15 @@ def request_plan(picks: DataFrame, candles: DataFrame) -> DataFrame:
     )
 
 
-def stale_results(picks: DataFrame, candles: DataFrame) -> DataFrame:
-    """The priced picks whose ticker's series ends before the market's, and by how many days."""
-    last_days = materialize(candles.groupBy("ticker").agg(utc_day(F.max("ts")).alias("last_day")))
+def stale_results(picks: DataFrame, candles: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The priced picks whose ticker's series ends before the market's, and by how many days.
+
+    Only candles up to the day ``as_of`` count. By default those count that are not dated after the
+    day of their own arrival, so that one misdated candle cannot make every other series look old.
+    """
+    horizon = F.lit(as_of) if as_of else utc_day("fetched_at")
+    known = candles.where(utc_day("ts") <= horizon)
+    last_days = materialize(known.groupBy("ticker").agg(utc_day(F.max("ts")).alias("last_day")))
     days_stale = F.datediff(last_days.agg(F.max("last_day")).scalar(), "last_day")
     stale = last_days.withColumn("days_stale", days_stale).where(F.col("days_stale") > 0)
     return (

@@ -11,6 +11,7 @@ from tickertrail.operators.asof import join_following, join_next_day, join_previ
 from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import current_candles
 from tickertrail.schemas import CANDLE_KEY, MENTION_KEY, PICK_KEY
+from tickertrail.sources.responses import OK
 
 NO_RESPONSE = "no_response"
 NO_CANDLE_IN_RANGE = "no_candle_in_range"
@@ -83,11 +84,12 @@ def rejected_picks(picks: DataFrame, decoded_responses: DataFrame) -> DataFrame:
     """The picks that no response can price, each with the ``reason``."""
     coverage = decoded_responses.groupBy("ticker").agg(
         utc_day(F.max("last_ts")).alias("last_day"),
+        F.bool_or(F.col("status") == OK).alias("has_candles"),
         F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
     )
     covered = salted_join(picks, coverage, ["ticker"], spread_by=["screen_name"], how="left")
     last_day = F.col("last_day")
-    reason = F.when(last_day.isNotNull(), NO_CANDLE_IN_RANGE).otherwise(
+    reason = F.when(F.col("has_candles"), NO_CANDLE_IN_RANGE).otherwise(
         F.coalesce("last_status", F.lit(NO_RESPONSE))
     )
     rejected = covered.where(last_day.isNull() | (last_day < F.col("first_mention_date")))

@@ -1,5 +1,7 @@
 """Data quality: what the inputs lack, and what that costs the report."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertrail.dataset import Dataset
@@ -271,14 +273,16 @@ TRACKED_ACCOUNT_COVERAGE_SQL = f"""
 """
 
 
-def stale_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_returns(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The report's rows whose latest price is out of date, as the ticker's series has ended."""
     data = Dataset(spark, data_dir)
-    return price_audits.stale_results(data.picks, data.candles)
+    return price_audits.stale_results(data.picks, data.candles, as_of)
 
 
 STALE_RETURNS_SQL = f"""
-    WITH quoted AS ({_QUOTED_DAYS_SQL})
+    WITH quoted AS (
+        SELECT ticker, ts::DATE AS day FROM ({FINITE_CANDLES_SQL}) WHERE day <= fetched_at::DATE
+    )
     SELECT screen_name, ticker, first_mention_date, max(day) AS last_day,
            ((SELECT max(day) FROM quoted) - max(day))::INT AS days_stale
     FROM ({PICKS_SQL}) JOIN quoted USING (ticker) WHERE day >= first_mention_date

@@ -33,12 +33,19 @@ INPUTS = {
     """,
     "ticker_queue": "screen_name STRING, ticker STRING, mention_date DATE, status STRING",
     "tracked_accounts": "screen_name STRING, added_at TIMESTAMP",
+    "stance_labels": """
+        label_id BIGINT, screen_name STRING, id BIGINT, ticker STRING, text STRING, stance STRING,
+        labelled_at TIMESTAMP
+    """,
 }
 
 CANDLES = INPUTS["candles"]
+MENTIONS = "screen_name STRING, ticker STRING, posted_at TIMESTAMP"
 PICK = "screen_name STRING, ticker STRING, first_mention_date DATE"
 DELTAS = "high_delta DOUBLE, low_delta DOUBLE, close_delta DOUBLE, open_delta DOUBLE"
 FIRST_MENTIONS = f"{PICK}, status STRING"
 RESULTS = f"{PICK}, {DELTAS}"
 REJECTS = f"{PICK}, reason STRING"
-BAD_RESPONSES = "response_id BIGINT, ticker STRING, fetched_at TIMESTAMP, reason STRING"
+BAD_RESPONSES = """
+    response_id BIGINT, ticker STRING, fetched_at TIMESTAMP, reason STRING, odd_times ARRAY<BIGINT>
+"""

@@ -9,12 +9,13 @@ from tickertrail.functions.strict_json import accepted_document, parse_json
 OK = "ok"
 EMPTY = "empty_response"
 MALFORMED = "malformed_response"
+TIME_OUT_OF_RANGE = "candle_time_out_of_range"
 
-RESPONSE_BODY = """STRUCT<
+RESPONSE_FIELDS = """
     candles: ARRAY<STRUCT<datetime: BIGINT, open: DOUBLE, close: DOUBLE, high: DOUBLE, low: DOUBLE>>
->"""
+"""
 
-# The first and last epoch millisecond of the years 1 to 9999.
+# The first and last epoch millisecond of the years 1 to 9999, which is all a timestamp can hold.
 _EARLIEST_TIME = -62_135_596_800_000
 _LATEST_TIME = 253_402_300_799_999
 
@@ -22,30 +23,31 @@ _LATEST_TIME = 253_402_300_799_999
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Replace each response's ``body`` by its ``entries``, their period and a ``status``.
 
-    A malformed response has null entries: not even its readable beginning is trusted.
+    A malformed response has null entries: not even its readable beginning is trusted. In a sound
+    one, a candle whose time cannot be stored is left out and its time is kept in ``odd_times``.
     """
     text = F.try_validate_utf8(F.col("body").cast("string"))
-    parsed = responses.withColumn("body", parse_json(text, RESPONSE_BODY))
+    parsed = responses.withColumn("body", parse_json(text, RESPONSE_FIELDS))
 
     document = accepted_document(F.col("body"))
     entries = F.coalesce(document["candles"], F.array())
-    is_usable = (
-        document.isNotNull()
-        & F.forall(entries, F.isnotnull)
-        & (F.zeroifnull(F.array_min(entries["datetime"])) >= _EARLIEST_TIME)
-        & (F.zeroifnull(F.array_max(entries["datetime"])) <= _LATEST_TIME)
-    )
+    is_usable = document.isNotNull() & F.forall(entries, F.isnotnull)
     decoded = parsed.withColumn("entries", F.when(is_usable, entries)).drop("body")
 
-    last_ts = F.timestamp_millis(F.array_max("entries.datetime"))
-    status = F.when(F.col("entries").isNull(), MALFORMED).when(last_ts.isNull(), EMPTY)
-    return decoded.withColumns(
-        {
-            "first_ts": F.timestamp_millis(F.array_min("entries.datetime")),
-            "last_ts": last_ts,
-            "status": status.otherwise(OK),
-        }
-    )
+    entries, times = F.col("entries"), F.col("entries.datetime")
+    status = F.when(entries.isNull(), MALFORMED).when(F.array_max(times).isNull(), EMPTY)
+    has_odd_time = _is_odd(F.array_min(times)) | _is_odd(F.array_max(times))
+    storable = F.filter(entries, lambda entry: ~_is_odd(entry["datetime"]))
+    sorted_out = {
+        "status": status.otherwise(OK),
+        "odd_times": F.when(has_odd_time, F.filter(times, _is_odd)),
+        "entries": F.when(has_odd_time, storable).otherwise(entries),
+    }
+    period = {
+        "first_ts": F.timestamp_millis(F.array_min(times)),
+        "last_ts": F.timestamp_millis(F.array_max(times)),
+    }
+    return decoded.withColumns(sorted_out).withColumns(period)
 
 
 def candle_fields(entry: Column) -> list[Column]:
@@ -63,6 +65,12 @@ def response_candles(decoded_responses: DataFrame) -> DataFrame:
 
 
 def failed_responses(decoded_responses: DataFrame) -> DataFrame:
-    """The responses that gave no candle, each with its ``reason``."""
-    failed = decoded_responses.where(F.col("status") != OK)
-    return failed.select("response_id", "ticker", "fetched_at", F.col("status").alias("reason"))
+    """The responses that gave no candle or had candles set aside, each with its ``reason``."""
+    is_ok = F.col("status") == OK
+    reason = F.when(is_ok, TIME_OUT_OF_RANGE).otherwise(F.col("status")).alias("reason")
+    failed = decoded_responses.where(~is_ok | F.col("odd_times").isNotNull())
+    return failed.select("response_id", "ticker", "fetched_at", reason, "odd_times")
+
+
+def _is_odd(time: Column) -> Column:
+    return ~time.between(_EARLIEST_TIME, _LATEST_TIME)
