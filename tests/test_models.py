@@ -1,16 +1,16 @@
 """The models on held-out data, against exact solutions, and on made-up, planted cases."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, candle, post, rows_of, run_sql, write_dataset
+from tests.support import assert_same_rows, at, candle, post, rows_of, run_sql, table, write_dataset
 from tickertrail.dataset import Dataset
-from tickertrail.models import clusters, engagement, gain
+from tickertrail.models import clusters, engagement, gain, rings
 from tickertrail.queries import predictions
 from tickertrail.queries.picks import HORIZON_RETURNS_SQL
 from tickertrail.queries.posts import PICKS_SQL, POSTS_NORMALIZE_SQL
@@ -156,6 +156,47 @@ def test_stance_spreads_from_seed_words_and_turns_short_calls_over(spark, tmp_pa
     assert_same_rows(returns.select("screen_name", "stance", "call_return"), expected)
 
 
+def test_each_mention_follows_its_own_clause(spark, tmp_path):
+    cases = {
+        "long $AAA and short $BBB": ("buy", "sell"),
+        "$AAA looks overvalued to me, $bbb does not look it so I am buying": ("sell", "buy"),
+        "would never buy $AAA but I'm no longer bearish on $BBB": ("sell", "buy"),
+        "bought more today. Two of them: $AAA, $BBB": ("buy", "buy"),
+        "selling, with the cashtags cut off…": ("sell", "sell"),
+        "$AAA and $BBB report on Monday": ("comment", "comment"),
+    }
+    posts = [post(n, START, ["AAA", "BBB"], text=text) for n, text in enumerate(cases)]
+    stances = predictions.pick_stance_model(spark, write_dataset(tmp_path, posts=posts))
+    found = [stance for _, _, stance in rows_of(stances.select("id", "ticker", "stance"))]
+    assert list(zip(found[::2], found[1::2])) == list(cases.values())
+
+
+def test_the_stance_model_agrees_with_readers_it_never_saw(spark, medium_data):
+    cells = rows_of(predictions.stance_model_agreement(spark, medium_data))
+    agreed = sum(n_labels for reader, model, n_labels in cells if reader == model)
+    assert agreed >= 0.7 * sum(n_labels for _, _, n_labels in cells)
+
+
+def test_a_ring_survives_an_earlier_post_and_one_ticker_makes_none(spark):
+    def pushes(account, tickers, days):
+        return [(account, f"T{n}", date(2021, 1, day)) for n in tickers for day in days]
+
+    rows = pushes("early", range(6), [1, 10, 20, 30]) + pushes("late", range(6), [10, 20, 30])
+    for fan in ("fan_1", "fan_2"):
+        rows += pushes(fan, [8, 9], range(1, 9)) + pushes(fan, [fan], [1])
+    pushed = table(spark, "screen_name STRING, ticker STRING, spike_day DATE", rows)
+    found = rings.find_rings(pushed).select("screen_name", "ring", "ring_size")
+    assert rows_of(found) == [("early", "early", 2), ("late", "early", 2)]
+
+
+def test_every_spike_near_a_mention_counts(spark):
+    days = [date(2021, 1, number) for number in (4, 5, 11, 20)]
+    bars = table(spark, "ticker STRING, day DATE, day_return DOUBLE", [("A", d, 0.1) for d in days])
+    named = [("a", "A", day) for day in days[1:3]]
+    mentions = table(spark, "screen_name STRING, ticker STRING, mention_date DATE", named)
+    assert_same_rows(rings.spike_pushes(mentions, bars), [("a", "A", day) for day in days[:3]])
+
+
 def test_a_planted_ring_is_found_and_loses_its_places(spark, tmp_path):
     def day(number):
         return START + timedelta(days=number)

@@ -4,9 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _REPOSTED_ACCOUNT = r"\ART @([A-Za-z0-9_]+):"
-_LINKS_AND_TAGS = r"\ART (?=@)|https?://\S+|[$@][\w.]+|&\w+;"
+_LINKS_AND_NAMES = r"\ART @\w*:?|https?://\S+|@[\w.]+|&\w+;"
 # A word, together with a negation just before it, or an emoji.
-_WORD = r"(?:(?:not?|never|[a-z]++['’]t) )?[a-z\p{L}\p{M}]++|\p{So}"
+_WORD = r"(?:(?:no longer|not?|never|[a-z]++['’]t) )?[a-z\p{L}\p{M}]++|\p{So}"
+_CASHTAG = r"\$[a-z]++(?:[._][a-z]++)*+"
+_CLAUSE_END = r"[,;:.!?](?=\s|\z)|\n|(?<![\w$])(?=(?:and|but|though|whereas|while)\b)"
+# The end of a clause counts as many tokens as a clause is commonly long.
+_PAUSE = " ." * 10 + " "
 
 
 def is_repost(text: Column | str) -> Column:
@@ -19,7 +23,36 @@ def reposted_account(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _REPOSTED_ACCOUNT, 1), F.lit(""))
 
 
+def copied_text(text: Column | str) -> Column:
+    """What a repost says after the name of its source."""
+    return F.regexp_replace(text, f"{_REPOSTED_ACCOUNT} ?", "")
+
+
 def words(text: Column | str) -> Column:
     """The lower-cased words of a whole text, without links, cashtags and account names."""
-    prose = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _LINKS_AND_TAGS, " "))
-    return F.regexp_extract_all(prose, F.lit(_WORD), 0)
+    return F.regexp_extract_all(_prose(text, rf"{_LINKS_AND_NAMES}|\$[\w.]+"), F.lit(_WORD), 0)
+
+
+def tokens(text: Column | str) -> Column:
+    """The lower-cased words and cashtags of a whole text, with dots where a clause ends."""
+    paced = F.regexp_replace(_prose(text, _LINKS_AND_NAMES), _CLAUSE_END, _PAUSE)
+    return F.regexp_extract_all(paced, F.lit(rf"{_CASHTAG}|{_WORD}|\.(?= )"), 0)
+
+
+def is_word(token: Column) -> Column:
+    """Whether one of the `tokens` is neither a cashtag nor a dot."""
+    return (token != ".") & ~token.startswith("$")
+
+
+def is_negated(token: Column) -> Column:
+    """Whether one of the `tokens` is a word with a negation."""
+    return token.contains(" ")
+
+
+def without_negation(token: Column) -> Column:
+    """The bare word of one of the `tokens`."""
+    return F.substring_index(token, " ", -1)
+
+
+def _prose(text: Column | str, noise: str) -> Column:
+    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), noise, " "))

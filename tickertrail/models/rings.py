@@ -18,37 +18,45 @@ from tickertrail.sources.scratch import materialize
 SPIKE_RETURN = 0.08
 DAYS_BEFORE = 3
 DAYS_AFTER = 1
-MIN_SHARED_SPIKES = 3
+MIN_SHARED_TICKERS = 3
 MIN_OVERLAP = 0.5
 
 
 def spike_pushes(mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETURN) -> DataFrame:
-    """Per account and ticker, the first ``spike_day`` around which the account named the ticker.
-
-    A ticker counts once, so that the loyal followers of one restless stock do not look like a ring.
-    """
+    """Each account with every ticker and ``spike_day`` around which it named the ticker."""
+    offsets = F.explode(F.sequence(F.lit(-DAYS_BEFORE), F.lit(DAYS_AFTER)))
     near = F.date_add("day", F.col("offset")).alias("mention_date")
-    spikes = (
-        bars.where(F.col("day_return") >= rise)
-        .withColumn("offset", F.explode(F.sequence(F.lit(-DAYS_BEFORE), F.lit(DAYS_AFTER))))
-        .groupBy("ticker", near)
-        .agg(F.min("day").alias("spike_day"))
-    )
+    spikes = bars.where(F.col("day_return") >= rise).withColumn("offset", offsets)
+    spikes = spikes.select("ticker", near, F.col("day").alias("spike_day"))
     pushes = salted_join(mentions, spikes, ["ticker", "mention_date"], spread_by=["screen_name"])
-    return pushes.groupBy(*PICK_KEY).agg(F.min("spike_day").alias("spike_day"))
+    return pushes.select(*PICK_KEY, "spike_day").distinct()
 
 
 def find_rings(
-    pushes: DataFrame, min_shared: int = MIN_SHARED_SPIKES, min_overlap: float = MIN_OVERLAP
+    pushes: DataFrame, min_tickers: int = MIN_SHARED_TICKERS, min_overlap: float = MIN_OVERLAP
 ) -> DataFrame:
-    """Each account in a ring, with the ``ring``, named after its first account, and its size."""
+    """Each account in a ring, with the ``ring``, named after its first account, and its size.
+
+    Shared spikes must be those of ``min_tickers`` different tickers, so that the loyal followers of
+    one restless stock do not look like a ring.
+    """
+    pushes = materialize(pushes)
     spike = F.concat_ws(" ", "spike_day", "ticker")
     elements = pushes.select("screen_name", spike).toDF("owner", "item")
-    members, links = find_similar_sets(elements, min_overlap, min_size=min_shared)
+    members, links = find_similar_sets(elements, min_overlap, min_size=min_tickers)
     # Accounts with the very same spikes are tied to their leader, not each to every other.
-    ties = members.select("owner", "leader").union(
-        links.where(F.col("n_shared") >= min_shared).select("leader_a", "leader_b")
+    pairs = members.select("owner", "leader").union(links.select("leader_a", "leader_b"))
+    pairs = pairs.where(F.col("owner") != F.col("leader"))
+    own, leaders = (pushes.withColumnRenamed("screen_name", name) for name in pairs.columns)
+    shared = salted_join(
+        salted_join(pairs, own, ["owner"], spread_by=["leader"]),
+        leaders,
+        leaders.columns,
+        spread_by=["owner"],
+        how="left_semi",
     )
+    counted = shared.groupBy(*pairs.columns).agg(F.count_distinct("ticker").alias("n_tickers"))
+    ties = counted.where(F.col("n_tickers") >= min_tickers)
     rings = connected_components(ties, "owner", "leader").toDF("screen_name", "ring")
     sizes = rings.groupBy("ring").agg(F.count("*").alias("ring_size"))
     return salted_join(rings, sizes, ["ring"], spread_by=["screen_name"])

@@ -1,18 +1,22 @@
-"""Whether a post calls a ticker a buy, calls it a sell, or merely comments on it.
+"""Whether a mention calls its ticker a buy, calls it a sell, or merely comments on it.
 
-Nobody labels posts, so the model starts from a few plain words. Posts that use those of one side
-only are taken as examples of that side. Every word that clearly leans one way in these examples
-joins a lexicon with its log odds, and a post's score is the sum over its words.
+The model starts from a few plain words. Posts that use those of one side only are taken as examples
+of that side, and every word that clearly leans one way in them joins a lexicon with its log odds. A
+negation turns a word over, in learning as in scoring.
+
+A mention's score sums the telling words of its post. The one nearest to its cashtag counts in full
+and the others fade with their distance, in which the end of a clause weighs like many words. So
+a mention follows its own clause, and falls back on the rest of the post if that says nothing.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertrail.functions.symbols import distinct_tickers
-from tickertrail.functions.wording import words
+from tickertrail.functions.symbols import distinct_tickers, to_ticker
+from tickertrail.functions.wording import is_negated, is_word, tokens, without_negation
 from tickertrail.operators.joins import salted_join
 from tickertrail.plans.posts import posts_with_symbols
 from tickertrail.schemas import PICK_KEY, POST_KEY
@@ -23,63 +27,105 @@ from tickertrail.sources.tables import Table
 BUY_SEEDS = ("buy", "buying", "bought", "bullish", "long", "undervalued")
 SELL_SEEDS = ("sell", "selling", "sold", "bearish", "short", "overpriced", "overvalued")
 
+STANCES = ["sell", "comment", "buy"]
 LEXICON = "word STRING, weight DOUBLE"
-# A word enters the lexicon, and a post counts as a call, from odds of four to one.
+# A word enters the lexicon from odds of four to one.
 _MIN_LOG_ODDS = math.log(4)
 # A word's log odds must also lie this many standard errors from even.
 _MIN_Z_SCORE = 2.5
+# What a seed weighs, and any word at most, lest one strong word drown out a nearer one.
+_SEED_LOG_ODDS = math.log(9)
+# What is left of a word's weight with each further token of distance.
+_FADING = 0.6
 
 
 def worded_posts(posts: DataFrame) -> DataFrame:
-    """Each current, timed post with symbols, as its distinct ``tickers`` and ``words``."""
+    """Each current, timed post with symbols, as its distinct ``tickers`` and its ``tokens``."""
     timed = posts_with_symbols(posts).where(F.col("posted_at").isNotNull())
-    return timed.select(
-        *POST_KEY,
-        "posted_at",
-        distinct_tickers("symbols").alias("tickers"),
-        F.array_distinct(words("text")).alias("words"),
-    )
+    tickers = distinct_tickers("symbols").alias("tickers")
+    return timed.select(*POST_KEY, "posted_at", tickers, tokens("text").alias("tokens"))
 
 
 def learn_lexicon(
     worded: DataFrame, buy_seeds: Sequence[str] = BUY_SEEDS, sell_seeds: Sequence[str] = SELL_SEEDS
 ) -> DataFrame:
     """Each telling ``word`` with its ``weight``: above zero for buying, below for selling."""
-    says_buy = F.arrays_overlap("words", F.lit(list(buy_seeds)))
-    says_sell = F.arrays_overlap("words", F.lit(list(sell_seeds)))
+
+    def says(affirmed: Sequence[str], denied: Sequence[str]) -> Column:
+        return F.exists(
+            "uses",
+            lambda use: F.when(use["negated"], use["word"].isin(*denied)).otherwise(
+                use["word"].isin(*affirmed)
+            ),
+        )
+
+    uses = F.transform(F.array_distinct(F.filter("tokens", is_word)), _use)
+    says_buy, says_sell = says(buy_seeds, sell_seeds), says(sell_seeds, buy_seeds)
     # Counting equal wordings once keeps a much-copied post from teaching its incidental words.
-    examples = worded.where(says_buy != says_sell).select("words", says_buy.alias("buy")).distinct()
+    wordings = worded.select(uses.alias("uses")).distinct()
+    examples = materialize(wordings.where(says_buy != says_sell).withColumn("buy", says_buy))
 
     n_buy, n_sell = F.count_if("buy") + 0.5, F.count_if(~F.col("buy")) + 0.5
     overall_log_odds = examples.agg(F.log(n_buy / n_sell)).scalar()
     usage = (
-        examples.select("buy", F.explode_outer("words").alias("word"))
+        examples.select("buy", F.inline("uses"))
+        .withColumn("buy", F.col("buy") != F.col("negated"))
         .groupBy("word")
         .agg(F.log(n_buy / n_sell).alias("log_odds"), F.sqrt(1 / n_buy + 1 / n_sell).alias("error"))
-        .withColumn("weight", F.col("log_odds") - overall_log_odds)
+        .withColumn("lean", F.col("log_odds") - overall_log_odds)
     )
-    is_clear = F.abs("weight") >= F.greatest(F.lit(_MIN_LOG_ODDS), _MIN_Z_SCORE * F.col("error"))
-    is_seed = F.col("word").isin(*buy_seeds, *sell_seeds)
-    return usage.where(is_clear | is_seed).select("word", "weight")
-
-
-def classify(worded: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each post and ticker with its ``score``, ``stance`` and ``direction`` of 1, -1 or 0."""
-    usage = worded.select(*POST_KEY, F.explode("words").alias("word"))
-    scores = (
-        salted_join(usage, lexicon, ["word"], spread_by=POST_KEY)
-        .groupBy(*POST_KEY)
-        .agg(F.sum("weight").alias("score"))
+    is_clear = F.abs("lean") >= F.greatest(F.lit(_MIN_LOG_ODDS), _MIN_Z_SCORE * F.col("error"))
+    weight = F.signum("lean") * F.least(F.abs("lean"), F.lit(_SEED_LOG_ODDS))
+    learned = usage.where(is_clear & ~F.col("word").isin(*buy_seeds, *sell_seeds))
+
+    weights = dict.fromkeys(buy_seeds, _SEED_LOG_ODDS) | dict.fromkeys(sell_seeds, -_SEED_LOG_ODDS)
+    pairs = F.arrays_zip(F.lit(list(weights)), F.lit(list(weights.values())))
+    seeds = worded.sparkSession.range(1, numPartitions=1).select(F.inline(pairs))
+    return learned.select("word", weight.alias("weight")).union(seeds)
+
+
+def classify(worded: DataFrame, lexicon: DataFrame, key: Sequence[str] = POST_KEY) -> DataFrame:
+    """Each text and ticker with its ``score``, ``stance`` and ``direction`` of 1, -1 or 0.
+
+    ``key`` identifies a row of ``worded``. A ticker without a cashtag is judged by the whole text.
+    """
+    placed = worded.select(*key, F.posexplode("tokens").alias("place", "token"))
+    token = F.col("token")
+    uses = placed.where(is_word(token)).withColumn("word", without_negation(token))
+    weight = F.when(is_negated(token), -1).otherwise(1) * F.col("weight")
+    cues = (
+        salted_join(uses, lexicon, ["word"], spread_by=key)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("place", weight.alias("weight")))).alias("cues"))
     )
-    score = F.zeroifnull("score")
-    direction = F.when(F.abs(score) >= _MIN_LOG_ODDS, F.signum(score).cast("int")).otherwise(0)
-    return worded.join(scores, POST_KEY, "left").select(
-        *POST_KEY,
-        F.explode("tickers").alias("ticker"),
-        "posted_at",
-        score.alias("score"),
-        F.get(F.lit(["sell", "comment", "buy"]), direction + 1).alias("stance"),
-        direction.alias("direction"),
+
+    def distance(cue: Column) -> Column:
+        gaps = F.transform("tags", lambda place: F.abs(place - cue["place"]))
+        return F.zeroifnull(F.array_min(gaps))
+
+    def faded(cue: Column, n_tokens: Column) -> Column:
+        return cue["weight"] * _FADING ** (n_tokens - F.col("least"))
+
+    own_tags = F.transform("tokens", lambda each, place: F.when(each == F.col("cashtag"), place))
+    shares = F.zip_with("cues", "distances", faded)
+    score = F.zeroifnull(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share))
+    direction = F.signum(F.round("score", 9)).cast("int")
+    return (
+        worded.join(cues, list(key), "left")
+        .withColumn("ticker", F.explode("tickers"))
+        .withColumn("cashtag", F.concat(F.lit("$"), F.lower("ticker")))
+        # As generators, these are computed once per mention and not once per word that uses them.
+        .withColumn("tags", F.explode(F.array(F.array_compact(own_tags))))
+        .withColumn("distances", F.transform("cues", distance))
+        .withColumn("least", F.explode(F.array(F.array_min("distances"))))
+        .withColumn("score", score)
+        .select(
+            *[name for name in worded.columns if name not in ("tickers", "tokens")],
+            "ticker",
+            "score",
+            F.get(F.lit(STANCES), direction + 1).alias("stance"),
+            direction.alias("direction"),
+        )
     )
 
 
@@ -90,6 +136,22 @@ def mention_stances(posts: DataFrame, model_dir: str) -> DataFrame:
     return classify(worded, lexicon.replace(learn_lexicon(worded)))
 
 
+def agreement_with_readers(lexicon: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many judgements of each ``reader_stance`` the model gives each ``model_stance``.
+
+    The model sees the text as the reader saw it. Undecided judgements are left out.
+    """
+    judged = labels.where(F.col("stance").isin(STANCES)).select(
+        "label_id",
+        F.col("stance").alias("reader_stance"),
+        F.array(to_ticker("ticker")).alias("tickers"),
+        tokens("text").alias("tokens"),
+    )
+    scored = classify(judged, lexicon, key=["label_id"])
+    cells = scored.groupBy("reader_stance", F.col("stance").alias("model_stance"))
+    return cells.agg(F.count("*").alias("n_labels"))
+
+
 def directed_returns(results: DataFrame, stances: DataFrame) -> DataFrame:
     """Each result with its first post's stance, and the ``call_return`` of acting on that.
 
@@ -105,3 +167,7 @@ def directed_returns(results: DataFrame, stances: DataFrame) -> DataFrame:
         "close_delta",
         (direction * F.col("close_delta")).alias("call_return"),
     )
+
+
+def _use(token: Column) -> Column:
+    return F.struct(without_negation(token).alias("word"), is_negated(token).alias("negated"))

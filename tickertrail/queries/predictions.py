@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertrail.dataset import Dataset
 from tickertrail.models import clusters, engagement, gain, recommend, rings, skill, stance
 from tickertrail.plans.picks import horizon_returns
-from tickertrail.sources.scratch import scratch_folder
+from tickertrail.sources.scratch import materialize, scratch_folder
 
 # Where the training period ends by default: for picks, whose outcome takes a month, and for posts.
 PICK_CUTOFF = date(2021, 2, 1)
@@ -54,6 +54,13 @@ def pick_stance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stance.mention_stances(Dataset(spark, data_dir).posts, model_dir)
 
 
+def stance_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stance model's verdicts counted against readers' judgements, which it has never seen."""
+    data = Dataset(spark, data_dir)
+    lexicon = stance.learn_lexicon(materialize(stance.worded_posts(data.posts)))
+    return stance.agreement_with_readers(materialize(lexicon), data.read("stance_labels"))
+
+
 def stance_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pick's return in the direction of its call, so that a good short call is a gain."""
     results = Dataset(spark, data_dir).results
