@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertrail.dataset import Dataset
-from tickertrail.plans import accounts, network, portfolios, sketches
+from tickertrail.plans import accounts, backtest, network, portfolios, reposts, sketches
 from tickertrail.queries.picks import PICK_BARS_SQL
-from tickertrail.queries.posts import PICKS_SQL, POSTS_NORMALIZE_SQL, tickers_sql
-from tickertrail.queries.prices import DAILY_BARS_SQL
+from tickertrail.queries.posts import (
+    CURRENT_POSTS_SQL,
+    NAMED_TICKERS_SQL,
+    PICKS_SQL,
+    POSTS_NORMALIZE_SQL,
+    tickers_sql,
+)
+from tickertrail.queries.prices import DAILY_BARS_SQL, MARKET_INDEX_SQL
 from tickertrail.queries.reports import RETURNS_SINCE_MENTION_SQL
 
 SCORED_PICKS_SQL = f"""
@@ -146,3 +152,47 @@ SIMILAR_ACCOUNTS_SQL = f"""
 def account_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts by who reposts them, counting reposts by influential accounts more."""
     return network.influence(Dataset(spark, data_dir).posts)
+
+
+def borrowed_pick_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The picks that began as a repost, each traced to the post it copies, to credit the author."""
+    return reposts.borrowed_picks(Dataset(spark, data_dir).posts)
+
+
+BORROWED_PICK_SOURCES_SQL = f"""
+    WITH texts AS ({CURRENT_POSTS_SQL}), firsts AS (
+        SELECT screen_name, ticker, id FROM ({NAMED_TICKERS_SQL})
+        QUALIFY row_number() OVER (PARTITION BY screen_name, ticker ORDER BY posted_at, id) = 1
+    ), borrowed AS (
+        SELECT screen_name, ticker, id AS first_post_id,
+               regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1) AS source_account,
+               regexp_replace(text, '^RT @[A-Za-z0-9_]+: ?', '') AS copied
+        FROM firsts JOIN texts USING (screen_name, id) WHERE source_account NOT IN ('', screen_name)
+    )
+    SELECT * EXCLUDE (copied), (
+        SELECT max(id) FROM texts WHERE texts.screen_name = source_account AND id < first_post_id
+        AND (text = copied OR ends_with(copied, '…') AND starts_with(text, copied[:-2]))
+    ) AS source_id
+    FROM borrowed
+"""
+
+
+def follow_leaders_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the result of buying only the picks of accounts that had done well until then."""
+    data = Dataset(spark, data_dir)
+    return backtest.follow_leaders(data.picks, data.bars)
+
+
+FOLLOW_LEADERS_BACKTEST_SQL = f"""
+    WITH paths AS ({PICK_BARS_SQL}), followed AS (
+        SELECT new.screen_name, new.ticker FROM paths new JOIN paths old USING (screen_name)
+        WHERE new.step = 0 AND old.step = 20 AND old.day < new.day GROUP BY ALL
+        HAVING count(*) >= 5 AND 5 * count(*) FILTER (old.gain > 0) >= 3 * count(*)
+    ), held AS (
+        FROM paths JOIN followed USING (screen_name, ticker) WHERE step BETWEEN 1 AND 20
+    )
+    SELECT day, count(ticker) AS n_positions, count(DISTINCT screen_name) AS n_accounts,
+           coalesce(avg(day_return), 0) AS strategy_return,
+           100 * product(1 + strategy_return) OVER (ORDER BY day) AS strategy_level, index_level
+    FROM ({MARKET_INDEX_SQL}) LEFT JOIN held USING (day) GROUP BY day, index_level
+"""
