@@ -7,6 +7,7 @@ import random
 from datetime import timedelta, timezone
 
 from tests.support import at, candle, page, post, response
+from tickertrail.queries.reports import CLIENT
 
 START = at("2020-12-01")
 N_DAYS = 110
@@ -104,7 +105,8 @@ def _pages(chance, posts):
                 fetched_at=chance.choice([at("2021-02-01"), entries[0]["fetched_at"]]),
             )
         )
-    return rows
+    busy = [row for row in rows if row["screen_name"] == "busy"]
+    return rows + [{**row, "screen_name": CLIENT, "page_id": -1 - row["page_id"]} for row in busy]
 
 
 def _responses(chance, candles):

@@ -18,10 +18,12 @@ from tests.support import (
 from tickertrail import schemas
 from tickertrail.cli import main
 from tickertrail.dataset import Dataset
-from tickertrail.jobs.daily_report import report_folder, run_daily_report
+from tickertrail.jobs.daily_report import editions_folder, run_daily_report
 from tickertrail.plans import legacy
 from tickertrail.queries.audits import run_stage_counts
 from tickertrail.queries.legacy import legacy_returns_report
+from tickertrail.sources.catalog import temporary_namespace
+from tickertrail.sources.files import exists
 from tickertrail.sources.report import read_report
 from tickertrail.sources.tables import Table
 
@@ -81,7 +83,7 @@ def run(data: Dataset, output_dir):
 
 
 def published(spark, output_dir):
-    return read_report(spark, report_folder(str(output_dir)), schemas.RESULTS)
+    return read_report(spark, editions_folder(str(output_dir)), schemas.RESULTS)
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +140,22 @@ def test_the_command_line(spark, case, tmp_path, capsys, configure):
     assert_same_rows(published(spark, tmp_path / "a"), RESULTS)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/b"), RESULTS)
     assert_same_rows(Table(spark, f"{tmp_path}/c/results", schemas.RESULTS).read(), RESULTS)
+
+
+def test_one_account_lands_in_a_table_that_sql_reads(spark, case, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    inputs = ["--pages", case.path("timeline_pages"), "--responses", case.path("quote_responses")]
+    friday = ("author_a", "AAA", date(2021, 1, 8), 0.25, 0.4, 0.44, 0.2)
+    runs = [
+        (["--account", "author_a"], RESULTS),
+        (["--account", "author_a", "--rules", "legacy"], [friday, *RESULTS[1:]]),
+        (["--account", "Author_A"], []),
+    ]
+    with temporary_namespace(spark) as namespace:
+        earlier_files, name = [], f"{namespace}.results"
+        for options, expected in runs:
+            main(["report", *inputs, "--output", str(tmp_path), "--table", name, *options])
+            assert_same_rows(spark.sql(f"SELECT * FROM {name}"), expected)
+            assert_same_rows(published(spark, tmp_path), expected)
+            assert not any(exists(spark, path) for path in earlier_files)
+            earlier_files = spark.table(name).inputFiles()

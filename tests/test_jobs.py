@@ -1,11 +1,23 @@
 """Batch jobs give the same tables however often, and wherever, they are stopped and rerun."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of, run_sql, stopped_after_writes, table
+from tests import awkward
+from tests.support import (
+    assert_same_rows,
+    at,
+    candle,
+    land,
+    post,
+    rows_of,
+    run_sql,
+    stopped_after_writes,
+    table,
+)
 from tickertrail import schemas
 from tickertrail.dataset import Dataset
 from tickertrail.jobs import work_queue
@@ -13,7 +25,9 @@ from tickertrail.jobs.backfill import ReportHistory
 from tickertrail.jobs.incremental import IncrementalResults
 from tickertrail.jobs.merges import NEWER_CANDLE, MergedTable
 from tickertrail.plans.candles import current_candles
+from tickertrail.plans.posts import typed_posts
 from tickertrail.queries import queue, reports, upserts
+from tickertrail.sources.database import Database
 from tickertrail.sources.responses import response_candles
 from tickertrail.sources.tables import Table
 
@@ -61,17 +75,53 @@ def test_merging_again_changes_nothing(data, tmp_path):
     assert_same_rows(store.read(), first.drop("action"))
 
 
-@pytest.mark.parametrize("n_writes", [1, 3])
-def test_an_interrupted_update_loses_and_doubles_nothing(data, tmp_path, n_writes):
-    def update(before=None):
-        restarted = IncrementalResults(data.spark, str(tmp_path))
-        return restarted.update(data.posts, data.candles, before)
+def update_from(spark, folder):
+    """Take the files that have landed in ``folder`` into its results, as a new process would."""
+    landed, results = Dataset(spark, str(folder)), IncrementalResults(spark, f"{folder}/output")
+    return results.update(typed_posts(landed.stream("posts")), landed.stream("candles"))
+
 
-    update(upserts.LAST_REPORT)
+@pytest.mark.parametrize("n_writes", [1, 3])
+def test_an_interrupted_update_loses_and_doubles_nothing(spark, awkward_data, tmp_path, n_writes):
+    def deliver(start, end):
+        for name in ("posts", "candles"):
+            rows = awkward.tables()[name]
+            land(tmp_path, name, [row for row in rows if start <= row["fetched_at"] < end])
+
+    deliver(at("2000-01-01"), upserts.LAST_REPORT)
+    update_from(spark, tmp_path)
+    deliver(upserts.LAST_REPORT, at("2021-03-20"))
     with stopped_after_writes(n_writes):
-        update(at("2021-03-20"))
-    assert_same_rows(update(), run_sql(upserts.RESULTS_INCREMENTAL_UPSERT_SQL, data.data_dir))
-    assert {row[-1] for row in rows_of(update())} == {"kept"}
+        update_from(spark, tmp_path)
+    deliver(at("2021-03-20"), at("2030-01-01"))
+    expected = run_sql(upserts.RESULTS_INCREMENTAL_UPSERT_SQL, awkward_data)
+    assert_same_rows(update_from(spark, tmp_path), expected)
+    assert {row[-1] for row in rows_of(update_from(spark, tmp_path))} == {"kept"}
+
+
+def test_a_lagging_feed_loses_nothing(spark, tmp_path):
+    land(tmp_path, "posts", [post(1, at("2021-01-04"), ["A"], fetched_at=at("2021-01-10"))])
+    land(tmp_path, "candles", [candle("A", at("2021-01-04"), 1.0, fetched_at=at("2021-01-09"))])
+    update_from(spark, tmp_path)
+    land(tmp_path, "candles", [candle("A", at("2021-01-06"), 2.0, fetched_at=at("2021-01-07"))])
+    changes = update_from(spark, tmp_path).select("previous_close_delta", "close_delta", "action")
+    assert rows_of(changes) == [(0.0, 1.0, "repriced")]
+
+
+def test_incomplete_and_too_wide_entries_are_set_aside(spark, tmp_path):
+    day, columns = date(2021, 1, 4), schemas.INPUTS["ticker_queue"]
+    sound, too_wide = ("a", "TENLETTERS", day, "ready"), ("a", "ELEVENCHARS", day, "ready")
+    incomplete = [(None, "A", day, "busy"), ("a", None, day, "busy"), *[("a", "A", None, None)] * 2]
+    entries = table(spark, columns, [sound, too_wide, *incomplete])
+
+    def stored(name):
+        return Table(spark, f"{tmp_path}/{name}", columns).read()
+
+    merged = work_queue.merge_first_mentions(entries, table(spark, schemas.PICK, []), str(tmp_path))
+    assert_same_rows(merged.drop("action"), [sound, too_wide])
+    assert_same_rows(stored("incomplete_entries"), incomplete)
+    pending = work_queue.exchange_with_database(entries, Database.of_session(spark), str(tmp_path))
+    assert (rows_of(pending), rows_of(stored("too_wide_entries"))) == ([sound], [too_wide])
 
 
 def test_a_backfill_skips_complete_dates_and_redoes_only_the_one_asked_for(data, tmp_path):

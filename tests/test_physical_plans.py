@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tickertrail.operators.asof import join_next_day
+from tickertrail.operators.asof import join_next_day, join_remaining_days
 from tickertrail.operators.joins import salted_join
 from tickertrail.queries import all_queries
 
@@ -71,7 +71,8 @@ def hot_rows(spark, configure):
     configure(TINY_CLUSTER)
     ticker = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string").alias("ticker")
     rows = spark.range(150_000, numPartitions=8)
-    return rows.select(F.xxhash64("id").alias("n"), ticker, F.lit(date(2021, 1, 4)).alias("date"))
+    day = F.date_add(F.lit(date(2021, 1, 4)), (F.col("id") % 3).cast("int"))
+    return rows.select(F.xxhash64("id").alias("n"), ticker, day.alias("date"))
 
 
 def test_a_hot_key_is_split_beyond_its_salts(hot_rows):
@@ -82,3 +83,5 @@ def test_a_hot_key_is_split_beyond_its_salts(hot_rows):
 def test_picks_crowded_on_one_ticker_and_day_are_split(hot_rows):
     daily = hot_rows.select("ticker", F.col("date").alias("day")).distinct()
     assert "skew=true" in executed_plan(join_next_day(hot_rows, "date", daily))
+    remaining = join_remaining_days(hot_rows, "date", daily, n_days=F.size)
+    assert "skew=true" in executed_plan(remaining)

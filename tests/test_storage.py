@@ -1,6 +1,7 @@
 """Tables, the CSV report, landed files and the database give back what was put in, or nothing."""
 
 import csv
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ from tests import awkward
 from tests.support import assert_same_rows, frame, rows_of, table
 from tickertrail import schemas
 from tickertrail.jobs.loads import export_results
-from tickertrail.sources import files, report, scratch, tables
+from tickertrail.sources import catalog, files, report, scratch, tables
 from tickertrail.sources.database import Database
 from tickertrail.sources.post_files import land_posts, read_landed_posts
 from tickertrail.sources.tables import Table
@@ -66,8 +67,8 @@ def test_a_replayed_batch_takes_effect_once_and_an_older_one_is_refused(spark, t
         log.append(stored, 0)
 
 
-def test_many_upserts_are_folded_into_a_snapshot(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
+def test_many_upserts_are_merged(spark, keyed, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
     for batch_no in range(7):
         keyed.upsert(table(spark, PAIRS, [("abc"[batch_no % 3], float(batch_no))]), batch_no)
     assert rows_of(keyed.read()) == [("a", 6.0), ("b", 4.0), ("c", 5.0)]
@@ -77,6 +78,47 @@ def test_many_upserts_are_folded_into_a_snapshot(spark, keyed, monkeypatch):
     assert len(in_use) <= 3 and superseded and not superseded & in_use
 
 
+def many_pairs(spark, n_rows: int):
+    return spark.range(n_rows).selectExpr("CAST(id AS STRING) AS name", "sqrt(id) AS value")
+
+
+def test_small_changes_leave_a_large_load_alone_and_removals_outlast_merging(
+    spark, keyed, monkeypatch
+):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+    loaded = set(keyed.replace(many_pairs(spark, 20_000)).inputFiles())
+    for number in range(5):
+        keyed.upsert(many_pairs(spark, 0), removed=table(spark, PAIRS, [(str(number), 0.0)]))
+    assert keyed.superseded_folders() and loaded <= set(keyed.read().inputFiles())
+    assert keyed.read().count() == 19_995
+
+
+def test_a_hundred_appends_never_copy_the_whole_table(spark, tmp_path):
+    log, one_row = Table(spark, str(tmp_path), PAIRS), many_pairs(spark, 1).coalesce(1)
+    for _ in range(100):
+        log.append(one_row)
+    assert log.read().count() == 100
+    assert len(log.read().inputFiles()) <= 2 * tables.WRITES_PER_MERGE
+    assert len(list(tmp_path.glob("00000000-*"))) == 1
+    sizes = [path.stat().st_size for path in tmp_path.glob("*/*.parquet")]
+    assert sum(sizes) < 1.5 * 100 * min(sizes)
+
+
+def test_the_key_and_the_partitioning_are_stored_with_the_table(spark, tmp_path):
+    folder = str(tmp_path)
+    writer = Table(spark, folder, PAIRS, ["name"], tables.by_bucket("name"))
+    writer.upsert(many_pairs(spark, 320))
+    writer.upsert(table(spark, PAIRS, [("4", 0.5)]), removed=table(spark, PAIRS, [("9", 3.0)]))
+
+    reader = Table(spark, folder, PAIRS)
+    assert reader.read().count() == 319
+    near = dict(rows_of(reader.read(near=table(spark, "name STRING", [("4",), ("9",)]))))
+    assert near["4"] == 0.5 and "9" not in near and len(near) < 40
+    for mistaken in (Table(spark, folder, PAIRS, ["value"]), Table(spark, folder, "value DOUBLE")):
+        with pytest.raises(ValueError, match="key"):
+            mistaken.read()
+
+
 def test_report_cells_come_back_unchanged_and_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(report, "ROWS_PER_FILE", 4)
     names = ["", " a ", "NULL", "name", 'q"', "a,b", "a\nb", "a\r\nb", "a\rb", "a\\", "#", "ＺЖ😀"]
@@ -87,7 +129,7 @@ def test_report_cells_come_back_unchanged_and_in_order(spark, tmp_path, monkeypa
     numbered = report.read_numbered_report(spark, str(tmp_path), PAIRS)
     assert sorted(rows_of(numbered)) == [(n, *row) for n, row in enumerate(rows, 1)]
     lines = []
-    for path in sorted(Path(report.current_report(str(tmp_path))).glob("*.csv")):
+    for path in sorted(Path(report.current_report(spark, str(tmp_path))).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as text:
             header, *body = csv.reader(text)
         assert header == ["name", "value"]
@@ -100,20 +142,29 @@ def test_a_report_is_replaced_whole_or_not_at_all(spark, tmp_path):
     report.publish_report(table(spark, PAIRS, [("a", 1.0), ("b", 2.0)]), ["name"], folder)
     with pytest.raises(Exception, match="broken"):
         report.publish_report(failing(spark), ["name"], folder)
-
-    move = files.move
-
-    def refuse_new_edition(session, source, target):
-        if "/staging/" in source:
-            raise OSError("refused")
-        move(session, source, target)
-
-    with mock.patch.object(files, "move", refuse_new_edition), pytest.raises(OSError):
-        report.publish_report(table(spark, PAIRS, []), ["name"], folder)
     assert report.read_report(spark, folder, PAIRS).count() == 2
 
     report.publish_report(table(spark, PAIRS, []), ["name"], folder)
     assert report.read_report(spark, folder, PAIRS).isEmpty()
+    handed_over = Path(report.current_report(spark, folder)).rglob("*.csv")
+    assert {path.read_text() for path in handed_over} == {"name,value\n"}
+
+
+def test_a_stop_after_any_file_leaves_the_old_or_the_new_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report, "ROWS_PER_FILE", 1)
+    old, new = [("a", 1.0), ("b", 2.0)], [("c", 3.0), ("d", 4.0), ("e", 5.0)]
+    for name, editions in (("stopped", [old]), ("finished", [old, new])):
+        for rows in editions:
+            report.publish_report(table(spark, PAIRS, rows), ["name"], f"{tmp_path}/{name}")
+
+    # Replay the finished run's files one by one; Spark writes its mark last.
+    finished = Path(report.current_report(spark, f"{tmp_path}/finished"))
+    replayed = tmp_path / "stopped" / finished.name
+    replayed.mkdir()
+    for path in [*finished.glob("*.csv"), finished / "_SUCCESS"]:
+        assert rows_of(report.read_report(spark, f"{tmp_path}/stopped", PAIRS)) == old
+        shutil.copy(path, replayed)
+    assert rows_of(report.read_report(spark, f"{tmp_path}/stopped", PAIRS)) == new
 
 
 def test_landed_posts_come_back_unchanged(spark, tmp_path):
@@ -146,6 +197,34 @@ def test_one_long_ticker_does_not_fail_the_export(spark, tmp_path):
     assert rows_of(database.query("SELECT * FROM results", "first_mention_date")) == [fits]
 
 
+def test_a_text_too_long_to_stage_is_refused_and_not_cut(spark):
+    with pytest.raises(ValueError, match="name has a text of 32001 bytes"):
+        Database.of_session(spark).append("pairs", table(spark, PAIRS, [("a" * 32_001, 1.0)]))
+
+
+def test_a_catalog_refresh_spares_tables_and_files_that_are_not_its_own(spark, tmp_path):
+    rows = table(spark, PAIRS, [("a", 1.0)])
+    with catalog.temporary_namespace(spark) as namespace:
+        rows.write.saveAsTable(f"{namespace}.theirs")
+        with pytest.raises(ValueError, match="not made by"):
+            catalog.refresh_table(spark, f"{namespace}.theirs", PAIRS, str(tmp_path), [])
+        assert spark.table(f"{namespace}.theirs").count() == 1
+
+        forgotten = f"{spark.catalog.getDatabase(namespace).locationUri}/ours"
+        rows.write.parquet(forgotten)
+        ours = catalog.refresh_table(spark, f"{namespace}.ours", PAIRS, str(tmp_path), [rows, rows])
+        assert (ours.count(), spark.read.parquet(forgotten).count()) == (2, 1)
+
+
+def test_only_the_runs_own_steps_can_be_released(spark, tmp_path):
+    step = scratch.materialize(spark.range(3))
+    [path, *_] = step.inputFiles()
+    scratch.release(step)
+    assert not files.exists(spark, path)
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        files.release_temporary_folder(spark, str(tmp_path))
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch.scratch_folder(spark, "x").startswith(scratch.shared_folder(spark))
 

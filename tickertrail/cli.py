@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickertrail.dataset import Dataset
-from tickertrail.jobs.daily_report import report_folder, run_daily_report
+from tickertrail.jobs.daily_report import RULES, editions_folder, run_daily_report
 from tickertrail.plans.posts import typed_posts
 from tickertrail.queries import all_queries
 from tickertrail.session import session_builder
@@ -44,7 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--pages", required=True, help="landed timeline pages")
     report.add_argument("--responses", required=True, help="landed price-history responses")
     report.add_argument("--output", required=True, help="folder for the tables and the report")
-    report.add_argument("--accounts", help="list of the accounts to report on; by default all")
+    whose = report.add_mutually_exclusive_group()
+    whose.add_argument("--account", metavar="NAME", help="the one account to report on")
+    whose.add_argument("--accounts", help="list of the accounts to report on; by default all")
+    report.add_argument("--rules", choices=RULES, default="current", help="how picks are dated")
+    report.add_argument("--table", help="catalog table to replace with the results")
     report.set_defaults(run=_report)
 
     query = commands.add_parser("query", help="run one query")
@@ -70,9 +74,12 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(arguments: argparse.Namespace) -> None:
     spark = session_builder().getOrCreate()
-    accounts = arguments.accounts and read_input(spark, "tracked_accounts", arguments.accounts)
-    run_daily_report(spark, arguments.pages, arguments.responses, arguments.output, accounts)
-    print(f"Published {current_report(report_folder(arguments.output))}")
+    accounts = arguments.account
+    if arguments.accounts:
+        accounts = read_input(spark, "tracked_accounts", arguments.accounts)
+    locations = arguments.pages, arguments.responses, arguments.output
+    run_daily_report(spark, *locations, accounts, arguments.rules, arguments.table)
+    print(f"Published {current_report(spark, editions_folder(arguments.output))}")
 
 
 def _query(arguments: argparse.Namespace) -> None:

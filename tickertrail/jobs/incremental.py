@@ -1,8 +1,6 @@
 """Keep the results current from what has newly arrived, without going over the history again."""
 
-from datetime import UTC, datetime, timedelta
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertrail import schemas
@@ -12,66 +10,65 @@ from tickertrail.plans.candles import DAY_ENDS, DAY_KEY, day_ends, merge_day_end
 from tickertrail.plans.mentions import first_mentions
 from tickertrail.plans.returns import RESULT_COLUMNS, returns_since
 from tickertrail.schemas import PICK_KEY
-from tickertrail.sources.tables import Table
-
-# Times are epoch microseconds, so that they pass through Python unchanged.
-_PROGRESS = "processed_before BIGINT, results_version BIGINT"
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from tickertrail.sources.tables import Table, by_bucket
+from tickertrail.streaming.runner import cached, run_stream
 
 
 class IncrementalResults:
     """A results table with the two summaries that it follows from: first mentions and day ends.
 
-    Both summaries are minima and maxima, so taking in the same arrivals twice does no harm.
-    Progress is recorded last; after a stop, the next update simply covers those arrivals again.
+    Both summaries are minima and maxima, so rows may arrive in any order, however late, and taking
+    them in twice does no harm. They are laid out by ticker, and only the touched parts are read.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
-        self._picks = Table(spark, f"{output_dir}/picks", schemas.PICK, PICK_KEY)
-        self._ends = Table(spark, f"{output_dir}/day_ends", DAY_ENDS, DAY_KEY)
+        self._output_dir = output_dir
+        by_ticker = by_bucket("ticker")
+        self._picks = Table(spark, f"{output_dir}/picks", schemas.PICK, PICK_KEY, by_ticker)
+        self._ends = Table(spark, f"{output_dir}/day_ends", DAY_ENDS, DAY_KEY, by_ticker)
         self._results = Table(spark, f"{output_dir}/results", schemas.RESULTS, PICK_KEY)
-        self._progress = Table(spark, f"{output_dir}/progress", _PROGRESS)
+        self._reported = Table(spark, f"{output_dir}/reported", "results_version BIGINT")
 
-    def update(
-        self, posts: DataFrame, candles: DataFrame, before: datetime | None = None
-    ) -> DataFrame:
-        """Take in the rows fetched since the last update and ``before`` a time, by default all.
+    def update(self, posts: DataFrame, candles: DataFrame) -> DataFrame:
+        """Take in typed posts and candles; return all results with their ``action``.
 
-        Returns all results, each with its ``action`` since the last completed update. Rows must
-        not land with a ``fetched_at`` that an update has already passed.
+        Of two streams, the files are read that no earlier update has recorded as done. Frames at
+        rest are read whole, as for a first load or a repair. The action says what has happened
+        since the last update that came to its end.
         """
-        progress = self._read_progress()
-        start = progress.processed_before
-        end = _micros(before) if before else _just_after_last_arrival(posts, candles)
-        if end is not None and (start is None or start < end):
-            self._take_in(_arrived(posts, start, end), _arrived(candles, start, end))
-            reached = self._spark.range(1, numPartitions=1).select(
-                F.lit(end).alias("processed_before"),
-                F.lit(self._results.version()).alias("results_version"),
-            )
-            self._progress.replace(reached)
-        return compare_results(self._results.read(progress.results_version), self._results.read())
-
-    def _read_progress(self) -> Row:
-        if self._progress.version() < 0:
-            return Row(processed_before=None, results_version=-1)
-        return self._progress.read().first()
+        reported = self._reported.read().first()
+        if posts.isStreaming:
+            named = posts.select("screen_name", "posted_at", "symbols")
+            both = named.unionByName(candles, allowMissingColumns=True)
+            run_stream(both, self._take_in_batch, self._output_dir)
+        else:
+            self._take_in(posts, candles)
+        reached = F.lit(self._results.version()).alias("results_version")
+        self._reported.replace(self._spark.range(1, numPartitions=1).select(reached))
+        previous = self._results.read(reported.results_version if reported else -1)
+        return compare_results(previous, self._results.read())
+
+    def _take_in_batch(self, both: DataFrame, _batch_no: int) -> None:
+        with cached(both):
+            self._take_in(both.drop("ticker"), both)
 
     def _take_in(self, posts: DataFrame, candles: DataFrame) -> None:
         """Fold arrivals into the summaries, and reprice the picks and tickers that they touch."""
-        stored_dates = self._picks.read().toDF(*PICK_KEY, "stored_date")
-        touched_picks = self._picks.upsert(
-            first_mentions(posts)
-            .join(stored_dates, PICK_KEY, "left")
-            .withColumn("first_mention_date", F.least("first_mention_date", "stored_date"))
-        )
-        touched_days = self._ends.upsert(merge_day_ends(self._ends.read(), day_ends(candles)))
+        with cached(first_mentions(posts)) as picks, cached(day_ends(candles)) as ends:
+            stored_dates = self._picks.read(near=picks).toDF(*PICK_KEY, "stored_date")
+            earlier = F.least("first_mention_date", "stored_date")
+            touched_picks = self._picks.upsert(
+                picks.join(stored_dates, PICK_KEY, "left").withColumn("first_mention_date", earlier)
+            )
+            touched_days = self._ends.upsert(merge_day_ends(self._ends.read(near=ends), ends))
 
         tickers = touched_days.select("ticker").distinct()
-        repriced = salted_join(self._picks.read(), tickers, ["ticker"], PICK_KEY, "left_semi")
+        nearby = self._picks.read(near=tickers)
+        repriced = salted_join(nearby, tickers, ["ticker"], PICK_KEY, "left_semi")
         affected = repriced.unionByName(touched_picks).distinct()
-        self._results.upsert(returns_since(affected, self._ends.read()))
+        series = self._ends.read(near=tickers.union(touched_picks.select("ticker")))
+        self._results.upsert(returns_since(affected, series))
 
 
 def compare_results(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -91,18 +88,3 @@ def compare_results(previous: DataFrame, current: DataFrame) -> DataFrame:
         F.col("old_deltas.close_delta").alias("previous_close_delta"),
         action.alias("action"),
     )
-
-
-def _micros(instant: datetime) -> int:
-    return (instant - _EPOCH) // timedelta(microseconds=1)
-
-
-def _just_after_last_arrival(posts: DataFrame, candles: DataFrame) -> int | None:
-    arrivals = posts.select("fetched_at").unionByName(candles.select("fetched_at"))
-    return arrivals.agg(F.unix_micros(F.max("fetched_at")) + 1).first()[0]
-
-
-def _arrived(rows: DataFrame, start: int | None, end: int) -> DataFrame:
-    if start is not None:
-        rows = rows.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(start)))
-    return rows.where(F.col("fetched_at") < F.timestamp_micros(F.lit(end)))

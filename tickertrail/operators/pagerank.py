@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickertrail.operators.joins import salted_join
-from tickertrail.sources.scratch import materialize
+from tickertrail.sources.scratch import materialize, release
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
@@ -41,12 +41,15 @@ def pagerank(
     has_hub = not flows.groupBy("node").count().where(F.col("count") > hub_edges).isEmpty()
     scores = flows.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("score"))
 
-    last_change, extrapolate = math.inf, True
+    last_change, extrapolate, spent = math.inf, True, []
     for _ in range(_MAX_CYCLES):
         history = materialize(_take_steps(scores, flows, has_hub))
+        release(*spent)
+        spent = [history]
         iterates = [F.col(name) for name in history.columns[1:]]
         progress = _measure_progress(history, iterates)
         if progress.worst is None or progress.worst <= tolerance:
+            release(flows)
             return history.select("node", (iterates[-1] / progress.total).alias("score"))
         # Plain steps are sure to shrink the change by this much; fall back on them if need be.
         extrapolate &= progress.change <= last_change * damping**_STEPS_PER_CYCLE

@@ -39,7 +39,7 @@ def posts_with_symbols(posts: DataFrame) -> DataFrame:
     return current.where(F.size("symbols") > 0).withColumn("status", F.lit(READY))
 
 
-def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def of_accounts(rows: DataFrame, accounts: DataFrame, id_column: str = "id") -> DataFrame:
     """The fetched posts or pages whose ``screen_name`` is on the list, compared exactly."""
     names = accounts.select("screen_name").distinct()
-    return salted_join(rows, names, ["screen_name"], spread_by=["fetched_at"], how="left_semi")
+    return salted_join(rows, names, ["screen_name"], [id_column, "fetched_at"], how="left_semi")

@@ -11,7 +11,7 @@ from tickertrail.queries.posts import (
     POSTS_NORMALIZE_SQL,
     TICKER,
     TYPED_POSTS_SQL,
-    tickers_sql,
+    text_order_picks_sql,
 )
 from tickertrail.queries.prices import CURRENT_CANDLES_SQL
 from tickertrail.queries.reports import returns_sql
@@ -36,14 +36,7 @@ def legacy_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns_since(legacy.legacy_first_mentions(data.posts), day_ends(data.candles))
 
 
-def _text_order_picks_sql(posts_sql: str) -> str:
-    return f"""
-        SELECT screen_name, ticker, arg_min(posted_at, created_at)::DATE AS first_mention_date
-        FROM ({tickers_sql(posts_sql)}) WHERE posted_at IS NOT NULL GROUP BY screen_name, ticker
-    """
-
-
-_LEGACY_PICKS_SQL = _text_order_picks_sql(OLDEST_POSTS_CAP_SQL)
+_LEGACY_PICKS_SQL = text_order_picks_sql(OLDEST_POSTS_CAP_SQL)
 LEGACY_RETURNS_REPORT_SQL = returns_sql(_LEGACY_PICKS_SQL, CURRENT_CANDLES_SQL)
 
 
@@ -59,7 +52,7 @@ LEGACY_FIRST_MENTION_AUDIT_SQL = f"""
                 WHEN legacy_date = by_time.first_mention_date THEN 'same'
                 ELSE 'moved' END AS verdict
     FROM ({PICKS_SQL}) by_time
-    JOIN ({_text_order_picks_sql(TYPED_POSTS_SQL)}) by_text USING (screen_name, ticker)
+    JOIN ({text_order_picks_sql(TYPED_POSTS_SQL)}) by_text USING (screen_name, ticker)
     LEFT JOIN ({_LEGACY_PICKS_SQL}) capped USING (screen_name, ticker)
 """
 

@@ -37,6 +37,14 @@ def tickers_sql(posts_sql: str) -> str:
     """
 
 
+def text_order_picks_sql(posts_sql: str) -> str:
+    """SQL for the picks of those posts, dated by the posting time that is smallest as text."""
+    return f"""
+        SELECT screen_name, ticker, arg_min(posted_at, created_at)::DATE AS first_mention_date
+        FROM ({tickers_sql(posts_sql)}) WHERE posted_at IS NOT NULL GROUP BY screen_name, ticker
+    """
+
+
 NAMED_TICKERS_SQL = f"SELECT * FROM ({tickers_sql(TYPED_POSTS_SQL)}) WHERE posted_at IS NOT NULL"
 
 
@@ -59,7 +67,7 @@ TIMELINE_SCAN_SQL = f"""
 def timeline_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the landed pages into one stored timeline per account, setting bad pages aside."""
     pages = Dataset(spark, data_dir).read("timeline_pages")
-    return loads.load_timelines(pages, scratch_folder(spark, "timelines"))
+    return loads.load_timelines(pages, scratch_folder(spark, "timelines")).drop("created_at")
 
 
 DECODED_PAGES_SQL = """
@@ -77,7 +85,7 @@ DECODED_PAGES_SQL = """
         THEN json_extract(doc, '$[*]') END AS entries
     FROM documents
 """
-TIMELINE_PAGE_ASSEMBLY_SQL = f"""
+CRAWLED_POSTS_SQL = f"""
     WITH listed AS (
         SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS nth
         FROM ({DECODED_PAGES_SQL})
@@ -86,7 +94,7 @@ TIMELINE_PAGE_ASSEMBLY_SQL = f"""
                json_extract_string(entry, '$.entities.symbols[*].text') AS texts
         FROM listed
     )
-    SELECT screen_name, id, {POSTED_AT} AS posted_at, entry ->> 'text' AS text,
+    SELECT screen_name, id, created_at, {POSTED_AT} AS posted_at, entry ->> 'text' AS text,
            (entry ->> 'retweet_count')::BIGINT AS rt_count,
            (entry ->> 'favorite_count')::BIGINT AS fav_count,
            coalesce([t FOR t IN texts IF t IS NOT NULL], []) AS symbols,
@@ -96,6 +104,7 @@ TIMELINE_PAGE_ASSEMBLY_SQL = f"""
         PARTITION BY screen_name, id ORDER BY fields.fetched_at DESC, page_id DESC, nth DESC
     ) = 1
 """
+TIMELINE_PAGE_ASSEMBLY_SQL = f"SELECT * EXCLUDE (created_at) FROM ({CRAWLED_POSTS_SQL})"
 
 
 def posts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

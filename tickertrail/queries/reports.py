@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertrail.dataset import Dataset
 from tickertrail.jobs import loads
 from tickertrail.jobs.backfill import ReportHistory
-from tickertrail.jobs.daily_report import run_daily_report
+from tickertrail.jobs.daily_report import RULES, run_daily_report
 from tickertrail.plans.candles import day_ends
 from tickertrail.plans.returns import returns_since
-from tickertrail.queries.posts import PICKS_SQL, TIMELINE_PAGE_ASSEMBLY_SQL, tickers_sql
+from tickertrail.queries.posts import (
+    CRAWLED_POSTS_SQL,
+    PICKS_SQL,
+    text_order_picks_sql,
+    tickers_sql,
+)
 from tickertrail.queries.prices import CURRENT_CANDLES_SQL, DELTAS, QUOTE_HISTORY_INGEST_SQL
-from tickertrail.sources.catalog import drop_table
+from tickertrail.sources.catalog import temporary_namespace
 from tickertrail.sources.scratch import materialize, scratch_folder
 
+CLIENT = "qz_tapescanner"
 YEAR_END = date(2020, 12, 31)
 MONTH_ENDS = (
     date(2020, 10, 31),
@@ -54,7 +59,7 @@ def daily_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CRAWLED_PICKS_SQL = f"""
     SELECT screen_name, ticker, min(posted_at)::DATE AS first_mention_date
-    FROM ({tickers_sql(TIMELINE_PAGE_ASSEMBLY_SQL)}) GROUP BY screen_name, ticker
+    FROM ({tickers_sql(CRAWLED_POSTS_SQL)}) GROUP BY screen_name, ticker
 """
 DAILY_RETURNS_REPORT_SQL = returns_sql(_CRAWLED_PICKS_SQL, QUOTE_HISTORY_INGEST_SQL)
 
@@ -72,16 +77,41 @@ TRACKED_ACCOUNTS_REPORT_SQL = f"""
 """
 
 
+def client_report_run(spark: SparkSession, data_dir: str, account: str = CLIENT) -> DataFrame:
+    """One account's daily run under the current and the legacy rules, as SQL reads its tables."""
+    data = Dataset(spark, data_dir)
+    inputs = data.path("timeline_pages"), data.path("quote_responses")
+    with temporary_namespace(spark) as namespace:
+        statements = []
+        for rules in RULES:
+            table, output_dir = f"{namespace}.{rules}_results", scratch_folder(spark, "client")
+            run_daily_report(spark, *inputs, output_dir, account, rules, table)
+            statements.append(f"SELECT '{rules}' AS rules, * FROM {table}")
+        return materialize(spark.sql(" UNION ALL ".join(statements)))
+
+
+_OLDEST_CRAWLED_POSTS_SQL = f"""
+    SELECT * FROM ({CRAWLED_POSTS_SQL}) WHERE len(symbols) > 0
+    QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY id) <= 200
+"""
+_CRAWLED_LEGACY_PICKS_SQL = text_order_picks_sql(_OLDEST_CRAWLED_POSTS_SQL)
+CLIENT_REPORT_RUN_SQL = f"""
+    SELECT * FROM (
+        SELECT 'current' AS rules, * FROM ({DAILY_RETURNS_REPORT_SQL}) UNION ALL
+        SELECT 'legacy', * FROM ({returns_sql(_CRAWLED_LEGACY_PICKS_SQL, QUOTE_HISTORY_INGEST_SQL)})
+    ) WHERE screen_name = '{CLIENT}'
+"""
+
+
 def results_full_refresh(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Load the results into a catalog table, then restate it ``as_of`` a day; nothing old stays."""
     data = Dataset(spark, data_dir)
-    table, output_dir = f"results_{uuid4().hex}", scratch_folder(spark, "catalog")
     picks, ends = materialize(data.picks), materialize(day_ends(data.candles))
-    loads.refresh_catalog_results(returns_since(picks, ends), table, output_dir)
-    restated = loads.refresh_catalog_results(returns_since(picks, ends, as_of), table, output_dir)
-    # The name would outlive the scratch folder in a lasting catalog; the rows stay readable.
-    drop_table(spark, table)
-    return restated
+    with temporary_namespace(spark) as namespace:
+        target = f"{namespace}.results", scratch_folder(spark, "catalog")
+        loads.refresh_catalog_results(returns_since(picks, ends), *target)
+        restated = loads.refresh_catalog_results(returns_since(picks, ends, as_of), *target)
+        return materialize(restated)
 
 
 def _returns_as_of_sql(as_of: date) -> str:

@@ -3,13 +3,14 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertrail.dataset import Dataset
 from tickertrail.jobs.incremental import IncrementalResults
 from tickertrail.jobs.merges import NEWER_CANDLE, NEWER_POST, MergedTable
 from tickertrail.jobs.work_queue import merge_first_mentions
 from tickertrail.plans.candles import current_candles
-from tickertrail.plans.posts import current_posts
+from tickertrail.plans.posts import current_posts, typed_posts
 from tickertrail.queries.posts import CURRENT_POSTS_SQL, PICKS_SQL, TIMELINE_PAGE_ASSEMBLY_SQL
 from tickertrail.queries.prices import CURRENT_CANDLES_SQL, QUOTE_HISTORY_INGEST_SQL
 from tickertrail.queries.reports import RETURNS_SINCE_MENTION_SQL
@@ -93,8 +94,10 @@ def results_incremental_upsert(
     """Store the results as of the ``last_report``, take in the rest, and show what changed."""
     data = Dataset(spark, data_dir)
     results = IncrementalResults(spark, scratch_folder(spark, "incremental"))
-    results.update(data.posts, data.candles, before=last_report)
-    return results.update(data.posts, data.candles)
+    is_new = F.col("fetched_at") >= last_report
+    results.update(data.posts.where(~is_new), data.candles.where(~is_new))
+    posts, candles = (data.stream(name).where(is_new) for name in ("posts", "candles"))
+    return results.update(typed_posts(posts), candles)
 
 
 RESULTS_INCREMENTAL_UPSERT_SQL = f"""

@@ -1,27 +1,60 @@
 """Tables in Spark's catalog, for those who read the results with SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickertrail.sources.scratch import scratch_folder
+
+_OWN_TABLE = "Loaded by tickertrail, and replaced whole on every refresh"
+
 
 def refresh_table(
     spark: SparkSession, name: str, schema: str, folder: str, batches: Iterable[DataFrame]
 ) -> DataFrame:
     """Drop and recreate the table ``name``, append ``batches`` by column position, and read it.
 
-    Each refresh gets a new location inside ``folder``, so no earlier file can show through.
+    The table is a managed one, so the catalog disposes of its earlier load. A table of that name
+    that was made in any other way is refused. A missing namespace is made in ``folder``.
     """
-    drop_table(spark, name)
-    location = f"{folder}/load-{uuid4().hex}"
-    spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(schema))
+    location = f"{folder}/{uuid4().hex}"
+    if namespace := name.rpartition(".")[0]:
+        _create_namespace(spark, namespace, location)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).description != _OWN_TABLE:
+            raise ValueError(f"the table {name} exists and was not made by tickertrail")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+
+    columns = StructType.fromDDL(schema)
+    create = partial(spark.catalog.createTable, name, schema=columns, description=_OWN_TABLE)
+    try:
+        create(source="parquet")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        # A catalog held in memory forgets its tables but leaves their files, which are not ours.
+        create(source="parquet", path=f"{location}-load")
     for batch in batches:
         batch.write.insertInto(name)
     return spark.table(name)
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Take the table ``name`` out of the catalog, if there. A refreshed one keeps its files."""
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+@contextmanager
+def temporary_namespace(spark: SparkSession) -> Iterator[str]:
+    """A new namespace in a scratch folder, which goes with its tables when the block ends."""
+    name = f"tickertrail_{uuid4().hex}"
+    _create_namespace(spark, name, scratch_folder(spark, "namespace"))
+    try:
+        yield name
+    finally:
+        spark.sql("DROP NAMESPACE IDENTIFIER(:name) CASCADE", args={"name": name})
+
+
+def _create_namespace(spark: SparkSession, name: str, location: str) -> None:
+    statement = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
+    spark.sql(statement, args={"name": name, "location": location})

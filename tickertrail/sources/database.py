@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertrail.sources.scratch import materialize, runs_in_one_process
+from tickertrail.sources.scratch import materialize, release, runs_in_one_process
 
 URL_SETTING = "spark.tickertrail.jdbc.url"
 _ROWS_PER_CALL = 10_000
 # Text is staged without a limit, and some databases can compare it only under a bounded type.
-_COMPARABLE_TEXT = "VARCHAR(32000)"
+MAX_TEXT_BYTES = 32_000
+_COMPARABLE_TEXT = f"VARCHAR({MAX_TEXT_BYTES})"
 
 
 def fits_widths(widths: Mapping[str, int]) -> Column:
@@ -24,6 +25,14 @@ def fits_widths(widths: Mapping[str, int]) -> Column:
     return reduce(and_, [F.zeroifnull(F.length(name)) <= width for name, width in widths.items()])
 
 
+def _refuse_long_texts(rows: DataFrame) -> None:
+    names = [name for name, kind in rows.dtypes if kind == "string"]
+    longest = rows.agg(F.array(*[F.max(F.octet_length(name)) for name in names])).first()[0]
+    for name, n_bytes in zip(names, longest):
+        if n_bytes and n_bytes > MAX_TEXT_BYTES:
+            raise ValueError(f"{name} has a text of {n_bytes} bytes; the limit is {MAX_TEXT_BYTES}")
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at ``url``. ``options`` are passed to Spark's JDBC source, such as ``user``."""
@@ -57,10 +66,12 @@ class Database:
         """Insert ``rows`` into ``table`` by column position, all of them once or none.
 
         A task that is lost just after it commits inserts its rows again. So the tasks fill a
-        staging table with numbered rows, and one statement moves each number to ``table``.
+        staging table with numbered rows, and one statement moves each number to ``table``. A text
+        of more than `MAX_TEXT_BYTES` cannot be staged, and is refused before anything is written.
         """
         staging = f"tickertrail_staging_{uuid4().hex}"
         numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        _refuse_long_texts(numbered)
         staged_columns = ", ".join(
             f'CAST("{name}" AS {_COMPARABLE_TEXT}) AS "{name}"' if kind == "string" else f'"{name}"'
             for name, kind in numbered.dtypes
@@ -75,6 +86,7 @@ class Database:
             )
         finally:
             self._execute(f"DROP TABLE {staging}")
+            release(numbered)
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The result of ``sql``, fetched in parallel ranges of the number or date ``split_by``."""

@@ -1,9 +1,13 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The writer's option that makes `is_complete` work, whatever the cluster's default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # The temporary folders that this process has made and not yet released.
 _own_folders: set[str] = set()
 
@@ -34,15 +38,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to ``target``, which must not exist yet."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark job that wrote ``folder`` came to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in the files and folders that ``path`` names; it may be a pattern."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

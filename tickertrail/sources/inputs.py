@@ -8,6 +8,7 @@ from tickertrail.sources import files
 FILES_PER_BATCH = 1_000
 # The inputs that hold JSON bodies, with the column that identifies a body.
 _BODY_IDS = {"timeline_pages": "page_id", "quote_responses": "response_id"}
+_UNSPLIT_BYTES = 4 << 20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -18,14 +19,12 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The input ``name`` from the Parquet data at ``path``.
 
-    JSON bodies take far longer to parse than to move. If they come in fewer files than there are
-    cores, they are dealt out to all cores; an input with enough files is never shuffled for this.
+    JSON bodies take far longer to parse than to move. An input too small for the scan to split
+    is therefore dealt out to all cores. Splitting any larger one is left to the scan.
     """
     rows = spark.read.schema(schemas.INPUTS[name]).parquet(path)
-    if name in _BODY_IDS:
-        n_cores = spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < n_cores:
-            return rows.repartition(n_cores, _BODY_IDS[name])
+    if name in _BODY_IDS and files.size_of(spark, path) <= _UNSPLIT_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, _BODY_IDS[name])
     return rows
 
 

@@ -1,7 +1,11 @@
-"""The published report: sorted CSV files that a spreadsheet can import."""
+"""The published report: sorted CSV files that a spreadsheet can import.
 
+Each edition is written once, to a folder of its own, and the newest complete one is in force.
+Nothing is moved or overwritten, so there is no moment at which a stop could leave no report.
+"""
+
+import re
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ from tickertrail.sources.scratch import materialize
 # With its header, a file fits the row limit of common spreadsheet programs.
 ROWS_PER_FILE = 1_000_000
 
+_EDITION_NAME = re.compile(r"(\d+)-\w+")
 _CSV = {
     "header": True,
     "escape": '"',
@@ -24,45 +29,33 @@ _CSV = {
 }
 
 
-def current_report(report_dir: str) -> str:
-    """The folder that holds the files of the report now in force."""
-    return f"{report_dir}/current"
-
-
-def publish_report(rows: DataFrame, order: Sequence[str], report_dir: str) -> None:
-    """Make ``rows`` the whole current report, sorted across its files; a null is an empty cell.
+def current_report(spark: SparkSession, editions_dir: str) -> str:
+    """The folder to hand over: it holds the report now in force, and nothing of any other."""
+    for _, folder in sorted(_editions(spark, editions_dir), reverse=True):
+        if files.is_complete(spark, folder):
+            return folder
+    raise FileNotFoundError(f"no report has been published in {editions_dir}")
 
-    The new edition is written beside the current one and swapped in only when it is complete, so
-    a failed run leaves the previous report in force. Past editions are kept under ``archive``.
-    """
-    spark = rows.sparkSession
-    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    staged = f"{report_dir}/staging/{edition}"
-    current = current_report(report_dir)
-    rows.orderBy(*order).write.options(maxRecordsPerFile=ROWS_PER_FILE, **_CSV).csv(staged)
 
-    if not files.exists(spark, current):
-        files.move(spark, staged, current)
-        return
-    archived = f"{report_dir}/archive/until-{edition}"
-    files.move(spark, current, archived)
-    try:
-        files.move(spark, staged, current)
-    except Exception:
-        files.move(spark, archived, current)
-        raise
+def publish_report(rows: DataFrame, order: Sequence[str], editions_dir: str) -> None:
+    """Make ``rows`` the whole current report, sorted across its files; a null is an empty cell."""
+    last, _ = max(_editions(rows.sparkSession, editions_dir), default=(0, None))
+    options = {"maxRecordsPerFile": ROWS_PER_FILE, **_CSV, **files.MARK_COMPLETE}
+    edition = f"{editions_dir}/{last + 1:06d}-{uuid4().hex[:8]}"
+    rows.orderBy(*order).write.options(**options).csv(edition)
 
 
-def read_report(spark: SparkSession, report_dir: str, schema: str) -> DataFrame:
+def read_report(spark: SparkSession, editions_dir: str, schema: str) -> DataFrame:
     """The rows of the current report, with the cells converted to the types of ``schema``."""
     text_columns = [f.name for f in StructType.fromDDL(schema) if f.dataType == StringType()]
+    current = current_report(spark, editions_dir)
     reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV)
-    return reader.schema(schema).csv(current_report(report_dir)).fillna("", text_columns)
+    return reader.schema(schema).csv(current).fillna("", text_columns)
 
 
-def read_numbered_report(spark: SparkSession, report_dir: str, schema: str) -> DataFrame:
+def read_numbered_report(spark: SparkSession, editions_dir: str, schema: str) -> DataFrame:
     """Like `read_report`, with each line's ``row_no`` from 1 across the files in name order."""
-    report = read_report(spark, report_dir, schema)
+    report = read_report(spark, editions_dir, schema)
     # A file with multi-line cells is read by one task from top to bottom, so ids rise within it.
     origin = {"file": F.input_file_name(), "line": F.monotonically_increasing_id()}
     numbered = over_earlier_rows(
@@ -73,3 +66,9 @@ def read_numbered_report(spark: SparkSession, report_dir: str, schema: str) -> D
         n_above=running_count(),
     )
     return numbered.select((F.col("n_above") + 1).alias("row_no"), *report.columns)
+
+
+def _editions(spark: SparkSession, editions_dir: str) -> list[tuple[int, str]]:
+    """The number and folder of every edition that was begun."""
+    names = map(_EDITION_NAME.fullmatch, files.list_names(spark, editions_dir))
+    return [(int(name[1]), f"{editions_dir}/{name[0]}") for name in names if name]

@@ -2,10 +2,14 @@
 
 Plain Parquet cannot be updated, and overwriting it loses the old rows before the new ones are
 safe. So each write goes to a new numbered folder, which counts only once Spark has marked it
-complete. A reader sees the old table or the new one, never a mix, and an upsert writes only the
-rows that changed. A table has one writer at a time. Superseded folders are never deleted here.
+complete. A reader sees the old table or the new one, never a mix. A table has one writer at a time.
+
+A change costs what it touches. It writes only its own rows, a read can be confined to the
+partitions that some rows fall into, and recent writes are merged only with others of their size, so
+a row is copied a logarithmic number of times. Superseded folders are never deleted here.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,82 +19,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertrail.functions.times import DAY
 from tickertrail.operators.versions import keep_latest
 from tickertrail.sources import files
 
-# A table is rewritten whole after this many changes, which keeps it quick to read.
-CHANGES_PER_SNAPSHOT = 32
+N_BUCKETS = 32
+# Recent writes are merged once there are this many, which keeps a table quick to read.
+WRITES_PER_MERGE = 16
+# An append of this size is quick enough to read as it is, and is never copied.
+SETTLED_BYTES = 256 << 20
+
+_FOLDER_NAME = re.compile(r"(\d+)-to-(\d+)-\w+")
+
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-\w+")
+def by_bucket(column: str) -> str:
+    """A partitioning by a hash of ``column``."""
+    return f"pmod(xxhash64({column}), {N_BUCKETS})"
+
+
+def by_day(column: str) -> str:
+    """A partitioning by the UTC day of a time that is not null."""
+    return f"floor(unix_seconds({column}) / {DAY})"
 
 
 class _Write(NamedTuple):
-    version: int
-    is_snapshot: bool
+    """A folder with the effect of the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
 class Table:
     """A typed table at ``path``. With a non-null ``key`` it takes upserts, without one appends.
 
+    ``partitioning`` is a SQL expression with few integer values. It is stored with the table, as is
+    the key, so a reader need give neither.
+
     A stream passes its batch number as ``version``. A version that is already stored is not
     written again, so a batch that is replayed after a restart takes effect once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partitioning: str | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.key = list(key)
         self._schema = StructType.fromDDL(schema)
         self._file_schema = f"{schema}, _version BIGINT, _removed BOOLEAN"
+        self._key, self._partitioning = list(key), partitioning
+        self._layout_file = f"{path}/_layout.json"
+        self._has_stored_layout = False
 
     def version(self) -> int:
         """The number of the last complete write, counted from 0; -1 before the first."""
         writes = self._live_writes()
-        return writes[-1].version if writes else -1
+        return writes[-1].last if writes else -1
+
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after the write ``version``.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after the write ``version``."""
-        writes = self._live_writes(version)
-        if not self.key or len(writes) <= 1:
-            return self._scan(writes).select(*self._schema.names)
-        changes = keep_latest(self._scan(writes[1:]), self.key, ["_version"])
-        unchanged = self._scan(writes[:1]).join(self._scan(writes[1:]), self.key, "left_anti")
-        return unchanged.unionByName(changes.where(~F.col("_removed"))).select(*self._schema.names)
+        With ``near``, only the partitions are read into which those rows would fall.
+        """
+        rows = self._combined(self._live_writes(version), near)
+        return rows.where(~F.col("_removed")).select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         version = self.version() + 1
-        self._write(self._typed(rows, version), version, _SNAPSHOT)
+        self._write(self._typed(rows, version), 0, version)
         return self.read()
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as stored."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key; use upsert")
-        return self._change(rows, version, removed=None)
+        return self._change(rows, version, removed=None, keyed=False)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
     ) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as stored.
 
-        The rows ``removed``, which must have other keys, leave the table in the same step.
+        The rows ``removed``, which must have other keys, leave the table in the same step. A
+        partitioning must follow from the key.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key; use append")
-        return self._change(rows, version, removed)
+        return self._change(rows, version, removed, keyed=True)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions need, for a retention policy to clear."""
-        live = self._live_writes()
-        return [w.path for w in self._all_writes() if live and w.version < live[0].version]
+        live, current = self._live_writes(), self.version()
+        return [w.path for w in self._all_writes() if w not in live and w.last < current]
 
-    def _change(self, rows: DataFrame, version: int | None, removed: DataFrame | None) -> DataFrame:
+    def _change(
+        self, rows: DataFrame, version: int | None, removed: DataFrame | None, keyed: bool
+    ) -> DataFrame:
         writes = self._live_writes()
-        current = writes[-1].version if writes else -1
+        if keyed != bool(self._key):
+            raise ValueError(f"{self.path} takes {'upserts' if self._key else 'appends'} only")
+        current = writes[-1].last if writes else -1
         version = current + 1 if version is None else version
         if version < current:
             raise ValueError(f"{self.path} is at version {current}, beyond {version}")
@@ -98,15 +128,42 @@ class Table:
             # A stream's state advances only when its batch is computed, even one already stored.
             rows.write.format("noop").mode("append").save()
         else:
-            if len(writes) > CHANGES_PER_SNAPSHOT:
-                self._write(self._typed(self.read(), current), current, _SNAPSHOT)
+            if len(recent := self._mergeable(writes)) >= WRITES_PER_MERGE:
+                merged = self._combined(recent).hint("rebalance")
+                self._write(merged, recent[0].first, current)
             changes = self._typed(rows, version)
             if writes and removed is not None:
                 changes = changes.unionByName(self._typed(removed, version, removed=True))
-            self._write(changes, version, _CHANGES if writes else _SNAPSHOT)
-        stored = self._scan(self._live_writes()[-1:])
+            self._write(changes, current + 1, version)
+        stored = self._scan(self._live_writes()[-1:]).where(F.col("_version") == version)
         return stored.where(~F.col("_removed")).select(*self._schema.names)
 
+    def _mergeable(self, writes: list[_Write]) -> list[_Write]:
+        """The most recent writes, back to the oldest that the later ones together outweigh."""
+        if len(writes) < WRITES_PER_MERGE:
+            return []
+        start, later_bytes = len(writes), 0
+        for number in reversed(range(len(writes))):
+            size = files.size_of(self.spark, writes[number].path)
+            if not self._key and (number == 0 or size >= SETTLED_BYTES):
+                break
+            if size <= later_bytes:
+                start = number
+            later_bytes += size
+        return writes[start:]
+
+    def _combined(self, writes: list[_Write], near: DataFrame | None = None) -> DataFrame:
+        """What consecutive writes come to, removals included."""
+        folders = None
+        if writes and near is not None and self._partitioning:
+            values = near.selectExpr(self._partitioning).distinct().collect()
+            folders = {f"part={value}" for (value,) in values}
+        if not self._key or len(writes) <= 1:
+            return self._scan(writes, folders)
+        oldest, later = self._scan(writes[:1], folders), self._scan(writes[1:], folders)
+        changes = keep_latest(later, self._key, ["_version"])
+        return oldest.join(later, self._key, "left_anti").unionByName(changes)
+
     def _typed(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
         return rows.selectExpr(
             *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema],
@@ -114,28 +171,51 @@ class Table:
             f"{removed} _removed",
         )
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid4().hex[:12]}")
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        if (self._key or self._partitioning) and not self._has_stored_layout:
+            layout = {"key": self._key, "partitioning": self._partitioning}
+            files.write_text(self.spark, self._layout_file, json.dumps(layout))
+            self._has_stored_layout = True
+        writer = rows.write
+        if self._partitioning:
+            parted = rows.withColumn("part", F.expr(self._partitioning)).hint("rebalance", "part")
+            writer = parted.write.partitionBy("part")
+        folder = f"{self.path}/{first:08d}-to-{last:08d}-{uuid4().hex[:12]}"
+        writer.options(**files.MARK_COMPLETE).parquet(folder)
+
+    def _adopt_stored_layout(self) -> None:
+        stored = json.loads(files.read_text(self.spark, self._layout_file))
+        for name, given in (("key", self._key), ("partitioning", self._partitioning)):
+            if given and given != stored[name]:
+                raise ValueError(f"{self.path} has the {name} {stored[name]}, not {given}")
+        if not set(stored["key"]) <= set(self._schema.names):
+            raise ValueError(f"{self.path} cannot be read without its key {stored['key']}")
+        self._key, self._partitioning = stored["key"], stored["partitioning"]
+        self._has_stored_layout = True
 
     def _all_writes(self) -> list[_Write]:
-        """Every write that was begun, oldest first."""
+        """Every write that was begun, newest first; of equally new ones, the widest first."""
+        if not self._has_stored_layout and files.exists(self.spark, self._layout_file):
+            self._adopt_stored_layout()
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        writes = [_Write(int(n[1]), n[2] == _SNAPSHOT, f"{self.path}/{n[0]}") for n in names if n]
-        return sorted(writes)
+        writes = [_Write(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
+        return sorted(writes, key=lambda write: (-write.last, write.first))
 
     def _live_writes(self, version: int | None = None) -> list[_Write]:
-        """The complete writes from the last snapshot up to ``version``, oldest first."""
+        """The fewest complete writes that cover the versions up to ``version``, oldest first."""
         live = []
-        for write in reversed(self._all_writes()):
-            in_range = version is None or write.version <= version
-            if in_range and files.exists(self.spark, f"{write.path}/_SUCCESS"):
+        for write in self._all_writes():
+            is_needed = version is None or write.last <= version
+            if is_needed and files.is_complete(self.spark, write.path):
                 live.append(write)
-                if write.is_snapshot:
-                    break
+                version = write.first - 1
         return live[::-1]
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+    def _scan(self, writes: Sequence[_Write], folders: set[str] | None = None) -> DataFrame:
+        paths = [write.path for write in writes]
+        if folders is not None:
+            present = {path: folders & {*files.list_names(self.spark, path)} for path in paths}
+            paths = [f"{path}/{name}" for path, names in present.items() for name in names]
+        if not paths:
             return self.spark.createDataFrame([], self._file_schema).limit(0)
-        return self.spark.read.schema(self._file_schema).parquet(*[write.path for write in writes])
+        return self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)

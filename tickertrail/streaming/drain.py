@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tickertrail import schemas
-from tickertrail.plans.candles import day_ends
+from tickertrail.plans.candles import DAY_ENDS, day_ends
 from tickertrail.plans.queue import pending_entries
 from tickertrail.plans.returns import is_priced, price_picks
-from tickertrail.sources.scratch import materialize
 from tickertrail.sources.tables import Table
-from tickertrail.streaming.runner import cached, run_stream
+from tickertrail.streaming.runner import cached, run_stream, ticker_lookup
 
 
 def drain_queue(
@@ -22,10 +21,12 @@ def drain_queue(
     spark = queue.sparkSession
     results = Table(spark, f"{output_dir}/results", schemas.RESULTS)
     skipped = Table(spark, f"{output_dir}/skipped", schemas.PICK)
-    ends = materialize(day_ends(candles))
+    ends = ticker_lookup(day_ends(candles), DAY_ENDS)
 
     def apply_batch(entries: DataFrame, batch_no: int) -> None:
-        with cached(price_picks(entries, ends, how="left")) as priced:
+        tickers = entries.select("ticker").distinct()
+        series = ends.read(near=entries).join(tickers, "ticker", "left_semi")
+        with cached(price_picks(entries, series, how="left")) as priced:
             results.append(priced.where(is_priced()), batch_no)
             skipped.append(priced.where(~is_priced()), batch_no)
 

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from tickertrail.functions.times import DAY, utc_day
 from tickertrail.plans.mentions import first_posts, named_tickers
-from tickertrail.schemas import MENTION_KEY, PICK_KEY, POST_KEY
-from tickertrail.sources.tables import Table
+from tickertrail.schemas import MENTION_KEY, MENTIONS, PICK_KEY, POST_KEY
+from tickertrail.sources.tables import Table, by_bucket, by_day
 from tickertrail.streaming.runner import cached, first_arrivals, run_stream
 
+FETCHES = """
+    screen_name STRING, id BIGINT, fetched_at TIMESTAMP, posted_at TIMESTAMP, rt_count BIGINT,
+    fav_count BIGINT
+"""
 INGESTED_POSTS = """
     screen_name STRING, id BIGINT, posted_at TIMESTAMP, rt_count BIGINT, fav_count BIGINT,
     n_fetches BIGINT, first_fetched_at TIMESTAMP, last_fetched_at TIMESTAMP
@@ -17,6 +21,7 @@ FIRST_POSTS = """
     screen_name STRING, ticker STRING, first_posted_at TIMESTAMP, first_mention_date DATE,
     first_post_id BIGINT
 """
+MENTION_FACTS = f"{MENTIONS}, fact STRING"
 MENTION_COUNTS = "ticker STRING, period_start TIMESTAMP, n_mentions BIGINT, n_late BIGINT"
 CAMPAIGNS = """
     screen_name STRING, ticker STRING, started_at TIMESTAMP, ended_at TIMESTAMP, n_mentions BIGINT
@@ -26,16 +31,29 @@ CAMPAIGN_KEY = [*PICK_KEY, "started_at"]
 
 def ingest_posts(posts: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Hold each post once, with the counts of its latest fetch and a record of all its fetches."""
-    table = Table(posts.sparkSession, f"{output_dir}/posts", INGESTED_POSTS, POST_KEY)
+    spark = posts.sparkSession
+    log = Table(spark, f"{output_dir}/fetch_log", FETCHES, partitioning=by_day("fetched_at"))
+    table = Table(spark, f"{output_dir}/posts", INGESTED_POSTS, POST_KEY, by_bucket("screen_name"))
     details = ["posted_at", "rt_count", "fav_count"]
-    fetches = first_arrivals(posts.select(*POST_KEY, "fetched_at", *details))
-    updates = fetches.groupBy(*POST_KEY).agg(
-        *[F.max_by(name, "fetched_at").alias(name) for name in details],
-        F.count("*").alias("n_fetches"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
-    run_stream(updates, table.upsert, output_dir, every)
+
+    def apply_batch(fetches: DataFrame, batch_no: int) -> None:
+        new = first_arrivals(fetches, batch_no, log, [*POST_KEY, "fetched_at"]).select(
+            *POST_KEY,
+            *details,
+            F.lit(1).alias("n_fetches"),
+            F.col("fetched_at").alias("first_fetched_at"),
+            F.col("fetched_at").alias("last_fetched_at"),
+        )
+        known = table.read(batch_no - 1, near=new).join(new, POST_KEY, "left_semi")
+        totals = known.unionByName(new).groupBy(*POST_KEY).agg(
+            *[F.max_by(name, "last_fetched_at").alias(name) for name in details],
+            F.sum("n_fetches").alias("n_fetches"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+        )
+        table.upsert(totals, batch_no)
+
+    run_stream(posts.select(*POST_KEY, "fetched_at", *details), apply_batch, output_dir, every)
     return table.read()
 
 
@@ -59,22 +77,28 @@ def count_mentions(posts: DataFrame, output_dir: str, every: str | None = None)
     lateness would have to be taken back; being seen and being on time never are. So each is let
     through once per mention, and the late ones are the difference.
     """
-    key = ["ticker", "period_start"]
-    table = Table(posts.sparkSession, f"{output_dir}/mention_counts", MENTION_COUNTS, key)
-    delay_micros = F.unix_micros("fetched_at") - F.unix_micros("posted_at")
-    facts = F.when(delay_micros <= DAY * 1_000_000, F.lit(["seen", "on_time"]))
-    fact = F.explode(facts.otherwise(F.lit(["seen"]))).alias("fact")
-    updates = (
-        first_arrivals(named_tickers(posts).select(*MENTION_KEY, fact))
-        .groupBy("ticker", F.window("posted_at", "24 hours", "6 hours"))
-        .agg(
-            F.count_if(F.col("fact") == "seen").alias("n_mentions"),
-            F.count_if(F.col("fact") == "on_time").alias("n_on_time"),
+    spark, key = posts.sparkSession, ["ticker", "period_start"]
+    log = Table(spark, f"{output_dir}/fact_log", MENTION_FACTS, partitioning=by_day("posted_at"))
+    by_period = by_day("period_start")
+    table = Table(spark, f"{output_dir}/mention_counts", MENTION_COUNTS, key, by_period)
+
+    def apply_batch(facts: DataFrame, batch_no: int) -> None:
+        is_sighting = F.col("fact") == "seen"
+        new = first_arrivals(facts, batch_no, log, facts.columns).select(
+            "ticker",
+            F.window("posted_at", "24 hours", "6 hours")["start"].alias("period_start"),
+            is_sighting.cast("bigint").alias("n_mentions"),
+            F.when(is_sighting, 1).otherwise(-1).alias("n_late"),
         )
-        .withColumn("period_start", F.col("window.start"))
-        .withColumn("n_late", F.col("n_mentions") - F.col("n_on_time"))
-    )
-    run_stream(updates, table.upsert, output_dir, every)
+        touched = new.select(key).distinct()
+        known = table.read(batch_no - 1, near=new).join(touched, key, "left_semi")
+        totals = [F.sum(name).alias(name) for name in ("n_mentions", "n_late")]
+        table.upsert(known.unionByName(new).groupBy(*key).agg(*totals), batch_no)
+
+    delay_micros = F.unix_micros("fetched_at") - F.unix_micros("posted_at")
+    timely = F.when(delay_micros <= DAY * 1_000_000, F.lit(["seen", "on_time"]))
+    fact = F.explode(timely.otherwise(F.lit(["seen"]))).alias("fact")
+    run_stream(named_tickers(posts).select(*MENTION_KEY, fact), apply_batch, output_dir, every)
     return table.read()
 
 
@@ -84,17 +108,19 @@ def track_campaigns(posts: DataFrame, output_dir: str, every: str | None = None)
     New mentions are merged with the stored campaigns of their own picks only. A campaign that a
     late mention extends backwards, or joins to an earlier one, is removed in the same step.
     """
-    campaigns = Table(posts.sparkSession, f"{output_dir}/campaigns", CAMPAIGNS, CAMPAIGN_KEY)
+    spark, by_ticker = posts.sparkSession, by_bucket("ticker")
+    log = Table(spark, f"{output_dir}/mention_log", MENTIONS, partitioning=by_day("posted_at"))
+    campaigns = Table(spark, f"{output_dir}/campaigns", CAMPAIGNS, CAMPAIGN_KEY, by_ticker)
 
     def apply_batch(mentions: DataFrame, batch_no: int) -> None:
-        with cached(_daily_spells(mentions).drop("day")) as new:
-            known = campaigns.read(batch_no - 1).join(new, PICK_KEY, "left_semi")
+        unseen = first_arrivals(mentions, batch_no, log, MENTION_KEY)
+        with cached(_daily_spells(unseen).drop("day")) as new:
+            known = campaigns.read(batch_no - 1, near=new).join(new, PICK_KEY, "left_semi")
             merged = _unite_spells(known.unionByName(new))
             absorbed = known.join(merged, CAMPAIGN_KEY, "left_anti")
             campaigns.upsert(merged, batch_no, removed=absorbed)
 
-    new_mentions = first_arrivals(named_tickers(posts).select(*MENTION_KEY))
-    run_stream(new_mentions, apply_batch, output_dir, every)
+    run_stream(named_tickers(posts).select(*MENTION_KEY), apply_batch, output_dir, every)
     return campaigns.read()
 
 

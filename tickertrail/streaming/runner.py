@@ -1,16 +1,19 @@
 """Run a stream into tables, batch by batch.
 
-None of these jobs sets a watermark, because posts turn up months late and must still count. Their
-state therefore grows with the number of distinct keys, and is kept on disk in RocksDB.
+None of these jobs sets a watermark, because posts turn up months late and must still count. Most
+keep no state beside their tables, of which a batch reads only the partitions that it touches. The
+two that aggregate in the stream keep one entry per key of their table, on disk in RocksDB.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertrail.sources.scratch import scratch_folder
+from tickertrail.sources.tables import Table, by_bucket
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,19 +52,22 @@ def run_stream(
         stream.stop()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch in which it first arrives.
+def first_arrivals(batch: DataFrame, batch_no: int, log: Table, key: Sequence[str]) -> DataFrame:
+    """Append to ``log``, and return, the batch's rows whose ``key`` no earlier batch had.
 
-    A stream's ``dropDuplicates`` shuffles every copy to the one task that holds the row's state.
-    Thinning the copies first keeps a flood of one row from swamping that task.
+    Rows with one key must be copies. A flood of them is reduced before it is shuffled.
     """
+    with cached(batch.distinct()) as arrived:
+        seen = log.read(batch_no - 1, near=arrived)
+        return log.append(arrived.join(seen, list(key), "left_anti"), batch_no)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+def ticker_lookup(rows: DataFrame, schema: str) -> Table:
+    """Fixed ``rows`` as a scratch table of which a batch can read just its tickers' share."""
+    folder = scratch_folder(rows.sparkSession, "lookup")
+    lookup = Table(rows.sparkSession, folder, schema, partitioning=by_bucket("ticker"))
+    lookup.replace(rows)
+    return lookup
 
 
 @contextmanager
