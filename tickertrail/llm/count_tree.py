@@ -9,10 +9,16 @@ def count_vector(tokens: np.ndarray, n_groups: int) -> np.ndarray:
     """How many of a set's hashed tokens fall into each group.
 
     Two sets cannot share more tokens of a group than the lesser of their counts, so the summed
-    minima of their vectors bound their overlap from above.
+    minima of their vectors bound their overlap from above. The counts take as few bytes as will do.
     """
     groups = (tokens % np.uint64(n_groups)).view(np.int64)
-    return np.bincount(groups, minlength=n_groups).astype(np.int32)
+    counts = np.bincount(groups, minlength=n_groups)
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def read_count_vector(stored: bytes, n_groups: int) -> np.ndarray:
+    """A `count_vector` from its bytes."""
+    return np.frombuffer(stored, f"u{len(stored) // n_groups}")
 
 
 def reaches(overlap, size, other_size, percent: int):
@@ -43,7 +49,7 @@ class CountTree:
         for corners, sizes in reversed(self._levels):
             nodes = (_FANOUT * nodes[:, None] + np.arange(_FANOUT)).ravel()
             nodes = nodes[nodes < len(sizes)]
-            bounds = np.minimum(corners[nodes], point).sum(axis=1)
+            bounds = np.minimum(corners[nodes], point).sum(axis=1, dtype=np.int64)
             survives = reaches(bounds, size, np.maximum(sizes[nodes], bounds), percent)
             nodes, bounds = nodes[survives], bounds[survives]
         return self._order[nodes[np.argsort(-bounds, kind="stable")]]

@@ -5,13 +5,14 @@ one of their rarest shingles (the prefix filter); a document joins the block of
 home, and so meets every document that it could link with. A document with too many shingles of its
 own joins no block.
 
-Within a cell of a block, the count vectors are indexed in a `CountTree`, each document searches it,
-and the pairs that survive the bound are verified on their shingles, held as 64-bit hashes. A block
-that is too large for one task is cut into tiles, and a cell is then a tile or a pair of tiles.
+Within a cell of a block, the count vectors are indexed in a `CountTree` and each document searches
+it. Only the documents of pairs that survive the bound then send their shingles, as 64-bit hashes,
+to have those pairs verified. A block that is too large for one task is cut into tiles, and a cell
+is then a tile or a pair of tiles.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays, frames
 from tickertrail.llm.census import Census, map_with_census
-from tickertrail.llm.count_tree import CountTree, count_vector, reaches
+from tickertrail.llm.count_tree import CountTree, count_vector, reaches, read_count_vector
 from tickertrail.llm.frames import ROW_KEY
 from tickertrail.llm.words import split_words
 from tickertrail.operators.components import connected_components
@@ -30,7 +31,7 @@ from tickertrail.operators.joins import salted_join
 from tickertrail.sources.scratch import materialize, release
 
 _SETS = """
-    doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, shared BINARY,
+    doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, point BINARY, shared BINARY,
     blocks ARRAY<STRUCT<block: BIGINT, searches: BOOLEAN>>
 """
 _TILE_BYTES = 16 << 20
@@ -91,7 +92,7 @@ def similar_pairs(
     sets = _shingle_sets(texts.join(chosen, ROW_KEY, "left_semi"), similarity)
     members = _members(sets, similarity).withColumn("grid", F.col("block"))
     pairs = frames.map_groups(
-        _with_sets(_grid_cells(members), sets),
+        _contenders(_grid_cells(members), sets, similarity),
         "cell",
         partial(_all_links, similarity=similarity),
         "left_id BIGINT, right_id BIGINT, n_common BIGINT, jaccard DOUBLE",
@@ -100,7 +101,7 @@ def similar_pairs(
 
 
 def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: the size of its set, its shingles that recur in the corpus, and its blocks."""
+    """Per row: the size of its set, its recurring shingles, their count vector, its blocks."""
 
     def fingerprints(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         shingles, offsets = _shingles(lot["text"], similarity.shingle_words)
@@ -134,8 +135,8 @@ def _component_labels(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     def links(cells: DataFrame) -> DataFrame:
         connect = partial(_spanning_links, similarity=similarity)
-        returns = "doc_id BIGINT, label BIGINT"
-        return materialize(frames.map_groups(_with_sets(cells, sets), "cell", connect, returns))
+        rows = _contenders(cells, sets, similarity)
+        return materialize(frames.map_groups(rows, "cell", connect, "doc_id BIGINT, label BIGINT"))
 
     def components(edges: DataFrame) -> DataFrame:
         return connected_components(edges, "doc_id", "label").toDF("doc_id", "label")
@@ -208,9 +209,14 @@ def _n_tiles(role: str) -> Column:
     return F.ceil(F.sum(F.when(F.col(role), F.col("weight"))) / _TILE_BYTES)
 
 
-def _with_sets(cells: DataFrame, sets: DataFrame) -> DataFrame:
-    in_blocks = sets.where(F.size("blocks") > 0).drop("blocks")
-    return cells.select(*ROW_KEY, "cell", "label", "searches", "indexed").join(in_blocks, ROW_KEY)
+def _contenders(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``cells`` that their count vectors leave a partner, with their shingles."""
+    in_blocks = sets.where(F.size("blocks") > 0)
+    points = in_blocks.select(*ROW_KEY, "n_shingles", "point")
+    placed = cells.select(*ROW_KEY, "cell", "label", "searches", "indexed").join(points, ROW_KEY)
+    search = partial(_rows_with_candidates, similarity=similarity)
+    surviving = frames.map_groups(placed, "cell", search, placed.schema.simpleString())
+    return surviving.join(in_blocks.select(*ROW_KEY, "shared"), ROW_KEY)
 
 
 def _shingles(texts: pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -254,12 +260,17 @@ def _describe_sets(lot: pa.Table, census: Census, similarity: Similarity) -> pa.
     block_offsets = np.searchsorted(owner[chosen[first]], np.arange(len(offsets)))
 
     shared = shingles[recurring[prefix[owner] > 0]]
-    shared_offsets = shared.itemsize * arrays.offsets_of(n_recurring * (prefix > 0))
+    shared_offsets = arrays.offsets_of(n_recurring * (prefix > 0))
+    points = [
+        count_vector(shared[start:end], similarity.n_groups).tobytes() if end > start else None
+        for start, end in zip(shared_offsets, shared_offsets[1:])
+    ]
     return pa.table(
         {
             **{name: lot[name] for name in ROW_KEY},
             "n_shingles": sizes,
-            "shared": arrays.from_flat_bytes(shared, shared_offsets, pa.binary()),
+            "point": pa.array(points, pa.binary()),
+            "shared": arrays.from_flat_bytes(shared, shared.itemsize * shared_offsets, pa.binary()),
             "blocks": arrays.as_lists(block_offsets, blocks),
         }
     )
@@ -273,11 +284,16 @@ class _Cell:
         self.labels = rows["label"].to_numpy()
         self.sizes = rows["n_shingles"].to_numpy()
         self.searching = np.flatnonzero(rows["searches"].to_numpy())
-        self._sets = [np.frombuffer(shared, np.uint64) for shared in rows["shared"].to_pylist()]
-        self._points = np.stack([count_vector(own, similarity.n_groups) for own in self._sets])
+        self._rows = rows
+        points = rows["point"].to_pylist()
+        self._points = np.stack([read_count_vector(own, similarity.n_groups) for own in points])
         self._indexed = np.flatnonzero(rows["indexed"].to_numpy())
         self._tree = CountTree(self._points[self._indexed], self.sizes[self._indexed])
 
+    @cached_property
+    def _sets(self) -> list[np.ndarray]:
+        return [np.frombuffer(shared, np.uint64) for shared in self._rows["shared"].to_pylist()]
+
     def candidates(self, row: int) -> np.ndarray:
         """The rows that may link with ``row``, the most promising first."""
         return self._indexed[
@@ -291,6 +307,20 @@ class _Cell:
         return overlap if reaches(overlap, self.sizes[row], self.sizes[other], self.percent) else 0
 
 
+def _rows_with_candidates(cells: Iterator[pa.Table], similarity: Similarity):
+    for rows in cells:
+        cell = _Cell(rows, similarity)
+        survives = np.zeros(len(rows), bool)
+        for row in cell.searching:
+            others = cell.candidates(row)
+            others = others[cell.labels[others] != cell.labels[row]]
+            if len(others):
+                survives[row] = survives[others] = True
+                if survives.all():
+                    break
+        yield from rows.filter(survives).to_batches()
+
+
 def _spanning_links(cells: Iterator[pa.Table], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """For each label that links within a cell, the least label that it is connected with there."""
     edges = []
