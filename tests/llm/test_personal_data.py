@@ -73,6 +73,12 @@ def test_checksums_confirm_spans(spark):
     ]
 
 
+def test_numbers_that_run_into_each_other_are_still_found(spark):
+    phone, card = "+1 (555) 010-9999", "4111111111111111"
+    [spans] = found(spark, [f"{phone} {card} {card[:-1]}2"])
+    assert spans == [("adjoining_card", card, 0.6), ("adjoining_phone", phone, 0.6)]
+
+
 def test_context_words_move_the_score(spark):
     key = "0123456789abcdef0123456789abcdef"
     cases = {

@@ -112,6 +112,23 @@ KINDS = (
         "account bank compte cuenta iban konto",
     ),
     Kind("short_card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _is_card(13, 15), 0.3, _CARD_WORDS),
+    # These two stand right beside another number, so the patterns above run past their ends.
+    Kind(
+        "adjoining_card",
+        "[0-9]",
+        r"(?<=\d[ -])\d{16}(?!\d)|(?<!\d)\d{16}(?=[ -]\d)",
+        passes_luhn,
+        0.6,
+        _CARD_WORDS,
+    ),
+    Kind(
+        "adjoining_phone",
+        "[0-9]",
+        r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}\b(?=(?:[ ().-]*+\d){5})",
+        _has_digits(11, 13),
+        0.6,
+        _PHONE_WORDS,
+    ),
     Kind(
         "local_phone",
         "[0-9]",
