@@ -162,9 +162,17 @@ def _tile_cells(members: DataFrame) -> DataFrame:
 
 
 def _undecided_grids(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Two grids per block that together cover all its pairs but those in its largest component."""
-    labelled = members.drop("label").join(labels, "doc_id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    """Two grids per block that together cover all its pairs but those in its largest component.
+
+    Exact copies within a component have the same links, so one of them stands for all.
+    """
+    label = F.coalesce("label", "doc_id").alias("label")
+    labelled = materialize(
+        members.drop("label")
+        .join(labels, "doc_id", "left")
+        .groupBy("block", label, "text_key", "searches", "weight")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
     sizes = labelled.groupBy("block", "label").count()
     blocks = sizes.groupBy("block").agg(
         F.max_by("label", F.struct("count", "label")).alias("largest"),
