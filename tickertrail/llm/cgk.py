@@ -13,7 +13,7 @@ import numpy as np
 
 _SAMPLED_POSITIONS = 4
 _SAMPLINGS_PER_WALK = 4
-_WALKS_PER_ROUND = 4
+_WALKS_AT_ONCE = 4
 _MAX_WALKS = 2_000
 _TRIALS = 1_000
 
@@ -49,16 +49,16 @@ def calibrated_hashes(length: int, n_edits: int, recall: float, seed: int) -> Ha
     originals = _odd_numbers(random, _TRIALS, 2 * length)
     copies = np.stack([_edited(row, length, n_edits, random) for row in originals])
     missed = 2 * length * np.arange(_TRIALS)
-    rounds = []
+    families = []
     while len(missed) > (1 - recall) * _TRIALS:
-        if len(rounds) * _WALKS_PER_ROUND >= _MAX_WALKS:
+        if len(families) * _WALKS_AT_ONCE >= _MAX_WALKS:
             raise ValueError(
                 f"{n_edits} edits in {length} words are too many for a recall of {recall}"
             )
-        rounds.append(_random_hashes(length, random))
-        keys = [rounds[-1].keys(windows.ravel(), missed) for windows in (originals, copies)]
+        families.append(_random_hashes(length, random))
+        keys = [families[-1].keys(windows.ravel(), missed) for windows in (originals, copies)]
         missed = missed[(keys[0] != keys[1]).all(axis=0)]
-    return Hashes(*[np.concatenate(parts, axis=1) for parts in zip(*rounds)])
+    return Hashes(*[np.concatenate(parts, axis=1) for parts in zip(*families)])
 
 
 def best_match(pattern: list[int], text: list[int]) -> tuple[int, int, int]:
@@ -94,12 +94,12 @@ def _odd_numbers(random: np.random.Generator, *shape: int) -> np.ndarray:
 def _random_hashes(length: int, random: np.random.Generator) -> Hashes:
     # A walk passes a symbol in two steps on average, so this many seldom lead out of the window.
     stratum = max(1, 3 * length // (2 * _SAMPLED_POSITIONS))
-    shape = (_SAMPLED_POSITIONS, _WALKS_PER_ROUND, _SAMPLINGS_PER_WALK)
+    shape = (_SAMPLED_POSITIONS, _WALKS_AT_ONCE, _SAMPLINGS_PER_WALK)
     # One position from each stratum of the walk, lest a hash rest on a single common word.
     steps = stratum * np.arange(_SAMPLED_POSITIONS)[:, None, None] + random.integers(
         stratum, size=shape
     )
-    coins = _odd_numbers(random, stratum * _SAMPLED_POSITIONS, _WALKS_PER_ROUND)
+    coins = _odd_numbers(random, stratum * _SAMPLED_POSITIONS, _WALKS_AT_ONCE)
     return Hashes(coins, steps, _odd_numbers(random, *shape))
 
 

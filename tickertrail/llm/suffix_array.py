@@ -11,7 +11,7 @@ from tickertrail.llm import arrays
 _AWAITED = -1
 # Stretches shorter than this are cheaper in a plain loop than in numpy.
 _MIN_STRETCH = 48
-# How many bytes one round of prefix comparisons may look at.
+# How many bytes one step of prefix comparisons may look at.
 _COMPARED_BYTES = 1 << 20
 
 
