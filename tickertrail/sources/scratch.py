@@ -1,6 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Per session, what the cleanup setting was before each of the steps now being written.
+_earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)
+_CHANGING_SETTING = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,12 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
+    with _freeing_shuffles(spark):
         rows.write.mode("append").parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
     stored = spark.read.schema(rows.schema).parquet(path)
     _step_folders[stored] = path
     return stored
@@ -59,3 +62,16 @@ def release(*steps: DataFrame) -> None:
     """Free the files of results of `materialize` that nothing will read again."""
     for step in steps:
         files.release_temporary_folder(step.sparkSession, _step_folders.pop(step))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends. The last thread out undoes this."""
+    with _CHANGING_SETTING:
+        _earlier_settings[spark].append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTING:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _earlier_settings[spark].pop())
