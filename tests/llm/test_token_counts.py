@@ -59,3 +59,9 @@ def test_a_stored_tree_takes_a_table_of_edits_and_encodes_little(spark, vocabula
     assert rows[0].n_encoded_chars < 1_200 and rows[1].n_encoded_chars == 0
     for row in rows.values():
         assert_sound(row, vocabulary)
+
+
+def test_endless_white_space_is_encoded_as_a_short_run_would_be(vocabulary):
+    first, double, *rest = vocabulary.encode("a\n\n\nb")
+    assert vocabulary.encode("a" + "\n" * 1_500_001 + "b") == [first, *[double] * 750_000, *rest]
+    assert vocabulary.encode("\n" * 1_500_000) == [double] * 750_000

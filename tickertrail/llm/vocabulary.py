@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -9,7 +10,10 @@ import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies split text into pre-tokens. No token crosses the border of a pre-token.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2,}")
+# The pattern overflows its stack on a run of white space ten times this long, unless it ends there.
+_SAFE_CHARS = 100_000
 
 
 class Vocabulary:
@@ -41,7 +45,13 @@ class Vocabulary:
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``. No text is special, so all of them are below `size`."""
-        return self._encoding.encode_ordinary(text)
+        if len(text) < _SAFE_CHARS:
+            return self._encoding.encode_ordinary(text)
+        # A run's last character belongs to what follows, so a pre-token ends just before it.
+        blanks = (run for run in _BLANKS.finditer(text) if len(run[0]) >= _SAFE_CHARS)
+        cuts = [0, *[run.end() - 1 for run in blanks if run.end() < len(text)], len(text)]
+        pieces = (text[start:end] for start, end in zip(cuts, cuts[1:]))
+        return [token for piece in pieces for token in self._encoding.encode_ordinary(piece)]
 
     def decode(self, ids: list[int]) -> str:
         """The inverse of `encode`."""
