@@ -96,9 +96,8 @@ def _random_hashes(length: int, random: np.random.Generator) -> Hashes:
     stratum = max(1, 3 * length // (2 * _SAMPLED_POSITIONS))
     shape = (_SAMPLED_POSITIONS, _WALKS_AT_ONCE, _SAMPLINGS_PER_WALK)
     # One position from each stratum of the walk, lest a hash rest on a single common word.
-    steps = stratum * np.arange(_SAMPLED_POSITIONS)[:, None, None] + random.integers(
-        stratum, size=shape
-    )
+    strata = stratum * np.arange(_SAMPLED_POSITIONS)[:, None, None]
+    steps = strata + random.integers(stratum, size=shape)
     coins = _odd_numbers(random, stratum * _SAMPLED_POSITIONS, _WALKS_AT_ONCE)
     return Hashes(coins, steps, _odd_numbers(random, *shape))
 

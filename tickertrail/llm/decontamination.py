@@ -9,6 +9,7 @@ text around the window. So every reported match is true, and recall is the only
 The search shuffles no text: the benchmark goes to the documents, in blocks of bounded size.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -123,6 +124,16 @@ class _Table(NamedTuple):
     keys: np.ndarray
     windows: np.ndarray
 
+    def collisions(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of one of ``starts`` and an indexed window that share a hash."""
+        keys = self.hashes.keys(words, starts).ravel()
+        first = self.keys.searchsorted(keys)
+        hits = np.flatnonzero(self.keys.take(first, mode="clip") == keys)
+        n_equal = self.keys.searchsorted(keys[hits], side="right") - first[hits]
+        windows = self.windows[arrays.ranges(first[hits], n_equal)]
+        pairs = np.unique(np.repeat(starts[hits % len(starts)], n_equal) << 32 | windows)
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
 
 class _Index:
     """One block of the benchmark, ready to be searched for."""
@@ -160,10 +171,9 @@ class _Index:
     def _table(self, windows: np.ndarray, all_lengths: np.ndarray) -> _Table:
         lengths, matching = np.unique(all_lengths[windows]), self._matching
         # The hashes read as far as the shortest window. Rounding up covers the longer ones' edits.
-        n_edits = -matching.max_edits(-int(lengths[0]))
-        hashes = cgk.calibrated_hashes(
-            int(lengths[0]), n_edits, matching.target_recall, matching.seed
-        )
+        shortest = int(lengths[0])
+        n_edits = math.ceil(shortest * matching.max_edit_percent / 100)
+        hashes = cgk.calibrated_hashes(shortest, n_edits, matching.target_recall, matching.seed)
         starts = self._offsets[self._window_item[windows]] + self._window_start[windows]
         keys = np.hstack([hashes.keys(self._words, some) for some in _portions(starts)])
         order = np.argsort(keys, axis=None)
@@ -184,9 +194,7 @@ class _Index:
             possible |= inside >= max(0, length - 1 - 2 * self._matching.max_edits(length))
         return np.flatnonzero(possible)
 
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[
-        tuple[int, int], set[int]
-    ]:
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, set[int]]:
         """By text and item whose windows collide: the words at which the item would then start."""
         slots = self._pair_slots(words)
         is_known = np.zeros(len(words) + _LONGEST_WINDOW, np.uint8)
@@ -197,20 +205,10 @@ class _Index:
         candidates = {}
         for table in self._tables:
             for starts in _portions(self._possible_starts(known_pairs, table.lengths)):
-                keys = table.hashes.keys(words, starts).ravel()
-                first = table.keys.searchsorted(keys)
-                hits = np.flatnonzero(table.keys.take(first, mode="clip") == keys)
-                n_equal = table.keys.searchsorted(keys[hits], side="right") - first[hits]
-                windows = table.windows[arrays.ranges(first[hits], n_equal)]
-                collisions = np.unique(
-                    np.repeat(starts[hits % len(starts)], n_equal) << 32 | windows
-                )
-                at, windows = collisions >> 32, collisions & 0xFFFFFFFF
+                at, windows = table.collisions(words, starts)
                 texts = offsets.searchsorted(at, side="right") - 1
                 begins = at - offsets[texts] - self._window_start[windows]
-                for text, item, begin in np.stack(
-                    [texts, self._window_item[windows], begins], 1
-                ).tolist():
+                for text, item, begin in zip(texts, self._window_item[windows], begins.tolist()):
                     candidates.setdefault((text, item), set()).add(begin)
         return candidates
 

@@ -44,9 +44,8 @@ def packed(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The input columns of `packed` rows, then ``outputs``, which replace their namesakes."""
-    columns = {
-        name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
-    }
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name: column.alias(name) for name, column in outputs.items()}
     return rows.select(*columns.values())
 

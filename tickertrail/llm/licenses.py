@@ -78,10 +78,9 @@ class _Scanner:
 
         detections = [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(bounds)):
-            own_words = words.vocabulary.take(
-                words.codes[words.offsets[text] : words.offsets[text + 1]]
-            )
-            prepared = f" {' '.join(own_words.to_numpy(zero_copy_only=False))} "
+            codes = words.codes[words.offsets[text] : words.offsets[text + 1]]
+            own_words = words.vocabulary.take(codes).to_numpy(zero_copy_only=False)
+            prepared = f" {' '.join(own_words)} "
             hits = sorted(
                 hit
                 for keyword in set(found[bounds[text] : bounds[text + 1]])
