@@ -47,12 +47,11 @@ def _originals(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     reposted over and over never pairs every copy with every original.
     """
     cuts = F.collect_set(F.when(F.col("is_cut"), F.length("stem"))).alias("cuts")
+    copied_authors = wanted.groupBy("source_account").agg(cuts)
     authored = texts.select(F.col("screen_name").alias("source_account"), "id", "text").dropna()
     cut = F.explode(F.array_append(F.filter("cuts", lambda n: n <= F.length("text")), F.lit(None)))
     offered = (
-        salted_join(
-            authored, wanted.groupBy("source_account").agg(cuts), ["source_account"], ["id"]
-        )
+        salted_join(authored, copied_authors, ["source_account"], spread_by=["id"])
         .withColumn("cut", cut)
         .select(
             "source_account",
