@@ -63,16 +63,15 @@ def find_benchmark_passages(
     may be null. Texts and items of any length are searched whole. Repeated rows agree, a repeated
     item is listed once, a column named ``matches`` is replaced, and either table may be empty.
     """
-    found = frames.packed(docs, *_key()).join(_matches(docs, benchmark, matching), ROW_KEY, "left")
-    return frames.unpacked(found, matches=F.coalesce("matches", F.array()))
+    found = _with_matches(docs, benchmark, matching)
+    return frames.unpacked(found, matches=F.sort_array(F.array_distinct("matches")))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which `find_benchmark_passages` finds nothing."""
-    contaminated = _matches(docs, benchmark, matching).select(ROW_KEY)
-    return frames.unpacked(frames.packed(docs, *_key()).join(contaminated, ROW_KEY, "left_anti"))
+    return frames.unpacked(_with_matches(docs, benchmark, matching).where(F.size("matches") == 0))
 
 
 def _key() -> list[Column]:
@@ -81,18 +80,26 @@ def _key() -> list[Column]:
     return [F.zeroifnull(doc_id).alias("doc_id"), text_key]
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """`ROW_KEY` and ``matches`` of the documents that have any."""
+def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """`packed` documents with their ``matches``.
+
+    The last block is searched for as the rows go by. Only what earlier blocks have found, if there
+    are any, has to be joined back.
+    """
     if matching.min_item_words < 2 or not 0 < matching.target_recall < 1:
         raise ValueError("items need two words or more, and the recall must lie between 0 and 1")
     returns = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _MATCH)}>>"
-    passes = []
+    rows, earlier = None, []
     for items in _blocks(benchmark, matching.block_chars):
+        if rows is not None:
+            earlier.append(materialize(rows.select(*ROW_KEY, F.explode("matches").alias("match"))))
         search = frames.text_function(_Index(items, matching).search, returns)
-        found = docs.select(*_key(), search(frames.text_of()).alias("found"))
-        passes.append(materialize(found.select(*ROW_KEY, F.explode("found").alias("match"))))
-    matches = reduce(DataFrame.unionByName, passes).groupBy(*ROW_KEY)
-    return materialize(matches.agg(F.sort_array(F.collect_set("match")).alias("matches")))
+        rows = frames.packed(docs, *_key(), search(frames.text_of()).alias("matches"))
+    if not earlier:
+        return rows
+    by_document = reduce(DataFrame.unionByName, earlier).groupBy(*ROW_KEY)
+    rows = rows.join(by_document.agg(F.collect_set("match").alias("earlier")), ROW_KEY, "left")
+    return rows.withColumn("matches", F.concat("matches", F.coalesce("earlier", F.array())))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
