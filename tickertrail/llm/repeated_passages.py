@@ -8,13 +8,15 @@ A window is a string of ``min_bytes`` bytes. Shards are formed so that equal win
 3. A shard builds the suffix array of its pieces. Suffixes that agree on a whole window are adjacent
    there, and all but those of the earliest document are marked.
 4. A home with too many copies for one shard is split over several. The windows that are still
-   unmarked in those, at most one document's per shard, are then settled by an aggregate.
+   unmarked in those, at most one document's per shard, are sorted again with the whole window as
+   their anchor. That parts the endless variety of text beside a common passage from the passage.
+5. The few windows that are still undecided after that are settled one by one, by an aggregate.
 
 Hashes only decide where text goes. Whether two windows are equal is always decided on their bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -66,8 +68,8 @@ def remove_repeated_passages(
     """``docs`` less every byte in a window that a document with a smaller id also holds.
 
     Texts are taken as UTF-8 and judged as they came, not as they are left. Adds ``n_bytes``,
-    ``removed_spans`` (maximal, in bytes, end exclusive) and ``kept_bytes``. ``text`` becomes what is
-    left, with U+FFFD where a cut fell inside a character.
+    ``removed_spans`` (maximal, in bytes, end exclusive) and ``kept_bytes``. ``text`` becomes what
+    is left, with U+FFFD where a cut fell inside a character.
 
     A null text is empty. Texts shorter than a window, rows without an id and repeats within one id
     lose nothing. Long texts are spread over tasks. Columns named like the outputs are replaced,
@@ -75,8 +77,8 @@ def remove_repeated_passages(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spans = _repeated_spans(docs, min_bytes, sharding)
-    per_document = spans.groupBy(*ROW_KEY).agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    spans = _repeated_spans(docs, min_bytes, sharding).groupBy(*ROW_KEY)
+    per_document = spans.agg(F.collect_list(F.array("start", "end")).alias("spans"))
 
     whole = frames.text_of("row.text").cast("binary")
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
@@ -94,11 +96,26 @@ def remove_repeated_passages(
 
 def _repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """Spans, which may overlap, that together cover the repeated windows of each document."""
+    undecided, spans = _segments(docs, window, sharding.segment), []
+    short_anchor = 1 << max(0, (2 * window // 3).bit_length() - 1)
+    for anchor in (short_anchor, window):
+        outcomes = _sort_in_shards(undecided, window, anchor, sharding)
+        spans.append(outcomes.where(F.col("text").isNull()).drop("text"))
+        undecided = outcomes.where(F.col("text").isNotNull()).drop("end")
+        if undecided.isEmpty():
+            break
+    else:
+        spans.append(_settle(undecided, window))
+    return reduce(DataFrame.unionByName, spans)
+
+
+def _sort_in_shards(texts: DataFrame, window: int, anchor: int, sharding: Sharding) -> DataFrame:
+    """One pass, with anchors of ``anchor`` bytes, from stretches of text to their outcomes."""
     pieces = materialize(
         map_with_census(
-            _segments(docs, window, sharding.segment),
-            partial(_anchors_and_places, window=window, home_bytes=sharding.home),
-            partial(_suspect_pieces, window=window),
+            texts,
+            partial(_anchors_and_places, window=window, anchor=anchor, home_bytes=sharding.home),
+            partial(_suspect_pieces, window=window, anchor=anchor),
             _PIECES,
         )
     )
@@ -114,8 +131,7 @@ def _repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFra
     mark = partial(_mark_shards, window=window, shard_bytes=sharding.shard)
     outcomes = materialize(frames.map_groups(grouped, "group", mark, _OUTCOMES))
     release(pieces)
-    marked = outcomes.where(F.col("text").isNull()).drop("text")
-    return marked.unionByName(_settle(outcomes.where(F.col("text").isNotNull()), window))
+    return outcomes
 
 
 def _segments(docs: DataFrame, window: int, size: int) -> DataFrame:
@@ -142,26 +158,26 @@ def _settle(runs: DataFrame, window: int) -> DataFrame:
     return later.select(*ROW_KEY, "start", (F.col("start") + window).alias("end"))
 
 
-def _window_anchors(data: np.ndarray, window: int) -> np.ndarray:
+def _window_anchors(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     """The anchor of every window of ``data``. Both hashes and minima are built by doubling."""
-    gram = 1 << max(0, (2 * window // 3).bit_length() - 1)
-    span = min(gram, 8)
+    span = min(1 << (anchor.bit_length() - 1), 8)
     hashes = np.ndarray(len(data) - span + 1, f"<u{span}", data, strides=(1,)).astype(np.uint64)
-    while span < gram:
-        left = hashes[:-span] * np.uint64(0x9E3779B97F4A7C15)
-        hashes, span = (left ^ left >> np.uint64(29)) + hashes[span:], 2 * span
+    while span < anchor:
+        step = min(span, anchor - span)
+        left = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15)
+        hashes, span = (left ^ left >> np.uint64(29)) + hashes[step:], span + step
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     while span < window:
-        step = min(span - gram + 1, window - span)
+        step = min(span - anchor + 1, window - span)
         hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
     return hashes
 
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> _Runs:
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> _Runs:
     """The runs in all segments. Windows that straddle two segments are in none."""
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(data) - window + 1, _ANCHOR_BLOCK):
-        block = _window_anchors(data[first : first + _ANCHOR_BLOCK + window - 1], window)
+        block = _window_anchors(data[first : first + _ANCHOR_BLOCK + window - 1], window, anchor)
         begins_run = np.append(True, block[1:] != block[:-1])
         inside = offsets[slice(*np.searchsorted(offsets, [first, first + len(block)]))]
         begins_run[inside - first] = True
@@ -175,17 +191,17 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> _Runs:
     return _Runs(*[column[end > start] for column in runs])
 
 
-def _anchors_and_places(lot: pa.Table, window: int, home_bytes: int):
+def _anchors_and_places(lot: pa.Table, window: int, anchor: int, home_bytes: int):
     data, offsets = arrays.flat_bytes(lot["text"])
-    runs = _anchor_runs(data, offsets, window)
+    runs = _anchor_runs(data, offsets, window, anchor)
     first_place = arrays.offsets_of(np.diff(offsets) // home_bytes + 1)[runs.segment]
     return runs.anchor, first_place + (runs.start - offsets[runs.segment]) // home_bytes
 
 
-def _suspect_pieces(lot: pa.Table, census: Census, window: int) -> pa.Table:
+def _suspect_pieces(lot: pa.Table, census: Census, window: int, anchor: int) -> pa.Table:
     """The windows whose anchors recur, joined into pieces as long as they have one home."""
     data, offsets = arrays.flat_bytes(lot["text"])
-    runs = _anchor_runs(data, offsets, window)
+    runs = _anchor_runs(data, offsets, window, anchor)
     suspects, _, homes = census.recurring(runs.anchor)
     edges = arrays.run_offsets(suspects - np.arange(len(suspects)), runs.segment[suspects], homes)
     first = suspects[edges[:-1]]
