@@ -89,7 +89,7 @@ def _stratum() -> Column:
 
 def _sized() -> list[Column]:
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("bigint")
-    return [F.col("doc_id"), _stratum().alias("stratum"), size.alias("size")]
+    return [F.col("doc_id").cast("bigint"), _stratum().alias("stratum"), size.alias("size")]
 
 
 def _exact_sum(value: Column) -> Column:
@@ -101,14 +101,13 @@ def _fit(sizes: DataFrame, weights: Weights, cap: int, seed: int) -> DataFrame:
     """Per source: its size and target, its ``tilt``, and the ``last_priority`` that gets a copy."""
     if cap < 1:
         raise ValueError("max_copies must be at least 1")
-    histogram = materialize(sizes.groupBy("stratum", "size").agg(F.sum("size").alias("words")))
+    totals = F.sum("size").alias("words"), F.count("*").alias("docs")
+    histogram = materialize(sizes.groupBy("stratum", "size").agg(*totals))
     sources = materialize(histogram.groupBy("stratum").agg(F.sum("words").alias("source_size")))
     tilts = _solve_dual(histogram, _targets(weights(sources), cap), cap)
     cutoffs = _cutoffs(sizes, tilts, cap, seed)
-    fitted = tilts.select("stratum", "source_size", "target", "tilt").join(
-        cutoffs, "stratum", "left"
-    )
-    fitted = materialize(fitted.hint("rebalance"))
+    solved = tilts.select("stratum", "source_size", "target", "tilt")
+    fitted = materialize(solved.join(cutoffs, "stratum", "left").hint("rebalance"))
     release(histogram, sources, tilts)
     return fitted
 
@@ -162,11 +161,13 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, cap: int) -> DataFrame
             _exact_sum(words * rate).alias("expected"),
             _exact_sum(F.when(rate < cap, words * rate * F.col("size"))).alias("curvature"),
             F.sum(words * F.floor(rate)).alias("whole_words"),
+            F.sum("docs").alias("n_docs"),
         )
         progress = Observation()
         stepped = moments.observe(progress, F.count_if(~is_solved).alias("unsolved")).select(
             *fixed,
             "whole_words",
+            "n_docs",
             step.otherwise((low + high) / 2).alias("tilt"),
             low.alias("low"),
             high.alias("high"),
@@ -188,17 +189,17 @@ def _priority(seed: int) -> Column:
 def _cutoffs(sizes: DataFrame, tilts: DataFrame, cap: int, seed: int) -> DataFrame:
     """Per source, the priority up to which further copies bring it nearest to its target."""
     needs = tilts.select(
-        "stratum", "source_size", "tilt", (F.col("target") - F.col("whole_words")).alias("needed")
+        "stratum", "n_docs", "tilt", (F.col("target") - F.col("whole_words")).alias("needed")
     )
     drawn = salted_join(sizes, needs, ["stratum"], ["doc_id"]).withColumn("rate", _rate(cap))
     queue = (
-        drawn.groupBy("stratum", "source_size", "needed", _priority(seed).alias("priority"))
+        drawn.groupBy("stratum", "n_docs", "needed", _priority(seed).alias("priority"))
         .agg(F.sum("size").alias("words"))
         .where(F.col("priority").isNotNull())
     )
-    # Priorities have a density of at most 1/4, so both the buckets of a source and the rows of a
-    # bucket grow only with the square root of the source.
-    bucket = F.floor(F.col("priority") * F.sqrt(F.col("source_size")) / 1_000)
+    # Priorities have a density of at most 1/4. So a bucket holds no more than about the square root
+    # of its source's documents, and the source has a few times as many buckets.
+    bucket = F.floor(F.col("priority") * F.sqrt("n_docs") / 4)
     queue = over_earlier_rows(
         queue, ["stratum"], bucket, ["priority"], before=running_sum(F.col("words"))
     )
