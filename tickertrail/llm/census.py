@@ -5,8 +5,8 @@ dealt into lots of a few megabytes. Each lot sums up its own fingerprints and se
 of six bytes apiece, to as many buckets; a bucket answers only for those that recur. However common
 a fingerprint is, its bucket gets it once per lot.
 
-Fingerprints are shortened to their bucket and 32 bits. Two that clash are counted as one, so a
-count may be too high but is never too low, and it is the same wherever the fingerprint occurs.
+Fingerprints are shortened to their bucket and 32 bits. Two that clash are counted as one, so
+none that recurs is ever taken for unique, and its count is the same wherever it occurs.
 """
 
 from collections.abc import Callable
@@ -24,7 +24,10 @@ LOT_BYTES = 6 << 20
 # What a row costs a lot besides its text.
 _ROW_BYTES = 64
 _TALLIES = "bucket INT, lot INT, tags ARRAY<INT>, counts ARRAY<INT>, places ARRAY<SMALLINT>"
-_ANSWERS = "lot INT, keys ARRAY<BIGINT>, counts ARRAY<BIGINT>, homes ARRAY<BIGINT>"
+_ANSWERS = """
+    bucket INT, lot INT, tags ARRAY<INT>, counts ARRAY<FLOAT>,
+    home_lots ARRAY<INT>, home_places ARRAY<SMALLINT>
+"""
 
 
 class Census(NamedTuple):
@@ -39,11 +42,13 @@ class Census(NamedTuple):
         A home names the first of a fingerprint's places. The fingerprints of a copied passage
         thus share one home, by which the passage and all its copies can be brought together.
         """
+        answers = self.answers
+        known = pa.array(_joined(_spread(answers, "bucket"), _flat(answers["tags"])))
         keys = pa.array(_shortened(fingerprints, self.n_buckets))
-        found = pc.index_in(keys, pa.array(_flat(self.answers["keys"]))).fill_null(-1).to_numpy()
+        found = pc.index_in(keys, known).fill_null(-1).to_numpy()
         indexes = np.flatnonzero(found >= 0)
-        counts, homes = (_flat(self.answers[name])[found[indexes]] for name in ("counts", "homes"))
-        return indexes, counts, homes
+        homes = _joined(_flat(answers["home_lots"]), _flat(answers["home_places"]))
+        return indexes, _flat(answers["counts"])[found[indexes]], homes[found[indexes]]
 
 
 def map_with_census(
@@ -82,6 +87,16 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _spread(rows: pa.Table, name: str) -> np.ndarray:
+    """A column's values, repeated for each of their row's tags."""
+    return np.repeat(rows[name].to_numpy(), pc.list_value_length(rows["tags"]).to_numpy())
+
+
+def _joined(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The bits of two integers side by side."""
+    return upper.astype(np.int64) << 8 * lower.itemsize | lower.view(f"u{lower.itemsize}")
+
+
 def _tally(lot: int, fingerprints: np.ndarray, places: np.ndarray, n_buckets: int) -> pa.Table:
     """One row per bucket: the lot's distinct fingerprints, with their counts and first places."""
     keys = _shortened(fingerprints, n_buckets)
@@ -105,23 +120,23 @@ def _tally(lot: int, fingerprints: np.ndarray, places: np.ndarray, n_buckets: in
 
 def _answer(tallies: pa.Table) -> pa.Table:
     """One row per lot: those of its fingerprints in this bucket that recur."""
-    lots = np.repeat(tallies["lot"].to_numpy(), pc.list_value_length(tallies["tags"]).to_numpy())
     tags = _flat(tallies["tags"])
     encoded = pa.array(tags).dictionary_encode()
     codes, n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-    counts = np.bincount(codes, _flat(tallies["counts"]), n_distinct).astype(np.int64)
+    counts = np.bincount(codes, _flat(tallies["counts"]), n_distinct).astype(np.float32)
 
     recurs = np.flatnonzero(counts[codes] > 1)
-    lots, tags, codes = lots[recurs], tags[recurs].view(np.uint32), codes[recurs]
-    places = lots.astype(np.int64) << 16 | _flat(tallies["places"])[recurs].view(np.uint16)
+    lots, codes = _spread(tallies, "lot")[recurs], codes[recurs]
     homes = np.full(n_distinct, np.iinfo(np.int64).max)
-    np.minimum.at(homes, codes, places)
+    np.minimum.at(homes, codes, _joined(lots, _flat(tallies["places"])[recurs]))
     edges = arrays.run_offsets(lots)
     return pa.table(
         {
+            "bucket": pa.repeat(tallies["bucket"][0], len(edges) - 1),
             "lot": lots[edges[:-1]],
-            "keys": arrays.as_lists(edges, np.int64(tallies["bucket"][0].as_py() << 32) | tags),
+            "tags": arrays.as_lists(edges, tags[recurs]),
             "counts": arrays.as_lists(edges, counts[codes]),
-            "homes": arrays.as_lists(edges, homes[codes]),
+            "home_lots": arrays.as_lists(edges, (homes[codes] >> 16).astype(np.int32)),
+            "home_places": arrays.as_lists(edges, homes[codes].astype(np.int16)),
         }
     )
