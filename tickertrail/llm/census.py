@@ -1,12 +1,12 @@
 """Tell every text which of its fingerprints occur elsewhere in the corpus, and how often.
 
-There are several fingerprints per line of text, too many to shuffle as rows. So the texts are
-dealt into lots of a few megabytes. Each lot sums up its own fingerprints and sends them, as arrays
-of six bytes apiece, to as many buckets; a bucket answers only for those that recur. However common
-a fingerprint is, its bucket gets it once per lot.
+There are dozens of fingerprints per line of text, too many to shuffle as rows. So the texts are
+dealt into lots of a few megabytes. Each lot sums up its own fingerprints and sends them, in
+`packets` of about six bytes apiece, to as many buckets; a bucket answers only for those that recur.
+However common a fingerprint is, its bucket gets it once per lot.
 
-Fingerprints are shortened to their bucket and 32 bits. Two that clash are counted as one, so
-none that recurs is ever taken for unique, and its count is the same wherever it occurs.
+Fingerprints are shortened to their bucket and 32 bits. Two that clash are counted as one, so none
+that recurs is ever taken for unique, and its count is the same wherever it occurs.
 """
 
 from collections.abc import Callable
@@ -19,21 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays
+from tickertrail.llm.packets import Entries, Route
 
 LOT_BYTES = 6 << 20
 # What a row costs a lot besides its text.
 _ROW_BYTES = 64
-_TALLIES = "bucket INT, lot INT, tags ARRAY<INT>, counts ARRAY<INT>, places ARRAY<SMALLINT>"
-_ANSWERS = """
-    bucket INT, lot INT, tags ARRAY<INT>, counts ARRAY<FLOAT>,
-    home_lots ARRAY<INT>, home_places ARRAY<SMALLINT>
-"""
+_COUNTED = {"bucket": "INT", "tag": "INT", "lot": "INT", "count": "FLOAT"}
+_TALLY = _COUNTED | {"place": "SMALLINT"}
+_ANSWER = _COUNTED | {"home_lot": "INT", "home_place": "SMALLINT"}
 
 
 class Census(NamedTuple):
     """What the corpus knows about the fingerprints of one lot."""
 
-    answers: pa.Table
+    answers: Entries
     n_buckets: int
 
     def recurring(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,13 +41,12 @@ class Census(NamedTuple):
         A home names the first of a fingerprint's places. The fingerprints of a copied passage
         thus share one home, by which the passage and all its copies can be brought together.
         """
-        answers = self.answers
-        known = pa.array(_joined(_spread(answers, "bucket"), _flat(answers["tags"])))
+        known = pa.array(_joined(self.answers["bucket"], self.answers["tag"]))
         keys = pa.array(_shortened(fingerprints, self.n_buckets))
         found = pc.index_in(keys, known).fill_null(-1).to_numpy()
         indexes = np.flatnonzero(found >= 0)
-        homes = _joined(_flat(answers["home_lots"]), _flat(answers["home_places"]))
-        return indexes, _flat(answers["counts"])[found[indexes]], homes[found[indexes]]
+        homes = _joined(self.answers["home_lot"], self.answers["home_place"])
+        return indexes, self.answers["count"][found[indexes]], homes[found[indexes]]
 
 
 def map_with_census(
@@ -56,7 +54,6 @@ def map_with_census(
     fingerprints: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     function: Callable[[pa.Table, Census], pa.Table],
     returns: str,
-    lot_bytes: int = LOT_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to each lot of ``rows``, which have a ``text``, and to its census.
 
@@ -65,16 +62,24 @@ def map_with_census(
     """
     n_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_lots = max(n_cores, -(-n_bytes // lot_bytes))
+    n_lots = max(n_cores, -(-n_bytes // LOT_BYTES))
     identity = F.xxhash64(*[name for name in rows.columns if name != "text"])
-    lots = rows.withColumn("lot", F.pmod(identity, F.lit(n_lots)).cast("int"))
+    lots = rows.withColumn("lot", F.pmod(identity, F.lit(n_lots)).cast("int")).groupBy("lot")
+    out, back = Route(_TALLY, "bucket", n_lots), Route(_ANSWER, "lot", n_lots)
+
+    def tally(lot: pa.Table) -> pa.Table:
+        number = lot["lot"][0].as_py()
+        return out.pack(_tally(number, *fingerprints(lot), n_lots), number)
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        return back.pack(_answer(out.unpack(bucket)), bucket["stop"][0].as_py())
 
-    tallies = lots.groupBy("lot").applyInArrow(
-        lambda lot: _tally(lot["lot"][0].as_py(), *fingerprints(lot), n_lots), _TALLIES
-    )
-    answers = tallies.groupBy("bucket").applyInArrow(lambda bucket: _answer(bucket), _ANSWERS)
-    together = lots.groupBy("lot").cogroup(answers.groupBy("lot"))
-    return together.applyInArrow(lambda lot, known: function(lot, Census(known, n_lots)), returns)
+    def apply(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        return function(lot, Census(back.unpack(answers), n_lots))
+
+    buckets = out.deliver(lots.applyInArrow(tally, out.schema))
+    answers = back.deliver(buckets.applyInArrow(answer, back.schema))
+    return lots.cogroup(answers).applyInArrow(apply, returns)
 
 
 def _shortened(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -83,60 +88,39 @@ def _shortened(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
     return (upper * np.uint64(n_buckets) & np.uint64(0xFFFFFFFF << 32) | lower).view(np.int64)
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
-def _spread(rows: pa.Table, name: str) -> np.ndarray:
-    """A column's values, repeated for each of their row's tags."""
-    return np.repeat(rows[name].to_numpy(), pc.list_value_length(rows["tags"]).to_numpy())
-
-
 def _joined(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """The bits of two integers side by side."""
     return upper.astype(np.int64) << 8 * lower.itemsize | lower.view(f"u{lower.itemsize}")
 
 
-def _tally(lot: int, fingerprints: np.ndarray, places: np.ndarray, n_buckets: int) -> pa.Table:
-    """One row per bucket: the lot's distinct fingerprints, with their counts and first places."""
+def _tally(lot: int, fingerprints: np.ndarray, places: np.ndarray, n_buckets: int) -> Entries:
+    """A lot's distinct fingerprints, with their counts and first places."""
     keys = _shortened(fingerprints, n_buckets)
     order = np.argsort(keys, kind="stable")
     keys, places = keys[order], places[order]
     distinct = arrays.run_offsets(keys, places)[:-1]
     runs = arrays.run_offsets(keys[distinct])
-    keys, places = keys[distinct[runs[:-1]]], places[distinct[runs[:-1]]]
-    buckets = (keys >> 32).astype(np.int32)
-    edges = arrays.run_offsets(buckets)
-    return pa.table(
-        {
-            "bucket": buckets[edges[:-1]],
-            "lot": np.full(len(edges) - 1, lot, np.int32),
-            "tags": arrays.as_lists(edges, keys.astype(np.int32)),
-            "counts": arrays.as_lists(edges, np.diff(runs).astype(np.int32)),
-            "places": arrays.as_lists(edges, places.astype(np.int16)),
-        }
-    )
-
-
-def _answer(tallies: pa.Table) -> pa.Table:
-    """One row per lot: those of its fingerprints in this bucket that recur."""
-    tags = _flat(tallies["tags"])
-    encoded = pa.array(tags).dictionary_encode()
+    firsts = distinct[runs[:-1]]
+    return {
+        "bucket": (keys[firsts] >> 32).astype(np.int32),
+        "tag": keys[firsts].astype(np.int32),
+        "lot": np.full(len(firsts), lot, np.int32),
+        "count": np.diff(runs).astype(np.float32),
+        "place": places[firsts].astype(np.int16),
+    }
+
+
+def _answer(tallies: Entries) -> Entries:
+    """Those of a bucket's entries whose fingerprints recur, with their total counts and homes."""
+    encoded = pa.array(tallies["tag"]).dictionary_encode()
     codes, n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-    counts = np.bincount(codes, _flat(tallies["counts"]), n_distinct).astype(np.float32)
-
+    counts = np.bincount(codes, tallies["count"], n_distinct).astype(np.float32)
     recurs = np.flatnonzero(counts[codes] > 1)
-    lots, codes = _spread(tallies, "lot")[recurs], codes[recurs]
+    codes, recurring = codes[recurs], {name: values[recurs] for name, values in tallies.items()}
     homes = np.full(n_distinct, np.iinfo(np.int64).max)
-    np.minimum.at(homes, codes, _joined(lots, _flat(tallies["places"])[recurs]))
-    edges = arrays.run_offsets(lots)
-    return pa.table(
-        {
-            "bucket": pa.repeat(tallies["bucket"][0], len(edges) - 1),
-            "lot": lots[edges[:-1]],
-            "tags": arrays.as_lists(edges, tags[recurs]),
-            "counts": arrays.as_lists(edges, counts[codes]),
-            "home_lots": arrays.as_lists(edges, (homes[codes] >> 16).astype(np.int32)),
-            "home_places": arrays.as_lists(edges, homes[codes].astype(np.int16)),
-        }
-    )
+    np.minimum.at(homes, codes, _joined(recurring["lot"], recurring["place"]))
+    return recurring | {
+        "count": counts[codes],
+        "home_lot": (homes[codes] >> 16).astype(np.int32),
+        "home_place": homes[codes].astype(np.int16),
+    }
