@@ -7,32 +7,42 @@ no text can forge a marker. Texts are also escaped, so that the same holds for t
 
 import hashlib
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickertrail.llm import arrays
 from tickertrail.llm.frames import text_of
 from tickertrail.llm.vocabulary import Vocabulary
-from tickertrail.operators.running import over_earlier_rows, running_sum
+from tickertrail.operators.joins import salted_join
+from tickertrail.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # A conversation with more characters than this comes out in several parts, cut between turns.
 PART_CHARS = 1 << 18
-_TURNS_PER_BUCKET = 256
+# Such a conversation is also spread over tasks, in stretches of this many turn numbers.
+_TURNS_PER_STRETCH = 256
 _SEGMENTS_PER_TURN = 6
 _SEQUENCES = """
-    conv_id BIGINT, part BIGINT, formatted STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>
+    conv_id BIGINT, is_whole BOOLEAN, stretch BIGINT, part BIGINT, formatted STRING,
+    input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>
 """
+_COUNTS = ["n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_loss_tokens"]
 _DIGESTS = """
     conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
     formatted_chars BIGINT, n_tokens BIGINT, n_loss_tokens BIGINT
 """
+# Each digest with the column that carries its text while a conversation is still in parts.
+_DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "trained"}
+_READ_BACK = f"{_DIGESTS}, stretch BIGINT, part BIGINT, transcript STRING, trained STRING"
 
 
 def escape(text: str) -> str:
@@ -51,39 +61,44 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted``, ``input_ids`` and ``loss_mask`` from rows of turns.
+    """``conv_id``, ``formatted``, ``input_ids`` and ``loss_mask`` from rows of turns.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The markers get the two ids after
     the vocabulary's. The mask covers the text and the end marker of each turn of a trained role.
 
-    Turns are ordered by ``turn``, null last, then by role and text; repeated rows are all kept. A
-    null role or text is empty, and rows without a ``conv_id`` form one conversation. A long
-    conversation is split into parts with rising numbers, but a long turn stays whole. Other columns
-    are ignored, and no rows give no rows.
+    A long conversation has ``is_whole`` false and rows that ``stretch`` and ``part`` put in order;
+    a long turn is never cut. Turns are ordered by ``turn``, null last, then by role and text, and
+    repeated rows are all kept. A null role or text is empty, and rows without a ``conv_id`` form
+    one conversation. Other columns are ignored, and no rows give no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    n_chars = F.length("role") + F.length("text") + len(_written("", ""))
-    bucket = F.floor(F.col("turn") / _TURNS_PER_BUCKET)
-    placed = over_earlier_rows(
-        rows, ["conversation"], bucket, ["turn", "role", "text"], offset=running_sum(n_chars)
+    n_chars = F.sum(F.length("role") + F.length("text") + len(_written("", ""))).alias("n_chars")
+    long = materialize(
+        rows.groupBy("conversation").agg(n_chars).where(F.col("n_chars") > part_chars)
     )
-    parts = placed.groupBy(
-        "conversation.conv_id", F.floor(F.col("offset") / part_chars).alias("part")
-    )
-    parts = parts.agg(
-        F.sort_array(F.collect_list(F.struct("offset", "role", "text"))).alias("turns")
-    )
-    return parts.mapInArrow(
-        lambda batches: (_assemble(some, vocabulary, trained_roles) for some in _few_rows(batches)),
-        _SEQUENCES,
+    is_whole = F.col("n_chars").isNull()
+    stretch = F.when(is_whole, 0).otherwise(F.expr(f"turn DIV {_TURNS_PER_STRETCH}"))
+    ordered = (
+        salted_join(rows, long, ["conversation"], ["turn"], "left")
+        .withColumns({"is_whole": is_whole, "stretch": stretch})
+        .select("conversation.conv_id", "is_whole", "stretch", "turn", "role", "text")
+        .repartition("conv_id", "stretch")
+        .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
     )
 
+    def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for key, own in groupby(_dicts(batches), itemgetter("conv_id", "is_whole", "stretch")):
+            for part, some in enumerate(_parts(own, part_chars)):
+                place = zip(["conv_id", "is_whole", "stretch", "part"], [*key, part])
+                yield dict(place) | _assemble(some, vocabulary, trained_roles)
+
+    return _map_to_rows(ordered, sequences, _SEQUENCES)
+
 
 def read_turns(input_ids: Sequence[int], vocabulary: Vocabulary) -> list[tuple[str, str]]:
     """The roles and texts that one row of `format_conversations` was made from."""
@@ -109,25 +124,12 @@ def audit_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
     the trained texts with nothing between them. Comparing these with the source shows that a
-    trainer will see exactly what was meant. Parts stream through the digests one at a time.
+    trainer will see exactly what was meant. Only a long conversation's text is shuffled, and its
+    parts stream through the digests one at a time.
     """
-    ordered = sequences.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    arrow_schema = pa.schema(
-        (name, pa.string() if kind == "STRING" else pa.int64())
-        for name, kind in map(str.split, _DIGESTS.split(","))
-    )
-
-    def audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = chain.from_iterable(batch.to_struct_array() for batch in batches)
-        digests = []
-        for conv_id, own in groupby(parts, lambda part: part["conv_id"].as_py()):
-            digests.append({"conv_id": conv_id, **_digest(own, vocabulary)})
-            if len(digests) == 10_000:
-                yield pa.RecordBatch.from_pylist(digests, arrow_schema)
-                digests = []
-        yield pa.RecordBatch.from_pylist(digests, arrow_schema)
-
-    return ordered.mapInArrow(audit, _DIGESTS)
+    decoded = _map_to_rows(sequences, partial(_read_back, vocabulary=vocabulary), _READ_BACK)
+    ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
+    return _map_to_rows(ordered, _join_parts, _DIGESTS)
 
 
 def _escape_role(role: str) -> str:
@@ -143,62 +145,91 @@ def _written(role: str, text: str) -> str:
     return f"{TURN_START}{role}\n{text}{TURN_END}\n"
 
 
-def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices small enough to hold as lists of Python integers."""
-    for batch in batches:
-        step = max(1, len(batch) * arrays.SLICE_BYTES // (batch.nbytes + 1))
-        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+def _dicts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _map_to_rows(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` for a function that yields rows, which leave in batches of bounded size."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_chars = [], 0
+        for row in function(batches):
+            waiting.append(row)
+            n_chars += sum(len(value) for value in row.values() if isinstance(value, str))
+            if n_chars >= arrays.SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, schema)
+                waiting, n_chars = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+    return rows.mapInArrow(in_batches, returns)
+
+
+def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[list[tuple[str, str]]]:
+    """Roles and texts in lists of at most ``part_chars`` characters, or of one turn."""
+    part, size = [], 0
+    for role, text in map(itemgetter("role", "text"), turns):
+        n_chars = len(_written(role, text))
+        if part and size + n_chars > part_chars:
+            yield part
+            part, size = [], 0
+        part.append((role, text))
+        size += n_chars
+    yield part
 
 
 def _assemble(
-    parts: pa.RecordBatch, vocabulary: Vocabulary, trained_roles: Sequence[str]
-) -> pa.RecordBatch:
-    turns = parts["turns"].flatten()
-    roles = turns.field("role").to_pylist()
-    escaped = list(zip(map(_escape_role, roles), map(escape, turns.field("text").to_pylist())))
-    start, end, line_feed = [vocabulary.size], [vocabulary.size + 1], vocabulary.encode("\n")
+    turns: list[tuple[str, str]], vocabulary: Vocabulary, trained_roles: Sequence[str]
+) -> dict:
+    escaped = [(_escape_role(role), escape(text)) for role, text in turns]
+    encode = vocabulary.encode
+    start, end, line_feed = [vocabulary.size], [vocabulary.size + 1], encode("\n")
     segments = [
         segment
         for role, text in escaped
-        for segment in (
-            start, vocabulary.encode(role), line_feed, vocabulary.encode(text), end, line_feed
-        )
+        for segment in (start, encode(role), line_feed, encode(text), end, line_feed)
     ]
-    input_ids = np.fromiter(chain.from_iterable(segments), np.int32)
 
     # The mask rises where a trained text starts and falls after its end marker.
     offsets = arrays.offsets_of([len(segment) for segment in segments])
-    trained = _SEGMENTS_PER_TURN * np.flatnonzero([role in trained_roles for role in roles])
-    changes = np.zeros(len(input_ids), np.int8)
+    trained = _SEGMENTS_PER_TURN * np.flatnonzero([role in trained_roles for role, _ in turns])
+    changes = np.zeros(offsets[-1], np.int8)
     changes[offsets[trained + 3]], changes[offsets[trained + 5]] = 1, -1
+    return {
+        "formatted": "".join(_written(role, text) for role, text in escaped),
+        "input_ids": np.fromiter(chain.from_iterable(segments), np.int32),
+        "loss_mask": np.cumsum(changes, dtype=np.int8) > 0,
+    }
 
-    first_turns = arrays.offsets_of(parts["turns"].value_lengths().to_numpy())
-    written = [_written(role, text) for role, text in escaped]
-    first_tokens = offsets[_SEGMENTS_PER_TURN * first_turns]
-    return pa.record_batch(
-        {
-            "conv_id": parts["conv_id"],
-            "part": parts["part"],
-            "formatted": ["".join(written[a:b]) for a, b in zip(first_turns, first_turns[1:])],
-            "input_ids": arrays.as_lists(first_tokens, input_ids),
-            "loss_mask": arrays.as_lists(first_tokens, np.cumsum(changes, dtype=np.int8) > 0),
+
+def _read_back(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[dict]:
+    for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        ids, mask = (np.asarray(row[name].values) for name in ("input_ids", "loss_mask"))
+        turns = read_turns(ids, vocabulary)
+        trained = "".join(read_trained_texts(ids, mask, vocabulary))
+        decoded = {name: row[name].as_py() for name in ("conv_id", "stretch", "part")} | {
+            "transcript": "".join(f"{role}\n{text}\n" for role, text in turns),
+            "trained": trained,
+            "n_turns": len(turns),
+            "loss_chars": len(trained),
+            "formatted_chars": len(row["formatted"].as_py()),
+            "n_tokens": len(ids),
+            "n_loss_tokens": int(mask.sum()),
         }
-    )
+        yield _digested([decoded]) if row["is_whole"].as_py() else decoded
+
 
+def _join_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for (_, is_done), rows in groupby(_dicts(batches), itemgetter("conv_id", "turns_sha256")):
+        yield next(rows) if is_done else _digested(rows)
 
-def _digest(parts: Iterable[pa.StructScalar], vocabulary: Vocabulary) -> dict:
-    transcript, trained, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+
+def _digested(parts: Iterable[dict]) -> dict:
+    hashes, totals = {name: hashlib.sha256() for name in _DIGESTED}, dict.fromkeys(_COUNTS, 0)
     for part in parts:
-        ids, mask = (np.asarray(part[name].values) for name in ("input_ids", "loss_mask"))
-        turns = read_turns(ids, vocabulary)
-        loss_text = "".join(read_trained_texts(ids, mask, vocabulary))
-        transcript.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-        trained.update(loss_text.encode())
-        counts.update(
-            n_turns=len(turns),
-            loss_chars=len(loss_text),
-            formatted_chars=len(part["formatted"].as_py()),
-            n_tokens=len(ids),
-            n_loss_tokens=int(mask.sum()),
-        )
-    return {**counts, "turns_sha256": transcript.hexdigest(), "loss_sha256": trained.hexdigest()}
+        for name, text in _DIGESTED.items():
+            hashes[name].update(part[text].encode())
+        totals = {name: totals[name] + part[name] for name in _COUNTS}
+        totals["conv_id"] = part["conv_id"]
+    return totals | {name: state.hexdigest() for name, state in hashes.items()}
