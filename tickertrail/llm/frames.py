@@ -51,8 +51,11 @@ def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """`packed` documents beside their row of ``findings`` by `ROW_KEY`, or nulls."""
-    return packed(docs, *row_key()).join(findings, ROW_KEY, "left")
+    """`packed` documents beside their row of ``findings`` by `ROW_KEY`, or nulls.
+
+    Findings grow with the corpus, so they are never broadcast and the plan is the same at any size.
+    """
+    return packed(docs, *row_key()).join(findings.hint("merge"), ROW_KEY, "left")
 
 
 def map_groups(

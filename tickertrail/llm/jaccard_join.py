@@ -71,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     labels = _component_labels(sets, similarity)
     copies = materialize(labels.where(F.col("label") != F.col("doc_id")).select("doc_id"))
     release(sets)
-    return frames.unpacked(frames.packed(docs, F.col("doc_id")).join(copies, "doc_id", "left_anti"))
+    rows = frames.packed(docs, F.col("doc_id"))
+    return frames.unpacked(rows.join(copies.hint("merge"), "doc_id", "left_anti"))
 
 
 def similar_pairs(
