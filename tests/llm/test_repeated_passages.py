@@ -81,7 +81,11 @@ def test_windows_by_hand(spark):
 
 @pytest.mark.parametrize(
     "window, sharding",
-    [(50, Sharding()), (50, Sharding(200, 64, 600, 1_500)), (11, Sharding(90, 16, 300, 4_000))],
+    [
+        (50, Sharding()),
+        (50, Sharding(segment=200, home=64, group=600, shard=1_500, piece=1)),
+        (11, Sharding(segment=90, home=16, group=300, shard=4_000, piece=40)),
+    ],
 )
 def test_copies_and_common_passages_against_brute_force(spark, window, sharding):
     article, passage = prose("article", 120), sentence("passage", 15)

@@ -51,6 +51,8 @@ class Sharding(NamedTuple):
     group: int = 256 << 10
     # Groups are put together until they fill a suffix array of this size.
     shard: int = 2 << 20
+    # The least that a piece counts for in its group, so that a group is bounded in rows as well.
+    piece: int = 512
 
 
 class _Runs(NamedTuple):
@@ -119,7 +121,8 @@ def _sort_in_shards(texts: DataFrame, window: int, anchor: int, sharding: Shardi
             _PIECES,
         )
     )
-    n_parts = F.ceil(F.sum(F.octet_length("text")) / sharding.group).alias("n_parts")
+    weight = F.greatest(F.octet_length("text"), F.lit(sharding.piece))
+    n_parts = F.ceil(F.sum(weight) / sharding.group).alias("n_parts")
     crowded = pieces.groupBy("home").agg(n_parts).where(F.col("n_parts") > 1)
     grouped = salted_join(pieces, crowded, ["home"], ["doc_id", "start"], "left").select(
         *ROW_KEY,
