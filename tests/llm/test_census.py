@@ -11,17 +11,24 @@ from tickertrail.llm import arrays, census, packets
 from tickertrail.llm.words import split_words
 
 
+@pytest.fixture
+def fingerprints():
+    """The words' hashes and texts, as a local function, which tasks can carry with them."""
+
+    def of_words(lot):
+        words = split_words(lot["text"].combine_chunks())
+        return words.hashes(), arrays.owners(words.offsets)
+
+    return of_words
+
+
 @pytest.mark.parametrize("max_fan_out", [2_048, 7, 3])
-def test_counts_and_homes_of_words(spark, monkeypatch, max_fan_out):
+def test_counts_and_homes_of_words(spark, monkeypatch, fingerprints, max_fan_out):
     monkeypatch.setattr(census, "LOT_BYTES", 1_000)
     monkeypatch.setattr(packets, "MAX_FAN_OUT", max_fan_out)
     draw, pool = random.Random(0), prose(0, 900)
     texts = [["common", *draw.choices(pool, k=number % 30)] for number in range(150)]
 
-    def fingerprints(lot):
-        words = split_words(lot["text"].combine_chunks())
-        return words.hashes(), arrays.owners(words.offsets)
-
     def report(lot, known):
         words = split_words(lot["text"].combine_chunks())
         found, counts, homes = known.recurring(words.hashes())
@@ -34,3 +41,14 @@ def test_counts_and_homes_of_words(spark, monkeypatch, max_fan_out):
     expected = [(word, holders[word]) for words in texts for word in words if holders[word] > 1]
     assert sorted(row[:2] for row in rows) == sorted(expected)
     assert len(set(rows)) == len(set(expected))
+
+
+def test_the_texts_are_shuffled_once(spark, small_data, fingerprints, capsys):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet").select("doc_id", "text")
+    ids = census.map_with_census(
+        docs, fingerprints, lambda lot, _: lot.select([0]), "doc_id BIGINT"
+    )
+    assert len(ids.collect()) == docs.count()
+    ids.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)

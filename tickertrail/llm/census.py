@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays
-from tickertrail.llm.packets import Entries, Route
+from tickertrail.llm.packets import Entries, Route, dealt_evenly
 
 LOT_BYTES = 6 << 20
 # What a row costs a lot besides its text.
@@ -64,7 +64,8 @@ def map_with_census(
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_lots = max(n_cores, -(-n_bytes // LOT_BYTES))
     identity = F.xxhash64(*[name for name in rows.columns if name != "text"])
-    lots = rows.withColumn("lot", F.pmod(identity, F.lit(n_lots)).cast("int")).groupBy("lot")
+    numbered = rows.withColumn("lot", F.pmod(identity, F.lit(n_lots)).cast("int"))
+    lots = dealt_evenly(numbered, "lot", n_lots)
     out, back = Route(_TALLY, "bucket", n_lots), Route(_ANSWER, "lot", n_lots)
 
     def tally(lot: pa.Table) -> pa.Table:

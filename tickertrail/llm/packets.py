@@ -63,7 +63,7 @@ class Route(NamedTuple):
         """The senders' packets, grouped by address."""
         for hop in range(1, len(self._range_widths())):
             packets = self._relay(packets, hop)
-        return packets.groupBy("stop")
+        return dealt_evenly(packets, "stop", self.n)
 
     def _relay(self, packets: DataFrame, hop: int) -> DataFrame:
         """A relay hears from as many senders as it has ranges, and so holds one sender's worth."""
@@ -84,6 +84,12 @@ class Route(NamedTuple):
         return [fan_out**power for power in reversed(range(n_hops))]
 
 
+def dealt_evenly(rows: DataFrame, number: str, n: int) -> GroupedData:
+    """Rows grouped by a ``number`` below ``n``. Unlike a hash, this gives tasks equal shares."""
+    n_tasks = min(n, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def _compact_lists(edges: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """The values as lists; of one value each, if none of them holds two different ones."""
     firsts = values[edges[:-1]]
