@@ -156,3 +156,12 @@ def test_a_record_counts_only_from_the_day_after_it_matures(spark):
             (jan(8), 0, 0, 0.0, 150.0, 120.0),
         ],
     )
+
+
+def test_a_misdated_candle_makes_no_other_series_stale(spark, tmp_path):
+    days = {"A": [noon(4), noon(8)], "B": [noon(4), noon(6)], "C": [noon(7), at("2031-01-01")]}
+    candles = [candle(ticker, ts, 1.0) for ticker, times in days.items() for ts in times]
+    data_dir = write_dataset(tmp_path, posts=[post(1, noon(4), ["A", "B"], "x")], candles=candles)
+    assert_same_rows(QUERIES["stale_returns"](spark, data_dir), [("x", "B", jan(4), jan(6), 2)])
+    earlier = QUERIES["stale_returns"](spark, data_dir, as_of=jan(7))
+    assert_same_rows(earlier, [("x", "A", jan(4), jan(4), 3), ("x", "B", jan(4), jan(6), 1)])
