@@ -79,6 +79,14 @@ def test_numbers_that_run_into_each_other_are_still_found(spark):
     assert spans == [("adjoining_card", card, 0.6), ("adjoining_phone", phone, 0.6)]
 
 
+def test_an_account_number_ends_at_its_countrys_length(spark):
+    ibans = ["BE68 5390 0754 7034", "AT611904300234573201", "NO93 8601 1117 947"]
+    cases = [(iban, tail) for iban in ibans for tail in ("", " BIC: GEBABEBB", " EUR 20", " 1500")]
+    spans = found(spark, [iban + tail for iban, tail in cases])
+    accounts = [[value for kind, value, _ in own if kind == "iban"] for own in spans]
+    assert accounts == [[iban] for iban, _ in cases]
+
+
 def test_context_words_move_the_score(spark):
     key = "0123456789abcdef0123456789abcdef"
     cases = {

@@ -21,6 +21,27 @@ CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.3, 0.2
 # Words just before a span that suggest that it names a thing and not a person.
 _IMPERSONAL_WORDS = "build checksum commit digest invoice isbn order release serial sku version"
+# The countries whose international account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 class Kind(NamedTuple):
@@ -87,6 +108,19 @@ def _is_mixed(value: Column) -> Column:
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
 
 
+def _iban_pattern() -> str:
+    """An account number of its country's length, lest it run on into "BIC" or an amount.
+
+    Failing that, it is one of any length.
+    """
+    by_country = [
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    any_length = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*by_country, any_length])})\b"
+
+
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CARD_WORDS = "amex card carte credit debit karte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone"
@@ -106,7 +140,7 @@ KINDS = (
     Kind(
         "iban",
         "[0-9]",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})\b",
+        _iban_pattern(),
         lambda value: passes_mod97(F.replace(value, F.lit(" "))),
         0.9,
         "account bank compte cuenta iban konto",
