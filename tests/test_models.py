@@ -197,6 +197,37 @@ def test_every_spike_near_a_mention_counts(spark):
     assert_same_rows(rings.spike_pushes(mentions, bars), [("a", "A", day) for day in days[:3]])
 
 
+def spiking_market(spark, days_by_account):
+    """Mentions of four tickers on the days given, and bars that spike on day 50 of 1 to 96."""
+    first, tickers = date(2021, 1, 4), "ABCD"
+    returns = [(t, first + timedelta(n), 0.1 * (n == 50)) for t in tickers for n in range(1, 97)]
+    named = [
+        (account, ticker, first + timedelta(number))
+        for account, numbers in days_by_account.items()
+        for number in numbers
+        for ticker in tickers
+    ]
+    return (
+        table(spark, "screen_name STRING, ticker STRING, mention_date DATE", named),
+        table(spark, "ticker STRING, day DATE, day_return DOUBLE", returns),
+    )
+
+
+def test_timing_chances_by_hand(spark):
+    days = {"once": [50], "campaign": [49, 50, 51], "half": [10, 50], "never": [10], "late": [200]}
+    # Five of each ticker's hundred days are near its spike.
+    expected = {"once": 0.05**4, "campaign": 0.05**4, "half": (4 * 0.05 * 0.95) ** 4, "never": 1}
+    chances = rings.timing_chances(*spiking_market(spark, days))
+    assert dict(chances.collect()) == pytest.approx(expected)
+
+
+def test_mirrors_that_happen_upon_spikes_are_no_ring(spark):
+    weekly = range(1, 97, 7)
+    days = {"mirror_a": weekly, "mirror_b": weekly, "ring_a": [48], "ring_b": [50]}
+    found = rings.promotion_rings(*spiking_market(spark, days)).select("screen_name", "ring")
+    assert rows_of(found) == [("ring_a", "ring_a"), ("ring_b", "ring_a")]
+
+
 def test_a_planted_ring_is_found_and_loses_its_places(spark, tmp_path):
     def day(number):
         return START + timedelta(days=number)

@@ -3,9 +3,12 @@
 Being there for one spike is chance, and an account that posts about everything is there for all
 of them. Two accounts act in concert when they share several spikes and these are most of the
 spikes that either was there for. A ring is a group of accounts chained by such ties.
+
+Accounts that always post alike, such as mirrors, share whatever spikes they happen upon. So only
+accounts are compared whose posts fall near spikes more often than luck explains.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertrail.operators.components import connected_components
@@ -20,14 +23,45 @@ DAYS_BEFORE = 3
 DAYS_AFTER = 1
 MIN_SHARED_TICKERS = 3
 MIN_OVERLAP = 0.5
+MAX_CHANCE = 0.05
+
+
+def promotion_rings(
+    mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETURN, max_chance: float = MAX_CHANCE
+) -> DataFrame:
+    """`find_rings` among the accounts whose ``timing_chance`` is at most ``max_chance``."""
+    named = materialize(mentions.select(*PICK_KEY, "mention_date").distinct())
+    returns = materialize(bars.select("ticker", "day", "day_return"))
+    chances = timing_chances(named, returns, rise)
+    suspects = materialize(chances.where(F.col("timing_chance") <= max_chance))
+    theirs = salted_join(named, suspects, ["screen_name"], spread_by=["ticker"], how="left_semi")
+    return find_rings(spike_pushes(theirs, returns, rise)).join(suspects, "screen_name")
+
+
+def timing_chances(mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETURN) -> DataFrame:
+    """Per account, a bound on the ``timing_chance`` of posting that near to spikes by luck.
+
+    Luck is a day drawn from the ticker's own history, so following a restless stock is not
+    suspicious. A week's posts on one ticker count as one draw, since campaigns last for days.
+    """
+    calendar = (
+        _days_around(bars.where(F.col("day_return").isNotNull()))
+        .groupBy("ticker", "mention_date")
+        .agg(F.bool_or(F.col("day_return") >= rise).cast("double").alias("hit"))
+        .withColumn("luck", F.avg("hit").over(Window.partitionBy("ticker")))
+    )
+    dated = salted_join(mentions, calendar, ["ticker", "mention_date"], spread_by=["screen_name"])
+    shares = F.avg("hit").alias("hit"), F.avg("luck").alias("luck")
+    draws = dated.groupBy(*PICK_KEY, F.trunc("mention_date", "week")).agg(*shares)
+    accounts = draws.groupBy("screen_name").agg(*shares, F.count("*").alias("n_draws"))
+    chance = _tail_bound(F.col("hit"), F.col("luck"), F.col("n_draws"))
+    return accounts.select("screen_name", chance.alias("timing_chance"))
 
 
 def spike_pushes(mentions: DataFrame, bars: DataFrame, rise: float = SPIKE_RETURN) -> DataFrame:
     """Each account with every ticker and ``spike_day`` around which it named the ticker."""
-    offsets = F.explode(F.sequence(F.lit(-DAYS_BEFORE), F.lit(DAYS_AFTER)))
-    near = F.date_add("day", F.col("offset")).alias("mention_date")
-    spikes = bars.where(F.col("day_return") >= rise).withColumn("offset", offsets)
-    spikes = spikes.select("ticker", near, F.col("day").alias("spike_day"))
+    near = _days_around(bars.where(F.col("day_return") >= rise))
+    spikes = near.select("ticker", "mention_date", F.col("day").alias("spike_day"))
     pushes = salted_join(mentions, spikes, ["ticker", "mention_date"], spread_by=["screen_name"])
     return pushes.select(*PICK_KEY, "spike_day").distinct()
 
@@ -72,8 +106,27 @@ def leaderboard_without_rings(picks: DataFrame, rings: DataFrame) -> DataFrame:
         "screen_name",
         "ring",
         "ring_size",
+        "timing_chance",
         F.zeroifnull("n_picks").alias("n_picks"),
         "win_rate",
         "mean_return",
         "place",
     )
+
+
+def _days_around(bars: DataFrame) -> DataFrame:
+    """Each bar once for every ``mention_date`` that counts as near its day."""
+    offsets = F.explode(F.sequence(F.lit(-DAYS_BEFORE), F.lit(DAYS_AFTER)))
+    return bars.withColumn("offset", offsets).withColumn(
+        "mention_date", F.date_add("day", F.col("offset"))
+    )
+
+
+def _tail_bound(mean: Column, expected: Column, n_draws: Column) -> Column:
+    """How likely independent draws in [0, 1] are, at most, to reach ``mean`` (Hoeffding, 1963)."""
+
+    def term(seen: Column, due: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0)
+
+    divergence = term(mean, expected) + term(1 - mean, 1 - expected)
+    return F.when(mean > expected, F.exp(-n_draws * divergence)).otherwise(1.0)

@@ -70,5 +70,5 @@ def stance_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_ring_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard without accounts that push tickers in concert, which are shown by ring."""
     data = Dataset(spark, data_dir)
-    found = rings.find_rings(rings.spike_pushes(data.mentions, data.bars))
+    found = rings.promotion_rings(data.mentions, data.bars)
     return rings.leaderboard_without_rings(data.scored_picks, found)
