@@ -13,7 +13,7 @@ from tickertrail.jobs.incremental import IncrementalResults
 from tickertrail.operators.components import connected_components
 from tickertrail.operators.pagerank import pagerank
 from tickertrail.plans.posts import typed_posts
-from tickertrail.sources import files, scratch
+from tickertrail.sources import scratch
 from tickertrail.sources.tables import Table
 from tickertrail.streaming import posts, prices
 
@@ -71,10 +71,10 @@ def test_one_late_row_reads_a_small_share(spark, tmp_path, job, inputs):
 @pytest.mark.parametrize(
     "iterate", [pagerank, lambda edges: connected_components(edges, "source", "target")]
 )
-def test_a_loop_keeps_only_its_last_step(spark, iterate):
+def test_a_loop_keeps_only_its_last_step(spark, tmp_path, iterate):
     chain = spark.range(60).select("id", F.col("id") + 1, F.lit(1)).toDF(
         "source", "target", "weight"
     )
-    before = files.list_names(spark, scratch.shared_folder(spark))
-    assert iterate(chain).count() == 61
-    assert len(files.list_names(spark, scratch.shared_folder(spark))) == len(before) + 1
+    with mock.patch.object(scratch, "shared_folder", return_value=str(tmp_path)):
+        assert iterate(chain).count() == 61
+    assert len(list(tmp_path.iterdir())) == 1
