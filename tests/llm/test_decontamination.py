@@ -84,6 +84,28 @@ def test_recall_at_the_full_distance(spark, block_chars):
         assert match.distance == least_distance(items[match.item_id], planted[doc_id])
 
 
+@pytest.mark.parametrize("place", ["head", "middle", "tail", "both ends"])
+def test_edits_bunched_in_one_place_do_not_hide_a_copy(spark, place):
+    # Made up: items with a fifth of their words missing or reworded, alone and inside other text.
+    items = [prose(f"item {length}", length) for length in [*range(8, 70), 150, 400]]
+    planted = []
+    for number, item in enumerate(items):
+        n_edits = len(item) // 5
+        n_kept = len(item) - n_edits
+        first = {"head": 0, "middle": n_kept // 2, "tail": n_kept, "both ends": -n_edits // 2}
+        hit = {(first[place] + step) % len(item) for step in range(n_edits)}
+        missing = [word for at, word in enumerate(item) if at not in hit]
+        reworded = [f"other{at}" if at in hit else word for at, word in enumerate(item)]
+        for copy in (missing, reworded):
+            planted += [(number, copy), (number, prose(number, 20) + copy + prose("after", 20))]
+
+    docs = documents(spark, [" ".join(words) for _, words in planted])
+    rows = by_id(find_benchmark_passages(docs, benchmark(spark, enumerate(map(" ".join, items)))))
+    for doc_id, (number, _) in enumerate(planted):
+        found = [(match.item_id, match.distance) for match in rows[doc_id].matches]
+        assert found == [(number, len(items[number]) // 5)]
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     items = stored_texts(medium_data, "benchmark").values()
     rows = by_id(benchmark_contamination(spark, medium_data))

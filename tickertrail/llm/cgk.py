@@ -11,11 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A walk passes a symbol in two steps on average. One that is quicker stays on the window's last.
+_STEPS_PER_SYMBOL = 2
 _SAMPLED_POSITIONS = 4
+_STRATA = 6
 _SAMPLINGS_PER_WALK = 4
 _WALKS_AT_ONCE = 4
 _MAX_WALKS = 2_000
 _TRIALS = 1_000
+# Where a trial's edits lie: scattered, or bunched at the head, in the middle or at the tail.
+_PLACEMENTS = (None, 0.0, 0.5, 1.0)
 
 
 class Hashes(NamedTuple):
@@ -30,10 +35,10 @@ class Hashes(NamedTuple):
     def keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row per hash function, with its value for the window at each of ``starts``."""
         n_steps, n_walks = self.coins.shape
-        pointers = np.tile(starts, (n_walks, 1))
+        pointers, last = np.tile(starts, (n_walks, 1)), starts + n_steps // _STEPS_PER_SYMBOL - 1
         embedding = np.empty((n_steps, *pointers.shape), np.uint64)
         for written, coins in zip(embedding, self.coins):
-            symbols.take(pointers, mode="clip", out=written)
+            symbols.take(np.minimum(pointers, last), mode="clip", out=written)
             pointers += (written * coins[:, None] >> np.uint64(63)).view(np.int64)
         sampled = embedding[self.steps, np.arange(n_walks)[:, None]]
         return (sampled * self.weights[..., None]).sum(axis=0).reshape(-1, len(starts))
@@ -43,20 +48,22 @@ def calibrated_hashes(length: int, n_edits: int, recall: float, seed: int) -> Ha
     """As many hashes as it takes to find ``recall`` of the windows that are ``n_edits`` apart.
 
     The analytic bound on the embedding is far too loose to size an index by. Instead, walks are
-    added until that share of a set of randomly edited windows collides with their originals.
+    added until that share of a set of edited windows collides with their originals, both where the
+    edits are scattered and where they are bunched at the head, in the middle or at the tail.
     """
     random = np.random.default_rng([seed, length, n_edits])
-    originals = _odd_numbers(random, _TRIALS, 2 * length)
-    copies = np.stack([_edited(row, length, n_edits, random) for row in originals])
-    missed = 2 * length * np.arange(_TRIALS)
+    originals = _odd_numbers(random, len(_PLACEMENTS) * _TRIALS, length)
+    places = [place for place in _PLACEMENTS for _ in range(_TRIALS)]
+    copies = np.stack([_edited(row, n_edits, at, random) for row, at in zip(originals, places)])
+    missed = np.arange(len(originals))
     families = []
-    while len(missed) > (1 - recall) * _TRIALS:
+    while np.bincount(missed // _TRIALS, minlength=1).max() > (1 - recall) * _TRIALS:
         if len(families) * _WALKS_AT_ONCE >= _MAX_WALKS:
             raise ValueError(
                 f"{n_edits} edits in {length} words are too many for a recall of {recall}"
             )
         families.append(_random_hashes(length, random))
-        keys = [families[-1].keys(windows.ravel(), missed) for windows in (originals, copies)]
+        keys = [families[-1].keys(rows.ravel(), length * missed) for rows in (originals, copies)]
         missed = missed[(keys[0] != keys[1]).all(axis=0)]
     return Hashes(*[np.concatenate(parts, axis=1) for parts in zip(*families)])
 
@@ -92,20 +99,27 @@ def _odd_numbers(random: np.random.Generator, *shape: int) -> np.ndarray:
 
 
 def _random_hashes(length: int, random: np.random.Generator) -> Hashes:
-    # A walk passes a symbol in two steps on average, so this many seldom lead out of the window.
-    stratum = max(1, 3 * length // (2 * _SAMPLED_POSITIONS))
+    n_steps = _STEPS_PER_SYMBOL * length
     shape = (_SAMPLED_POSITIONS, _WALKS_AT_ONCE, _SAMPLINGS_PER_WALK)
-    # One position from each stratum of the walk, lest a hash rest on a single common word.
-    strata = stratum * np.arange(_SAMPLED_POSITIONS)[:, None, None]
-    steps = strata + random.integers(stratum, size=shape)
-    coins = _odd_numbers(random, stratum * _SAMPLED_POSITIONS, _WALKS_AT_ONCE)
+    # Positions come from different strata of the walk, lest a hash rest on a single common word,
+    # and not from all of them, lest edits in one stratum spoil every hash.
+    strata = random.random((_STRATA, *shape[1:])).argsort(axis=0)[:_SAMPLED_POSITIONS]
+    steps = (n_steps * strata + random.integers(n_steps, size=shape)) // _STRATA
+    coins = _odd_numbers(random, n_steps, _WALKS_AT_ONCE)
     return Hashes(coins, steps, _odd_numbers(random, *shape))
 
 
-def _edited(row: np.ndarray, length: int, n_edits: int, random: np.random.Generator) -> np.ndarray:
-    """The window at the start of ``row`` after random edits, followed by unrelated symbols."""
-    window, fresh = row[:length].tolist(), _odd_numbers(random, len(row) + n_edits).tolist()
-    for share, kind in zip(random.random(n_edits), random.integers(3, size=n_edits)):
-        at = int(share * len(window))
+def _edited(
+    row: np.ndarray, n_edits: int, place: float | None, random: np.random.Generator
+) -> np.ndarray:
+    """A window on ``row`` after edits at one of `_PLACEMENTS`, filled with unrelated symbols."""
+    window, fresh = row.tolist(), _odd_numbers(random, 2 * n_edits).tolist()
+    for left, kind in zip(reversed(range(n_edits)), random.integers(3, size=n_edits)):
+        if place is None:
+            at = int(random.random() * len(window))
+        else:
+            at = int(place * (len(row) - n_edits)) + left
         window[at : at + (kind != 0)] = [] if kind == 1 else [fresh.pop()]
-    return np.array((window + fresh)[: len(row)], np.uint64)
+    # A search tries every start, so also the one that is in step again after an edited head.
+    symbols = (fresh + window)[-len(row) :] if place == 0 else (window + fresh)[: len(row)]
+    return np.array(symbols, np.uint64)

@@ -1,10 +1,12 @@
 """Find benchmark items in documents, also where they have been edited.
 
-Texts are compared as sequences of words, without case or punctuation. Every item-sized window of a
-document is a possible match. Windows that share too few word pairs with the benchmark to be within
-the allowed distance of any item are skipped, which loses nothing. The rest are embedded and hashed
-(see `cgk`) to learn which items they resemble, and each such item is then aligned exactly with the
-text around the window. So every reported match is true, and recall is the only thing estimated.
+Texts are compared as sequences of words, without case or punctuation. Every item-sized stretch of a
+document is a possible match. Stretches that share too few word pairs with the benchmark to be
+within the allowed distance of any item are skipped, which loses nothing. In the rest, every window
+is embedded and hashed (see `cgk`) to learn which items it resembles. An item is indexed by
+overlapping windows from its first word to its last, so edits that spoil one leave the others. Each
+such item is then aligned exactly with the text around the window. So every reported match is true,
+and recall is the only thing estimated.
 
 The search shuffles no text: the benchmark goes to the documents, in blocks of bounded size.
 """
@@ -27,9 +29,11 @@ from tickertrail.sources.scratch import materialize
 
 _MATCH = ["item_id", "item_words", "distance", "start_word", "end_word"]
 # A longer item is looked for by its parts: one of them has no more than its share of the edits.
-_LONGEST_WINDOW = 64
-# Windows whose lengths differ by less than this factor share their hash functions.
+_LONGEST_PART = 64
+# Parts whose lengths differ by less than this factor share their hash functions.
 _LENGTH_RATIO = 1.4
+# A window is half a part, or this many words if the part can spare them; fewer collide by chance.
+_SHORT_WINDOW = 8
 _WINDOWS_AT_ONCE = 256
 
 
@@ -123,21 +127,44 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.offsets
 
 
+class _Sieve:
+    """A set of 64-bit hashes as a bitmap, which also lets through a few that are not in it."""
+
+    def __init__(self, hashes: np.ndarray, bits_each: int):
+        n_bits = max(16, (bits_each * len(hashes)).bit_length())
+        self._shift, self._bits = np.uint64(64 - n_bits), np.zeros(1 << n_bits - 3, np.uint8)
+        np.bitwise_or.at(self._bits, *self._slots(hashes))
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each of ``hashes`` may be in the set."""
+        at, masks = self._slots(hashes)
+        return self._bits[at] & masks != 0
+
+    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = (hashes >> self._shift).view(np.int64)
+        return slots >> 3, np.uint8(1) << (slots.astype(np.uint8) & 7)
+
+
 class _Table(NamedTuple):
     """The hashed windows of one class of lengths, sorted by key."""
 
     lengths: np.ndarray
+    width: int
     hashes: cgk.Hashes
+    sieve: _Sieve
     keys: np.ndarray
     windows: np.ndarray
+    # By window: its item, and the word of the item at which it starts.
+    items: np.ndarray
+    starts: np.ndarray
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of one of ``starts`` and an indexed window that share a hash."""
         keys = self.hashes.keys(words, starts).ravel()
-        first = self.keys.searchsorted(keys)
-        hits = np.flatnonzero(self.keys.take(first, mode="clip") == keys)
-        n_equal = self.keys.searchsorted(keys[hits], side="right") - first[hits]
-        windows = self.windows[arrays.ranges(first[hits], n_equal)]
+        hits = np.flatnonzero(self.sieve.passes(keys))
+        first = self.keys.searchsorted(keys[hits])
+        n_equal = self.keys.searchsorted(keys[hits], side="right") - first
+        windows = self.windows[arrays.ranges(first, n_equal)]
         pairs = np.unique(np.repeat(starts[hits % len(starts)], n_equal) << 32 | windows)
         return pairs >> 32, pairs & 0xFFFFFFFF
 
@@ -149,21 +176,16 @@ class _Index:
         self._matching = matching
         self._item_ids = [item_id for item_id, _ in items]
         self._words, self._offsets = _symbols(pa.array([text for _, text in items], pa.string()))
-        self._pair_bits = max(16, (64 * len(self._words)).bit_length())
-        has_pair = np.zeros(1 << self._pair_bits, bool)
-        has_pair[self._pair_slots(self._words)] = True
-        self._has_pair = np.packbits(has_pair, bitorder="little")
+        self._known_pairs = _Sieve(_pairs(self._words), bits_each=64)
 
         sizes = np.diff(self._offsets)
-        n_parts = np.where(sizes >= matching.min_item_words, -(-sizes // _LONGEST_WINDOW), 0)
-        self._window_item = item = np.repeat(np.arange(len(sizes)), n_parts)
-        part = arrays.ranges(np.zeros_like(n_parts), n_parts)
-        self._window_start = sizes[item] * part // n_parts[item]
-        lengths = sizes[item] * (part + 1) // n_parts[item] - self._window_start
+        n_parts = np.where(sizes >= matching.min_item_words, -(-sizes // _LONGEST_PART), 0)
+        item, part = _numbered(n_parts)
+        starts = sizes[item] * part // n_parts[item]
+        lengths = sizes[item] * (part + 1) // n_parts[item] - starts
         classes = (np.log(lengths) / np.log(_LENGTH_RATIO)).astype(int)
-        self._tables = [
-            self._table(np.flatnonzero(classes == c), lengths) for c in np.unique(classes)
-        ]
+        parts = np.stack([item, starts, lengths])
+        self._tables = [self._table(*parts[:, classes == c]) for c in np.unique(classes)]
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """The verified matches of each text."""
@@ -175,47 +197,49 @@ class _Index:
                 found[text].append(match)
         return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH])))
 
-    def _table(self, windows: np.ndarray, all_lengths: np.ndarray) -> _Table:
-        lengths, matching = np.unique(all_lengths[windows]), self._matching
-        # The hashes read as far as the shortest window. Rounding up covers the longer ones' edits.
-        shortest = int(lengths[0])
-        n_edits = math.ceil(shortest * matching.max_edit_percent / 100)
-        hashes = cgk.calibrated_hashes(shortest, n_edits, matching.target_recall, matching.seed)
-        starts = self._offsets[self._window_item[windows]] + self._window_start[windows]
-        keys = np.hstack([hashes.keys(self._words, some) for some in _portions(starts)])
-        order = np.argsort(keys, axis=None)
-        return _Table(
-            lengths, hashes, keys.ravel()[order], windows[order % len(windows)].astype(np.int32)
-        )
-
-    def _pair_slots(self, words: np.ndarray) -> np.ndarray:
-        pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
-        return (pairs >> np.uint64(64 - self._pair_bits)).view(np.int64)
-
-    def _possible_starts(self, known_pairs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The windows with enough of the benchmark's word pairs; an edit destroys at most two."""
-        n_words = len(known_pairs) - _LONGEST_WINDOW
+    def _table(self, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Table:
+        """Index parts of items by windows that overlap by half or more and leave out no word."""
+        matching, shortest = self._matching, int(lengths.min())
+        unedited = int((lengths - matching.max_edits(lengths)).min())
+        width = max(1, min(unedited, max(_SHORT_WINDOW, shortest // 2)))
+        n_edits = math.ceil(width * matching.max_edit_percent / 100)
+        hashes = cgk.calibrated_hashes(width, n_edits, matching.target_recall, matching.seed)
+
+        n_strides = -(-2 * (lengths - width) // width)
+        part, stride = _numbered(n_strides + 1)
+        starts = starts[part] + (lengths[part] - width) * stride // np.maximum(n_strides[part], 1)
+        places = self._offsets[items[part]] + starts
+        keys = np.hstack([hashes.keys(self._words, some) for some in _portions(places)]).ravel()
+        order = np.argsort(keys)
+        windows = (order % len(places)).astype(np.int32)
+        sieve, keys = _Sieve(keys, bits_each=16), keys[order]
+        return _Table(np.unique(lengths), width, hashes, sieve, keys, windows, items[part], starts)
+
+    def _possible_starts(self, known_pairs: np.ndarray, table: _Table) -> np.ndarray:
+        """The windows in stretches with enough known word pairs; an edit destroys at most two."""
+        n_words = len(known_pairs) - _LONGEST_PART
         possible = np.zeros(n_words, bool)
-        for length in lengths.tolist():
+        for length in table.lengths.tolist():
             inside = known_pairs[length - 1 :][:n_words] - known_pairs[:n_words]
             possible |= inside >= max(0, length - 1 - 2 * self._matching.max_edits(length))
-        return np.flatnonzero(possible)
+        stretches, longest = np.flatnonzero(possible), table.lengths[-1]
+        n_windows = longest + self._matching.max_edits(longest) - table.width + 1
+        return arrays.ranges(stretches, np.minimum(np.diff(stretches, append=n_words), n_windows))
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, set[int]]:
         """By text and item whose windows collide: the words at which the item would then start."""
-        slots = self._pair_slots(words)
-        is_known = np.zeros(len(words) + _LONGEST_WINDOW, np.uint8)
-        is_known[1 : len(words)] = self._has_pair[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
+        is_known = np.zeros(len(words) + _LONGEST_PART, np.uint8)
+        is_known[1 : len(words)] = self._known_pairs.passes(_pairs(words))
         # The running count wraps around, but differences over a window are small and stay right.
         known_pairs = np.cumsum(is_known, dtype=np.uint8)
 
         candidates = {}
         for table in self._tables:
-            for starts in _portions(self._possible_starts(known_pairs, table.lengths)):
+            for starts in _portions(self._possible_starts(known_pairs, table)):
                 at, windows = table.collisions(words, starts)
                 texts = offsets.searchsorted(at, side="right") - 1
-                begins = at - offsets[texts] - self._window_start[windows]
-                for text, item, begin in zip(texts, self._window_item[windows], begins.tolist()):
+                begins = at - offsets[texts] - table.starts[windows]
+                for text, item, begin in zip(texts, table.items[windows], begins.tolist()):
                     candidates.setdefault((text, item), set()).add(begin)
         return candidates
 
@@ -223,19 +247,31 @@ class _Index:
         """The best exact alignment of an item near any of ``starts``, if it is close enough."""
         pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
         max_edits = self._matching.max_edits(len(pattern))
-        slack = 2 * max_edits + _LONGEST_WINDOW // 4
+        slack = 2 * max_edits + _LONGEST_PART // 4
         regions = []
         for start in starts:
             if not regions or start - slack > regions[-1][1]:
                 regions.append([max(0, start - slack), 0])
             regions[-1][1] = start + len(pattern) + slack
-        alignments = []
+        best = (max_edits + 1, 0, 0)
         for low, high in regions:
-            distance, start, end = cgk.best_match(pattern, words[low:high].tolist())
-            alignments.append((distance, low + start, low + end))
-        best = min(alignments)
+            region = words[low:high].tolist()
+            present = set(region)
+            # Each absent word costs an edit, which rules out most chance collisions cheaply.
+            if sum(word not in present for word in pattern) <= max_edits:
+                distance, start, end = cgk.best_match(pattern, region)
+                best = min(best, (distance, low + start, low + end))
         return (self._item_ids[item], len(pattern), *best) if best[0] <= max_edits else None
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For owners of so many things each: every thing's owner, and its number there."""
+    return np.repeat(np.arange(len(counts)), counts), arrays.ranges(np.zeros_like(counts), counts)
+
+
 def _portions(starts: np.ndarray) -> list[np.ndarray]:
     return [starts[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(starts), _WINDOWS_AT_ONCE)]
