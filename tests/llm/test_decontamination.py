@@ -57,6 +57,36 @@ def test_case_punctuation_and_edits_by_hand(spark):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 5
 
 
+def test_short_items_match_verbatim_and_the_shortest_are_counted(spark):
+    # Made up: short quiz items, and texts that quote them or nearly do.
+    items = ["Who first mapped the Elmsford caves?", "Hydroxyelmsfordine", "Yes", "It is so"]
+    texts = [
+        "Quiz: WHO first mapped the Elmsford caves",
+        "who first explored the Elmsford caves",
+        "take hydroxyelmsfordine daily",
+        "yes it is so",
+    ]
+    with pytest.warns(UserWarning, match="not searched for: 2 "):
+        found = find_benchmark_passages(documents(spark, texts), benchmark(spark, enumerate(items)))
+    rows = by_id(found)
+    assert [rows[n].matches for n in range(4)] == [[(0, 6, 0, 1, 7)], [], [(1, 1, 0, 1, 2)], []]
+
+
+def test_items_in_scripts_without_spaces_are_compared_by_character(spark):
+    # Made up: a Chinese and a Japanese quiz question, quoted, edited and merely alluded to.
+    items = ["哪一条河流今天流过榆树镇的老城区？", "エルムス町の旧市街を流れる川はどれですか"]
+    texts = [
+        "请问哪一条河流今天流过榆树镇的老城区呢",
+        "哪一条河流如今流过榆树镇的老城区",
+        "問題、エルムス町の旧市街を流れる川はどれですか。答え",
+        "榆树镇的老城区没有河流",
+    ]
+    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, enumerate(items)))
+    rows = by_id(found)
+    expected = [[(0, 16, 0, 2, 18)], [(0, 16, 2, 0, 16)], [(1, 20, 0, 2, 22)], []]
+    assert [rows[number].matches for number in range(4)] == expected
+
+
 def test_an_item_split_over_two_documents_is_in_neither(spark):
     words = prose(0, 30)
     docs = documents(spark, [" ".join(words[:15]), " ".join(words[15:])]).coalesce(1)

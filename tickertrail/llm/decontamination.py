@@ -8,10 +8,14 @@ overlapping windows from its first word to its last, so edits that spoil one lea
 such item is then aligned exactly with the text around the window. So every reported match is true,
 and recall is the only thing estimated.
 
+In a script that is written without spaces, each character stands for a word. An item of too few
+words to allow edits is looked for verbatim.
+
 The search shuffles no text: the benchmark goes to the documents, in blocks of bounded size.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays, cgk, frames
 from tickertrail.llm.frames import ROW_KEY
-from tickertrail.llm.words import plain_words
+from tickertrail.llm.words import Words, plain_words
 from tickertrail.sources.scratch import materialize
 
 _MATCH = ["item_id", "item_words", "distance", "start_word", "end_word"]
@@ -35,6 +39,11 @@ _LENGTH_RATIO = 1.4
 # A window is half a part, or this many words if the part can spare them; fewer collide by chance.
 _SHORT_WINDOW = 8
 _WINDOWS_AT_ONCE = 256
+# A character of a script without spaces. The numbered ones are marks that both kana scripts share.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
+    r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}\p{Javanese}\p{Balinese}]"
+)
 
 
 class Matching(NamedTuple):
@@ -42,13 +51,15 @@ class Matching(NamedTuple):
 
     # Word insertions, deletions and substitutions allowed, in percent of the item's words.
     max_edit_percent: int = 20
-    # Shorter items are ignored, since they also occur by chance.
+    # Shorter items match only verbatim, since their variants also occur by chance.
     min_item_words: int = 8
     # The share of the matches at the full distance to find. Nearer ones are found more surely.
     target_recall: float = 0.99
     seed: int = 0
     # The most benchmark text that is indexed at once. A larger benchmark takes a pass per block.
     block_chars: int = 4 << 20
+    # An item under `min_item_words` needs this many letters and digits to be searched for at all.
+    min_item_chars: int = 16
 
     def max_edits(self, n_words):
         """The greatest distance at which an item of ``n_words`` words still matches."""
@@ -61,10 +72,12 @@ def find_benchmark_passages(
     """``docs`` with ``matches``: the best place of each item (``item_id``, ``text``) in the text.
 
     A match has ``item_id``, ``item_words``, its edit ``distance``, and ``start_word`` and
-    ``end_word`` (from 0, end exclusive). Of equally good places the first is given.
+    ``end_word`` (from 0, end exclusive). Of equally good places the first is given. For an item in
+    a script without spaces, each character of such scripts counts as a word, in the text too.
+    A warning tells how many items are too short to be searched for (see `Matching`).
 
     Null and empty texts match nothing, and neither do items with a null id or text; a document's id
-    may be null. Texts and items of any length are searched whole. Repeated rows agree, a repeated
+    may be null. Texts and items, however long, are searched whole. Repeated rows agree, a repeated
     item is listed once, a column named ``matches`` is replaced, and either table may be empty.
     """
     found = _with_matches(docs, benchmark, matching)
@@ -93,12 +106,20 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     if matching.min_item_words < 2 or not 0 < matching.target_recall < 1:
         raise ValueError("items need two words or more, and the recall must lie between 0 and 1")
     returns = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _MATCH)}>>"
-    rows, earlier = None, []
+    rows, earlier, n_unsearched = None, [], 0
     for items in _blocks(benchmark, matching.block_chars):
         if rows is not None:
             earlier.append(materialize(rows.select(*ROW_KEY, F.explode("matches").alias("match"))))
-        search = frames.text_function(_Index(items, matching).search, returns)
+        index = _Index(items, matching)
+        n_unsearched += index.n_unsearched
+        search = frames.text_function(index.search, returns)
         rows = frames.packed(docs, *_key(), search(frames.text_of()).alias("matches"))
+    if n_unsearched:
+        warnings.warn(
+            f"benchmark items not searched for: {n_unsearched} (under {matching.min_item_words}"
+            f" words and under {matching.min_item_chars} letters and digits)",
+            stacklevel=3,
+        )
     if not earlier:
         return rows
     by_document = reduce(DataFrame.unionByName, earlier).groupBy(*ROW_KEY)
@@ -119,12 +140,30 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
     yield block
 
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' words, without case or punctuation, and their offsets."""
+def _symbols(texts: pa.Array, by_character: bool) -> Words:
+    """The texts' words without case or punctuation, if wanted with `_UNSPACED` ones spelled out."""
+    if by_character:
+        texts = pc.replace_substring_regex(texts, _UNSPACED + r"|[^\pL\pM\pN\x00-\x7F]", r" \0 ")
     words = plain_words(texts)
     bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
-    words = words._replace(vocabulary=bare).without_empty()
-    return words.hashes(), words.offsets
+    return words._replace(vocabulary=bare).without_empty()
+
+
+def _n_chars(words: Words) -> np.ndarray:
+    return words.totals(pc.utf8_length(words.vocabulary))
+
+
+class _Verbatim(NamedTuple):
+    """One hash function, under which only equal windows of ``width`` words collide."""
+
+    width: int
+
+    def keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A single row with the value for the window at each of ``starts``."""
+        keys = np.zeros(len(starts), np.uint64)
+        for step in range(self.width):
+            keys = arrays.scrambled(keys) + symbols.take(starts + step, mode="clip")
+        return keys[None]
 
 
 class _Sieve:
@@ -148,9 +187,10 @@ class _Sieve:
 class _Table(NamedTuple):
     """The hashed windows of one class of lengths, sorted by key."""
 
-    lengths: np.ndarray
+    # By the length of a part: the edits allowed in it.
+    max_edits: dict[int, int]
     width: int
-    hashes: cgk.Hashes
+    hashes: cgk.Hashes | _Verbatim
     sieve: _Sieve
     keys: np.ndarray
     windows: np.ndarray
@@ -173,9 +213,38 @@ class _Index:
     """One block of the benchmark, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], matching: Matching):
+        item_ids = np.array([item_id for item_id, _ in items], np.int64)
+        texts = pa.array([text for _, text in items], pa.string())
+        words = _symbols(texts, by_character=False)
+        n_unspaced = words.totals(pc.count_substring_regex(words.vocabulary, _UNSPACED))
+        is_short = words.counts() < matching.min_item_words
+        by_character = n_unspaced > np.where(is_short, 0, _n_chars(words) // 2)
+        self._finders = [
+            _Finder(item_ids[chosen], texts.filter(chosen), way, matching)
+            for way in (False, True)
+            if (chosen := by_character == way).any()
+        ]
+        self.n_unsearched = sum(finder.n_unsearched for finder in self._finders)
+
+    def search(self, texts: pa.Array) -> pa.ListArray:
+        """The verified matches of each text."""
+        found = [[] for _ in range(len(texts))]
+        for finder in self._finders:
+            for text, match in finder.matches(texts):
+                found[text].append(match)
+        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH])))
+
+
+class _Finder:
+    """The items of a block for which texts are cut into words in the same way."""
+
+    def __init__(
+        self, item_ids: np.ndarray, texts: pa.Array, by_character: bool, matching: Matching
+    ):
+        self._item_ids, self._by_character = item_ids.tolist(), by_character
         self._matching = matching
-        self._item_ids = [item_id for item_id, _ in items]
-        self._words, self._offsets = _symbols(pa.array([text for _, text in items], pa.string()))
+        words = _symbols(texts, by_character)
+        self._words, self._offsets = words.hashes(), words.offsets
         self._known_pairs = _Sieve(_pairs(self._words), bits_each=64)
 
         sizes = np.diff(self._offsets)
@@ -187,23 +256,35 @@ class _Index:
         parts = np.stack([item, starts, lengths])
         self._tables = [self._table(*parts[:, classes == c]) for c in np.unique(classes)]
 
-    def search(self, texts: pa.Array) -> pa.ListArray:
-        """The verified matches of each text."""
-        words, offsets = _symbols(texts)
-        found = [[] for _ in range(len(texts))]
+        is_short = sizes < matching.min_item_words
+        is_verbatim = is_short & (_n_chars(words) >= max(1, matching.min_item_chars))
+        for size in np.unique(sizes[is_verbatim]):
+            item = np.flatnonzero(is_verbatim & (sizes == size))
+            self._tables.append(self._table(item, np.zeros_like(item), sizes[item], verbatim=True))
+        self.n_unsearched = int((is_short & ~is_verbatim).sum())
+
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
+        """Each verified match, after the number of its text."""
+        symbols = _symbols(texts, self._by_character)
+        words, offsets = symbols.hashes(), symbols.offsets
         for (text, item), starts in sorted(self._candidates(words, offsets).items()):
             match = self._verify(item, words[offsets[text] : offsets[text + 1]], sorted(starts))
             if match:
-                found[text].append(match)
-        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH])))
+                yield text, match
 
-    def _table(self, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Table:
+    def _table(
+        self, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, verbatim: bool = False
+    ) -> _Table:
         """Index parts of items by windows that overlap by half or more and leave out no word."""
         matching, shortest = self._matching, int(lengths.min())
-        unedited = int((lengths - matching.max_edits(lengths)).min())
-        width = max(1, min(unedited, max(_SHORT_WINDOW, shortest // 2)))
-        n_edits = math.ceil(width * matching.max_edit_percent / 100)
-        hashes = cgk.calibrated_hashes(width, n_edits, matching.target_recall, matching.seed)
+        if verbatim:
+            max_edits, width, hashes = {shortest: 0}, shortest, _Verbatim(shortest)
+        else:
+            max_edits = {n: matching.max_edits(n) for n in np.unique(lengths).tolist()}
+            unedited = min(length - n_edits for length, n_edits in max_edits.items())
+            width = max(1, min(unedited, max(_SHORT_WINDOW, shortest // 2)))
+            n_edits = math.ceil(width * matching.max_edit_percent / 100)
+            hashes = cgk.calibrated_hashes(width, n_edits, matching.target_recall, matching.seed)
 
         n_strides = -(-2 * (lengths - width) // width)
         part, stride = _numbered(n_strides + 1)
@@ -213,17 +294,17 @@ class _Index:
         order = np.argsort(keys)
         windows = (order % len(places)).astype(np.int32)
         sieve, keys = _Sieve(keys, bits_each=16), keys[order]
-        return _Table(np.unique(lengths), width, hashes, sieve, keys, windows, items[part], starts)
+        return _Table(max_edits, width, hashes, sieve, keys, windows, items[part], starts)
 
     def _possible_starts(self, known_pairs: np.ndarray, table: _Table) -> np.ndarray:
         """The windows in stretches with enough known word pairs; an edit destroys at most two."""
         n_words = len(known_pairs) - _LONGEST_PART
         possible = np.zeros(n_words, bool)
-        for length in table.lengths.tolist():
+        for length, max_edits in table.max_edits.items():
             inside = known_pairs[length - 1 :][:n_words] - known_pairs[:n_words]
-            possible |= inside >= max(0, length - 1 - 2 * self._matching.max_edits(length))
-        stretches, longest = np.flatnonzero(possible), table.lengths[-1]
-        n_windows = longest + self._matching.max_edits(longest) - table.width + 1
+            possible |= inside >= max(0, length - 1 - 2 * max_edits)
+        stretches, longest = np.flatnonzero(possible), max(table.max_edits)
+        n_windows = longest + table.max_edits[longest] - table.width + 1
         return arrays.ranges(stretches, np.minimum(np.diff(stretches, append=n_words), n_windows))
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, set[int]]:
@@ -246,7 +327,8 @@ class _Index:
     def _verify(self, item: int, words: np.ndarray, starts: list[int]) -> tuple | None:
         """The best exact alignment of an item near any of ``starts``, if it is close enough."""
         pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-        max_edits = self._matching.max_edits(len(pattern))
+        is_short = len(pattern) < self._matching.min_item_words
+        max_edits = 0 if is_short else self._matching.max_edits(len(pattern))
         slack = 2 * max_edits + _LONGEST_PART // 4
         regions = []
         for start in starts:
