@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertrail.llm.decontamination import drop_contaminated
+from tickertrail.llm.decontamination import drop_contaminated, with_long_lines
 from tickertrail.llm.frames import packed, unpacked
 from tickertrail.llm.jaccard_join import drop_near_duplicates
 from tickertrail.llm.line_templates import remove_template_lines
@@ -49,8 +49,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item or a long line of one, verbatim or edited."""
+    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

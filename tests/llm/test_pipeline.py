@@ -57,6 +57,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted, tmp_p
     assert docs.where("doc_id = 1").collect() == [cleaned] * 2
 
 
+@pytest.mark.parametrize("line_words", [(24, 25, 10), (5, 25, 5)])
+def test_a_quote_that_lost_its_inner_lines_is_still_dropped(spark, tmp_path, line_words):
+    item = "\n".join(sentence(f"line {n}", n_words) for n, n_words in enumerate(line_words))
+    items = table(spark, "item_id BIGINT, text STRING", [(0, item), (1, None)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{BODIES[n]} {item} {sentence(f'after {n}', 80)}" for n in range(6)] + [BODIES[6]]
+    docs = table(spark, DOCUMENTS, [(n, text, None, "a", 0) for n, text in enumerate(texts)])
+
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, str(tmp_path))
+    assert sum(item in row.text for row in stripped.collect()) == 1
+    kept = corpus_pipeline.decontaminate(spark, stripped, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [6]
+
+
 def test_the_whole_run_repeats_the_source_that_is_short_of_its_weight(spark, planted):
     mix = corpus_pipeline.run(spark, planted).where("source IS NULL").select("doc_id", "copy")
     expected = [(doc_id, copy) for doc_id in (1, 1, 3, 5, 7) for copy in range(3)]

@@ -17,7 +17,7 @@ The search shuffles no text: the benchmark goes to the documents, in blocks of b
 import math
 import warnings
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -91,6 +91,32 @@ def drop_contaminated(
     return frames.unpacked(_with_matches(docs, benchmark, matching).where(F.size("matches") == 0))
 
 
+def with_long_lines(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``item_id`` and ``text`` of each item, and of each long line of an item with several lines.
+
+    Removing recurring lines can leave too little of a quote to match the whole item. Searching for
+    these rows finds what is left: a line of `Matching.min_item_words` words or more, or the first
+    and the last line, which adjoin once the inner ones are gone, if together they have that many.
+    """
+    lines = frames.text_function(partial(_long_lines, matching=matching), "ARRAY<STRING>")
+    text = frames.text_of()
+    items = benchmark.select("item_id", F.array_prepend(lines(text), text).alias("texts"))
+    return items.select("item_id", F.explode(F.array_distinct("texts")).alias("text"))
+
+
+def _long_lines(texts: pa.Array, matching: Matching) -> pa.ListArray:
+    by_text = []
+    for text in texts.to_pylist():
+        lines = [line for line in text.split("\n") if line.strip()]
+        by_text.append([*lines, f"{lines[0]}\n{lines[-1]}"] if len(lines) > 1 else [])
+    lists = pa.array(by_text, pa.list_(pa.string()))
+    lines = lists.flatten()
+    spelled, spaced = (_symbols(lines, way).counts() for way in (True, False))
+    is_long = np.where(_is_unspaced(lines, matching), spelled, spaced) >= matching.min_item_words
+    offsets = arrays.offsets_of(is_long)[lists.offsets.to_numpy()]
+    return arrays.as_lists(offsets, lines.filter(is_long))
+
+
 def _key() -> list[Column]:
     """Matches depend on the text alone. The id only spreads copies, so 0 can stand for null."""
     doc_id, text_key = frames.row_key()
@@ -153,6 +179,13 @@ def _n_chars(words: Words) -> np.ndarray:
     return words.totals(pc.utf8_length(words.vocabulary))
 
 
+def _is_unspaced(items: pa.Array, matching: Matching) -> np.ndarray:
+    """Whether each item is mostly `_UNSPACED`, or partly and would else have too few words."""
+    words = _symbols(items, by_character=False)
+    n_unspaced = words.totals(pc.count_substring_regex(words.vocabulary, _UNSPACED))
+    return n_unspaced > np.where(words.counts() < matching.min_item_words, 0, _n_chars(words) // 2)
+
+
 class _Verbatim(NamedTuple):
     """One hash function, under which only equal windows of ``width`` words collide."""
 
@@ -215,10 +248,7 @@ class _Index:
     def __init__(self, items: list[tuple[int, str]], matching: Matching):
         item_ids = np.array([item_id for item_id, _ in items], np.int64)
         texts = pa.array([text for _, text in items], pa.string())
-        words = _symbols(texts, by_character=False)
-        n_unspaced = words.totals(pc.count_substring_regex(words.vocabulary, _UNSPACED))
-        is_short = words.counts() < matching.min_item_words
-        by_character = n_unspaced > np.where(is_short, 0, _n_chars(words) // 2)
+        by_character = _is_unspaced(texts, matching)
         self._finders = [
             _Finder(item_ids[chosen], texts.filter(chosen), way, matching)
             for way in (False, True)
