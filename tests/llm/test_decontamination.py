@@ -1,12 +1,14 @@
 """Benchmark search: exact alignment, measured recall, and clean documents left alone."""
 
+import os
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, edited, prose, sentence, stored_texts
 from tests.support import table
-from tickertrail.llm import cgk
+from tickertrail.llm import cgk, decontamination
 from tickertrail.llm.decontamination import Matching, drop_contaminated, find_benchmark_passages
 from tickertrail.llm.queries import benchmark_contamination
 
@@ -136,6 +138,21 @@ def test_edits_bunched_in_one_place_do_not_hide_a_copy(spark, place):
         assert found == [(number, len(items[number]) // 5)]
 
 
+def test_items_are_indexed_in_tasks(spark, monkeypatch):
+    own_process, symbols = os.getpid(), decontamination._symbols
+
+    def symbols_in_tasks_only(*args, **options):
+        if os.getpid() == own_process:
+            raise RuntimeError("items were read outside a task")
+        return symbols(*args, **options)
+
+    monkeypatch.setattr(decontamination, "_symbols", symbols_in_tasks_only)
+    items = [sentence(f"item {number}", 40) for number in range(150)]
+    docs, stored = documents(spark, items), benchmark(spark, enumerate(items))
+    rows = by_id(find_benchmark_passages(docs, stored, Matching(block_chars=40_000)))
+    assert [rows[n].matches for n in range(150)] == [[(n, 40, 0, 0, 40)] for n in range(150)]
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     items = stored_texts(medium_data, "benchmark").values()
     rows = by_id(benchmark_contamination(spark, medium_data))

@@ -11,25 +11,27 @@ and recall is the only thing estimated.
 In a script that is written without spaces, each character stands for a word. An item of too few
 words to allow edits is looked for verbatim.
 
-The search shuffles no text: the benchmark goes to the documents, in blocks of bounded size.
+The search shuffles no document: tasks index the benchmark in blocks of bounded size, and each
+finished block goes to the documents.
 """
 
 import math
 import warnings
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays, cgk, frames
 from tickertrail.llm.frames import ROW_KEY
 from tickertrail.llm.words import Words, plain_words
-from tickertrail.sources.scratch import materialize
+from tickertrail.sources.scratch import materialize, release
 
 _MATCH = ["item_id", "item_words", "distance", "start_word", "end_word"]
 # A longer item is looked for by its parts: one of them has no more than its share of the edits.
@@ -39,6 +41,10 @@ _LENGTH_RATIO = 1.4
 # A window is half a part, or this many words if the part can spare them; fewer collide by chance.
 _SHORT_WINDOW = 8
 _WINDOWS_AT_ONCE = 256
+# Items are dealt by hash. Aiming below a full block seldom leaves a rest, which would cost a pass.
+_BLOCK_FILL = 0.9
+# An index is stored in pieces, since Parquet copes badly with very long values.
+_PIECE_BYTES = 256 << 10
 # A character of a script without spaces. The numbered ones are marks that both kana scripts share.
 _UNSPACED = (
     r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
@@ -56,7 +62,8 @@ class Matching(NamedTuple):
     # The share of the matches at the full distance to find. Nearer ones are found more surely.
     target_recall: float = 0.99
     seed: int = 0
-    # The most benchmark text that is indexed at once. A larger benchmark takes a pass per block.
+    # The most benchmark text that is indexed at once, a character counting as its UTF-8 bytes. A
+    # larger benchmark takes a pass per block.
     block_chars: int = 4 << 20
     # An item under `min_item_words` needs this many letters and digits to be searched for at all.
     min_item_chars: int = 16
@@ -133,12 +140,11 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         raise ValueError("items need two words or more, and the recall must lie between 0 and 1")
     returns = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _MATCH)}>>"
     rows, earlier, n_unsearched = None, [], 0
-    for items in _blocks(benchmark, matching.block_chars):
+    for index, n_too_short in _indexes(benchmark, matching):
         if rows is not None:
             earlier.append(materialize(rows.select(*ROW_KEY, F.explode("matches").alias("match"))))
-        index = _Index(items, matching)
-        n_unsearched += index.n_unsearched
-        search = frames.text_function(index.search, returns)
+        n_unsearched += n_too_short
+        search = frames.text_function(partial(_Index.search, index), returns)
         rows = frames.packed(docs, *_key(), search(frames.text_of()).alias("matches"))
     if n_unsearched:
         warnings.warn(
@@ -153,16 +159,67 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return rows.withColumn("matches", F.concat("matches", F.coalesce("earlier", F.array())))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in lists of at most ``block_chars`` characters or one item; at least one list."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), frames.text_of()).dropna()
+class _Pickled:
+    """A pickled object, which is passed on unopened and arrives in a task as the object itself."""
+
+    def __init__(self, data: bytes):
+        self._data = data
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._data,)
+
+
+def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[_Pickled, int]]:
+    """Each block's `_Index` and its number of unsearched items; at least one block.
+
+    Tasks build the indexes and store them in the shared folder. They are fetched one at a time.
+    """
+    item_id, text = F.col("item_id").cast("bigint"), frames.text_of().alias("text")
+    items = benchmark.select(item_id, text).dropna()
+    [size] = items.select(F.sum(F.octet_length("text") + 1)).first()
+    if not size:
+        yield _Pickled(cloudpickle.dumps(_Index([], matching))), 0
+        return
+    n_lots = math.ceil(size / (_BLOCK_FILL * matching.block_chars))
+    lot = F.pmod(F.xxhash64("item_id", "text"), n_lots if size > matching.block_chars else 1)
+    pieces = frames.map_groups(
+        items.distinct().withColumn("lot", lot),
+        "lot",
+        partial(_index_pieces, matching=matching),
+        "lot BIGINT, block BIGINT, n_unsearched BIGINT, at BIGINT, data BINARY",
+    )
+    stored = materialize(pieces)
+    try:
+        blocks = stored.where("at = 0").select("lot", "block", "n_unsearched").collect()
+        for lot_no, block_no, n_unsearched in sorted(blocks):
+            block = stored.where(f"lot = {lot_no} AND block = {block_no}").select("at", "data")
+            yield _Pickled(b"".join(data for _, data in sorted(block.collect()))), n_unsearched
+    finally:
+        release(stored)
+
+
+def _index_pieces(lots: Iterator[pa.Table], matching: Matching) -> Iterator[pa.RecordBatch]:
+    for lot in lots:
+        lot_no = lot["lot"][:1].to_pylist()
+        items = sorted(zip(lot["item_id"].to_pylist(), lot["text"].to_pylist()))
+        for block_no, block in enumerate(_blocks(items, matching.block_chars)):
+            index = _Index(block, matching)
+            data = cloudpickle.dumps(index)
+            head = {"lot": lot_no, "block": [block_no], "n_unsearched": [index.n_unsearched]}
+            for at in range(0, len(data), _PIECE_BYTES):
+                yield pa.record_batch(head | {"at": [at], "data": [data[at : at + _PIECE_BYTES]]})
+
+
+def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in lists of at most ``block_chars`` bytes or one item."""
     block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
+    for item_id, text in items:
+        n_bytes = len(text.encode())
+        if block and size + n_bytes > block_chars:
             yield block
             block, size = [], 0
         block.append((item_id, text))
-        size += len(text) + 1
+        size += n_bytes + 1
     yield block
 
 
