@@ -1,8 +1,9 @@
 """Build small inputs, and compare results. Every row made here is invented for the tests."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertrail import schemas
-from tickertrail.sources.tables import Table
+from tickertrail.sources import files
 
 
 def at(text: str) -> datetime:
@@ -124,17 +125,39 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert all(_agree(a, b, tolerance) for a, b in pairs), f"{got} instead of {wanted}"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The plan that Spark ends up with when it runs ``result``."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def unreadable(paths):
+    """Fill the files with zeros while the block runs, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 @contextmanager
 def stopped_after_writes(n_writes: int):
     """Have the job in the block fail, as if killed, right after its ``n_writes``-th table write."""
-    write, done = Table._write, []
+    write, done = files.keep_as, []
 
     def write_then_stop(*arguments):
         done.append(write(*arguments))
         if len(done) == n_writes:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(Table, "_write", write_then_stop):
+    with mock.patch.object(files, "keep_as", write_then_stop):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 

@@ -1,20 +1,19 @@
-"""A batch of one late row reads a small share of what is stored, and loops leave little behind."""
+"""A batch reads a small share of the stored history, and loops leave little behind."""
 
-from datetime import timedelta
+from contextlib import nullcontext
+from datetime import date, timedelta
 from unittest import mock
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, candle, land, post
+from tests.support import assert_same_rows, at, candle, land, post, unreadable
 from tickertrail.dataset import Dataset
 from tickertrail.jobs.incremental import IncrementalResults
 from tickertrail.operators.components import connected_components
 from tickertrail.operators.pagerank import pagerank
 from tickertrail.plans.posts import typed_posts
 from tickertrail.sources import scratch
-from tickertrail.sources.tables import Table
 from tickertrail.streaming import posts, prices
 
 START = at("2021-01-04 12:00")
@@ -22,7 +21,16 @@ N_TICKERS, N_DAYS = 200, 30
 
 
 def update_results(new_posts, new_candles, output_dir):
-    IncrementalResults(new_posts.sparkSession, output_dir).update(new_posts, new_candles)
+    results = IncrementalResults(new_posts.sparkSession, output_dir)
+    return results.update(new_posts, new_candles).drop("previous_close_delta", "action")
+
+
+def day_of(path) -> int | None:
+    """The day, from 0, of the partition that holds a stored file."""
+    name, _, value = path.parent.name.partition("=")
+    if name == "utc_day":
+        return (date.fromisoformat(value) - START.date()).days
+    return int(value) if name == "id_range" else None
 
 
 @pytest.mark.parametrize(
@@ -37,35 +45,33 @@ def update_results(new_posts, new_candles, output_dir):
         (update_results, ["posts", "candles"]),
     ],
 )
-def test_one_late_row_reads_a_small_share(spark, tmp_path, job, inputs):
+def test_a_late_row_or_a_new_day_reads_a_small_share(spark, tmp_path, job, inputs):
     def deliver(cells):
-        stamped = [(f"T{n}", START + timedelta(days=day)) for n, day in cells]
-        land(tmp_path, "candles", [candle(ticker, when, 1.0) for ticker, when in stamped])
-        rows = [post(int(when.timestamp()), when, [t], t, fetched_at=when) for t, when in stamped]
+        stamped = [(f"T{n}", START + timedelta(days=day), day) for n, day in cells]
+        land(tmp_path, "candles", [candle(t, when, 1.0 + day) for t, when, day in stamped])
+        rows = [post(int(day * 2**51), when, [t], t, fetched_at=when) for t, when, day in stamped]
         land(tmp_path, "posts", rows)
 
-    def run():
+    def run(output="output"):
         data = Dataset(spark, str(tmp_path))
         opened = {"posts": typed_posts(data.stream("posts")), "candles": data.stream("candles")}
-        job(*[opened.get(name, data.picks) for name in inputs], f"{tmp_path}/output")
+        return job(*[opened.get(name, data.picks) for name in inputs], f"{tmp_path}/{output}")
+
+    def run_reading_only(days):
+        stored = list(tmp_path.glob("output/*/*=*/**/*.parquet"))
+        # What is not partitioned by time is a summary: a row or two per ticker, and no history.
+        summaries = {path.parent for path in stored if day_of(path) is None}
+        assert all(spark.read.parquet(str(folder)).count() <= N_TICKERS for folder in summaries)
+        history = [path for path in stored if day_of(path) not in (None, *days)]
+        with unreadable(history) if history else nullcontext():
+            return run()
 
     deliver([(n, day) for n in range(N_TICKERS) for day in range(N_DAYS)])
     run()
-    stored = list(tmp_path.glob("output/*/0*/**/*.parquet"))
-
     deliver([(7, 0.01)])
-    write, read = Table._write, set()
-
-    def note_inputs(table, rows, *versions):
-        read.update(rows.inputFiles())
-        write(table, rows, *versions)
-
-    # Without caching, a write's plan shows every file that it draws on.
-    with mock.patch.object(type(spark.range(0)), "persist", lambda rows: rows):
-        with mock.patch.object(Table, "_write", note_inputs):
-            run()
-    sizes = {f"file://{path}": pq.read_metadata(path).num_rows for path in stored}
-    assert 0 < sum(sizes.get(path, 0) for path in read) < 0.1 * sum(sizes.values())
+    run_reading_only([0, N_DAYS - 1] if job is posts.track_campaigns else [-1, 0])
+    deliver([(n, N_DAYS) for n in range(N_TICKERS)])
+    assert_same_rows(run_reading_only([N_DAYS - 1, N_DAYS]), run("in_one_batch"))
 
 
 @pytest.mark.parametrize(

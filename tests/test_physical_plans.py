@@ -1,13 +1,12 @@
 """What Spark actually runs: narrow scans, each done once, and hot keys that get split."""
 
-import contextlib
-import io
 import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import executed_plan
 from tickertrail.operators.asof import join_next_day, join_remaining_days
 from tickertrail.operators.joins import salted_join
 from tickertrail.queries import all_queries
@@ -21,13 +20,6 @@ TINY_CLUSTER = {
 }
 
 
-def executed_plan(result) -> str:
-    result.toArrow()
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize(
     "name, n_scans",
     [

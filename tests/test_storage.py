@@ -1,22 +1,24 @@
 """Tables, the CSV report, landed files and the database give back what was put in, or nothing."""
 
 import csv
+import re
 import shutil
 from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, frame, rows_of, table
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, table, unreadable
 from tickertrail import schemas
 from tickertrail.jobs.loads import export_results
-from tickertrail.sources import catalog, files, report, scratch, tables
+from tickertrail.sources import catalog, files, report, scratch
 from tickertrail.sources.database import Database
 from tickertrail.sources.post_files import land_posts, read_landed_posts
-from tickertrail.sources.tables import Table
+from tickertrail.sources.tables import Log, Partitioning, Table
 
 PAIRS = "name STRING, value DOUBLE"
 
@@ -27,9 +29,14 @@ def failing(spark):
     return spark.range(4, numPartitions=4).select(F.lit("x").alias("name"), value.alias("value"))
 
 
-@pytest.fixture
-def keyed(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), PAIRS, ["name"])
+def by_initial() -> Partitioning:
+    return Partitioning("initial", "STRING", F.left("name", F.lit(1)))
+
+
+@pytest.fixture(params=["whole", "partitioned"])
+def keyed(spark, tmp_path, request):
+    partitioning = by_initial() if request.param == "partitioned" else None
+    return Table(spark, str(tmp_path / "table"), PAIRS, ["name"], partitioning)
 
 
 def test_an_unwritten_table_is_empty_and_typed(keyed):
@@ -58,7 +65,7 @@ def test_a_failed_write_leaves_the_old_table(spark, keyed):
 
 
 def test_a_replayed_batch_takes_effect_once_and_an_older_one_is_refused(spark, tmp_path):
-    log = Table(spark, str(tmp_path), PAIRS)
+    log = Log(spark, str(tmp_path), PAIRS)
     for batch_no in (0, 1, 1):
         stored = log.append(table(spark, PAIRS, [("a", float(batch_no))]), batch_no)
         assert rows_of(stored) == [("a", float(batch_no))]
@@ -67,56 +74,51 @@ def test_a_replayed_batch_takes_effect_once_and_an_older_one_is_refused(spark, t
         log.append(stored, 0)
 
 
-def test_many_upserts_are_merged(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+def test_only_the_newest_copy_of_a_partition_is_read(spark, keyed):
     for batch_no in range(7):
         keyed.upsert(table(spark, PAIRS, [("abc"[batch_no % 3], float(batch_no))]), batch_no)
-    assert rows_of(keyed.read()) == [("a", 6.0), ("b", 4.0), ("c", 5.0)]
     assert rows_of(keyed.read(3)) == [("a", 3.0), ("b", 1.0), ("c", 2.0)]
-    in_use = {Path(name).parent.name for name in keyed.read().inputFiles()}
-    superseded = {Path(name).name for name in keyed.superseded_folders()}
-    assert len(in_use) <= 3 and superseded and not superseded & in_use
+    older = [path for name in keyed.superseded_folders() for path in Path(name).rglob("*.parquet")]
+    with unreadable(older):
+        for reader in (keyed, Table(spark, keyed.path, PAIRS)):
+            assert rows_of(reader.read()) == [("a", 6.0), ("b", 4.0), ("c", 5.0)]
 
 
 def many_pairs(spark, n_rows: int):
     return spark.range(n_rows).selectExpr("CAST(id AS STRING) AS name", "sqrt(id) AS value")
 
 
-def test_small_changes_leave_a_large_load_alone_and_removals_outlast_merging(
-    spark, keyed, monkeypatch
-):
-    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
-    loaded = set(keyed.replace(many_pairs(spark, 20_000)).inputFiles())
-    for number in range(5):
-        keyed.upsert(many_pairs(spark, 0), removed=table(spark, PAIRS, [(str(number), 0.0)]))
-    assert keyed.superseded_folders() and loaded <= set(keyed.read().inputFiles())
-    assert keyed.read().count() == 19_995
+def test_a_change_neither_reads_nor_copies_other_partitions(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), PAIRS, ["name"], by_initial())
+    stored.replace(many_pairs(spark, 20_000))
+    with unreadable(tmp_path.glob("version=0/initial=[1-8]/*.parquet")):
+        stored.upsert(table(spark, PAIRS, [("9", 0.5), ("x", 1.0)]))
+        stored.delete(table(spark, PAIRS, [("0", 0.0)]))
+    written = {path.parent.name for path in tmp_path.glob("version=[12]/*/*.parquet")}
+    assert written == {"initial=9", "initial=x"}
+    rows = dict(rows_of(stored.read()))
+    assert (len(rows), rows["9"], rows["x"], "0" in rows) == (20_000, 0.5, 1.0, False)
 
 
-def test_a_hundred_appends_never_copy_the_whole_table(spark, tmp_path):
-    log, one_row = Table(spark, str(tmp_path), PAIRS), many_pairs(spark, 1).coalesce(1)
+def test_a_hundred_appends_copy_nothing_and_any_reader_opens_the_log(spark, tmp_path):
+    log, one_row = Log(spark, str(tmp_path), PAIRS), many_pairs(spark, 1).coalesce(1)
     for _ in range(100):
         log.append(one_row)
-    assert log.read().count() == 100
-    assert len(log.read().inputFiles()) <= 2 * tables.WRITES_PER_MERGE
-    assert len(list(tmp_path.glob("00000000-*"))) == 1
-    sizes = [path.stat().st_size for path in tmp_path.glob("*/*.parquet")]
-    assert sum(sizes) < 1.5 * 100 * min(sizes)
-
+    with pytest.raises(Exception, match="broken"):
+        log.append(failing(spark))
+    assert len(list(tmp_path.glob("batch=*/*.parquet"))) == log.read().count() == 100
+    assert sorted(pq.read_table(tmp_path)["batch"].to_pylist()) == list(range(100))
 
-def test_the_key_and_the_partitioning_are_stored_with_the_table(spark, tmp_path):
-    folder = str(tmp_path)
-    writer = Table(spark, folder, PAIRS, ["name"], tables.by_bucket("name"))
-    writer.upsert(many_pairs(spark, 320))
-    writer.upsert(table(spark, PAIRS, [("4", 0.5)]), removed=table(spark, PAIRS, [("9", 3.0)]))
 
-    reader = Table(spark, folder, PAIRS)
-    assert reader.read().count() == 319
-    near = dict(rows_of(reader.read(near=table(spark, "name STRING", [("4",), ("9",)]))))
-    assert near["4"] == 0.5 and "9" not in near and len(near) < 40
-    for mistaken in (Table(spark, folder, PAIRS, ["value"]), Table(spark, folder, "value DOUBLE")):
-        with pytest.raises(ValueError, match="key"):
-            mistaken.read()
+@pytest.mark.parametrize("kind, write", [(Log, Log.append), (Table, Table.replace)])
+def test_spark_skips_the_partitions_that_are_not_asked_for(spark, tmp_path, kind, write):
+    stored = kind(spark, str(tmp_path), PAIRS, ["name"], by_initial())
+    write(stored, many_pairs(spark, 100))
+    asked = table(spark, "name STRING", [("7",), ("90",), (None,)])
+    with unreadable(tmp_path.glob("*/initial=[0-6]/*.parquet")):
+        for read, initials in ((stored.read_partitions_of, 2), (stored.read_partitions_from, 3)):
+            assert re.search(r"PartitionFilters: \[[^\]]*Subquery", executed_plan(read(asked)))
+            assert read(asked).count() == 11 * initials
 
 
 def test_report_cells_come_back_unchanged_and_in_order(spark, tmp_path, monkeypatch):
@@ -221,8 +223,8 @@ def test_only_the_runs_own_steps_can_be_released(spark, tmp_path):
     [path, *_] = step.inputFiles()
     scratch.release(step)
     assert not files.exists(spark, path)
-    with pytest.raises(ValueError, match="not a temporary folder"):
-        files.release_temporary_folder(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="not a folder that this run has made"):
+        files.remove_own_folder(spark, str(tmp_path))
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

@@ -1,27 +1,38 @@
 """Streams end in the same table whatever the arrival order, the batches and the restarts."""
 
 import random
-from datetime import timedelta
+import re
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import (
     assert_same_rows,
     at,
     candle,
+    executed_plan,
+    frame,
     land,
     post,
     rows_of,
     run_sql,
     stopped_after_writes,
+    table,
+    unreadable,
 )
 from tickertrail import schemas
 from tickertrail.dataset import Dataset
+from tickertrail.plans.candles import day_ends
 from tickertrail.plans.posts import typed_posts
+from tickertrail.plans.returns import returns_since
 from tickertrail.queries import audits, queue, streams
 from tickertrail.sources.responses import response_candles
-from tickertrail.sources.tables import Table
+from tickertrail.sources.tables import Log
 from tickertrail.streaming import drain, posts, prices
 
 NOON = at("2021-01-04 12:00")
@@ -82,7 +93,7 @@ def test_live_returns_end_as_the_report(spark, awkward_data, tmp_path):
 
 def test_each_bad_response_is_quarantined_once(spark, awkward_data, tmp_path):
     run_with_mishaps(spark, tmp_path, prices.track_quotes, ["quote_responses"], 3)
-    stored = Table(spark, f"{tmp_path}/output/bad_responses", "response_id BIGINT, reason STRING")
+    stored = Log(spark, f"{tmp_path}/output/bad_responses", "response_id BIGINT, reason STRING")
     bad = f"SELECT response_id, status FROM ({audits.QUOTE_RESPONSE_VALIDATION_SQL})"
     assert_same_rows(stored.read(), run_sql(f"{bad} WHERE status <> 'ok'", awkward_data))
 
@@ -95,9 +106,42 @@ def test_the_drain_prices_or_skips_each_pending_row_once(spark, awkward_data, tm
     results = drain.drain_queue(opened(spark, tmp_path, "ticker_queue"), candles, output_dir)
 
     assert_same_rows(results, run_sql(queue.QUEUE_RETURNS_DRAIN_SQL, awkward_data))
-    skipped = Table(spark, f"{output_dir}/skipped", schemas.PICK).read()
+    skipped = Log(spark, f"{output_dir}/skipped", schemas.PICK).read()
     pending = Dataset(spark, str(tmp_path)).read("ticker_queue").where("status = 'ready'")
     assert results.count() + skipped.count() == pending.count()
+    assert_same_rows(pq.read_table(f"{output_dir}/results").drop(["batch"]), results)
+
+    broken = candles.where(F.raise_error(F.lit("an idle run needs no prices")).isNull())
+    again = drain.drain_queue(opened(spark, tmp_path, "ticker_queue"), broken, output_dir)
+    assert_same_rows(again, results)
+
+
+def test_a_batch_of_entries_reads_only_the_prices_of_its_month(spark):
+    days = {"DAILY": range(330), "HALTED": [0, 1, 25, 53, 82, 200, 201], "LATE": [300, 301]}
+    rows = [candle(t, NOON + timedelta(day), 1.0 + day) for t, own in days.items() for day in own]
+    candles = frame(spark, "candles", rows)
+    book = drain.PriceBook(candles)
+    for year, month in [(2020, 6), (2021, 1), (2021, 2), (2021, 5), (2021, 11), (2022, 1)]:
+        dates = [date(year, month, 1) + timedelta(day) for day in range(31)]
+        asked = [("a", ticker, day) for ticker in days for day in dates if day.month == month]
+        entries = table(spark, schemas.PICK, asked)
+        ends = book.ends_for(entries)
+        stored = [Path(urlparse(name).path) for name in ends.inputFiles()]
+        needed = (f"month={year}-{month:02d}", "month=any")
+        with unreadable(path for path in stored if path.parent.name not in needed):
+            assert re.search(r"PartitionFilters: \[[^\]]*Subquery", executed_plan(ends))
+            priced = rows_of(returns_since(entries, ends))
+        assert_same_rows(priced, returns_since(entries, day_ends(candles)))
+
+
+def test_a_late_post_moves_a_first_mention_to_an_earlier_month(spark, tmp_path):
+    def after_posting(day):
+        land(tmp_path, "posts", [post(day, NOON + timedelta(days=day), ["A"])])
+        stream = opened(spark, tmp_path, "posts")
+        return [row[-1] for row in rows_of(posts.track_first_mentions(stream, f"{tmp_path}/out"))]
+
+    assert [after_posting(day) for day in (40, 70, 0)] == [[40], [40], [0]]
+    assert not list(tmp_path.glob("out/first_mentions/version=1/month=*"))
 
 
 def test_a_late_mention_unites_two_campaigns(spark, tmp_path):

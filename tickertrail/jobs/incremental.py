@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from tickertrail import schemas
 from tickertrail.functions.prices import DELTAS
-from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import DAY_ENDS, DAY_KEY, day_ends, merge_day_ends
 from tickertrail.plans.mentions import first_mentions
-from tickertrail.plans.returns import RESULT_COLUMNS, returns_since
+from tickertrail.plans.returns import LIVE_RESULTS, RESULT_COLUMNS, repriced, with_end_candles
 from tickertrail.schemas import PICK_KEY
-from tickertrail.sources.tables import Table, by_bucket
-from tickertrail.streaming.runner import cached, run_stream
+from tickertrail.sources.scratch import cached
+from tickertrail.sources.tables import Log, Partitioning, Table
+from tickertrail.streaming.runner import run_stream
 
 
 class IncrementalResults:
-    """A results table with the two summaries that it follows from: first mentions and day ends.
+    """A results table that takes in posts and candles in any order, however late and however often.
 
-    Both summaries are minima and maxima, so rows may arrive in any order, however late, and taking
-    them in twice does no harm. They are laid out by ticker, and only the touched parts are read.
+    Each result keeps the two candles that it compares, so new candles reprice it by themselves.
+    Only a pick that is new or has moved back needs history: the logged day ends from its day on.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self._output_dir = output_dir
-        by_ticker = by_bucket("ticker")
-        self._picks = Table(spark, f"{output_dir}/picks", schemas.PICK, PICK_KEY, by_ticker)
-        self._ends = Table(spark, f"{output_dir}/day_ends", DAY_ENDS, DAY_KEY, by_ticker)
-        self._results = Table(spark, f"{output_dir}/results", schemas.RESULTS, PICK_KEY)
+        daily = Partitioning("utc_day", "DATE", F.col("day"))
+        self._ends = Log(spark, f"{output_dir}/day_ends", DAY_ENDS, DAY_KEY, daily)
+        self._picks = Table(spark, f"{output_dir}/picks", schemas.PICK, PICK_KEY)
+        self._results = Table(spark, f"{output_dir}/results", LIVE_RESULTS, PICK_KEY)
         self._reported = Table(spark, f"{output_dir}/reported", "results_version BIGINT")
 
     def update(self, posts: DataFrame, candles: DataFrame) -> DataFrame:
@@ -54,21 +54,23 @@ class IncrementalResults:
             self._take_in(both.drop("ticker"), both)
 
     def _take_in(self, posts: DataFrame, candles: DataFrame) -> None:
-        """Fold arrivals into the summaries, and reprice the picks and tickers that they touch."""
-        with cached(first_mentions(posts)) as picks, cached(day_ends(candles)) as ends:
-            stored_dates = self._picks.read(near=picks).toDF(*PICK_KEY, "stored_date")
-            earlier = F.least("first_mention_date", "stored_date")
-            touched_picks = self._picks.upsert(
-                picks.join(stored_dates, PICK_KEY, "left").withColumn("first_mention_date", earlier)
-            )
-            touched_days = self._ends.upsert(merge_day_ends(self._ends.read(near=ends), ends))
+        """Merge arrivals into the results. Picks are stored last, so a stop leaves none unpriced."""
+        known = self._picks.read()
+        stored_date = F.col("stored_date")
+        dated = first_mentions(posts).join(known.toDF(*PICK_KEY, "stored_date"), PICK_KEY, "left")
+        is_moved = stored_date.isNull() | (F.col("first_mention_date") < stored_date)
+        with cached(dated.where(is_moved).drop("stored_date")) as moved:
+            arrived = self._ends.append(day_ends(candles))
+            found = with_end_candles(moved, self._history_of(moved))
+            with cached(found.unionByName(with_end_candles(known, arrived))) as both:
+                self._results.upsert(repriced(self._results.read(), both))
+            self._picks.upsert(moved)
 
-        tickers = touched_days.select("ticker").distinct()
-        nearby = self._picks.read(near=tickers)
-        repriced = salted_join(nearby, tickers, ["ticker"], PICK_KEY, "left_semi")
-        affected = repriced.unionByName(touched_picks).distinct()
-        series = self._ends.read(near=tickers.union(touched_picks.select("ticker")))
-        self._results.upsert(returns_since(affected, series))
+    def _history_of(self, picks: DataFrame) -> DataFrame:
+        """The day ends of the picks' tickers, from the earliest of their days on."""
+        starts = picks.groupBy("ticker").agg(F.min("first_mention_date").alias("day"))
+        logged = self._ends.read_partitions_from(starts)
+        return merge_day_ends(logged.join(starts, "ticker", "left_semi"))
 
 
 def compare_results(previous: DataFrame, current: DataFrame) -> DataFrame:

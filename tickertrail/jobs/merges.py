@@ -1,4 +1,4 @@
-"""Merge a fresh delivery into a stored table, writing only the rows that it changes."""
+"""Merge a fresh delivery into a stored table, rewriting only the partitions that it changes."""
 
 import operator
 from collections.abc import Callable
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertrail import schemas
-from tickertrail.sources.tables import Table
+from tickertrail.functions.times import utc_day
+from tickertrail.sources.tables import Partitioning, Table, by_id_range, by_month
 
 
 class MergeRule(NamedTuple):
@@ -18,6 +19,7 @@ class MergeRule(NamedTuple):
     key: list[str]
     deciding: str
     wins: Callable[[Column, Column], Column]
+    partitioning: Callable[[], Partitioning | None] = lambda: None
 
 
 _ARCHIVED_POSTS = """
@@ -28,8 +30,10 @@ _ARCHIVED_POSTS = """
 EARLIER_MENTION = MergeRule(
     schemas.FIRST_MENTIONS, schemas.PICK_KEY, "first_mention_date", operator.lt
 )
-NEWER_POST = MergeRule(_ARCHIVED_POSTS, schemas.POST_KEY, "fetched_at", operator.gt)
-NEWER_CANDLE = MergeRule(schemas.CANDLES, schemas.CANDLE_KEY, "fetched_at", operator.gt)
+NEWER_POST = MergeRule(_ARCHIVED_POSTS, schemas.POST_KEY, "fetched_at", operator.gt, by_id_range)
+NEWER_CANDLE = MergeRule(
+    schemas.CANDLES, schemas.CANDLE_KEY, "fetched_at", operator.gt, lambda: by_month(utc_day("ts"))
+)
 
 
 class MergedTable:
@@ -41,7 +45,8 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, path: str, rule: MergeRule):
         self._rule = rule
-        self._table = Table(spark, path, f"{rule.schema}, action STRING, merge_no BIGINT", rule.key)
+        columns = f"{rule.schema}, action STRING, merge_no BIGINT"
+        self._table = Table(spark, path, columns, rule.key, rule.partitioning())
 
     def load(self, rows: DataFrame) -> None:
         """Start the table afresh from ``rows``."""
@@ -53,7 +58,7 @@ class MergedTable:
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Merge one row per key; return the table with the ``action`` taken on each row."""
-        _, key, deciding, wins = self._rule
+        _, key, deciding, wins, _ = self._rule
         merge_no = self._table.version() + 1
         stored = self._table.read().select(*key, F.col(deciding).alias("stored"))
         is_new = F.col("stored").isNull()

@@ -102,10 +102,15 @@ def day_ends(candles: DataFrame) -> DataFrame:
     return _ends_by_day(rows, candle_struct(), candle_struct())
 
 
-def merge_day_ends(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ends of the days in ``arrived``, allowing for the ``stored`` ends of those days."""
-    both = stored.join(arrived, DAY_KEY, "left_semi").unionByName(arrived)
-    return _ends_by_day(both, F.col("earliest"), F.col("latest"))
+def merge_day_ends(ends: DataFrame) -> DataFrame:
+    """One row per ticker and day, from the `day_ends` of several deliveries."""
+    return _ends_by_day(ends, F.col("earliest"), F.col("latest"))
+
+
+def outer_candles(earliest: Column, latest: Column) -> list[Column]:
+    """The aggregates ``earliest`` and ``latest`` of candles, each in the version that holds."""
+    first = mirrored_in_time(F.max(mirrored_in_time(earliest)))
+    return [first.alias("earliest"), F.max(latest).alias("latest")]
 
 
 def daily_bars(candles: DataFrame) -> DataFrame:
@@ -128,8 +133,7 @@ def quoted_days(candles: DataFrame) -> DataFrame:
 
 
 def _ends_by_day(rows: DataFrame, earliest: Column, latest: Column) -> DataFrame:
-    first = mirrored_in_time(F.max(mirrored_in_time(earliest)))
-    return reduce_by_key(rows, DAY_KEY, first.alias("earliest"), F.max(latest).alias("latest"))
+    return reduce_by_key(rows, DAY_KEY, *outer_candles(earliest, latest))
 
 
 def _resample(current: DataFrame, period: Column) -> DataFrame:

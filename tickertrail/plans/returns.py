@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertrail.functions.prices import DELTAS, price_deltas, relative_change
+from tickertrail import schemas
+from tickertrail.functions.prices import CANDLE_TYPE, DELTAS, price_deltas, relative_change
 from tickertrail.functions.times import seconds_between, utc_day
 from tickertrail.operators.asof import join_following, join_next_day, join_previous, join_within
 from tickertrail.operators.joins import salted_join
-from tickertrail.plans.candles import current_candles
+from tickertrail.operators.versions import reduce_by_key
+from tickertrail.plans.candles import current_candles, outer_candles
 from tickertrail.schemas import CANDLE_KEY, MENTION_KEY, PICK_KEY
 from tickertrail.sources.responses import OK
 
@@ -17,6 +19,8 @@ NO_RESPONSE = "no_response"
 NO_CANDLE_IN_RANGE = "no_candle_in_range"
 
 RESULT_COLUMNS = [*PICK_KEY, "first_mention_date", *DELTAS]
+# A result with the two candles that it compares. Newer candles reprice it without any history.
+LIVE_RESULTS = f"{schemas.RESULTS}, earliest {CANDLE_TYPE}, latest {CANDLE_TYPE}"
 
 
 def price_picks(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFrame:
@@ -25,8 +29,7 @@ def price_picks(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFr
     The base is the ticker's earliest candle from UTC midnight of ``first_mention_date`` on, and is
     compared with its latest. With ``how="left"``, picks without a base stay, with nulls.
     """
-    matched = join_next_day(picks, "first_mention_date", ends, how, from_last_day=["latest"])
-    return matched.select(
+    return with_end_candles(picks, ends, how).select(
         *picks.columns,
         F.col("earliest.ts").alias("base_ts"),
         F.col("latest.ts").alias("latest_ts"),
@@ -34,6 +37,27 @@ def price_picks(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFr
     )
 
 
+def with_end_candles(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each pick's ``earliest`` and ``latest`` candle from its day on, given the day ``ends``."""
+    return join_next_day(picks, "first_mention_date", ends, how, ["latest"]).drop("day")
+
+
+def repriced(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """The `LIVE_RESULTS` of the picks for which `with_end_candles` has ``found`` more candles.
+
+    A date and a base only move back, and a latest candle only forward, so deliveries may come in
+    any order and taking one in twice changes nothing.
+    """
+    known = stored.join(found, PICK_KEY, "left_semi").select(*found.columns)
+    merged = reduce_by_key(
+        known.unionByName(found),
+        PICK_KEY,
+        F.min("first_mention_date").alias("first_mention_date"),
+        *outer_candles(F.col("earliest"), F.col("latest")),
+    )
+    return merged.select("*", *price_deltas(F.col("earliest"), F.col("latest")))
+
+
 def is_priced() -> Column:
     """Whether `price_picks` found a candle for the pick."""
     return F.col("base_ts").isNotNull()

@@ -1,6 +1,5 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
-from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import SparkSession
 # The writer's option that makes `is_complete` work, whatever the cluster's default.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# The temporary folders that this process has made and not yet released.
+# The folders that this process has made and not yet removed. It may remove no others.
 _own_folders: set[str] = set()
 
 
@@ -43,46 +42,50 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in the files and folders that ``path`` names; it may be a pattern."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path``, unless it is there."""
     file_system, location = _locate(spark, path)
-    matches = file_system.globStatus(location) or []
-    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which appears whole or not at all."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that nothing has yet."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}")
-    with closing(file_system.create(draft)) as stream:
-        stream.write(bytearray(text.encode()))
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+    _own_folders.discard(path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    make_folder(spark, path)
     file_system, location = _locate(spark, path)
-    if not file_system.mkdirs(location):
-        raise OSError(f"could not create {path}")
     file_system.deleteOnExit(location)
     _own_folders.add(path)
     return path
 
 
-def release_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder from `make_temporary_folder` early. Any other path is refused."""
-    if path not in _own_folders:
-        raise ValueError(f"{path} is not a temporary folder of this run")
-    _own_folders.remove(path)
+def keep_as(spark: SparkSession, temporary_folder: str, path: str) -> None:
+    """Have a folder from `make_temporary_folder` appear at ``path`` in one step, and stay."""
+    rename(spark, temporary_folder, path)
+    file_system, location = _locate(spark, temporary_folder)
+    file_system.cancelDeleteOnExit(location)
+    _own_folders.add(path)
+
+
+def is_own_folder(path: str) -> bool:
+    """Whether this run made the folder ``path``, by itself or as a part of its parent."""
+    return path in _own_folders or path.rpartition("/")[0] in _own_folders
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made. Any other path is refused."""
+    if not is_own_folder(path):
+        raise ValueError(f"{path} is not a folder that this run has made")
+    _own_folders.discard(path)
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)

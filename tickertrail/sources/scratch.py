@@ -61,7 +61,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(*steps: DataFrame) -> None:
     """Free the files of results of `materialize` that nothing will read again."""
     for step in steps:
-        files.release_temporary_folder(step.sparkSession, _step_folders.pop(step))
+        files.remove_own_folder(step.sparkSession, _step_folders.pop(step))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch of rows cached while the block uses it more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager

@@ -1,64 +1,54 @@
-"""Parquet tables that change in all-or-nothing steps.
+"""Parquet folders whose writes are all or nothing.
 
-Plain Parquet cannot be updated, and overwriting it loses the old rows before the new ones are
-safe. So each write goes to a new numbered folder, which counts only once Spark has marked it
-complete. A reader sees the old table or the new one, never a mix. A table has one writer at a time.
+Spark writes to a hidden draft, and one rename makes that the next numbered folder. So a reader
+never sees half a write, and a streaming batch that is replayed takes effect once. This asks of the
+file system what Spark's streaming checkpoints do, an atomic rename, and allows one writer at a time.
 
-A change costs what it touches. It writes only its own rows, a read can be confined to the
-partitions that some rows fall into, and recent writes are merged only with others of their size, so
-a row is copied a logarithmic number of times. Superseded folders are never deleted here.
+Everything else is Spark's own: partitions are written by ``partitionBy``, found by partition
+discovery and skipped by the scan's partition filters.
 """
 
-import json
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertrail.functions.times import DAY
-from tickertrail.operators.versions import keep_latest
+from tickertrail.functions.times import utc_day
 from tickertrail.sources import files
+from tickertrail.sources.scratch import cached
 
-N_BUCKETS = 32
-# Recent writes are merged once there are this many, which keeps a table quick to read.
-WRITES_PER_MERGE = 16
-# An append of this size is quick enough to read as it is, and is never copied.
-SETTLED_BYTES = 256 << 20
+_DRAFT = "_draft"
 
-_FOLDER_NAME = re.compile(r"(\d+)-to-(\d+)-\w+")
 
+class Partitioning(NamedTuple):
+    """A partition column. Its ``value`` is never null, and a calendar or the like bounds it."""
 
-def by_bucket(column: str) -> str:
-    """A partitioning by a hash of ``column``."""
-    return f"pmod(xxhash64({column}), {N_BUCKETS})"
+    name: str
+    type: str
+    value: Column
 
 
-def by_day(column: str) -> str:
-    """A partitioning by the UTC day of a time that is not null."""
-    return f"floor(unix_seconds({column}) / {DAY})"
+def by_day(time: str) -> Partitioning:
+    """One partition per UTC day of ``time``."""
+    return Partitioning("utc_day", "DATE", utc_day(time))
 
 
-class _Write(NamedTuple):
-    """A folder with the effect of the versions ``first`` to ``last``."""
+def by_month(date: Column | str) -> Partitioning:
+    """One partition per month of ``date``."""
+    return Partitioning("month", "DATE", F.trunc(date, "month"))
 
-    first: int
-    last: int
-    path: str
 
+def by_id_range(post_id: str = "id") -> Partitioning:
+    """One partition per range of post ids. Ids rise with time, so new posts fill the last ones."""
+    return Partitioning("id_range", "BIGINT", F.shiftright(post_id, 51))
 
-class Table:
-    """A typed table at ``path``. With a non-null ``key`` it takes upserts, without one appends.
 
-    ``partitioning`` is a SQL expression with few integer values. It is stored with the table, as is
-    the key, so a reader need give neither.
+class _NumberedWrites:
+    """Typed rows in the folders ``<path>/<counter>=0``, ``<path>/<counter>=1`` and so on."""
 
-    A stream passes its batch number as ``version``. A version that is already stored is not
-    written again, so a batch that is replayed after a restart takes effect once.
-    """
+    _COUNTER: str
 
     def __init__(
         self,
@@ -66,156 +56,170 @@ class Table:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        partitioning: str | None = None,
+        partitioning: Partitioning | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._schema = StructType.fromDDL(schema)
-        self._file_schema = f"{schema}, _version BIGINT, _removed BOOLEAN"
-        self._key, self._partitioning = list(key), partitioning
-        self._layout_file = f"{path}/_layout.json"
-        self._has_stored_layout = False
+        self._columns = StructType.fromDDL(schema)
+        self._key = list(key)
+        self._partitioning = partitioning
+        self._scanned = f"{schema}, {self._COUNTER} BIGINT"
+        if partitioning:
+            self._scanned += f", {partitioning.name} {partitioning.type}"
 
     def version(self) -> int:
-        """The number of the last complete write, counted from 0; -1 before the first."""
-        writes = self._live_writes()
-        return writes[-1].last if writes else -1
+        """The number of the last write, counted from 0; -1 before the first."""
+        return max(self._numbers(), default=-1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after the write ``version``."""
+        return self._scan(version).select(*self._columns.names)
+
+    def read_partitions_of(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Like `read`, but only the partitions into which ``rows`` would fall."""
+        name, _, value = self._partitioning
+        touched = rows.agg(F.collect_set(value)).scalar()
+        pruned = self._scan(version).where(F.array_contains(touched, F.col(name)))
+        return pruned.select(*self._columns.names)
+
+    def read_partitions_from(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Like `read`, but only from the first partition into which one of ``rows`` would fall."""
+        name, _, value = self._partitioning
+        pruned = self._scan(version).where(F.col(name) >= rows.agg(F.min(value)).scalar())
+        return pruned.select(*self._columns.names)
+
+    def _scan(self, version: int | None) -> DataFrame:
+        raise NotImplementedError
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self._scanned).limit(0)
+        return self.spark.read.schema(self._scanned).option("basePath", self.path).parquet(*folders)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{self._COUNTER}={number}"
+
+    def _numbers(self, up_to: int | None = None) -> list[int]:
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        numbers = (int(number) for counter, _, number in names if counter == self._COUNTER)
+        return sorted(number for number in numbers if up_to is None or number <= up_to)
+
+    def _next_number(self, rows: DataFrame, asked: int | None) -> int | None:
+        """The number under which to write ``rows``; none if they are a replay of the last write."""
+        current = self.version()
+        if asked is None:
+            return current + 1
+        if asked < current:
+            raise ValueError(f"{self.path} is at version {current}, beyond {asked}")
+        if asked > current:
+            return asked
+        # A stream's state advances only when its batch is computed, even one already stored.
+        rows.write.format("noop").mode("append").save()
+        return None
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self._columns]
+        )
 
-    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after the write ``version``.
+    def _commit(self, rows: DataFrame, number: int, partitions: Iterable[str] = ()) -> None:
+        """Write the folder ``number``. The named ``partitions`` are in it even if left empty."""
+        writer = rows.write
+        if self._partitioning:
+            name, _, value = self._partitioning
+            dealt = rows.withColumn(name, value).hint("rebalance", name)
+            writer = dealt.sortWithinPartitions(name, *self._key).write.partitionBy(name)
+        draft = files.make_temporary_folder(self.spark, self.path, _DRAFT)
+        writer.mode("append").parquet(draft)
+        for partition in partitions:
+            files.make_folder(self.spark, f"{draft}/{partition}")
+        files.keep_as(self.spark, draft, self._folder(number))
 
-        With ``near``, only the partitions are read into which those rows would fall.
-        """
-        rows = self._combined(self._live_writes(version), near)
-        return rows.where(~F.col("_removed")).select(*self._schema.names)
+
+class Log(_NumberedWrites):
+    """Rows that are only ever added, one partition ``batch=N`` at a time.
+
+    Nothing is copied, and any Parquet reader opens the whole log by its ``path``. Within the files
+    of a ``partitioning``, rows are sorted by ``key``.
+    """
+
+    _COUNTER = "batch"
+
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Add ``rows``, unless ``batch_no`` is already there, and return the batch as stored."""
+        if (number := self._next_number(rows, batch_no)) is not None:
+            self._commit(self._typed(rows), number)
+        return self._open([self._folder(self.version())]).select(*self._columns.names)
+
+    def _scan(self, version: int | None) -> DataFrame:
+        numbers = self._numbers(version)
+        rows = self._open([self.path] if numbers else [])
+        return rows.where(F.col("batch") <= max(numbers, default=-1))
+
+
+class Table(_NumberedWrites):
+    """Rows that are replaced, either all of them or those of some partitions.
+
+    A write holds the whole new content of each partition that it touches, so the table is the
+    newest copy of every partition. Without a ``partitioning`` it is the newest ``version=N``.
+    """
+
+    _COUNTER = "version"
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        version = self.version() + 1
-        self._write(self._typed(rows, version), 0, version)
+        self._commit(self._typed(rows), self.version() + 1, self._partitions())
         return self.read()
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows`` to a table without a key, and return them as stored."""
-        return self._change(rows, version, removed=None, keyed=False)
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
-    ) -> DataFrame:
-        """Insert or replace ``rows``, one per key, and return them as stored.
+    ) -> None:
+        """Take out the stored rows ``removed``, and insert or replace ``rows``, one per ``key``.
 
-        The rows ``removed``, which must have other keys, leave the table in the same step. A
-        partitioning must follow from the key.
+        Keys are never null. A row that moves to another partition must also be among ``removed``,
+        as it was. A stream passes its batch number as ``version``.
         """
-        return self._change(rows, version, removed, keyed=True)
+        if not self._key:
+            raise ValueError(f"{self.path} needs a key to take upserts")
+        if (number := self._next_number(rows, version)) is None:
+            return
+        if not self._numbers():
+            self._commit(self._typed(rows), number)
+            return
+        with cached(self._typed(rows)) as new:
+            outdated = new if removed is None else new.unionByName(removed, True)
+            stored = self.read_partitions_of(outdated) if self._partitioning else self.read()
+            content = stored.join(outdated, self._key, "left_anti").unionByName(new)
+            self._commit(self._typed(content), number, self._partitions_of(removed))
+
+    def delete(self, removed: DataFrame) -> None:
+        """Take out the stored rows ``removed``, and any others with their keys."""
+        self.upsert(self.read().limit(0), removed=removed)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions need, for a retention policy to clear."""
-        live, current = self._live_writes(), self.version()
-        return [w.path for w in self._all_writes() if w not in live and w.last < current]
-
-    def _change(
-        self, rows: DataFrame, version: int | None, removed: DataFrame | None, keyed: bool
-    ) -> DataFrame:
-        writes = self._live_writes()
-        if keyed != bool(self._key):
-            raise ValueError(f"{self.path} takes {'upserts' if self._key else 'appends'} only")
-        current = writes[-1].last if writes else -1
-        version = current + 1 if version is None else version
-        if version < current:
-            raise ValueError(f"{self.path} is at version {current}, beyond {version}")
-        if version == current:
-            # A stream's state advances only when its batch is computed, even one already stored.
-            rows.write.format("noop").mode("append").save()
-        else:
-            if len(recent := self._mergeable(writes)) >= WRITES_PER_MERGE:
-                merged = self._combined(recent).hint("rebalance")
-                self._write(merged, recent[0].first, current)
-            changes = self._typed(rows, version)
-            if writes and removed is not None:
-                changes = changes.unionByName(self._typed(removed, version, removed=True))
-            self._write(changes, current + 1, version)
-        stored = self._scan(self._live_writes()[-1:]).where(F.col("_version") == version)
-        return stored.where(~F.col("_removed")).select(*self._schema.names)
-
-    def _mergeable(self, writes: list[_Write]) -> list[_Write]:
-        """The most recent writes, back to the oldest that the later ones together outweigh."""
-        if len(writes) < WRITES_PER_MERGE:
+        """The folders that the current rows are not in: older copies and abandoned drafts."""
+        names = files.list_names(self.spark, self.path)
+        drafts = [f"{self.path}/{name}" for name in names if name.startswith(_DRAFT)]
+        copies = self._copies(None)
+        current = set(dict(copies).values())
+        return drafts + [folder for _, folder in copies if folder not in current]
+
+    def _scan(self, version: int | None) -> DataFrame:
+        return self._open(list(dict(self._copies(version)).values()))
+
+    def _copies(self, version: int | None) -> list[tuple[str, str]]:
+        """The name and the folder of every copy of a partition, oldest first."""
+        writes = [self._folder(number) for number in self._numbers(version)]
+        listed = ((write, name) for write in writes for name in files.list_names(self.spark, write))
+        copies = [(name, f"{write}/{name}") for write, name in listed if "=" in name]
+        return copies or [("", write) for write in writes]
+
+    def _partitions(self) -> set[str]:
+        return {name for name, _ in self._copies(None) if name}
+
+    def _partitions_of(self, rows: DataFrame | None) -> list[str]:
+        """The partitions that removing ``rows`` may leave empty, for which Spark writes nothing."""
+        if rows is None or not self._partitioning:
             return []
-        start, later_bytes = len(writes), 0
-        for number in reversed(range(len(writes))):
-            size = files.size_of(self.spark, writes[number].path)
-            if not self._key and (number == 0 or size >= SETTLED_BYTES):
-                break
-            if size <= later_bytes:
-                start = number
-            later_bytes += size
-        return writes[start:]
-
-    def _combined(self, writes: list[_Write], near: DataFrame | None = None) -> DataFrame:
-        """What consecutive writes come to, removals included."""
-        folders = None
-        if writes and near is not None and self._partitioning:
-            values = near.selectExpr(self._partitioning).distinct().collect()
-            folders = {f"part={value}" for (value,) in values}
-        if not self._key or len(writes) <= 1:
-            return self._scan(writes, folders)
-        oldest, later = self._scan(writes[:1], folders), self._scan(writes[1:], folders)
-        changes = keep_latest(later, self._key, ["_version"])
-        return oldest.join(later, self._key, "left_anti").unionByName(changes)
-
-    def _typed(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
-        return rows.selectExpr(
-            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self._schema],
-            f"CAST({version} AS BIGINT) _version",
-            f"{removed} _removed",
-        )
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        if (self._key or self._partitioning) and not self._has_stored_layout:
-            layout = {"key": self._key, "partitioning": self._partitioning}
-            files.write_text(self.spark, self._layout_file, json.dumps(layout))
-            self._has_stored_layout = True
-        writer = rows.write
-        if self._partitioning:
-            parted = rows.withColumn("part", F.expr(self._partitioning)).hint("rebalance", "part")
-            writer = parted.write.partitionBy("part")
-        folder = f"{self.path}/{first:08d}-to-{last:08d}-{uuid4().hex[:12]}"
-        writer.options(**files.MARK_COMPLETE).parquet(folder)
-
-    def _adopt_stored_layout(self) -> None:
-        stored = json.loads(files.read_text(self.spark, self._layout_file))
-        for name, given in (("key", self._key), ("partitioning", self._partitioning)):
-            if given and given != stored[name]:
-                raise ValueError(f"{self.path} has the {name} {stored[name]}, not {given}")
-        if not set(stored["key"]) <= set(self._schema.names):
-            raise ValueError(f"{self.path} cannot be read without its key {stored['key']}")
-        self._key, self._partitioning = stored["key"], stored["partitioning"]
-        self._has_stored_layout = True
-
-    def _all_writes(self) -> list[_Write]:
-        """Every write that was begun, newest first; of equally new ones, the widest first."""
-        if not self._has_stored_layout and files.exists(self.spark, self._layout_file):
-            self._adopt_stored_layout()
-        names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        writes = [_Write(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
-        return sorted(writes, key=lambda write: (-write.last, write.first))
-
-    def _live_writes(self, version: int | None = None) -> list[_Write]:
-        """The fewest complete writes that cover the versions up to ``version``, oldest first."""
-        live = []
-        for write in self._all_writes():
-            is_needed = version is None or write.last <= version
-            if is_needed and files.is_complete(self.spark, write.path):
-                live.append(write)
-                version = write.first - 1
-        return live[::-1]
-
-    def _scan(self, writes: Sequence[_Write], folders: set[str] | None = None) -> DataFrame:
-        paths = [write.path for write in writes]
-        if folders is not None:
-            present = {path: folders & {*files.list_names(self.spark, path)} for path in paths}
-            paths = [f"{path}/{name}" for path, names in present.items() for name in names]
-        if not paths:
-            return self.spark.createDataFrame([], self._file_schema).limit(0)
-        return self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)
+        name, _, value = self._partitioning
+        return [f"{name}={row[0]}" for row in rows.select(value.cast("string")).distinct().collect()]

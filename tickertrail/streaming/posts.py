@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertrail.functions.times import DAY, utc_day
-from tickertrail.plans.mentions import first_posts, named_tickers
+from tickertrail.plans.mentions import named_tickers
 from tickertrail.schemas import MENTION_KEY, MENTIONS, PICK_KEY, POST_KEY
-from tickertrail.sources.tables import Table, by_bucket, by_day
-from tickertrail.streaming.runner import cached, first_arrivals, run_stream
+from tickertrail.sources.scratch import cached
+from tickertrail.sources.tables import Log, Table, by_day, by_id_range, by_month
+from tickertrail.streaming.runner import first_arrivals, run_stream
 
 FETCHES = """
     screen_name STRING, id BIGINT, fetched_at TIMESTAMP, posted_at TIMESTAMP, rt_count BIGINT,
@@ -32,8 +33,8 @@ CAMPAIGN_KEY = [*PICK_KEY, "started_at"]
 def ingest_posts(posts: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Hold each post once, with the counts of its latest fetch and a record of all its fetches."""
     spark = posts.sparkSession
-    log = Table(spark, f"{output_dir}/fetch_log", FETCHES, partitioning=by_day("fetched_at"))
-    table = Table(spark, f"{output_dir}/posts", INGESTED_POSTS, POST_KEY, by_bucket("screen_name"))
+    log = Log(spark, f"{output_dir}/fetch_log", FETCHES, POST_KEY, by_day("fetched_at"))
+    table = Table(spark, f"{output_dir}/posts", INGESTED_POSTS, POST_KEY, by_id_range())
     details = ["posted_at", "rt_count", "fav_count"]
 
     def apply_batch(fetches: DataFrame, batch_no: int) -> None:
@@ -44,7 +45,7 @@ def ingest_posts(posts: DataFrame, output_dir: str, every: str | None = None) ->
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
         )
-        known = table.read(batch_no - 1, near=new).join(new, POST_KEY, "left_semi")
+        known = table.read_partitions_of(new, batch_no - 1).join(new, POST_KEY, "left_semi")
         totals = known.unionByName(new).groupBy(*POST_KEY).agg(
             *[F.max_by(name, "last_fetched_at").alias(name) for name in details],
             F.sum("n_fetches").alias("n_fetches"),
@@ -58,15 +59,33 @@ def ingest_posts(posts: DataFrame, output_dir: str, every: str | None = None) ->
 
 
 def track_first_mentions(posts: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
-    """Keep each pick's first post, moving it back when an older one turns up."""
-    table = Table(posts.sparkSession, f"{output_dir}/first_mentions", FIRST_POSTS, PICK_KEY)
-    updates = first_posts(posts).select(
+    """Keep each pick's first post, moving it back when an older one turns up.
+
+    The stream's state tells which picks a batch has added or moved, and in which months their
+    stored rows can lie. So a mention that is not the first touches no partition of the table.
+    """
+    spark, monthly = posts.sparkSession, by_month("first_mention_date")
+    table = Table(spark, f"{output_dir}/first_mentions", FIRST_POSTS, PICK_KEY, monthly)
+
+    def apply_batch(changed: DataFrame, batch_no: int) -> None:
+        with cached(changed):
+            former = changed.select(*PICK_KEY, F.explode("months").alias("first_mention_date"))
+            table.upsert(changed, batch_no, removed=former)
+
+    # Within a stream this is the time of the batch, which a replay keeps.
+    batch_time = F.current_timestamp()
+    picks = named_tickers(posts).withColumn("seen_at", batch_time).groupBy(*PICK_KEY).agg(
+        F.min(F.struct("posted_at", "id", "seen_at")).alias("post"),
+        F.collect_set(F.trunc(utc_day("posted_at"), "month")).alias("months"),
+    )
+    updates = picks.where(F.col("post.seen_at") == batch_time).select(
         *PICK_KEY,
-        F.col("posted_at").alias("first_posted_at"),
-        utc_day("posted_at").alias("first_mention_date"),
-        F.col("id").alias("first_post_id"),
+        F.col("post.posted_at").alias("first_posted_at"),
+        utc_day("post.posted_at").alias("first_mention_date"),
+        F.col("post.id").alias("first_post_id"),
+        "months",
     )
-    run_stream(updates, table.upsert, output_dir, every)
+    run_stream(updates, apply_batch, output_dir, every)
     return table.read()
 
 
@@ -78,7 +97,7 @@ def count_mentions(posts: DataFrame, output_dir: str, every: str | None = None)
     through once per mention, and the late ones are the difference.
     """
     spark, key = posts.sparkSession, ["ticker", "period_start"]
-    log = Table(spark, f"{output_dir}/fact_log", MENTION_FACTS, partitioning=by_day("posted_at"))
+    log = Log(spark, f"{output_dir}/fact_log", MENTION_FACTS, MENTION_KEY, by_day("posted_at"))
     by_period = by_day("period_start")
     table = Table(spark, f"{output_dir}/mention_counts", MENTION_COUNTS, key, by_period)
 
@@ -91,7 +110,7 @@ def count_mentions(posts: DataFrame, output_dir: str, every: str | None = None)
             F.when(is_sighting, 1).otherwise(-1).alias("n_late"),
         )
         touched = new.select(key).distinct()
-        known = table.read(batch_no - 1, near=new).join(touched, key, "left_semi")
+        known = table.read_partitions_of(new, batch_no - 1).join(touched, key, "left_semi")
         totals = [F.sum(name).alias(name) for name in ("n_mentions", "n_late")]
         table.upsert(known.unionByName(new).groupBy(*key).agg(*totals), batch_no)
 
@@ -105,25 +124,39 @@ def count_mentions(posts: DataFrame, output_dir: str, every: str | None = None)
 def track_campaigns(posts: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep the spells in which an account names a ticker with no pause of more than a day.
 
-    New mentions are merged with the stored campaigns of their own picks only. A campaign that a
-    late mention extends backwards, or joins to an earlier one, is removed in the same step.
+    Campaigns are partitioned by their last day, so today's mentions meet only those still open. One
+    that a late mention extends backwards, or joins to an earlier one, is removed in the same step.
     """
-    spark, by_ticker = posts.sparkSession, by_bucket("ticker")
-    log = Table(spark, f"{output_dir}/mention_log", MENTIONS, partitioning=by_day("posted_at"))
-    campaigns = Table(spark, f"{output_dir}/campaigns", CAMPAIGNS, CAMPAIGN_KEY, by_ticker)
+    spark = posts.sparkSession
+    log = Log(spark, f"{output_dir}/mention_log", MENTIONS, MENTION_KEY, by_day("posted_at"))
+    campaigns = Table(spark, f"{output_dir}/campaigns", CAMPAIGNS, CAMPAIGN_KEY, by_day("ended_at"))
 
     def apply_batch(mentions: DataFrame, batch_no: int) -> None:
         unseen = first_arrivals(mentions, batch_no, log, MENTION_KEY)
-        with cached(_daily_spells(unseen).drop("day")) as new:
-            known = campaigns.read(batch_no - 1, near=new).join(new, PICK_KEY, "left_semi")
-            merged = _unite_spells(known.unionByName(new))
-            absorbed = known.join(merged, CAMPAIGN_KEY, "left_anti")
-            campaigns.upsert(merged, batch_no, removed=absorbed)
+        with (
+            cached(_daily_spells(unseen).drop("day")) as new,
+            cached(_within_a_day_of(new, campaigns, batch_no - 1)) as known,
+        ):
+            campaigns.upsert(_unite_spells(known.unionByName(new)), batch_no, removed=known)
 
     run_stream(named_tickers(posts).select(*MENTION_KEY), apply_batch, output_dir, every)
     return campaigns.read()
 
 
+def _within_a_day_of(spells: DataFrame, campaigns: Table, version: int) -> DataFrame:
+    """The stored campaigns that one of the ``spells`` of their pick continues or leads up to."""
+    reach = spells.select(
+        F.col("screen_name").alias("account"),
+        F.col("ticker").alias("symbol"),
+        F.timestamp_seconds(F.unix_seconds("started_at") - DAY).alias("from"),
+        F.timestamp_seconds(F.unix_seconds("ended_at") + DAY).alias("until"),
+    )
+    later = campaigns.read_partitions_from(reach.withColumnRenamed("from", "ended_at"), version)
+    same_pick = (F.col("screen_name") == F.col("account")) & (F.col("ticker") == F.col("symbol"))
+    overlap = (F.col("ended_at") >= F.col("from")) & (F.col("started_at") <= F.col("until"))
+    return later.join(reach, same_pick & overlap, "left_semi")
+
+
 def _daily_spells(mentions: DataFrame) -> DataFrame:
     """A pick's mentions on one day always share a campaign, so they are folded into one row."""
     return mentions.groupBy(*PICK_KEY, utc_day("posted_at").alias("day")).agg(

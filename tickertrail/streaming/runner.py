@@ -2,7 +2,7 @@
 
 None of these jobs sets a watermark, because posts turn up months late and must still count. Most
 keep no state beside their tables, of which a batch reads only the partitions that it touches. The
-two that aggregate in the stream keep one entry per key of their table, on disk in RocksDB.
+one that aggregates in the stream keeps an entry per key of its table, on disk in RocksDB.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,8 +11,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertrail.sources.scratch import scratch_folder
-from tickertrail.sources.tables import Table, by_bucket
+from tickertrail.sources.scratch import cached
+from tickertrail.sources.tables import Log
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,33 +52,16 @@ def run_stream(
         stream.stop()
 
 
-def first_arrivals(batch: DataFrame, batch_no: int, log: Table, key: Sequence[str]) -> DataFrame:
+def first_arrivals(batch: DataFrame, batch_no: int, log: Log, key: Sequence[str]) -> DataFrame:
     """Append to ``log``, and return, the batch's rows whose ``key`` no earlier batch had.
 
     Rows with one key must be copies. A flood of them is reduced before it is shuffled.
     """
     with cached(batch.distinct()) as arrived:
-        seen = log.read(batch_no - 1, near=arrived)
+        seen = log.read_partitions_of(arrived, batch_no - 1)
         return log.append(arrived.join(seen, list(key), "left_anti"), batch_no)
 
 
-def ticker_lookup(rows: DataFrame, schema: str) -> Table:
-    """Fixed ``rows`` as a scratch table of which a batch can read just its tickers' share."""
-    folder = scratch_folder(rows.sparkSession, "lookup")
-    lookup = Table(rows.sparkSession, folder, schema, partitioning=by_bucket("ticker"))
-    lookup.replace(rows)
-    return lookup
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch cached while the block uses it more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as the block runs."""
