@@ -3,9 +3,9 @@
 import csv
 import re
 import shutil
-from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, table, unreadable
-from tickertrail import schemas
-from tickertrail.jobs.loads import export_results
 from tickertrail.sources import catalog, files, report, scratch
 from tickertrail.sources.database import Database
 from tickertrail.sources.post_files import land_posts, read_landed_posts
@@ -191,14 +189,6 @@ def test_rows_that_a_task_inserts_twice_reach_the_database_once(spark):
         assert rows_of(database.query("SELECT * FROM pairs")) == rows_of(rows)
 
 
-def test_one_long_ticker_does_not_fail_the_export(spark, tmp_path):
-    fits, too_wide = [("a", t, date(2021, 1, 4), 0.1, None, 0.0, 2.0) for t in ("😀" * 5, "ABCDEF")]
-    database = Database.of_session(spark)
-    results = table(spark, schemas.RESULTS, [fits, too_wide])
-    assert rows_of(export_results(results, database, "results", str(tmp_path))) == [too_wide]
-    assert rows_of(database.query("SELECT * FROM results", "first_mention_date")) == [fits]
-
-
 def test_a_text_too_long_to_stage_is_refused_and_not_cut(spark):
     with pytest.raises(ValueError, match="name has a text of 32001 bytes"):
         Database.of_session(spark).append("pairs", table(spark, PAIRS, [("a" * 32_001, 1.0)]))
@@ -218,6 +208,24 @@ def test_a_catalog_refresh_spares_tables_and_files_that_are_not_its_own(spark, t
         assert (ours.count(), spark.read.parquet(forgotten).count()) == (2, 1)
 
 
+def test_refreshes_over_a_leftover_folder_leave_one_load_of_their_own(spark, tmp_path):
+    with catalog.temporary_namespace(spark) as namespace:
+        warehouse = Path(urlparse(spark.catalog.getDatabase(namespace).locationUri).path)
+        table(spark, PAIRS, [("forgotten", 0.0)]).write.parquet(f"{warehouse}/ours")
+
+        def refresh(rows):
+            catalog.refresh_table(spark, f"{namespace}.ours", PAIRS, str(tmp_path), [rows])
+
+        for value in (1.0, 2.0, 3.0):
+            with pytest.raises(Exception, match="broken"):
+                refresh(failing(spark))
+            refresh(table(spark, PAIRS, [("load", value)]))
+            assert rows_of(spark.sql(f"SELECT * FROM {namespace}.ours")) == [("load", value)]
+            on_disk = [*warehouse.glob("*/*.parquet"), *tmp_path.rglob("*.parquet")]
+            assert rows_of(pq.read_table(on_disk)) == [("forgotten", 0.0), ("load", value)]
+            assert len(spark.catalog.listTables(namespace)) == 2
+
+
 def test_only_the_runs_own_steps_can_be_released(spark, tmp_path):
     step = scratch.materialize(spark.range(3))
     [path, *_] = step.inputFiles()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickertrail.sources.scratch import scratch_folder
 
 _OWN_TABLE = "Loaded by tickertrail, and replaced whole on every refresh"
+_LOAD_INFIX = "_load_"
 
 
 def refresh_table(
@@ -19,28 +20,30 @@ def refresh_table(
 ) -> DataFrame:
     """Drop and recreate the table ``name``, append ``batches`` by column position, and read it.
 
-    The table is a managed one, so the catalog disposes of its earlier load. A table of that name
+    Every load is a managed table, so the catalog disposes of the one before. A table of that name
     that was made in any other way is refused. A missing namespace is made in ``folder``.
+
+    A catalog held in memory forgets its tables but leaves their folders. Where such a folder is in
+    the way, its files stay: the load gets a name of its own, and ``name`` becomes a view of it.
     """
-    location = f"{folder}/{uuid4().hex}"
     if namespace := name.rpartition(".")[0]:
-        _create_namespace(spark, namespace, location)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != _OWN_TABLE:
-            raise ValueError(f"the table {name} exists and was not made by tickertrail")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        _create_namespace(spark, namespace, f"{folder}/{uuid4().hex}")
+    _drop_earlier_load(spark, name)
 
-    columns = StructType.fromDDL(schema)
-    create = partial(spark.catalog.createTable, name, schema=columns, description=_OWN_TABLE)
+    load, columns = name, StructType.fromDDL(schema)
+    create = partial(spark.catalog.createTable, source="parquet", description=_OWN_TABLE)
     try:
-        create(source="parquet")
+        create(load, schema=columns)
     except SparkRuntimeException as error:
         if error.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
-        # A catalog held in memory forgets its tables but leaves their files, which are not ours.
-        create(source="parquet", path=f"{location}-load")
+        load = f"{name}{_LOAD_INFIX}{uuid4().hex}"
+        create(load, schema=columns)
     for batch in batches:
-        batch.write.insertInto(name)
+        batch.write.insertInto(load)
+    if load != name:
+        # A view cannot hold parameters. Spark has already accepted both names as identifiers.
+        spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_TABLE}' AS SELECT * FROM {load}")
     return spark.table(name)
 
 
@@ -55,6 +58,20 @@ def temporary_namespace(spark: SparkSession) -> Iterator[str]:
         spark.sql("DROP NAMESPACE IDENTIFIER(:name) CASCADE", args={"name": name})
 
 
+def _drop_earlier_load(spark: SparkSession, name: str) -> None:
+    """Drop ``name``, and any load under a name of its own, also one that a stopped run left."""
+    if spark.catalog.tableExists(name):
+        found = spark.catalog.getTable(name)
+        if found.description != _OWN_TABLE:
+            raise ValueError(f"the table {name} exists and was not made by tickertrail")
+        kind = "VIEW" if found.tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IDENTIFIER(:name)", args={"name": name})
+    namespace, dot, short_name = name.rpartition(".")
+    for load in spark.catalog.listTables(namespace or None, f"{short_name}{_LOAD_INFIX}*"):
+        if load.description == _OWN_TABLE:
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": namespace + dot + load.name})
+
+
 def _create_namespace(spark: SparkSession, name: str, location: str) -> None:
     statement = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
     spark.sql(statement, args={"name": name, "location": location})
