@@ -3,11 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
     at,
     candle,
+    executed_plan,
+    land,
     page,
     post,
     response,
@@ -22,9 +25,11 @@ from tickertrail.jobs.daily_report import editions_folder, run_daily_report
 from tickertrail.plans import legacy
 from tickertrail.queries.audits import run_stage_counts
 from tickertrail.queries.legacy import legacy_returns_report
+from tickertrail.sources import responses as response_source
 from tickertrail.sources.catalog import temporary_namespace
 from tickertrail.sources.files import exists
 from tickertrail.sources.report import read_report
+from tickertrail.sources.scratch import materialize
 from tickertrail.sources.tables import Table
 
 POSTS = [
@@ -77,9 +82,9 @@ def dataset(spark, folder, posts) -> Dataset:
     return Dataset(spark, write_dataset(folder, **inputs))
 
 
-def run(data: Dataset, output_dir):
+def run(data: Dataset, output_dir, account=None):
     inputs = data.path("timeline_pages"), data.path("quote_responses")
-    return run_daily_report(data.spark, *inputs, str(output_dir))
+    return run_daily_report(data.spark, *inputs, str(output_dir), account)
 
 
 def published(spark, output_dir):
@@ -103,6 +108,37 @@ def test_every_first_mention_is_reported_or_rejected(spark, case, tmp_path):
     assert stored("bad_responses", "ticker STRING") == [("BAD",), ("NOQ",)]
 
 
+def test_a_run_for_one_account_decodes_only_its_tickers(spark, tmp_path, monkeypatch):
+    data = dataset(spark, tmp_path / "data", POSTS)
+    theirs = post(200, at("2021-01-04"), ["AAA", "THEIRS"])
+    land(data.data_dir, "timeline_pages", [page(9, [theirs], "author_b")])
+    marked = b'{"note": "unwanted", "candles": [{"datetime": 1609718400000, "close": 1}]}'
+    others = [response(90, "THEIRS", marked), response(91, "NOBODYS", marked)]
+    land(data.data_dir, "quote_responses", others)
+    assert run(data, tmp_path / "all").count() == len(RESULTS) + 2
+    parse_json = response_source.parse_json
+
+    def parse_wanted_only(text, fields):
+        refused = F.when(text.contains("unwanted"), F.raise_error(F.lit("an unwanted body")))
+        return parse_json(refused.otherwise(text), fields)
+
+    monkeypatch.setattr(response_source, "parse_json", parse_wanted_only)
+    assert_same_rows(run(data, tmp_path / "one", "author_a"), RESULTS)
+    for name, schema in (("results", schemas.RESULTS), ("rejects", schemas.REJECTS)):
+        alone, among_all = (Table(spark, f"{tmp_path}/{n}/{name}", schema) for n in ("one", "all"))
+        assert_same_rows(alone.read(), among_all.read().where("screen_name = 'author_a'"))
+    with pytest.raises(Exception, match="an unwanted body"):
+        run(data, tmp_path / "other", "author_b")
+
+
+def test_choosing_responses_shuffles_no_body(case):
+    tickers = materialize(case.picks.select("ticker").distinct())
+    chosen = response_source.of_tickers(case.read("quote_responses"), tickers)
+    plan = executed_plan(response_source.decode_responses(chosen))
+    assert plan.index("from_json") < plan.index("BroadcastHashJoin")
+    assert "hashpartitioning" not in plan
+
+
 def test_a_stopped_run_keeps_the_report_and_its_rerun_leaves_nothing_stale(spark, case, tmp_path):
     output_dir = tmp_path / "output"
     run(case, output_dir)

@@ -41,7 +41,7 @@ PAGES = [
 RESPONSES = [
     (b'{"candles": [{"datetime": 1, "open": 1, "close": 1.5e0, "high": null, "x": "y"}]}', OK),
     (b'\n{"candles":\n[{}, {"datetime": -1}]}\n', OK),
-    (b'{"candles": [{"datetime": 9223372036854775807}]}', OK),
+    (b'{"candles": [{"datetime": 9223372036854775807}]}', EMPTY),
     (b"{}", EMPTY),
     (b'{"error": "busy"}', EMPTY),
     (b'{"candles": null}', EMPTY),
@@ -92,6 +92,12 @@ def test_good_candles_survive_a_neighbour_stamped_in_microseconds(spark, tmp_pat
     assert rows_of(set_aside.read()) == [(TIME_OUT_OF_RANGE, (1609718400000000,))]
 
 
+def test_a_response_with_only_impossible_times_is_empty(spark):
+    body = b'{"candles": [{"datetime": 1609718400000000}, {"datetime": -62135596800001}]}'
+    decoded = decode_responses(frame(spark, "quote_responses", [response(1, "A", body)]))
+    assert rows_of(validate_responses(decoded)) == [(1, "A", EMPTY, 0, None, None)]
+
+
 def test_a_repeated_post_comes_from_the_last_place_it_landed(spark):
     big = 2**62 + 1
 

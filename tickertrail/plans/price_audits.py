@@ -11,13 +11,14 @@ from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import current_candles, quoted_days, ticker_days, with_finite_prices
 from tickertrail.plans.market import join_by_day, market_calendar
 from tickertrail.schemas import CANDLE_KEY
+from tickertrail.sources.responses import OK
 from tickertrail.sources.scratch import materialize
 
 
 def validate_responses(decoded_responses: DataFrame) -> DataFrame:
     """Each response's status, with the number of its candles and the period they cover."""
     times = F.concat(F.array_compact("entries.datetime"), F.coalesce("odd_times", F.array()))
-    n_candles = F.zeroifnull(F.array_size(times)).cast("bigint")
+    n_candles = F.when(F.col("status") == OK, F.array_size(times)).otherwise(0).cast("bigint")
     return decoded_responses.select(
         "response_id", "ticker", "status", n_candles.alias("n_candles"), "first_ts", "last_ts"
     )

@@ -20,6 +20,7 @@ from tickertrail.queries.prices import (
     CURRENT_CANDLES_SQL,
     DECODED_RESPONSES_SQL,
     FINITE_CANDLES_SQL,
+    IN_CALENDAR,
     QUOTE_HISTORY_INGEST_SQL,
 )
 from tickertrail.queries.reports import RETURNS_SINCE_MENTION_SQL
@@ -65,10 +66,12 @@ QUOTE_RESPONSE_VALIDATION_SQL = f"""
     SELECT response_id, ticker,
            CASE WHEN times IS NULL THEN 'malformed_response'
                 WHEN len(times) = 0 THEN 'empty_response' ELSE 'ok' END AS status,
-           coalesce(len(times), 0) AS n_candles,
+           if(len(times) > 0, len(entries), 0) AS n_candles,
            list_min(times) AS first_ts, list_max(times) AS last_ts
     FROM (
-        SELECT *, [epoch_ms((entry ->> 'datetime')::BIGINT) FOR entry IN entries] AS times
+        SELECT *, [
+            epoch_ms((entry ->> 'datetime')::BIGINT) FOR entry IN entries IF {IN_CALENDAR}
+        ] AS times
         FROM ({DECODED_RESPONSES_SQL})
     )
 """

@@ -38,6 +38,8 @@ def quote_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_quotes(responses, scratch_folder(spark, "quotes")).candles
 
 
+# SQL for whether the time of a candle in a column ``entry`` lies in the years 1 to 9999.
+IN_CALENDAR = "(entry ->> 'datetime')::BIGINT BETWEEN -62135596800000 AND 253402300799999"
 DECODED_RESPONSES_SQL = """
     WITH texts AS (SELECT *, try(decode(body)) AS text FROM quote_responses),
     documents AS (SELECT *, CASE WHEN json_valid(text) THEN text END AS doc FROM texts)
@@ -59,6 +61,7 @@ QUOTE_HISTORY_INGEST_SQL = f"""
                (entry ->> 'open')::DOUBLE AS open, (entry ->> 'close')::DOUBLE AS close,
                (entry ->> 'high')::DOUBLE AS high, (entry ->> 'low')::DOUBLE AS low, fetched_at
         FROM (SELECT ticker, fetched_at, unnest(entries) AS entry FROM ({DECODED_RESPONSES_SQL}))
+        WHERE {IN_CALENDAR}
     )
     SELECT * FROM received {_VERSION_THAT_HOLDS}
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertrail.functions.prices import PRICES, finite
 from tickertrail.functions.strict_json import accepted_document, parse_json
+from tickertrail.operators.joins import salted_join
 
 OK = "ok"
 EMPTY = "empty_response"
@@ -20,11 +21,21 @@ _EARLIEST_TIME = -62_135_596_800_000
 _LATEST_TIME = 253_402_300_799_999
 
 
+def of_tickers(responses: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The raw responses for the distinct ``tickers``. Their bodies are not looked at.
+
+    Decoding is most of the cost of a response, so this goes before it. If ``tickers`` are stored,
+    Spark knows their true size and broadcasts them where it can, and no body is shuffled.
+    """
+    return salted_join(responses, tickers, ["ticker"], ["response_id"], "left_semi")
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Replace each response's ``body`` by its ``entries``, their period and a ``status``.
 
     A malformed response has null entries: not even its readable beginning is trusted. In a sound
-    one, a candle whose time cannot be stored is left out and its time is kept in ``odd_times``.
+    one, a candle whose time cannot be stored is left out and its time is kept in ``odd_times``. It
+    is empty if that leaves no candle.
     """
     text = F.try_validate_utf8(F.col("body").cast("string"))
     parsed = responses.withColumn("body", parse_json(text, RESPONSE_FIELDS))
@@ -35,19 +46,19 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     decoded = parsed.withColumn("entries", F.when(is_usable, entries)).drop("body")
 
     entries, times = F.col("entries"), F.col("entries.datetime")
-    status = F.when(entries.isNull(), MALFORMED).when(F.array_max(times).isNull(), EMPTY)
     has_odd_time = _is_odd(F.array_min(times)) | _is_odd(F.array_max(times))
     storable = F.filter(entries, lambda entry: ~_is_odd(entry["datetime"]))
     sorted_out = {
-        "status": status.otherwise(OK),
         "odd_times": F.when(has_odd_time, F.filter(times, _is_odd)),
         "entries": F.when(has_odd_time, storable).otherwise(entries),
     }
-    period = {
+    status = F.when(entries.isNull(), MALFORMED).when(F.array_max(times).isNull(), EMPTY)
+    summary = {
+        "status": status.otherwise(OK),
         "first_ts": F.timestamp_millis(F.array_min(times)),
         "last_ts": F.timestamp_millis(F.array_max(times)),
     }
-    return decoded.withColumns(sorted_out).withColumns(period)
+    return decoded.withColumns(sorted_out).withColumns(summary)
 
 
 def candle_fields(entry: Column) -> list[Column]:
