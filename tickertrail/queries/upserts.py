@@ -1,4 +1,4 @@
-"""Stored tables that take in a later delivery."""
+"""Stored tables that take in a later delivery, or give up rows."""
 
 from datetime import UTC, datetime
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertrail.dataset import Dataset
 from tickertrail.jobs.incremental import IncrementalResults
 from tickertrail.jobs.merges import NEWER_CANDLE, NEWER_POST, MergedTable
+from tickertrail.jobs.purge import AccountStores
 from tickertrail.jobs.work_queue import merge_first_mentions
 from tickertrail.plans.candles import current_candles
 from tickertrail.plans.posts import current_posts, typed_posts
@@ -113,3 +114,30 @@ RESULTS_INCREMENTAL_UPSERT_SQL = f"""
         WHEN earlier IS DISTINCT FROM later THEN 'repriced' ELSE 'kept' END AS action
     FROM ({RETURNS_SINCE_MENTION_SQL}) later LEFT JOIN earlier USING (screen_name, ticker)
 """
+
+
+def untracked_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase untracked accounts and reposts of them from the stores; show each result's fate."""
+    data = Dataset(spark, data_dir)
+    stores = AccountStores(spark, scratch_folder(spark, "purge"))
+    stores.load(data.read("posts"), data.candles)
+    return stores.purge(data.read("tracked_accounts"), data.candles).outcomes
+
+
+REMAINING_POSTS_SQL = r"""
+    SELECT * FROM posts WHERE screen_name IN (SELECT screen_name FROM tracked_accounts) AND (
+        text IS NULL OR NOT regexp_matches(text, '^RT @\w+:')
+        OR regexp_extract(text, '^RT @(\w+):', 1) IN (SELECT screen_name FROM tracked_accounts)
+    )
+"""
+UNTRACKED_ACCOUNT_PURGE_SQL = f"""
+    WITH remaining AS ({REMAINING_POSTS_SQL}),
+    later AS (WITH posts AS (FROM remaining) {RETURNS_SINCE_MENTION_SQL})
+    SELECT screen_name, ticker, later.* EXCLUDE (screen_name, ticker), CASE
+        WHEN NOT EXISTS (FROM tracked_accounts t WHERE t.screen_name = earlier.screen_name)
+            THEN 'erased'
+        WHEN later.ticker IS NULL THEN 'withdrawn'
+        WHEN later.first_mention_date <> earlier.first_mention_date THEN 'redated'
+        ELSE 'kept' END AS action
+    FROM ({RETURNS_SINCE_MENTION_SQL}) earlier LEFT JOIN later USING (screen_name, ticker)
+"""
