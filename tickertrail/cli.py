@@ -1,15 +1,19 @@
-"""The command line: run the daily report, a streaming job or any query."""
+"""The command line: run the daily report, a delivery, a purge, a streaming job or any query."""
 
 import argparse
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertrail.dataset import Dataset
 from tickertrail.jobs.daily_report import RULES, editions_folder, run_daily_report
+from tickertrail.jobs.delivery import files_folder, run_delivery
+from tickertrail.jobs.purge import AccountStores
 from tickertrail.plans.posts import typed_posts
 from tickertrail.queries import all_queries
 from tickertrail.session import session_builder
+from tickertrail.sources.database import URL_SETTING, Database
 from tickertrail.sources.inputs import FILES_PER_BATCH, read_input
 from tickertrail.sources.report import current_report
 from tickertrail.sources.responses import response_candles
@@ -41,16 +45,21 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe the queries").set_defaults(run=_list)
 
     report = commands.add_parser("report", help="refresh the tables and publish the report")
-    report.add_argument("--pages", required=True, help="landed timeline pages")
-    report.add_argument("--responses", required=True, help="landed price-history responses")
-    report.add_argument("--output", required=True, help="folder for the tables and the report")
-    whose = report.add_mutually_exclusive_group()
-    whose.add_argument("--account", metavar="NAME", help="the one account to report on")
-    whose.add_argument("--accounts", help="list of the accounts to report on; by default all")
-    report.add_argument("--rules", choices=RULES, default="current", help="how picks are dated")
+    _add_run_options(report)
     report.add_argument("--table", help="catalog table to replace with the results")
     report.set_defaults(run=_report)
 
+    deliver = commands.add_parser("deliver", help="refresh the tables and hand over the results")
+    _add_run_options(deliver)
+    deliver.add_argument("--database", metavar="URL", help=f"by default {URL_SETTING}, if set")
+    deliver.add_argument("--table", default="results", help="database table to drop and reload")
+    deliver.set_defaults(run=_deliver)
+
+    purge = commands.add_parser("purge", help="erase untracked accounts from the stores")
+    purge.add_argument("--data", required=True, help="folder with the landed inputs")
+    purge.add_argument("--output", required=True, help="folder of the stores; filled if it is new")
+    purge.set_defaults(run=_purge)
+
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the landed inputs")
@@ -67,6 +76,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_run_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--pages", required=True, help="landed timeline pages")
+    command.add_argument("--responses", required=True, help="landed price-history responses")
+    command.add_argument("--output", required=True, help="folder for everything that is written")
+    whose = command.add_mutually_exclusive_group()
+    whose.add_argument("--account", metavar="NAME", help="the one account to report on")
+    whose.add_argument("--accounts", help="list of the accounts to report on; by default all")
+    command.add_argument("--rules", choices=RULES, default="current", help="how picks are dated")
+
+
+def _accounts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | str | None:
+    if arguments.accounts:
+        return read_input(spark, "tracked_accounts", arguments.accounts)
+    return arguments.account
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(all_queries().items()):
         print(f"{name}: {query.__doc__}")
@@ -74,14 +99,34 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(arguments: argparse.Namespace) -> None:
     spark = session_builder().getOrCreate()
-    accounts = arguments.account
-    if arguments.accounts:
-        accounts = read_input(spark, "tracked_accounts", arguments.accounts)
+    accounts = _accounts(spark, arguments)
     locations = arguments.pages, arguments.responses, arguments.output
     run_daily_report(spark, *locations, accounts, arguments.rules, arguments.table)
     print(f"Published {current_report(spark, editions_folder(arguments.output))}")
 
 
+def _deliver(arguments: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    url = arguments.database or spark.conf.get(URL_SETTING, None)
+    database, accounts = Database(spark, url) if url else None, _accounts(spark, arguments)
+    locations = arguments.pages, arguments.responses, arguments.output
+    delivery = run_delivery(spark, *locations, database, arguments.table, accounts, arguments.rules)
+    print(f"Delivered {delivery.files.count()} results to {files_folder(arguments.output)}")
+    if database:
+        print(f"Loaded the table {arguments.table}; {delivery.set_aside.count()} were set aside")
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    data = Dataset(session_builder().getOrCreate(), arguments.data)
+    stores = AccountStores(data.spark, arguments.output)
+    if not stores.is_loaded():
+        stores.load(data.read("posts"), data.candles)
+    outcomes, folders = stores.purge(data.read("tracked_accounts"), data.candles)
+    outcomes.groupBy("action").count().orderBy("action").show()
+    if folders:
+        sys.exit("\n".join(["To finish the purge, delete these folders of earlier runs:", *folders]))
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = all_queries()[arguments.name](session_builder().getOrCreate(), arguments.data)
     if arguments.output:

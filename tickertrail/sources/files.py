@@ -49,6 +49,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Make a new file without content."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that nothing has yet."""
     file_system, location = _locate(spark, path)
