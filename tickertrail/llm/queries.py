@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertrail.llm import quality
+from tickertrail.llm.collocations import mine_collocations, top_collocations
 from tickertrail.llm.decontamination import find_benchmark_passages
 from tickertrail.llm.jaccard_join import near_duplicate_components
 from tickertrail.llm.license_signatures import SIGNATURES
@@ -18,9 +19,15 @@ from tickertrail.llm.line_templates import remove_template_lines
 from tickertrail.llm.mixing import cycling_weights, plan_mix
 from tickertrail.llm.personal_data import find_personal_data
 from tickertrail.llm.repeated_passages import remove_repeated_passages
+from tickertrail.llm.sharding import shard_stored_documents
+from tickertrail.llm.whitening import Grid, fit_whitening, whiten
 from tickertrail.sources.inputs import input_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+N_SHARDS = 16
+N_COMPONENTS = 16
+EMBEDDING_GRID = Grid(steps=64, offset=1_000_000)
+COLLOCATIONS_PER_LANG = 2_000
 # The phrases and kinds that the summaries count one by one, whatever else is found.
 BASE_LICENSE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 BASE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
@@ -187,6 +194,77 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot after a uniform shuffle, with a checksum of what arrived."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return shard_stored_documents(read_table(spark, data_dir, "documents"), N_SHARDS).select(
+        "doc_id",
+        (F.length(data).cast("bigint") + 1).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along each of the first principal components, scaled to unit variance."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(embeddings, N_COMPONENTS, EMBEDDING_GRID)
+    entries = whiten(embeddings, whitening).select("vec_id", "deviation", F.posexplode("whitened"))
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return entries.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most cohesive phrases of two to five words that occur a hundred times."""
+    collocations = mine_collocations(read_table(spark, data_dir, "documents"))
+    return top_collocations(collocations, COLLOCATIONS_PER_LANG)
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    ), split AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+    ), counts AS (
+        SELECT lang, words[place + 1 : place + size] AS gram, count(*) AS f
+        FROM (SELECT *, unnest(range(len(words))) AS place FROM split), range(1, 6) AS sizes(size)
+        WHERE place + size <= len(words) GROUP BY ALL HAVING f >= 100
+    ), fragments AS (
+        SELECT lang, gram[low:high] AS gram, max(f) AS held
+        FROM counts, range(1, 6) AS lows(low), range(1, 6) AS highs(high)
+        WHERE low < high AND high <= len(counts.gram) AND high - low + 1 < len(counts.gram)
+        GROUP BY ALL
+    ), scored AS (
+        SELECT whole.lang, array_to_string(whole.gram, ' ') AS phrase, whole.f AS a, head.f AS l,
+            tail.f AS r, n, (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score, cut
+        FROM (SELECT *, unnest(range(1, len(gram))) AS cut FROM counts) whole
+        JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang) USING (lang)
+        JOIN counts head ON head.lang = whole.lang AND head.gram = whole.gram[:cut]
+        JOIN counts tail ON tail.lang = whole.lang AND tail.gram = whole.gram[cut + 1:]
+        ANTI JOIN fragments part
+            ON part.lang = whole.lang AND part.gram = whole.gram AND held >= whole.f
+        QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.gram ORDER BY score, cut) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        * EXCLUDE (lang)
+    FROM scored QUALIFY rank <= {COLLOCATIONS_PER_LANG}
+"""
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
