@@ -6,11 +6,13 @@ the entries for a whole range of them, and a further shuffle regroups such rows
 """
 
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ from tickertrail.llm import arrays
 # The most rows that one sender's entries are split into.
 MAX_FAN_OUT = 2_048
 _HEADER = ["stop", "sender", "size"]
+# By SQL type: the Arrow type and the Parquet encoding of a compressed field.
+_CODINGS = {
+    "INT": (pa.int32(), "DELTA_BINARY_PACKED"),
+    "BIGINT": (pa.int64(), "DELTA_BINARY_PACKED"),
+    "STRING": (pa.string(), "DELTA_LENGTH_BYTE_ARRAY"),
+}
 
 Entries = dict[str, np.ndarray]
 
@@ -84,6 +92,53 @@ class Route(NamedTuple):
         return [fan_out**power for power in reversed(range(n_hops))]
 
 
+class CompressedRoute(Route):
+    """A `Route` whose packets are small Parquet files, for entries that are mostly in order.
+
+    Delta coding leaves a few bits of a sorted or constant field, and Spark moves the bytes without
+    looking at an entry. Fields are ``INT``, ``BIGINT`` or ``STRING``, and entries are Arrow tables.
+    """
+
+    @property
+    def schema(self) -> str:
+        """The columns of a packet."""
+        return "stop INT, sender INT, data BINARY"
+
+    def pack(self, entries: pa.Table, sender: int, hop: int = 0) -> pa.Table:
+        """One packet for each range of addresses that the entries go to."""
+        stops = entries[self.address].to_numpy() // self._range_widths()[hop]
+        order = np.argsort(stops, kind="stable")
+        edges = arrays.run_offsets(stops[order])
+        data = [self._encoded(entries.take(order[start:end])) for start, end in pairwise(edges)]
+        return pa.table(
+            {
+                "stop": stops[order[edges[:-1]]],
+                "sender": np.full(len(data), sender, np.int32),
+                "data": pa.array(data, pa.binary()),
+            }
+        )
+
+    def unpack(self, packets: pa.Table) -> pa.Table:
+        """The entries of some packets."""
+        empty = pa.schema({name: _CODINGS[kind][0] for name, kind in self.fields.items()})
+        files = (pq.ParquetFile(pa.BufferReader(data.as_buffer())) for data in packets["data"])
+        tables = [file.read(use_threads=False) for file in files]
+        return pa.concat_tables([empty.empty_table(), *tables]).combine_chunks()
+
+    def _encoded(self, entries: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        pq.write_table(
+            entries.select(list(self.fields)),
+            sink,
+            column_encoding={name: _CODINGS[kind][1] for name, kind in self.fields.items()},
+            compression="zstd",
+            use_dictionary=False,
+            write_statistics=False,
+            store_schema=False,
+        )
+        return sink.getvalue().to_pybytes()
+
+
 def dealt_evenly(rows: DataFrame, number: str, n: int) -> GroupedData:
     """Rows grouped by a ``number`` below ``n``. Unlike a hash, this gives tasks equal shares."""
     n_tasks = min(n, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

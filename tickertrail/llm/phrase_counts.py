@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays
 from tickertrail.llm.frames import text_of
-from tickertrail.llm.packets import Entries, Route, dealt_evenly
+from tickertrail.llm.packets import CompressedRoute, dealt_evenly
 from tickertrail.llm.words import split_words
 from tickertrail.sources.scratch import materialize, release
 
 UNKNOWN_LANG = "und"
-LOT_BYTES = 6 << 20
+LOT_BYTES = 4 << 20
 # What a row costs a lot besides its text.
 _ROW_BYTES = 64
 # No phrase reaches across one of these.
@@ -41,12 +41,12 @@ _FOLDED_BYTES = bytes(range(256)).lower().translate(
 )
 # The polynomial's base. Being odd, it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-# A fingerprint is shortened to its bucket, a band of these bits and a tag of 16. A packet lists the
-# bands in order, so they compress to next to nothing.
-_BAND_BITS = 6
+# A fingerprint is shortened to its bucket and a slot of these bits. A bucket hears of a few million
+# occurrences, so chance adds only a few to any slot.
+_SLOT_BITS = 20
 
 _POINTERS = {"bucket": "INT", "lot": "INT", "count": "BIGINT", "pointer": "INT"}
-_FINGERPRINTS = _POINTERS | {"band": "TINYINT", "tag": "SMALLINT"}
+_FINGERPRINTS = _POINTERS | {"slot": "INT"}
 # An entry's ``name`` is its language, a line feed and its phrase.
 _PHRASES = {"bucket": "INT", "count": "BIGINT", "name": "STRING"}
 
@@ -73,8 +73,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFra
     n_lots = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // LOT_BYTES))
     lot = F.pmod(F.xxhash64("id", "lang", "text"), F.lit(n_lots)).cast("int")
     lots = dealt_evenly(rows.withColumns({"lot": lot, "salt": F.xxhash64("lang")}), "lot", n_lots)
-    fingerprints, pointers = Route(_FINGERPRINTS, "bucket", n_lots), Route(_POINTERS, "lot", n_lots)
-    phrases = Route(_PHRASES, "bucket", n_lots)
+    fingerprints = CompressedRoute(_FINGERPRINTS, "bucket", n_lots)
+    pointers = CompressedRoute(_POINTERS, "lot", n_lots)
+    phrases = CompressedRoute(_PHRASES, "bucket", n_lots)
 
     def fingerprint(texts: pa.Table) -> pa.Table:
         lot = _Lot(texts, max_words)
@@ -89,7 +90,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFra
         return phrases.pack(lot.spelled_out(pointers.unpack(chosen)), lot.number)
 
     def recount(bucket: pa.Table) -> pa.Table:
-        entries = pa.table(phrases.unpack(bucket))
+        entries = phrases.unpack(bucket)
         totals = entries.group_by("name", use_threads=False).aggregate([("count", "sum")])
         is_frequent = pc.greater_equal(totals["count_sum"], min_count)
         return totals.filter(pc.or_(is_frequent, pc.ends_with(totals["name"], "\n")))
@@ -114,11 +115,10 @@ def _with_copies_counted(texts: DataFrame, shared_ids: DataFrame) -> DataFrame:
     return single.union(texts.join(shared_ids, "id", "left_semi").groupBy(*texts.columns).count())
 
 
-def _frequent_entries(entries: Entries, min_count: int) -> Entries:
-    slots = entries["band"].astype(np.int64) << 16 | entries["tag"].view(np.uint16)
-    is_frequent = np.bincount(slots, entries["count"]) >= min_count
-    chosen = np.flatnonzero(is_frequent[slots])
-    return {name: entries[name][chosen] for name in _POINTERS}
+def _frequent_entries(entries: pa.Table, min_count: int) -> pa.Table:
+    slots = entries["slot"].to_numpy()
+    is_frequent = np.bincount(slots, entries["count"].to_numpy()) >= min_count
+    return entries.filter(is_frequent[slots])
 
 
 class _Lot:
@@ -135,7 +135,7 @@ class _Lot:
         )
         self._owners = arrays.owners(self._words.offsets)
 
-    def entries(self, n_buckets: int) -> Entries:
+    def entries(self, n_buckets: int) -> pa.Table:
         """The `_FINGERPRINTS` of all n-grams. Every occurrence counts in exactly one entry."""
         continues, starts, by_length = self._continuations(), np.arange(len(self._owners)), []
         copies = self._rows["count"].to_numpy()[self._owners]
@@ -144,34 +144,34 @@ class _Lot:
             order = np.argsort(fingerprints)
             places = starts[order]
             runs = arrays.run_offsets(*[self._symbols[places + step] for step in range(length)])
-            by_length.append(
-                _shortened(fingerprints[order[runs[:-1]]], n_buckets)
-                | {
-                    "lot": np.full(len(runs) - 1, self.number, np.int32),
-                    "count": arrays.sums(copies[places], runs),
-                    "pointer": (self._max_words * places[runs[:-1]] + length - 1).astype(np.int32),
-                }
-            )
+            found = {
+                "lot": np.full(len(runs) - 1, self.number, np.int32),
+                "count": arrays.sums(copies[places], runs),
+                "pointer": (self._max_words * places[runs[:-1]] + length - 1).astype(np.int32),
+            }
+            by_length.append(pa.table(found | _shortened(fingerprints[order[runs[:-1]]], n_buckets)))
             starts = starts[continues[starts + length]]
-        return {name: np.concatenate([own[name] for own in by_length]) for name in _FINGERPRINTS}
+        return pa.concat_tables(by_length).combine_chunks()
 
-    def spelled_out(self, chosen: Entries) -> Entries:
+    def spelled_out(self, chosen: pa.Table) -> pa.Table:
         """The `_PHRASES` at the chosen pointers, and the empty phrase of each language."""
-        starts, n_more = np.divmod(chosen["pointer"].view(np.uint32), self._max_words)
+        starts, n_more = np.divmod(chosen["pointer"].to_numpy().view(np.uint32), self._max_words)
         lengths = n_more.astype(np.int64) + 1
         words = self._words.vocabulary.take(self._words.codes[arrays.ranges(starts, lengths)])
         phrases = pc.binary_join(arrays.as_lists(arrays.offsets_of(lengths), words), " ")
         langs = self._rows["lang"].take(self._owners[starts])
-        names = pc.binary_join_element_wise(langs, phrases, "\n").to_numpy()
+        names = pc.binary_join_element_wise(langs, phrases, "\n")
 
         n_words = pc.multiply(self._rows["count"], self._words.counts())
         sized = pa.table({"lang": self._rows["lang"], "n": n_words})
         totals = sized.group_by("lang", use_threads=False).aggregate([("n", "sum")])
-        return {
-            "bucket": np.concatenate([np.zeros(len(totals), np.int32), chosen["bucket"]]),
-            "count": np.concatenate([totals["n_sum"].to_numpy(), chosen["count"]]),
-            "name": np.concatenate([totals["lang"].to_numpy() + "\n", names]),
+        empty = {
+            "bucket": np.zeros(len(totals), np.int32),
+            "count": totals["n_sum"],
+            "name": pc.binary_join_element_wise(totals["lang"], "", "\n"),
         }
+        spelled = chosen.select(["bucket", "count"]).append_column("name", names)
+        return pa.concat_tables([pa.table(empty), spelled]).combine_chunks()
 
     def _continuations(self) -> np.ndarray:
         """For each word, and for one past the last: whether a phrase can run on into it."""
@@ -210,10 +210,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def _shortened(fingerprints: np.ndarray, n_buckets: int) -> Entries:
+def _shortened(fingerprints: np.ndarray, n_buckets: int) -> dict[str, np.ndarray]:
     scaled = (fingerprints >> np.uint64(32)) * np.uint64(n_buckets)
     return {
         "bucket": (scaled >> np.uint64(32)).astype(np.int32),
-        "band": (scaled.astype(np.uint32) >> 32 - _BAND_BITS).astype(np.int8),
-        "tag": fingerprints.astype(np.int16),
+        "slot": (scaled.astype(np.uint32) >> 32 - _SLOT_BITS).view(np.int32),
     }
