@@ -1,16 +1,25 @@
 """Benchmark search: exact alignment, measured recall, and clean documents left alone."""
 
 import os
+import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, edited, prose, sentence, stored_texts
 from tests.support import table
-from tickertrail.llm import cgk, decontamination
-from tickertrail.llm.decontamination import Matching, drop_contaminated, find_benchmark_passages
+from tickertrail.llm import cgk, item_windows
+from tickertrail.llm.decontamination import (
+    Matching,
+    benchmark_matches,
+    drop_contaminated,
+    find_benchmark_passages,
+)
 from tickertrail.llm.queries import benchmark_contamination
+from tickertrail.llm.sieve import build_sieve, passes
 
 
 def benchmark(spark, items):
@@ -36,10 +45,19 @@ def test_alignment_against_dynamic_programming(pattern, text):
 
 
 def test_a_higher_recall_takes_more_walks():
-    low, high = (cgk.calibrated_hashes(30, 6, recall, seed=0) for recall in (0.5, 0.99))
+    low, high = (cgk.calibrated_hashes(30, 6, 15, recall, seed=0) for recall in (0.5, 0.99))
     assert low.coins.shape[1] < high.coins.shape[1]
 
 
+@pytest.mark.parametrize("max_bytes, let_through", [(1 << 20, 0.005), (4_096, 0.2)])
+def test_the_sieve_misses_nothing_and_keeps_to_its_size(spark, max_bytes, let_through):
+    stored = spark.range(5_000).select(F.xxhash64("id"))
+    sieve = build_sieve(stored, max_bytes)
+    strangers = np.random.default_rng(0).integers(1 << 64, size=10_000, dtype=np.uint64)
+    assert len(passes(sieve, stored.toArrow()[0].to_numpy().view(np.uint64))) == 5_000
+    assert sieve.nbytes <= max_bytes and len(passes(sieve, strangers)) < let_through * 10_000
+
+
 def test_case_punctuation_and_edits_by_hand(spark):
     # Made up: a quiz question and three retellings of it.
     item = "Which river flows through the old town of Élmsford today?"
@@ -54,24 +72,69 @@ def test_case_punctuation_and_edits_by_hand(spark):
     docs = documents(spark, texts)
     rows = by_id(find_benchmark_passages(docs, items))
     found = [rows[number].matches for number in range(5)]
-    assert found == [[(4, 10, 0, 1, 11)], [(4, 10, 2, 1, 10)], [], [], []]
-    assert sorted(by_id(drop_contaminated(docs, items))) == [2, 3, 4]
+    assert found == [[(4, 10, 0, 1, 11)], [(4, 10, 2, 1, 10)], [], [(5, 1, 0, 0, 1)], []]
+    assert sorted(by_id(drop_contaminated(docs, items))) == [2, 4]
+    assert sorted(by_id(drop_contaminated(docs, items, min_item_words=3))) == [2, 3, 4]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 5
 
 
-def test_short_items_match_verbatim_and_the_shortest_are_counted(spark):
+def test_the_query_finds_short_items_under_the_same_rule(spark, tmp_path):
     # Made up: short quiz items, and texts that quote them or nearly do.
-    items = ["Who first mapped the Elmsford caves?", "Hydroxyelmsfordine", "Yes", "It is so"]
+    items = ["Who wrote Hamlet?", "What is 17 + 25?", "Who first mapped the old Elmsford caves?"]
+    items += ["Yes"]
     texts = [
-        "Quiz: WHO first mapped the Elmsford caves",
-        "who first explored the Elmsford caves",
-        "take hydroxyelmsfordine daily",
+        "Quiz: WHO wrote Hamlet",
+        "so what is 17 + 25? 42",
+        "who first explored the old Elmsford caves",
         "yes it is so",
+        "who wrote Macbeth, and what is 17 + 26?",
     ]
-    with pytest.warns(UserWarning, match="not searched for: 2 "):
-        found = find_benchmark_passages(documents(spark, texts), benchmark(spark, enumerate(items)))
-    rows = by_id(found)
-    assert [rows[n].matches for n in range(4)] == [[(0, 6, 0, 1, 7)], [], [(1, 1, 0, 1, 2)], []]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, enumerate(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = by_id(benchmark_contamination(spark, str(tmp_path)))
+    found = [(rows[number]["items"], rows[number].contaminated) for number in range(5)]
+    assert found == [("0", True), ("1", True), ("2", True), ("3", False), ("", False)]
+
+
+def test_every_item_against_every_text(spark):
+    # Made up: items of every length up to 40 in few words, so that they also match by chance.
+    draw, words = random.Random(0), [f"word{number}" for number in range(25)]
+    items = [draw.choices(words, k=1 + number % 40) for number in range(60)]
+    texts = []
+    for number in range(90):
+        chosen = draw.sample(items, 2)
+        quoted = [edited(item, draw.randint(0, len(item) // 3), number) for item in chosen]
+        texts.append([*quoted[0], *draw.choices(words, k=number % 20), *quoted[1]])
+    expected = {
+        (doc_id, item_id): distance
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := least_distance(item, text)) <= len(item) // 5
+    }
+
+    docs = documents(spark, list(map(" ".join, texts)))
+    rows = benchmark_matches(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    found = {(row.doc_id, match.item_id): match.distance for row in rows for match in row.matches}
+    assert found.items() <= expected.items()
+    missed = [expected[pair] for pair in expected.keys() - found.keys()]
+    n_edited = sum(map(bool, expected.values()))
+    assert 0 not in missed and n_edited > 60 and len(missed) <= 0.01 * n_edited
+
+
+def test_the_corpus_is_read_once_however_large_the_benchmark(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    items = [sentence(f"item {number}", 40) for number in range(3_000)]
+    docs = documents(spark, items[::100])
+    watched, matching = docs.mapInArrow(counted, docs.schema), Matching(sieve_bytes=1 << 16)
+    rows = by_id(benchmark_matches(watched, benchmark(spark, enumerate(items)), matching))
+    assert [rows[n].matches for n in range(30)] == [[(100 * n, 40, 0, 0, 40)] for n in range(30)]
+    assert n_read.value == 30
 
 
 def test_items_in_scripts_without_spaces_are_compared_by_character(spark):
@@ -95,8 +158,8 @@ def test_an_item_split_over_two_documents_is_in_neither(spark):
     assert drop_contaminated(docs, benchmark(spark, [(0, " ".join(words))])).count() == 2
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 9_000])
-def test_recall_at_the_full_distance(spark, block_chars):
+@pytest.mark.parametrize("sieve_bytes", [10**6, 64])
+def test_recall_at_the_full_distance(spark, sieve_bytes):
     items = [prose(f"item {length}", length) for length in [*range(8, 70, 2), 150, 400]]
     planted = {}
     for number in range(10 * len(items)):
@@ -107,7 +170,7 @@ def test_recall_at_the_full_distance(spark, block_chars):
     texts |= {-number: sentence(number, 300) for number in range(1, 30)}
 
     stored = benchmark(spark, enumerate(map(" ".join, items)))
-    matching = Matching(block_chars=block_chars)
+    matching = Matching(sieve_bytes=sieve_bytes)
     rows = by_id(find_benchmark_passages(documents(spark, texts), stored, matching))
     found = {doc_id: row.matches for doc_id, row in rows.items() if row.matches}
     assert len(found) >= 0.98 * len(planted)
@@ -139,17 +202,17 @@ def test_edits_bunched_in_one_place_do_not_hide_a_copy(spark, place):
 
 
 def test_items_are_indexed_in_tasks(spark, monkeypatch):
-    own_process, symbols = os.getpid(), decontamination._symbols
+    own_process, symbols = os.getpid(), item_windows.symbols
 
     def symbols_in_tasks_only(*args, **options):
         if os.getpid() == own_process:
             raise RuntimeError("items were read outside a task")
         return symbols(*args, **options)
 
-    monkeypatch.setattr(decontamination, "_symbols", symbols_in_tasks_only)
+    monkeypatch.setattr(item_windows, "symbols", symbols_in_tasks_only)
     items = [sentence(f"item {number}", 40) for number in range(150)]
     docs, stored = documents(spark, items), benchmark(spark, enumerate(items))
-    rows = by_id(find_benchmark_passages(docs, stored, Matching(block_chars=40_000)))
+    rows = by_id(find_benchmark_passages(docs, stored))
     assert [rows[n].matches for n in range(150)] == [[(n, 40, 0, 0, 40)] for n in range(150)]
 
 

@@ -25,6 +25,11 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def numbered(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of sequences of these lengths: its sequence, and its number there."""
+    return np.repeat(np.arange(len(lengths)), lengths), ranges(np.zeros_like(lengths), lengths)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence; 0 for an empty one. Hashes add up modulo 2**64."""
     dtype = np.uint64 if values.dtype == np.uint64 else np.int64

@@ -7,18 +7,29 @@ distance. Sampling a few positions of that embedding gives a hash under which ne
 collide, and repeating both the walk and the sampling makes a miss as rare as is wanted.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
+from tickertrail.llm import arrays
+
+# What a hash function gives for a window on which it abstains.
+NO_KEY = 0
+
 # A walk passes a symbol in two steps on average. One that is quicker stays on the window's last.
 _STEPS_PER_SYMBOL = 2
-_SAMPLED_POSITIONS = 4
-_STRATA = 6
-_SAMPLINGS_PER_WALK = 4
+_SAMPLED_POSITIONS = 5
+# A key that rests on fewer symbols, because its walk has lingered, would often collide by chance.
+_SYMBOLS_PER_KEY = 4
+_STRATA = 7
+_SAMPLINGS_PER_WALK = 2
 _WALKS_AT_ONCE = 4
 _MAX_WALKS = 2_000
 _TRIALS = 1_000
+_TRIALS_AT_ONCE = 50
+# The trials may miss this many times fewer than is allowed, since they are only a sample.
+_MARGIN = 4
 # Where a trial's edits lie: scattered, or bunched at the head, in the middle or at the tail.
 _PLACEMENTS = (None, 0.0, 0.5, 1.0)
 
@@ -31,41 +42,68 @@ class Hashes(NamedTuple):
     # By sampled position, walk and sampling: the step that is read, and its random weight.
     steps: np.ndarray
     weights: np.ndarray
+    # The different places of a window that a sampling must read to give a key.
+    min_symbols: int
 
-    def keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """One row per hash function, with its value for the window at each of ``starts``."""
-        n_steps, n_walks = self.coins.shape
-        pointers, last = np.tile(starts, (n_walks, 1)), starts + n_steps // _STEPS_PER_SYMBOL - 1
-        embedding = np.empty((n_steps, *pointers.shape), np.uint64)
-        for written, coins in zip(embedding, self.coins):
-            symbols.take(np.minimum(pointers, last), mode="clip", out=written)
-            pointers += (written * coins[:, None] >> np.uint64(63)).view(np.int64)
-        sampled = embedding[self.steps, np.arange(n_walks)[:, None]]
-        return (sampled * self.weights[..., None]).sum(axis=0).reshape(-1, len(starts))
-
-
-def calibrated_hashes(length: int, n_edits: int, recall: float, seed: int) -> Hashes:
-    """As many hashes as it takes to find ``recall`` of the windows that are ``n_edits`` apart.
+    def keys(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One row per hash function, with its value or `NO_KEY` for each window.
 
-    The analytic bound on the embedding is far too loose to size an index by. Instead, walks are
-    added until that share of a set of edited windows collides with their originals, both where the
-    edits are scattered and where they are bunched at the head, in the middle or at the tail.
+        A window is cut short at its end. The last row hashes all of it, so equal ones always meet.
+        """
+        n_steps, n_walks = self.coins.shape
+        width = n_steps // _STEPS_PER_SYMBOL
+        windows = symbols[np.minimum(starts[:, None] + np.arange(width), ends[:, None] - 1)]
+        firsts = width * np.arange(len(starts))
+        walked, flat = np.empty((n_steps, n_walks, len(starts)), np.int64), windows.ravel()
+        walked[0], lasts = firsts, firsts + width - 1
+        for pointers, following, coins in zip(walked, walked[1:], self.coins):
+            moves = (flat[pointers] * coins[:, None] >> np.uint64(63)).view(np.int64)
+            np.minimum(pointers + moves, lasts, out=following)
+
+        sampled = walked[self.steps, np.arange(n_walks)[:, None]]
+        keys = (flat[sampled] * self.weights[..., None]).sum(axis=0)
+        keys[1 + (sampled[1:] != sampled[:-1]).sum(axis=0) < self.min_symbols] = NO_KEY
+        whole = windows @ _odd_numbers(np.random.default_rng(width), width)
+        return np.vstack([keys.reshape(-1, len(starts)), whole])
+
+
+def indexed_windows(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that cover sequences and overlap by half or more: the sequence and start of each."""
+    n_strides = -(-2 * (lengths - width) // width)
+    owners, stride = arrays.numbered(n_strides + 1)
+    return owners, (lengths[owners] - width) * stride // np.maximum(n_strides[owners], 1)
+
+
+@cache
+def calibrated_hashes(length: int, n_edits: int, width: int, recall: float, seed: int) -> Hashes:
+    """As many hashes of windows as it takes to find ``recall`` of the copies with ``n_edits``.
+
+    The analytic bound on the embedding is far too loose to size an index by. Instead the search is
+    tried: the `indexed_windows` of sequences of ``length`` against all windows of edited copies.
+    Walks are added until few enough are missed, both where the edits are scattered and where they
+    are bunched at the head, in the middle or at the tail.
     """
     random = np.random.default_rng([seed, length, n_edits])
+    min_symbols = min(_SYMBOLS_PER_KEY, width - 1)
+    families = [_random_hashes(width, 0, min_symbols, random)]
+    if not n_edits:
+        return families[0]
     originals = _odd_numbers(random, len(_PLACEMENTS) * _TRIALS, length)
     places = [place for place in _PLACEMENTS for _ in range(_TRIALS)]
     copies = np.stack([_edited(row, n_edits, at, random) for row, at in zip(originals, places)])
+
     missed = np.arange(len(originals))
-    families = []
-    while np.bincount(missed // _TRIALS, minlength=1).max() > (1 - recall) * _TRIALS:
-        if len(families) * _WALKS_AT_ONCE >= _MAX_WALKS:
+    while np.bincount(missed // _TRIALS, minlength=1).max() > (1 - recall) * _TRIALS / _MARGIN:
+        if len(families) * _WALKS_AT_ONCE > _MAX_WALKS:
             raise ValueError(
                 f"{n_edits} edits in {length} words are too many for a recall of {recall}"
             )
-        families.append(_random_hashes(length, random))
-        keys = [families[-1].keys(rows.ravel(), length * missed) for rows in (originals, copies)]
-        missed = missed[(keys[0] != keys[1]).all(axis=0)]
-    return Hashes(*[np.concatenate(parts, axis=1) for parts in zip(*families)])
+        families.append(_random_hashes(width, _WALKS_AT_ONCE, min_symbols, random))
+        portions = np.array_split(missed, -(-len(missed) // _TRIALS_AT_ONCE))
+        found = [_meet(families[-1], originals[some], copies[some], width) for some in portions]
+        missed = missed[~np.concatenate(found)]
+    *tables, _ = zip(*families)
+    return Hashes(*[np.concatenate(parts, axis=1) for parts in tables], min_symbols)
 
 
 def best_match(pattern: list[int], text: list[int]) -> tuple[int, int, int]:
@@ -94,25 +132,42 @@ def _best_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
+def _meet(hashes: Hashes, originals: np.ndarray, copies: np.ndarray, width: int) -> np.ndarray:
+    """Whether an indexed window of each original shares a key with any window of its copy."""
+    length = originals.shape[1]
+    known = _keys_by_row(hashes, originals, indexed_windows(np.array([length]), width)[1])
+    sought = _keys_by_row(hashes, copies, np.arange(length - width + 2))
+    return ((known[..., None] == sought[:, :, None]).any(axis=3) & (known != NO_KEY)).any((0, 2))
+
+
+def _keys_by_row(hashes: Hashes, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """By hash function, row and start: the keys of the rows' windows."""
+    firsts = np.repeat(rows.shape[1] * np.arange(len(rows)), len(starts))
+    keys = hashes.keys(rows.ravel(), firsts + np.tile(starts, len(rows)), firsts + rows.shape[1])
+    return keys.reshape(-1, len(rows), len(starts))
+
+
 def _odd_numbers(random: np.random.Generator, *shape: int) -> np.ndarray:
     return random.integers(1 << 64, size=shape, dtype=np.uint64) | np.uint64(1)
 
 
-def _random_hashes(length: int, random: np.random.Generator) -> Hashes:
+def _random_hashes(
+    length: int, n_walks: int, min_symbols: int, random: np.random.Generator
+) -> Hashes:
     n_steps = _STEPS_PER_SYMBOL * length
-    shape = (_SAMPLED_POSITIONS, _WALKS_AT_ONCE, _SAMPLINGS_PER_WALK)
+    shape = (_SAMPLED_POSITIONS, n_walks, _SAMPLINGS_PER_WALK)
     # Positions come from different strata of the walk, lest a hash rest on a single common word,
     # and not from all of them, lest edits in one stratum spoil every hash.
     strata = random.random((_STRATA, *shape[1:])).argsort(axis=0)[:_SAMPLED_POSITIONS]
     steps = (n_steps * strata + random.integers(n_steps, size=shape)) // _STRATA
-    coins = _odd_numbers(random, n_steps, _WALKS_AT_ONCE)
-    return Hashes(coins, steps, _odd_numbers(random, *shape))
+    coins = _odd_numbers(random, n_steps, n_walks)
+    return Hashes(coins, np.sort(steps, axis=0), _odd_numbers(random, *shape), min_symbols)
 
 
 def _edited(
     row: np.ndarray, n_edits: int, place: float | None, random: np.random.Generator
 ) -> np.ndarray:
-    """A window on ``row`` after edits at one of `_PLACEMENTS`, filled with unrelated symbols."""
+    """``row`` after edits at one of `_PLACEMENTS`, filled up with unrelated symbols."""
     window, fresh = row.tolist(), _odd_numbers(random, 2 * n_edits).tolist()
     for left, kind in zip(reversed(range(n_edits)), random.integers(3, size=n_edits)):
         if place is None:
@@ -120,6 +175,4 @@ def _edited(
         else:
             at = int(place * (len(row) - n_edits)) + left
         window[at : at + (kind != 0)] = [] if kind == 1 else [fresh.pop()]
-    # A search tries every start, so also the one that is in step again after an edited head.
-    symbols = (fresh + window)[-len(row) :] if place == 0 else (window + fresh)[: len(row)]
-    return np.array(symbols, np.uint64)
+    return np.array((window + fresh)[: len(row) + n_edits], np.uint64)

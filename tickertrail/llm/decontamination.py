@@ -1,446 +1,254 @@
 """Find benchmark items in documents, also where they have been edited.
 
-Texts are compared as sequences of words, without case or punctuation. Every item-sized stretch of a
-document is a possible match. Stretches that share too few word pairs with the benchmark to be
-within the allowed distance of any item are skipped, which loses nothing. In the rest, every window
-is embedded and hashed (see `cgk`) to learn which items it resembles. An item is indexed by
-overlapping windows from its first word to its last, so edits that spoil one leave the others. Each
-such item is then aligned exactly with the text around the window. So every reported match is true,
-and recall is the only thing estimated.
-
-In a script that is written without spaces, each character stands for a word. An item of too few
-words to allow edits is looked for verbatim.
-
-The search shuffles no document: tasks index the benchmark in blocks of bounded size, and each
-finished block goes to the documents.
+Texts are compared as sequences of words, without case or punctuation. In a script that is written
+without spaces, each character stands for a word. The search has three steps:
+
+1. Windows of the items are embedded and hashed (see `item_windows`) into a table of keys.
+2. The corpus is read once, against a Bloom filter of that table. What comes out are short excerpts
+   with the keys of their own windows.
+3. Excerpts and items are joined on equal keys, and each such pair is aligned exactly.
+
+So every reported match is true, and recall is the only thing estimated. No document is shuffled for
+the search, and however large the benchmark is, only the filter is broadcast.
 """
 
-import math
-import warnings
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertrail.llm import arrays, cgk, frames
-from tickertrail.llm.frames import ROW_KEY
-from tickertrail.llm.words import Words, plain_words
+from tickertrail.llm import arrays, cgk, frames, item_windows
+from tickertrail.llm.item_windows import LONGEST_PART, Matching, PartClass, hashes_of
+from tickertrail.llm.sieve import build_sieve
 from tickertrail.sources.scratch import materialize, release
 
-_MATCH = ["item_id", "item_words", "distance", "start_word", "end_word"]
-# A longer item is looked for by its parts: one of them has no more than its share of the edits.
-_LONGEST_PART = 64
-# Parts whose lengths differ by less than this factor share their hash functions.
-_LENGTH_RATIO = 1.4
-# A window is half a part, or this many words if the part can spare them; fewer collide by chance.
-_SHORT_WINDOW = 8
-_WINDOWS_AT_ONCE = 256
-# Items are dealt by hash. Aiming below a full block seldom leaves a rest, which would cost a pass.
-_BLOCK_FILL = 0.9
-# An index is stored in pieces, since Parquet copes badly with very long values.
-_PIECE_BYTES = 256 << 10
-# A character of a script without spaces. The numbered ones are marks that both kana scripts share.
-_UNSPACED = (
-    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
-    r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}\p{Javanese}\p{Balinese}]"
-)
-
-
-class Matching(NamedTuple):
-    """What counts as a match, and how surely it is found."""
-
-    # Word insertions, deletions and substitutions allowed, in percent of the item's words.
-    max_edit_percent: int = 20
-    # Shorter items match only verbatim, since their variants also occur by chance.
-    min_item_words: int = 8
-    # The share of the matches at the full distance to find. Nearer ones are found more surely.
-    target_recall: float = 0.99
-    seed: int = 0
-    # The most benchmark text that is indexed at once, a character counting as its UTF-8 bytes. A
-    # larger benchmark takes a pass per block.
-    block_chars: int = 4 << 20
-    # An item under `min_item_words` needs this many letters and digits to be searched for at all.
-    min_item_chars: int = 16
-
-    def max_edits(self, n_words):
-        """The greatest distance at which an item of ``n_words`` words still matches."""
-        return n_words * self.max_edit_percent // 100
+MIN_LINE_WORDS = 8
 
+_ROW_HASHES = ["id_key", "text_key"]
+_PROBES = "ARRAY<STRUCT<key: BIGINT, at: BIGINT>>"
+_EXCERPTS = f"ARRAY<STRUCT<start: BIGINT, words: BINARY, probes: {_PROBES}>>"
+_ALIGNMENT = ["distance", "start_word", "end_word"]
+# The classes of parts, for items that are compared by word (False) and by character (True).
+_Classes = dict[bool, list[PartClass]]
 
-def find_benchmark_passages(
+
+def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """``docs`` with ``matches``: the best place of each item (``item_id``, ``text``) in the text.
+    """Each row's ``doc_id`` and ``matches``: the best place of each item (``item_id``, ``text``).
 
     A match has ``item_id``, ``item_words``, its edit ``distance``, and ``start_word`` and
     ``end_word`` (from 0, end exclusive). Of equally good places the first is given. For an item in
-    a script without spaces, each character of such scripts counts as a word, in the text too.
-    A warning tells how many items are too short to be searched for (see `Matching`).
+    a script without spaces, each character of such scripts counts as a word, in the text too. Every
+    item that has a word is searched for, under the same rule at every length.
 
     Null and empty texts match nothing, and neither do items with a null id or text; a document's id
     may be null. Texts and items, however long, are searched whole. Repeated rows agree, a repeated
-    item is listed once, a column named ``matches`` is replaced, and either table may be empty.
+    item is listed once, other columns are ignored, and either table may be empty.
     """
-    found = _with_matches(docs, benchmark, matching)
-    return frames.unpacked(found, matches=F.sort_array(F.array_distinct("matches")))
+    scanned, findings = _search(docs, benchmark, matching)
+    return scanned.join(findings, _ROW_HASHES, "left").select("doc_id", _matches().alias("matches"))
 
 
-def drop_contaminated(
+def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which `find_benchmark_passages` finds nothing."""
-    return frames.unpacked(_with_matches(docs, benchmark, matching).where(F.size("matches") == 0))
+    """All columns of ``docs``, with the ``matches`` of `benchmark_matches` added or replaced."""
+    scanned, findings = _search(docs, benchmark, matching)
+    release(scanned)
+    rows = frames.packed(docs, *_row_hashes()).join(findings, _ROW_HASHES, "left")
+    return frames.unpacked(rows, matches=_matches())
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), min_item_words: int = 1
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, but for those that `is_contaminated` condemns."""
+    scanned, findings = _search(docs, benchmark, matching)
+    condemned = materialize(findings.where(is_contaminated(min_item_words)).select(*_ROW_HASHES))
+    release(scanned, findings)
+    rows = frames.packed(docs, *_row_hashes())
+    return frames.unpacked(rows.join(condemned, _ROW_HASHES, "left_anti"))
 
 
-def with_long_lines(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def is_contaminated(min_item_words: int = 1) -> Column:
+    """Whether one of the ``matches`` is of an item of so many words.
+
+    An item such as "Yes" also turns up by chance. The caller decides if that condemns a text.
+    """
+    return F.exists("matches", lambda match: match["item_words"] >= min_item_words)
+
+
+def with_long_lines(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) -> DataFrame:
     """``item_id`` and ``text`` of each item, and of each long line of an item with several lines.
 
     Removing recurring lines can leave too little of a quote to match the whole item. Searching for
-    these rows finds what is left: a line of `Matching.min_item_words` words or more, or the first
-    and the last line, which adjoin once the inner ones are gone, if together they have that many.
+    these rows finds what is left: a line of ``min_words`` words or more, or the first and the last
+    line, which adjoin once the inner ones are gone, if together they have that many.
     """
-    lines = frames.text_function(partial(_long_lines, matching=matching), "ARRAY<STRING>")
+    lines = frames.text_function(partial(_long_lines, min_words=min_words), "ARRAY<STRING>")
     text = frames.text_of()
     items = benchmark.select("item_id", F.array_prepend(lines(text), text).alias("texts"))
     return items.select("item_id", F.explode(F.array_distinct("texts")).alias("text"))
 
 
-def _long_lines(texts: pa.Array, matching: Matching) -> pa.ListArray:
+def _long_lines(texts: pa.Array, min_words: int) -> pa.ListArray:
     by_text = []
     for text in texts.to_pylist():
         lines = [line for line in text.split("\n") if line.strip()]
         by_text.append([*lines, f"{lines[0]}\n{lines[-1]}"] if len(lines) > 1 else [])
     lists = pa.array(by_text, pa.list_(pa.string()))
     lines = lists.flatten()
-    spelled, spaced = (_symbols(lines, way).counts() for way in (True, False))
-    is_long = np.where(_is_unspaced(lines, matching), spelled, spaced) >= matching.min_item_words
+    is_long = np.diff(hashes_of(item_windows.item_words(lines).field("words"))[1]) >= min_words
     offsets = arrays.offsets_of(is_long)[lists.offsets.to_numpy()]
     return arrays.as_lists(offsets, lines.filter(is_long))
 
 
-def _key() -> list[Column]:
-    """Matches depend on the text alone. The id only spreads copies, so 0 can stand for null."""
-    doc_id, text_key = frames.row_key()
-    return [F.zeroifnull(doc_id).alias("doc_id"), text_key]
+def _row_hashes() -> list[Column]:
+    """Matches depend on the text alone. The id, which may be null, only spreads its copies."""
+    return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key")]
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """`packed` documents with their ``matches``.
+def _matches() -> Column:
+    return F.coalesce("matches", F.array())
 
-    The last block is searched for as the rows go by. Only what earlier blocks have found, if there
-    are any, has to be joined back.
-    """
-    if matching.min_item_words < 2 or not 0 < matching.target_recall < 1:
-        raise ValueError("items need two words or more, and the recall must lie between 0 and 1")
-    returns = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _MATCH)}>>"
-    rows, earlier, n_unsearched = None, [], 0
-    for index, n_too_short in _indexes(benchmark, matching):
-        if rows is not None:
-            earlier.append(materialize(rows.select(*ROW_KEY, F.explode("matches").alias("match"))))
-        n_unsearched += n_too_short
-        search = frames.text_function(partial(_Index.search, index), returns)
-        rows = frames.packed(docs, *_key(), search(frames.text_of()).alias("matches"))
-    if n_unsearched:
-        warnings.warn(
-            f"benchmark items not searched for: {n_unsearched} (under {matching.min_item_words}"
-            f" words and under {matching.min_item_chars} letters and digits)",
-            stacklevel=3,
-        )
-    if not earlier:
-        return rows
-    by_document = reduce(DataFrame.unionByName, earlier).groupBy(*ROW_KEY)
-    rows = rows.join(by_document.agg(F.collect_set("match").alias("earlier")), ROW_KEY, "left")
-    return rows.withColumn("matches", F.concat("matches", F.coalesce("earlier", F.array())))
-
-
-class _Pickled:
-    """A pickled object, which is passed on unopened and arrives in a task as the object itself."""
-
-    def __init__(self, data: bytes):
-        self._data = data
-
-    def __reduce__(self):
-        return cloudpickle.loads, (self._data,)
-
-
-def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[_Pickled, int]]:
-    """Each block's `_Index` and its number of unsearched items; at least one block.
-
-    Tasks build the indexes and store them in the shared folder. They are fetched one at a time.
-    """
-    item_id, text = F.col("item_id").cast("bigint"), frames.text_of().alias("text")
-    items = benchmark.select(item_id, text).dropna()
-    [size] = items.select(F.sum(F.octet_length("text") + 1)).first()
-    if not size:
-        yield _Pickled(cloudpickle.dumps(_Index([], matching))), 0
-        return
-    n_lots = math.ceil(size / (_BLOCK_FILL * matching.block_chars))
-    lot = F.pmod(F.xxhash64("item_id", "text"), n_lots if size > matching.block_chars else 1)
-    pieces = frames.map_groups(
-        items.distinct().withColumn("lot", lot),
-        "lot",
-        partial(_index_pieces, matching=matching),
-        "lot BIGINT, block BIGINT, n_unsearched BIGINT, at BIGINT, data BINARY",
+
+def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, ...]:
+    """Two stored tables by `_ROW_HASHES`: every row's ``doc_id``, and ``matches`` where any are."""
+    if not (0 <= matching.max_edit_percent < 100 and 0 < matching.target_recall < 1):
+        raise ValueError("edits must be under 100 percent, and the recall lie between 0 and 1")
+    items = materialize(_distinct_items(benchmark))
+    classes = _part_classes(items, matching)
+    entries = partial(_index_entries, classes=classes)
+    index = materialize(items.mapInArrow(entries, "key BIGINT, item BIGINT, start BIGINT"))
+    scanned = _scan(docs, classes, build_sieve(index.select("key"), matching.sieve_bytes))
+
+    identity = F.xxhash64("by_character", "words", "probes")
+    placed = (
+        scanned.select(*_ROW_HASHES, F.explode("excerpts").alias("by_character", "excerpts"))
+        .select(*_ROW_HASHES, "by_character", F.inline("excerpts"))
+        .withColumn("excerpt", identity)
+    )
+    excerpts = materialize(placed.drop(*_ROW_HASHES, "start").distinct())
+    aligned = _aligned(_candidates(excerpts, index), excerpts, items, matching)
+    places = [(F.col("start") + F.col(name)).alias(name) for name in ("start_word", "end_word")]
+    best = (
+        placed.select(*_ROW_HASHES, "start", "excerpt")
+        .join(aligned, "excerpt")
+        .groupBy(*_ROW_HASHES, "item", "item_id")
+        .agg(F.min(F.struct("item_id", "item_words", "distance", *places)).alias("match"))
     )
-    stored = materialize(pieces)
-    try:
-        blocks = stored.where("at = 0").select("lot", "block", "n_unsearched").collect()
-        for lot_no, block_no, n_unsearched in sorted(blocks):
-            block = stored.where(f"lot = {lot_no} AND block = {block_no}").select("at", "data")
-            yield _Pickled(b"".join(data for _, data in sorted(block.collect()))), n_unsearched
-    finally:
-        release(stored)
-
-
-def _index_pieces(lots: Iterator[pa.Table], matching: Matching) -> Iterator[pa.RecordBatch]:
-    for lot in lots:
-        lot_no = lot["lot"][:1].to_pylist()
-        items = sorted(zip(lot["item_id"].to_pylist(), lot["text"].to_pylist()))
-        for block_no, block in enumerate(_blocks(items, matching.block_chars)):
-            index = _Index(block, matching)
-            data = cloudpickle.dumps(index)
-            head = {"lot": lot_no, "block": [block_no], "n_unsearched": [index.n_unsearched]}
-            for at in range(0, len(data), _PIECE_BYTES):
-                yield pa.record_batch(head | {"at": [at], "data": [data[at : at + _PIECE_BYTES]]})
-
-
-def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in lists of at most ``block_chars`` bytes or one item."""
-    block, size = [], 0
-    for item_id, text in items:
-        n_bytes = len(text.encode())
-        if block and size + n_bytes > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += n_bytes + 1
-    yield block
-
-
-def _symbols(texts: pa.Array, by_character: bool) -> Words:
-    """The texts' words without case or punctuation, if wanted with `_UNSPACED` ones spelled out."""
-    if by_character:
-        texts = pc.replace_substring_regex(texts, _UNSPACED + r"|[^\pL\pM\pN\x00-\x7F]", r" \0 ")
-    words = plain_words(texts)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
-    return words._replace(vocabulary=bare).without_empty()
-
-
-def _n_chars(words: Words) -> np.ndarray:
-    return words.totals(pc.utf8_length(words.vocabulary))
-
-
-def _is_unspaced(items: pa.Array, matching: Matching) -> np.ndarray:
-    """Whether each item is mostly `_UNSPACED`, or partly and would else have too few words."""
-    words = _symbols(items, by_character=False)
-    n_unspaced = words.totals(pc.count_substring_regex(words.vocabulary, _UNSPACED))
-    return n_unspaced > np.where(words.counts() < matching.min_item_words, 0, _n_chars(words) // 2)
-
-
-class _Verbatim(NamedTuple):
-    """One hash function, under which only equal windows of ``width`` words collide."""
-
-    width: int
-
-    def keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A single row with the value for the window at each of ``starts``."""
-        keys = np.zeros(len(starts), np.uint64)
-        for step in range(self.width):
-            keys = arrays.scrambled(keys) + symbols.take(starts + step, mode="clip")
-        return keys[None]
-
-
-class _Sieve:
-    """A set of 64-bit hashes as a bitmap, which also lets through a few that are not in it."""
-
-    def __init__(self, hashes: np.ndarray, bits_each: int):
-        n_bits = max(16, (bits_each * len(hashes)).bit_length())
-        self._shift, self._bits = np.uint64(64 - n_bits), np.zeros(1 << n_bits - 3, np.uint8)
-        np.bitwise_or.at(self._bits, *self._slots(hashes))
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each of ``hashes`` may be in the set."""
-        at, masks = self._slots(hashes)
-        return self._bits[at] & masks != 0
-
-    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = (hashes >> self._shift).view(np.int64)
-        return slots >> 3, np.uint8(1) << (slots.astype(np.uint8) & 7)
-
-
-class _Table(NamedTuple):
-    """The hashed windows of one class of lengths, sorted by key."""
-
-    # By the length of a part: the edits allowed in it.
-    max_edits: dict[int, int]
-    width: int
-    hashes: cgk.Hashes | _Verbatim
-    sieve: _Sieve
-    keys: np.ndarray
-    windows: np.ndarray
-    # By window: its item, and the word of the item at which it starts.
-    items: np.ndarray
-    starts: np.ndarray
-
-    def collisions(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of one of ``starts`` and an indexed window that share a hash."""
-        keys = self.hashes.keys(words, starts).ravel()
-        hits = np.flatnonzero(self.sieve.passes(keys))
-        first = self.keys.searchsorted(keys[hits])
-        n_equal = self.keys.searchsorted(keys[hits], side="right") - first
-        windows = self.windows[arrays.ranges(first, n_equal)]
-        pairs = np.unique(np.repeat(starts[hits % len(starts)], n_equal) << 32 | windows)
-        return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-class _Index:
-    """One block of the benchmark, ready to be searched for."""
-
-    def __init__(self, items: list[tuple[int, str]], matching: Matching):
-        item_ids = np.array([item_id for item_id, _ in items], np.int64)
-        texts = pa.array([text for _, text in items], pa.string())
-        by_character = _is_unspaced(texts, matching)
-        self._finders = [
-            _Finder(item_ids[chosen], texts.filter(chosen), way, matching)
-            for way in (False, True)
-            if (chosen := by_character == way).any()
-        ]
-        self.n_unsearched = sum(finder.n_unsearched for finder in self._finders)
-
-    def search(self, texts: pa.Array) -> pa.ListArray:
-        """The verified matches of each text."""
-        found = [[] for _ in range(len(texts))]
-        for finder in self._finders:
-            for text, match in finder.matches(texts):
-                found[text].append(match)
-        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH])))
-
-
-class _Finder:
-    """The items of a block for which texts are cut into words in the same way."""
-
-    def __init__(
-        self, item_ids: np.ndarray, texts: pa.Array, by_character: bool, matching: Matching
-    ):
-        self._item_ids, self._by_character = item_ids.tolist(), by_character
-        self._matching = matching
-        words = _symbols(texts, by_character)
-        self._words, self._offsets = words.hashes(), words.offsets
-        self._known_pairs = _Sieve(_pairs(self._words), bits_each=64)
-
-        sizes = np.diff(self._offsets)
-        n_parts = np.where(sizes >= matching.min_item_words, -(-sizes // _LONGEST_PART), 0)
-        item, part = _numbered(n_parts)
-        starts = sizes[item] * part // n_parts[item]
-        lengths = sizes[item] * (part + 1) // n_parts[item] - starts
-        classes = (np.log(lengths) / np.log(_LENGTH_RATIO)).astype(int)
-        parts = np.stack([item, starts, lengths])
-        self._tables = [self._table(*parts[:, classes == c]) for c in np.unique(classes)]
-
-        is_short = sizes < matching.min_item_words
-        is_verbatim = is_short & (_n_chars(words) >= max(1, matching.min_item_chars))
-        for size in np.unique(sizes[is_verbatim]):
-            item = np.flatnonzero(is_verbatim & (sizes == size))
-            self._tables.append(self._table(item, np.zeros_like(item), sizes[item], verbatim=True))
-        self.n_unsearched = int((is_short & ~is_verbatim).sum())
-
-    def matches(self, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
-        """Each verified match, after the number of its text."""
-        symbols = _symbols(texts, self._by_character)
-        words, offsets = symbols.hashes(), symbols.offsets
-        for (text, item), starts in sorted(self._candidates(words, offsets).items()):
-            match = self._verify(item, words[offsets[text] : offsets[text + 1]], sorted(starts))
-            if match:
-                yield text, match
-
-    def _table(
-        self, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, verbatim: bool = False
-    ) -> _Table:
-        """Index parts of items by windows that overlap by half or more and leave out no word."""
-        matching, shortest = self._matching, int(lengths.min())
-        if verbatim:
-            max_edits, width, hashes = {shortest: 0}, shortest, _Verbatim(shortest)
-        else:
-            max_edits = {n: matching.max_edits(n) for n in np.unique(lengths).tolist()}
-            unedited = min(length - n_edits for length, n_edits in max_edits.items())
-            width = max(1, min(unedited, max(_SHORT_WINDOW, shortest // 2)))
-            n_edits = math.ceil(width * matching.max_edit_percent / 100)
-            hashes = cgk.calibrated_hashes(width, n_edits, matching.target_recall, matching.seed)
-
-        n_strides = -(-2 * (lengths - width) // width)
-        part, stride = _numbered(n_strides + 1)
-        starts = starts[part] + (lengths[part] - width) * stride // np.maximum(n_strides[part], 1)
-        places = self._offsets[items[part]] + starts
-        keys = np.hstack([hashes.keys(self._words, some) for some in _portions(places)]).ravel()
-        order = np.argsort(keys)
-        windows = (order % len(places)).astype(np.int32)
-        sieve, keys = _Sieve(keys, bits_each=16), keys[order]
-        return _Table(max_edits, width, hashes, sieve, keys, windows, items[part], starts)
-
-    def _possible_starts(self, known_pairs: np.ndarray, table: _Table) -> np.ndarray:
-        """The windows in stretches with enough known word pairs; an edit destroys at most two."""
-        n_words = len(known_pairs) - _LONGEST_PART
-        possible = np.zeros(n_words, bool)
-        for length, max_edits in table.max_edits.items():
-            inside = known_pairs[length - 1 :][:n_words] - known_pairs[:n_words]
-            possible |= inside >= max(0, length - 1 - 2 * max_edits)
-        stretches, longest = np.flatnonzero(possible), max(table.max_edits)
-        n_windows = longest + table.max_edits[longest] - table.width + 1
-        return arrays.ranges(stretches, np.minimum(np.diff(stretches, append=n_words), n_windows))
-
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, set[int]]:
-        """By text and item whose windows collide: the words at which the item would then start."""
-        is_known = np.zeros(len(words) + _LONGEST_PART, np.uint8)
-        is_known[1 : len(words)] = self._known_pairs.passes(_pairs(words))
-        # The running count wraps around, but differences over a window are small and stay right.
-        known_pairs = np.cumsum(is_known, dtype=np.uint8)
-
-        candidates = {}
-        for table in self._tables:
-            for starts in _portions(self._possible_starts(known_pairs, table)):
-                at, windows = table.collisions(words, starts)
-                texts = offsets.searchsorted(at, side="right") - 1
-                begins = at - offsets[texts] - table.starts[windows]
-                for text, item, begin in zip(texts, table.items[windows], begins.tolist()):
-                    candidates.setdefault((text, item), set()).add(begin)
-        return candidates
-
-    def _verify(self, item: int, words: np.ndarray, starts: list[int]) -> tuple | None:
-        """The best exact alignment of an item near any of ``starts``, if it is close enough."""
-        pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-        is_short = len(pattern) < self._matching.min_item_words
-        max_edits = 0 if is_short else self._matching.max_edits(len(pattern))
-        slack = 2 * max_edits + _LONGEST_PART // 4
-        regions = []
-        for start in starts:
-            if not regions or start - slack > regions[-1][1]:
-                regions.append([max(0, start - slack), 0])
-            regions[-1][1] = start + len(pattern) + slack
-        best = (max_edits + 1, 0, 0)
-        for low, high in regions:
-            region = words[low:high].tolist()
-            present = set(region)
-            # Each absent word costs an edit, which rules out most chance collisions cheaply.
-            if sum(word not in present for word in pattern) <= max_edits:
-                distance, start, end = cgk.best_match(pattern, region)
-                best = min(best, (distance, low + start, low + end))
-        return (self._item_ids[item], len(pattern), *best) if best[0] <= max_edits else None
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
-
-
-def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For owners of so many things each: every thing's owner, and its number there."""
-    return np.repeat(np.arange(len(counts)), counts), arrays.ranges(np.zeros_like(counts), counts)
-
-
-def _portions(starts: np.ndarray) -> list[np.ndarray]:
-    return [starts[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(starts), _WINDOWS_AT_ONCE)]
+    matches = F.sort_array(F.collect_set("match")).alias("matches")
+    findings = materialize(best.groupBy(*_ROW_HASHES).agg(matches))
+    release(items, index, excerpts)
+    return scanned, findings
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each sequence of words once, as an ``item`` with all of its ``item_ids``."""
+    split = frames.text_function(item_windows.item_words, "by_character BOOLEAN, words BINARY")
+    rows = benchmark.select(F.col("item_id").cast("bigint"), split(frames.text_of()).alias("split"))
+    return (
+        rows.select("item_id", "split.*")
+        .where(F.col("item_id").isNotNull() & (F.length("words") > 0))
+        .groupBy("by_character", "words")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumn("item", F.xxhash64("by_character", "words"))
+        .withColumn("item_words", F.expr("length(words) DIV 8"))
+    )
+
+
+def _part_classes(items: DataFrame, matching: Matching) -> _Classes:
+    kinds = items.groupBy("by_character", F.least("item_words", F.lit(LONGEST_PART + 1)))
+    lengths = kinds.agg(F.max("item_words")).collect()
+    return {
+        way: item_windows.part_classes([n for own, _, n in lengths if own == way], matching)
+        for way in {row.by_character for row in lengths} or [False]
+    }
+
+
+def _index_entries(
+    batches: Iterable[pa.RecordBatch], classes: _Classes
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for way, own in classes.items():
+            items = batch.filter(pc.equal(batch["by_character"], way))
+            yield from item_windows.index_entries(items, own)
+
+
+def _scan(docs: DataFrame, classes: _Classes, sieve: np.ndarray) -> DataFrame:
+    """The one pass over the corpus: each row's ``excerpts``, by the way in which they are split."""
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+
+    def search(texts: pa.Array, way: bool) -> pa.Array:
+        return item_windows.suspect_excerpts(texts, way, classes[way], shared.value)
+
+    searches = [frames.text_function(partial(search, way=way), _EXCERPTS) for way in classes]
+    found = F.array(*[search_one_way(frames.text_of()) for search_one_way in searches])
+    excerpts = F.map_from_arrays(F.lit(list(classes)), found).alias("excerpts")
+    scanned = materialize(docs.select("doc_id", *_row_hashes(), excerpts))
+    shared.unpersist()
+    return scanned
+
+
+def _candidates(excerpts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each item that collides with an excerpt, and the words between which it would then begin."""
+    probes = excerpts.select("excerpt", F.inline("probes"))
+    begin = F.col("at") - F.col("start")
+    collisions = probes.join(index.where(F.col("start") >= 0), "key")
+    regions = collisions.groupBy("excerpt", "item", F.floor(begin / (4 * LONGEST_PART)))
+    return regions.agg(F.min(begin).alias("earliest"), F.max(begin).alias("latest"))
+
+
+def _aligned(
+    candidates: DataFrame, excerpts: DataFrame, items: DataFrame, matching: Matching
+) -> DataFrame:
+    """The candidates that are within the allowed distance, with their place in the excerpt."""
+
+    @F.arrow_udf(", ".join(f"{name} BIGINT" for name in _ALIGNMENT))
+    def align(patterns: pa.Array, regions: pa.Array) -> pa.Array:
+        return _align(*hashes_of(patterns), *hashes_of(regions), matching)
+
+    max_edits = F.expr(f"item_words * {matching.max_edit_percent} DIV 100")
+    slack = item_windows.slack(max_edits)
+    low = F.greatest(F.col("earliest") - slack, F.lit(0))
+    n_words = F.col("latest") + F.col("item_words") + slack - low
+    region = F.substring("words", (8 * low + 1).cast("int"), (8 * n_words).cast("int"))
+    pairs = candidates.join(items.withColumnRenamed("words", "pattern"), "item").join(
+        excerpts, ["excerpt", "by_character"]
+    )
+    tried = pairs.select(
+        *["excerpt", "item", "item_ids", "item_words"],
+        low.alias("low"),
+        align.asNondeterministic()("pattern", region).alias("best"),
+    )
+    return tried.where(F.col("best.distance") <= max_edits).select(
+        *["excerpt", "item", "item_words", "best.distance"],
+        F.explode("item_ids").alias("item_id"),
+        *[(F.col("low") + F.col("best")[name]).alias(name) for name in ("start_word", "end_word")],
+    )
+
+
+def _align(
+    patterns: np.ndarray,
+    pattern_offsets: np.ndarray,
+    regions: np.ndarray,
+    region_offsets: np.ndarray,
+    matching: Matching,
+) -> pa.StructArray:
+    """Each pattern's best place in its region. Of a hopeless one, a lower bound on the distance."""
+    sizes, salts = np.diff(pattern_offsets), arrays.scrambled(np.arange(len(region_offsets) - 1))
+    present = pa.array(regions ^ salts.repeat(np.diff(region_offsets)))
+    is_present = pc.is_in(patterns ^ salts.repeat(sizes), present).to_numpy(zero_copy_only=False)
+    # Each absent word costs an edit, which rules out nearly all chance collisions at once.
+    best = np.zeros((len(sizes), len(_ALIGNMENT)), np.int64)
+    best[:, 0] = sizes - arrays.sums(is_present, pattern_offsets)
+    for row in np.flatnonzero(best[:, 0] <= matching.max_edits(sizes)):
+        pattern = patterns[pattern_offsets[row] : pattern_offsets[row + 1]]
+        region = regions[region_offsets[row] : region_offsets[row + 1]]
+        best[row] = cgk.best_match(pattern.tolist(), region.tolist())
+    return arrays.as_structs(dict(zip(_ALIGNMENT, best.T)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertrail.llm import quality
 from tickertrail.llm.collocations import mine_collocations, top_collocations
-from tickertrail.llm.decontamination import find_benchmark_passages
+from tickertrail.llm.decontamination import benchmark_matches, is_contaminated
 from tickertrail.llm.jaccard_join import near_duplicate_components
 from tickertrail.llm.license_signatures import SIGNATURES
 from tickertrail.llm.licenses import scan_licenses
@@ -24,6 +24,8 @@ from tickertrail.llm.whitening import Grid, fit_whitening, whiten
 from tickertrail.sources.inputs import input_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+# Matches of items with fewer words, such as "Yes", are listed but do not condemn a document.
+TELLING_ITEM_WORDS = 3
 N_SHARDS = 16
 N_COMPONENTS = 16
 EMBEDDING_GRID = Grid(steps=64, offset=1_000_000)
@@ -98,12 +100,10 @@ def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how closely."""
-    found = find_benchmark_passages(
-        _texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
-    )
+    found = benchmark_matches(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
+        is_contaminated(TELLING_ITEM_WORDS).alias("contaminated"),
         F.size("matches").cast("bigint").alias("n_matches"),
         F.array_min("matches.distance").alias("min_distance"),
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
