@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, edited, prose, sentence, stored_texts
+from tickertrail.llm import jaccard_join
 from tickertrail.llm.count_tree import CountTree, count_vector, reaches
 from tickertrail.llm.jaccard_join import (
     Similarity,
@@ -78,7 +79,7 @@ def test_the_threshold_is_inclusive(spark):
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(tile_rows=4), Similarity(2, 90, 8, 3)]
+    "similarity", [Similarity(), Similarity(tile_rows=4, grid_rows=4), Similarity(2, 90, 8, 3, 3)]
 )
 def test_components_against_all_pairs(spark, similarity):
     texts = tangled_texts()
@@ -86,10 +87,45 @@ def test_components_against_all_pairs(spark, similarity):
     assert by_id(result) == brute_force(texts, similarity)
 
 
+def form_letters(n_letters: int, n_clauses=(16,)) -> dict:
+    """Made up: letters whose clauses each have four wordings, so that no shingle is rare."""
+    draw = random.Random(0)
+    clauses = [[sentence(f"{n} {way}", 13) for way in range(4)] for n in range(max(n_clauses))]
+    letters = (map(draw.choice, clauses[: draw.choice(n_clauses)]) for _ in range(n_letters))
+    return dict(enumerate(map(" ".join, letters)))
+
+
+@pytest.fixture
+def grid_rows(monkeypatch) -> list[int]:
+    """The rows of each grid of cells that is laid out during the test."""
+    counts, grid_cells = [], jaccard_join._grid_cells
+
+    def counting(*arguments):
+        cells = grid_cells(*arguments)
+        counts.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(jaccard_join, "_grid_cells", counting)
+    return counts
+
+
+def test_form_letters_of_many_lengths_against_all_pairs(spark, grid_rows):
+    texts = form_letters(400, n_clauses=(4, 5, 6, 12))
+    docs, similarity = documents(spark, texts), Similarity(tile_rows=8, grid_rows=32)
+    assert by_id(near_duplicate_components(docs, similarity)) == brute_force(texts)
+    assert grid_rows
+
+
+def test_twice_the_form_letters_make_little_over_twice_the_grid(spark, grid_rows):
+    for n_letters in (2_000, 4_000):
+        near_duplicate_components(documents(spark, form_letters(n_letters)))
+    assert grid_rows[1] <= 2.5 * grid_rows[0]
+
+
 def test_every_link_between_different_texts_is_listed(spark):
     texts = tangled_texts()
     first = {text or "": doc_id for doc_id, text in reversed(texts.items())}
-    pairs, membership = similar_pairs(documents(spark, texts), Similarity(tile_rows=8))
+    pairs, membership = similar_pairs(documents(spark, texts), Similarity(grid_rows=8))
     expected = all_links({doc_id: text for text, doc_id in first.items()}, Similarity())
     assert sorted(row[:2] for row in pairs.collect()) == sorted(expected)
     assert dict(membership.collect()) == {

@@ -29,27 +29,32 @@ def reaches(overlap, size, other_size, percent: int):
 class CountTree:
     """A packed R-tree whose points are the count vectors of sets with the given ``sizes``.
 
-    A node keeps the upper corner of its bounding box and the least size below it, which bound the
-    similarity of everything in it. The lower corner has no part in that bound and is not stored.
+    ``rooms`` are the most tokens that each set can share, by default all. A node keeps the upper
+    corner of its bounding box, its least size and its greatest room, which bound the similarity of
+    everything in it. The lower corner has no part in that bound and is not stored.
     """
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray):
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, rooms: np.ndarray | None = None):
         self._order = _packing_order(points, np.arange(len(points)))
-        corners, sizes = points[self._order], sizes[self._order]
-        self._levels = [(corners, sizes)]
-        while len(sizes) > _FANOUT:
-            firsts = np.arange(0, len(sizes), _FANOUT)
-            corners = np.maximum.reduceat(corners, firsts)
-            sizes = np.minimum.reduceat(sizes, firsts)
-            self._levels.append((corners, sizes))
-
-    def candidates(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
+        rooms = sizes if rooms is None else rooms
+        level = [values[self._order] for values in (points, sizes, rooms)]
+        self._levels = [level]
+        while len(level[0]) > _FANOUT:
+            firsts = np.arange(0, len(level[0]), _FANOUT)
+            extremes = zip((np.maximum, np.minimum, np.maximum), level)
+            level = [extreme.reduceat(values, firsts) for extreme, values in extremes]
+            self._levels.append(level)
+
+    def candidates(
+        self, point: np.ndarray, size: int, percent: int, room: int | None = None
+    ) -> np.ndarray:
         """The indexes of the points that the bound cannot rule out, greatest bound first."""
         nodes = np.zeros(1, np.int64)
-        for corners, sizes in reversed(self._levels):
+        for corners, sizes, rooms in reversed(self._levels):
             nodes = (_FANOUT * nodes[:, None] + np.arange(_FANOUT)).ravel()
             nodes = nodes[nodes < len(sizes)]
-            bounds = np.minimum(corners[nodes], point).sum(axis=1, dtype=np.int64)
+            bounds = np.minimum(corners[nodes], point).sum(axis=1, dtype=np.uint32)
+            bounds = np.minimum(bounds, np.minimum(rooms[nodes], room or size))
             survives = reaches(bounds, size, np.maximum(sizes[nodes], bounds), percent)
             nodes, bounds = nodes[survives], bounds[survives]
         return self._order[nodes[np.argsort(-bounds, kind="stable")]]

@@ -3,12 +3,15 @@
 One tree cannot hold a corpus, so documents are first dealt into blocks. Two similar sets must share
 one of their rarest shingles (the prefix filter); a document joins the block of each such shingle's
 home, and so meets every document that it could link with. A document with too many shingles of its
-own joins no block.
+own joins no block. A pair need be found only in the block of its rarest common shingle, so there a
+document can share no more than its shingles from that one on: its ``room`` (the position filter).
 
 Within a cell of a block, the count vectors are indexed in a `CountTree` and each document searches
 it. Only the documents of pairs that survive the bound then send their shingles, as 64-bit hashes,
 to have those pairs verified. A block that is too large for one task is cut into tiles, and a cell
-is then a tile or a pair of tiles.
+is then a tile or a pair of tiles. Small tiles first connect the large groups of copies cheaply. The
+pairs that this leaves undecided meet in a grid of large tiles, which are the tree's top level: they
+are packed in order of size, and a document goes only to those whose box it can reach.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays, frames
@@ -32,13 +35,13 @@ from tickertrail.sources.scratch import materialize, release
 
 _SETS = """
     doc_id BIGINT, text_key BIGINT, n_shingles BIGINT, point BINARY, shared BINARY,
-    blocks ARRAY<STRUCT<block: BIGINT, searches: BOOLEAN>>
+    blocks ARRAY<STRUCT<block: BIGINT, searches: BOOLEAN, room: BIGINT>>
 """
 _TILE_BYTES = 16 << 20
 
 
 class Similarity(NamedTuple):
-    """When two texts link. The last two fields only tune the search and never change the result."""
+    """When two texts link. The last three fields tune the search and never change the result."""
 
     shingle_words: int = 5
     percent: int = 75
@@ -46,6 +49,8 @@ class Similarity(NamedTuple):
     n_groups: int = 256
     # The documents in one tile of a large block; fewer if they are very long.
     tile_rows: int = 128
+    # The same for the tiles of a grid, where each meets others.
+    grid_rows: int = 8_192
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,14 +91,16 @@ def similar_pairs(
     """
     texts = frames.identified_texts(docs)
     digests = materialize(texts.select(*ROW_KEY, F.sha2("text", 256).alias("digest")))
-    firsts = digests.groupBy("digest", "text_key").agg(F.min("doc_id").alias("representative_id"))
+    firsts = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("representative_id"), F.min_by("text_key", "doc_id").alias("text_key")
+    )
     membership = salted_join(digests, firsts.drop("text_key"), ["digest"], ["doc_id"])
     chosen = firsts.select(F.col("representative_id").alias("doc_id"), "text_key")
 
     sets = _shingle_sets(texts.join(chosen, ROW_KEY, "left_semi"), similarity)
     members = _members(sets, similarity).withColumn("grid", F.col("block"))
     pairs = frames.map_groups(
-        _contenders(_grid_cells(members), sets, similarity),
+        _contenders(_grid_cells(members, similarity), sets, similarity),
         "cell",
         partial(_all_links, similarity=similarity),
         "left_id BIGINT, right_id BIGINT, n_common BIGINT, jaccard DOUBLE",
@@ -116,16 +123,15 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document and block that has something to compare, with the block's tile count."""
-    own_share = F.greatest(8 * F.col("n_shingles"), F.lit(_TILE_BYTES // similarity.tile_rows))
     members = sets.select(
         *ROW_KEY,
+        "n_shingles",
         F.inline("blocks"),
         F.lit(True).alias("indexed"),
         F.col("doc_id").alias("label"),
-        F.least(own_share, F.lit(_TILE_BYTES)).alias("weight"),
     )
     blocks = members.groupBy("block").agg(
-        _n_tiles("indexed").alias("n_tiles"),
+        F.ceil(F.sum(_weight(similarity.tile_rows)) / _TILE_BYTES).alias("n_tiles"),
         ((F.count("*") > 1) & F.bool_or("searches")).alias("has_pairs"),
     )
     return salted_join(members, blocks.where("has_pairs").drop("has_pairs"), ["block"], ["doc_id"])
@@ -147,8 +153,9 @@ def _component_labels(sets: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = members.where(F.col("n_tiles") > 1)
     if not crowded.isEmpty():
         undecided = materialize(_undecided_grids(crowded, labels))
-        if not undecided.isEmpty() and not (more := links(_grid_cells(undecided))).isEmpty():
-            labels = components(labels.unionByName(more))
+        if not undecided.isEmpty():
+            more = links(_grid_cells(undecided, similarity))
+            labels = labels if more.isEmpty() else components(labels.unionByName(more))
         release(undecided)
     release(members)
     return labels
@@ -171,7 +178,7 @@ def _undecided_grids(members: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = materialize(
         members.drop("label")
         .join(labels, "doc_id", "left")
-        .groupBy("block", label, "text_key", "searches", "weight")
+        .groupBy("block", label, "text_key", "searches", "n_shingles", "room")
         .agg(F.min("doc_id").alias("doc_id"))
     )
     sizes = labelled.groupBy("block", "label").count()
@@ -185,44 +192,63 @@ def _undecided_grids(members: DataFrame, labels: DataFrame) -> DataFrame:
     return mixed.withColumn("outsiders_search", F.explode(F.lit([True, False]))).select(
         *ROW_KEY,
         "label",
-        "weight",
+        "n_shingles",
+        "room",
         F.xxhash64("block", outsiders_search).alias("grid"),
         (F.col("searches") & (is_outsider == outsiders_search)).alias("searches"),
         (outsiders_search | is_outsider).alias("indexed"),
     )
 
 
-def _grid_cells(members: DataFrame) -> DataFrame:
-    """Cells in which every tile of a ``grid``'s searching rows meets every tile of its indexed."""
-    grids = members.groupBy("grid").agg(
-        _n_tiles("searches").alias("height"), _n_tiles("indexed").alias("width")
+def _grid_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells in which the tiles of a ``grid``'s searching rows meet the tiles of its indexed rows.
+
+    A row stays out of a cell if nothing within the other tile's box could link with it.
+    """
+    searches, room = F.col("searches"), F.col("room")
+    tiled = materialize(_packed_tiles(members, similarity.grid_rows))
+    boxes = tiled.groupBy("grid", (~searches).alias("searches"), F.col("tile").alias("other")).agg(
+        F.min("n_shingles").alias("least_size"), F.max(room).alias("most_room")
+    )
+    overlap = F.least(room, "most_room")
+    other_size = F.greatest("least_size", overlap)
+    met = salted_join(tiled, boxes, ["grid", "searches"], ["doc_id"]).where(
+        reaches(overlap, F.col("n_shingles"), other_size, similarity.percent)
     )
-    searches = F.col("searches")
-    roles = F.array_compact(F.array(F.when(searches, True), F.when(F.col("indexed"), False)))
-    placed = salted_join(members, grids.dropna(), ["grid"], ["doc_id"]).select(
-        *ROW_KEY, "label", "grid", "height", "width", F.explode(roles).alias("searches")
+    cell = F.when(searches, F.xxhash64("grid", "tile", "other"))
+    return met.withColumns(
+        {"indexed": ~searches, "cell": cell.otherwise(F.xxhash64("grid", "other", "tile"))}
     )
 
-    def tiles(count: str, takes_one: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)))
-        return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    return (
-        placed.withColumn("down", tiles("height", searches))
-        .withColumn("across", tiles("width", ~searches))
-        .withColumns({"indexed": ~searches, "cell": F.xxhash64("grid", "down", "across")})
-    )
+def _packed_tiles(members: DataFrame, most_rows: int) -> DataFrame:
+    """Each member once per role, with its ``tile`` among that role's rows in order of size.
+
+    Only a histogram of the sizes is put in order. Rows of one size share out its stretch by hash.
+    """
+    roles = F.array(F.when(F.col("searches"), True), F.when(F.col("indexed"), False))
+    rows = members.withColumn("searches", F.explode(F.array_compact(roles)))
+    sized, total = ["grid", "searches", "n_shingles"], F.col("total")
+    by_size = Window.partitionBy("grid", "searches").orderBy("n_shingles")
+    totals = rows.groupBy(*sized).agg(F.sum(_weight(most_rows)).alias("total"))
+    stretches = totals.withColumn("before", F.sum(total).over(by_size) - total)
+    offset = F.col("before") + F.pmod(F.xxhash64("doc_id"), total)
+    placed = salted_join(rows, stretches, sized, ["doc_id"])
+    tile = F.floor(offset / _TILE_BYTES).alias("tile")
+    return placed.select(*ROW_KEY, *sized, "label", "room", tile)
 
 
-def _n_tiles(role: str) -> Column:
-    return F.ceil(F.sum(F.when(F.col(role), F.col("weight"))) / _TILE_BYTES)
+def _weight(most_rows: int) -> Column:
+    """What a row takes of a tile: the bytes of its shingles, or its share among ``most_rows``."""
+    own_share = F.greatest(8 * F.col("n_shingles"), F.lit(_TILE_BYTES // most_rows))
+    return F.least(own_share, F.lit(_TILE_BYTES))
 
 
 def _contenders(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of ``cells`` that their count vectors leave a partner, with their shingles."""
     in_blocks = sets.where(F.size("blocks") > 0)
-    points = in_blocks.select(*ROW_KEY, "n_shingles", "point")
-    placed = cells.select(*ROW_KEY, "cell", "label", "searches", "indexed").join(points, ROW_KEY)
+    roles = cells.select(*ROW_KEY, "cell", "label", "searches", "indexed", "n_shingles", "room")
+    placed = roles.join(in_blocks.select(*ROW_KEY, "point"), ROW_KEY)
     search = partial(_rows_with_candidates, similarity=similarity)
     surviving = frames.map_groups(placed, "cell", search, placed.schema.simpleString())
     return surviving.join(in_blocks.select(*ROW_KEY, "shared"), ROW_KEY)
@@ -261,11 +287,12 @@ def _describe_sets(lot: pa.Table, census: Census, similarity: Similarity) -> pa.
     prefix = np.maximum(0, n_recurring + -percent * sizes // 100 + (sizes > 0))
     short_prefix = n_recurring + -2 * percent * sizes // (100 + percent) + 1
     chosen = np.lexsort((counts, owner))[arrays.ranges(bounds[:-1], prefix)]
-    searches = arrays.ranges(np.zeros_like(prefix), prefix) < short_prefix[owner[chosen]]
+    rank = arrays.ranges(np.zeros_like(prefix), prefix)
+    searches, room = rank < short_prefix[owner[chosen]], n_recurring[owner[chosen]] - rank
 
-    order = np.lexsort((~searches, homes[chosen], owner[chosen]))
+    order = np.lexsort((rank, homes[chosen], owner[chosen]))
     first = order[arrays.run_offsets(owner[chosen[order]], homes[chosen[order]])[:-1]]
-    blocks = arrays.as_structs({"block": homes[chosen[first]], "searches": searches[first]})
+    blocks = {"block": homes[chosen[first]], "searches": searches[first], "room": room[first]}
     block_offsets = np.searchsorted(owner[chosen[first]], np.arange(len(offsets)))
 
     shared = shingles[recurring[prefix[owner] > 0]]
@@ -280,7 +307,7 @@ def _describe_sets(lot: pa.Table, census: Census, similarity: Similarity) -> pa.
             "n_shingles": sizes,
             "point": pa.array(points, pa.binary()),
             "shared": arrays.from_flat_bytes(shared, shared.itemsize * shared_offsets, pa.binary()),
-            "blocks": arrays.as_lists(block_offsets, blocks),
+            "blocks": arrays.as_lists(block_offsets, arrays.as_structs(blocks)),
         }
     )
 
@@ -297,7 +324,9 @@ class _Cell:
         points = rows["point"].to_pylist()
         self._points = np.stack([read_count_vector(own, similarity.n_groups) for own in points])
         self._indexed = np.flatnonzero(rows["indexed"].to_numpy())
-        self._tree = CountTree(self._points[self._indexed], self.sizes[self._indexed])
+        self._rooms = rows["room"].to_numpy()
+        described = self._points, self.sizes, self._rooms
+        self._tree = CountTree(*[values[self._indexed] for values in described])
 
     @cached_property
     def _sets(self) -> list[np.ndarray]:
@@ -305,9 +334,8 @@ class _Cell:
 
     def candidates(self, row: int) -> np.ndarray:
         """The rows that may link with ``row``, the most promising first."""
-        return self._indexed[
-            self._tree.candidates(self._points[row], self.sizes[row], self.percent)
-        ]
+        point, size, room = self._points[row], self.sizes[row], self._rooms[row]
+        return self._indexed[self._tree.candidates(point, size, self.percent, room)]
 
     def verified_overlap(self, row: int, other: int) -> int:
         """The number of shingles that two rows share, or 0 if it is too few for a link."""
