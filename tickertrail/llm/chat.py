@@ -23,16 +23,16 @@ from tickertrail.llm import arrays
 from tickertrail.llm.frames import text_of
 from tickertrail.llm.vocabulary import Vocabulary
 from tickertrail.operators.joins import salted_join
+from tickertrail.operators.running import over_earlier_rows, running_sum
 from tickertrail.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-# A conversation with more characters than this comes out in several parts, cut between turns.
+# A size of parts that keeps tasks small and leaves all but the longest conversations whole.
 PART_CHARS = 1 << 18
-# Such a conversation is also spread over tasks, in stretches of this many turn numbers.
-_TURNS_PER_STRETCH = 256
+_TURN_ORDER = ["turn", "role", "text"]
 _SEGMENTS_PER_TURN = 6
 _SEQUENCES = """
-    conv_id BIGINT, is_whole BOOLEAN, stretch BIGINT, part BIGINT, formatted STRING,
+    conv_id BIGINT, is_whole BOOLEAN, part BIGINT, formatted STRING,
     input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>
 """
 _COUNTS = ["n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_loss_tokens"]
@@ -42,7 +42,7 @@ _DIGESTS = """
 """
 # Each digest with the column that carries its text while a conversation is still in parts.
 _DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "trained"}
-_READ_BACK = f"{_DIGESTS}, stretch BIGINT, part BIGINT, transcript STRING, trained STRING"
+_READ_BACK = f"{_DIGESTS}, part BIGINT, transcript STRING, trained STRING"
 
 
 def escape(text: str) -> str:
@@ -59,17 +59,20 @@ def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
     trained_roles: Sequence[str] = ("assistant",),
-    part_chars: int = PART_CHARS,
+    part_chars: int | None = None,
 ) -> DataFrame:
     """``conv_id``, ``formatted``, ``input_ids`` and ``loss_mask`` from rows of turns.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The markers get the two ids after
     the vocabulary's. The mask covers the text and the end marker of each turn of a trained role.
 
-    A long conversation has ``is_whole`` false and rows that ``stretch`` and ``part`` put in order;
-    a long turn is never cut. Turns are ordered by ``turn``, null last, then by role and text, and
-    repeated rows are all kept. A null role or text is empty, and rows without a ``conv_id`` form
-    one conversation. Other columns are ignored, and no rows give no rows.
+    A conversation is one row, which a task must hold. Given ``part_chars``, a longer one is spread
+    over tasks instead: it has ``is_whole`` false and a row for each ``part``, made of the turns
+    that begin within the same ``part_chars`` characters. A turn is never cut.
+
+    Turns are ordered by ``turn``, null last, then by role and text, and repeated rows are all kept.
+    A null role or text is empty, and rows without a ``conv_id`` form one conversation. Other
+    columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
@@ -77,25 +80,18 @@ def format_conversations(
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    n_chars = F.sum(F.length("role") + F.length("text") + len(_written("", ""))).alias("n_chars")
-    long = materialize(
-        rows.groupBy("conversation").agg(n_chars).where(F.col("n_chars") > part_chars)
-    )
-    is_whole = F.col("n_chars").isNull()
-    stretch = F.when(is_whole, 0).otherwise(F.expr(f"turn DIV {_TURNS_PER_STRETCH}"))
     ordered = (
-        salted_join(rows, long, ["conversation"], ["turn"], "left")
-        .withColumns({"is_whole": is_whole, "stretch": stretch})
-        .select("conversation.conv_id", "is_whole", "stretch", "turn", "role", "text")
-        .repartition("conv_id", "stretch")
-        .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
+        (_in_one_part(rows) if part_chars is None else _in_parts(rows, part_chars))
+        .select("conversation.conv_id", "is_whole", "part", *_TURN_ORDER)
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", *_TURN_ORDER)
     )
 
     def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for key, own in groupby(_dicts(batches), itemgetter("conv_id", "is_whole", "stretch")):
-            for part, some in enumerate(_parts(own, part_chars)):
-                place = zip(["conv_id", "is_whole", "stretch", "part"], [*key, part])
-                yield dict(place) | _assemble(some, vocabulary, trained_roles)
+        place = ["conv_id", "is_whole", "part"]
+        for key, own in groupby(_dicts(batches), itemgetter(*place)):
+            spoken = [(turn["role"], turn["text"]) for turn in own]
+            yield dict(zip(place, key)) | _assemble(spoken, vocabulary, trained_roles)
 
     return _map_to_rows(ordered, sequences, _SEQUENCES)
 
@@ -128,7 +124,7 @@ def audit_sequences(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     parts stream through the digests one at a time.
     """
     decoded = _map_to_rows(sequences, partial(_read_back, vocabulary=vocabulary), _READ_BACK)
-    ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
+    ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return _map_to_rows(ordered, _join_parts, _DIGESTS)
 
 
@@ -166,17 +162,26 @@ def _map_to_rows(rows: DataFrame, function: Callable, returns: str) -> DataFrame
     return rows.mapInArrow(in_batches, returns)
 
 
-def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[list[tuple[str, str]]]:
-    """Roles and texts in lists of at most ``part_chars`` characters, or of one turn."""
-    part, size = [], 0
-    for role, text in map(itemgetter("role", "text"), turns):
-        n_chars = len(_written(role, text))
-        if part and size + n_chars > part_chars:
-            yield part
-            part, size = [], 0
-        part.append((role, text))
-        size += n_chars
-    yield part
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    return turns.withColumns({"is_whole": F.lit(True), "part": F.lit(0).cast("bigint")})
+
+
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Number the parts of long conversations by a running sum that no single task has to make."""
+    size = F.length("role").cast("bigint") + F.length("text") + len(_written("", ""))
+    sizes = turns.groupBy("conversation").agg(F.sum(size).alias("n_chars"))
+    long = materialize(sizes.where(F.col("n_chars") > part_chars).drop("n_chars"))
+    of_long, of_short = (
+        salted_join(turns, long, ["conversation"], _TURN_ORDER, how)
+        for how in ("left_semi", "left_anti")
+    )
+    in_order = of_long.orderBy("conversation", *_TURN_ORDER)
+    ranges = materialize(in_order.withColumn("range", F.spark_partition_id()))
+    placed = over_earlier_rows(
+        ranges, ["conversation"], F.col("range"), _TURN_ORDER, before=running_sum(size)
+    )
+    numbered = {"is_whole": F.lit(False), "part": F.expr(f"before DIV {part_chars}")}
+    return placed.withColumns(numbered).drop("range", "before").unionByName(_in_one_part(of_short))
 
 
 def _assemble(
@@ -208,7 +213,7 @@ def _read_back(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Ite
         ids, mask = (np.asarray(row[name].values) for name in ("input_ids", "loss_mask"))
         turns = read_turns(ids, vocabulary)
         trained = "".join(read_trained_texts(ids, mask, vocabulary))
-        decoded = {name: row[name].as_py() for name in ("conv_id", "stretch", "part")} | {
+        decoded = {name: row[name].as_py() for name in ("conv_id", "part")} | {
             "transcript": "".join(f"{role}\n{text}\n" for role, text in turns),
             "trained": trained,
             "n_turns": len(turns),
