@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tickertrail.llm import arrays
 from tickertrail.llm.frames import packed, text_function, text_of, unpacked
 from tickertrail.llm.words import Words, split_lines, split_words
+from tickertrail.sources.scratch import materialize
 
+MIN_WORDS = 50
 MEASUREMENTS = (
     "n_words",
     "word_chars",
@@ -37,7 +39,7 @@ MEASUREMENTS = (
 
 # Each rule's condition for failing. A rule's bit is its place here, so new rules go at the end.
 RULES = {
-    "too_short": "n_words < 50",
+    "too_short": f"n_words < {MIN_WORDS}",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "odd_word_length": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
     "symbol_heavy": "100 * n_symbols > 10 * n_words",
@@ -52,7 +54,7 @@ RULES = {
     "abusive": "n_abusive_words > 1 AND 200 * n_abusive_words > n_words",
 }
 
-# English insults. One alone never fails a text, since several have innocent uses.
+# English insults. Several have innocent uses, so their rule is recorded but by default not applied.
 ABUSIVE_WORDS = """
     asshole bastard bitch clown cretin dimwit disgusting dumbass idiot idiots imbecile jackass jerk
     loser losers moron morons pathetic scum scumbag stupid trash vermin worthless
@@ -73,7 +75,7 @@ POLICIES = {
     3: 2 * mask_of("abusive") - 1,
 }
 BASE_POLICY = POLICIES[1]
-CURRENT_POLICY = POLICIES[3]
+CURRENT_POLICY = POLICIES[2]
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
@@ -87,9 +89,19 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     return unpacked(_measured(docs), **measured, failures=failure_bits())
 
 
-def keep_good_documents(docs: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose texts fail no rule of ``policy``."""
-    return unpacked(_measured(docs).withColumn("failures", failure_bits()).where(passes(policy)))
+def keep_good_documents(
+    docs: DataFrame, policy: int = CURRENT_POLICY, ledger_path: str | None = None
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose texts fail no rule of ``policy``.
+
+    With a ``ledger_path``, the same evaluation leaves the ledger of all rows in that new folder,
+    with ``doc_id`` and without the texts.
+    """
+    judged = _measured(docs).withColumn("failures", failure_bits())
+    if ledger_path:
+        judged = materialize(judged)
+        judged.select("row.doc_id", *MEASUREMENTS, "failures").write.parquet(ledger_path)
+    return unpacked(judged.where(passes(policy)))
 
 
 def failure_bits() -> Column:
