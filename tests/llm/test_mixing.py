@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import table
@@ -25,12 +26,24 @@ def by_source(plan) -> dict:
     return groups
 
 
+def bisected_rates(sizes: list[int], growth: float) -> list[float]:
+    """The capped, tilted rates at which documents of these sizes grow by that factor."""
+    low, high = -750.0, 3.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = [math.exp(min(tilt * size, math.log(3))) for size in sizes]
+        is_short = sum(rate * size for rate, size in zip(rates, sizes)) < growth * sum(sizes)
+        low, high = (tilt, high) if is_short else (low, tilt)
+    return rates
+
+
 def assert_balanced(rows: list) -> None:
-    """The rates meet the target with one tilt, and the copies round them without straying."""
-    target, worded = rows[0].target, [row for row in rows if row.size]
+    """The rates are those of brute force, and the copies round them without straying."""
+    target = rows[0].target
     assert sum(row.rate * row.size for row in rows) == pytest.approx(target, rel=1e-5, abs=1e-5)
-    tilts = [math.log(row.rate) / row.size for row in worded if 1e-200 < row.rate < 3]
-    assert tilts == pytest.approx(tilts[:1] * len(tilts))
+    for band in {row.size.bit_length() for row in rows} - {0}:
+        sizes, rates = zip(*[(row.size, row.rate) for row in rows if row.size.bit_length() == band])
+        assert rates == pytest.approx(bisected_rates(sizes, target / rows[0].source_size), abs=1e-4)
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in rows)
     taken = sum(row.copies * row.size for row in rows)
     assert abs(taken - target) <= max(row.size for row in rows) / 2
@@ -66,13 +79,43 @@ def test_heavy_tails_converge_and_reruns_agree(spark):
     assert len({(row.doc_id, row.copy) for row in mixed}) == len(mixed)
 
 
+def test_a_halved_source_keeps_half_of_its_words_at_every_length(spark):
+    draw = random.Random(0)
+    halved = [draw.randrange(low, 2 * low) for low in (8, 64, 1_024) for _ in range(300)]
+    docs = corpus(spark, {"a": halved, "b": halved})
+    rows = by_source(plan_mix(docs, cycling_weights([1, 3])))["a"]
+    for low in (8, 64, 1_024):
+        band = [row for row in rows if low <= row.size < 2 * low]
+        share = sum(row.copies * row.size for row in band) / sum(row.size for row in band)
+        assert share == pytest.approx(0.5, abs=0.08)
+
+
+def test_small_documents_make_up_for_a_bulky_one(spark):
+    docs = corpus(spark, dict.fromkeys("abcdef", [10] * 500 + [2_000]))
+    for rows in by_source(plan_mix(docs, cycling_weights([1, 3]))).values():
+        assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= 5
+
+
+def brute_force_targets(sizes: dict) -> dict:
+    weights, capped = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes))}, {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(free.values())
+        above = {s: 3 * sizes[s] for s, weight in free.items() if level * weight > 3 * sizes[s]}
+        if not above:
+            return capped | {source: level * weight for source, weight in free.items()}
+        capped |= above
+
+
 def test_the_query_shares_out_all_words(spark, small_data):
     groups = by_source(source_mix(spark, small_data))
     for rows in groups.values():
         assert_balanced(rows)
         assert all(row.taken == row.copies * row.size for row in rows)
         assert rows[0].source_size == sum(row.size for row in rows)
-    firsts = [rows[0] for rows in groups.values()]
-    assert sum(row.target for row in firsts) == pytest.approx(
-        sum(row.source_size for row in firsts)
-    )
+    sizes = Counter()
+    for doc in pq.read_table(f"{small_data}/documents.parquet").to_pylist():
+        sizes[doc["source"]] += len(doc["text"].encode().split())
+    assert {source: rows[0].source_size for source, rows in groups.items()} == sizes
+    targets = {source: rows[0].target for source, rows in groups.items()}
+    assert targets == pytest.approx(brute_force_targets(sizes))

@@ -1,14 +1,18 @@
 """Mix sources to target weights by entropy balancing (Hainmueller, 2012), in Spark SQL alone.
 
 Of all rates at which documents could be taken, we want those nearest to taking each once, in
-relative entropy, that give every source its target of words and exceed no cap. They have the form
-``min(cap, exp(tilt * size))``, with one dual variable ``tilt`` per source. The dual is convex, and
-its gradient and diagonal Hessian are sums over documents, so Newton's method solves it with one
-aggregate per step. The steps run on a histogram of sizes, not on the documents.
+relative entropy, that meet constraints on the words taken and exceed no cap. With one constraint
+per source, a shrinking source would lose its long documents first. So there is one for each band of
+lengths within a source, which keeps the band's share of the source's words.
+
+The rates have the form ``min(cap, exp(tilt * size))``, with one dual variable ``tilt`` per
+constraint. The dual is convex, and its gradient and diagonal Hessian are sums over documents, so
+Newton's method solves it with one aggregate per step, on a histogram of sizes.
 
 A rate's whole part becomes copies. For the fractions, documents draw a priority by their odds
-(Pareto sampling) and get one more copy in that order until the source is nearest to its target. A
-source thus misses its target by at most half of one document, even if it is tiny.
+(Pareto sampling) and get one more copy in that order until the source is nearest to its target.
+If that misses by more than a hundredth, the bulky documents stay as drawn and the others make up
+the difference. A source thus misses its target by half a document at most, and mostly a small one.
 """
 
 import math
@@ -26,6 +30,11 @@ from tickertrail.sources.scratch import materialize, release
 MAX_COPIES = 3
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
+# A document is bulky if it has more than this share of its source's target.
+_BULKY_SHARE = 0.05
+# A smaller miss, as a share of the target, is not worth upsetting the bands for.
+_TOLERATED_MISS = 0.01
+_BAND_KEY = ["stratum", "band"]
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -92,21 +101,28 @@ def _sized() -> list[Column]:
     return [F.col("doc_id").cast("bigint"), _stratum().alias("stratum"), size.alias("size")]
 
 
+def _banded(rows: DataFrame) -> DataFrame:
+    """Rows with the ``band`` of their size. Each band's sizes are twice those of the one before."""
+    return rows.withColumn("band", F.length(F.bin("size")))
+
+
 def _exact_sum(value: Column) -> Column:
     """A sum that does not depend on the order of the rows."""
     return F.sum(value.cast("decimal(38, 12)")).cast("double")
 
 
 def _fit(sizes: DataFrame, weights: Weights, cap: int, seed: int) -> DataFrame:
-    """Per source: its size and target, its ``tilt``, and the ``last_priority`` that gets a copy."""
+    """Per source and band: its ``tilt``, and the source's size, target and `_cutoffs`."""
     if cap < 1:
         raise ValueError("max_copies must be at least 1")
     totals = F.sum("size").alias("words"), F.count("*").alias("docs")
-    histogram = materialize(sizes.groupBy("stratum", "size").agg(*totals))
+    histogram = materialize(_banded(sizes.groupBy("stratum", "size").agg(*totals)))
     sources = materialize(histogram.groupBy("stratum").agg(F.sum("words").alias("source_size")))
-    tilts = _solve_dual(histogram, _targets(weights(sources), cap), cap)
-    cutoffs = _cutoffs(sizes, tilts, cap, seed)
-    solved = tilts.select("stratum", "source_size", "target", "tilt")
+    targets = _targets(weights(sources), cap).drop("weight")
+    bands = histogram.groupBy(*_BAND_KEY).agg(F.sum("words").alias("band_size"))
+    tilts = _solve_dual(histogram, bands.join(targets, "stratum"), cap)
+    solved = tilts.select(*_BAND_KEY, "tilt").join(targets, "stratum")
+    cutoffs = _cutoffs(sizes, tilts, targets, cap, seed)
     fitted = materialize(solved.join(cutoffs, "stratum", "left").hint("rebalance"))
     release(histogram, sources, tilts)
     return fitted
@@ -133,22 +149,25 @@ def _rate(cap: int) -> Column:
     return F.when(F.col("size") > 0, tilted).otherwise(1.0)
 
 
-def _solve_dual(histogram: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
-    """Newton's method for all sources at once. A step that would leave its bracket bisects it."""
-    target, tilt, words = F.col("target"), F.col("tilt"), F.col("words")
+def _solve_dual(histogram: DataFrame, bands: DataFrame, cap: int) -> DataFrame:
+    """Newton's method for all bands at once. A step that would leave its bracket bisects it."""
+    growth = F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0))
     # At these tilts even a document of one word is taken never, or as often as is allowed.
     never, always = F.lit(-750.0), F.lit(math.log(cap) + 1)
-    start = F.when(target >= cap * F.col("source_size"), always).when(target == 0, never)
-    fixed = ["stratum", "source_size", "target"]
+    middle_size = 0.75 * F.pow(F.lit(2), "band")
+    start = F.when(growth >= cap, always).when(growth == 0, never)
+    fixed = [*_BAND_KEY, "target"]
     state = materialize(
-        targets.select(
-            *fixed,
-            start.otherwise(0.0).alias("tilt"),
-            F.least(F.log(F.try_divide(target, "source_size")), F.lit(0.0)).alias("low"),
+        bands.select(
+            *_BAND_KEY,
+            (growth * F.col("band_size")).alias("target"),
+            start.otherwise(F.log(growth) / middle_size).alias("tilt"),
+            (F.least(F.log(growth), F.lit(0.0)) - 1).alias("low"),
             always.alias("high"),
         )
     )
 
+    target, tilt, words = F.col("target"), F.col("tilt"), F.col("words")
     rate, expected = _rate(cap), F.col("expected")
     is_solved = F.abs(expected - target) <= _TOLERANCE * F.greatest(target, F.lit(1.0))
     low = F.when(expected < target, tilt).otherwise(F.col("low"))
@@ -157,7 +176,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, cap: int) -> DataFrame
     newton = tilt + F.try_divide(F.log(F.try_divide(target, expected)) * expected, "curvature")
     step = F.when(is_solved, tilt).when((low < newton) & (newton < high), newton)
     for _ in range(_MAX_STEPS):
-        moments = histogram.join(state, "stratum").groupBy(*fixed, "tilt", "low", "high").agg(
+        moments = histogram.join(state, _BAND_KEY).groupBy(*fixed, "tilt", "low", "high").agg(
             _exact_sum(words * rate).alias("expected"),
             _exact_sum(F.when(rate < cap, words * rate * F.col("size"))).alias("curvature"),
             F.sum(words * F.floor(rate)).alias("whole_words"),
@@ -186,28 +205,51 @@ def _priority(seed: int) -> Column:
     return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
 
 
-def _cutoffs(sizes: DataFrame, tilts: DataFrame, cap: int, seed: int) -> DataFrame:
-    """Per source, the priority up to which further copies bring it nearest to its target."""
-    needs = tilts.select(
-        "stratum", "n_docs", "tilt", (F.col("target") - F.col("whole_words")).alias("needed")
+def _is_bulky() -> Column:
+    return F.col("size") > _BULKY_SHARE * F.col("target")
+
+
+def _cutoffs(
+    sizes: DataFrame, tilts: DataFrame, targets: DataFrame, cap: int, seed: int
+) -> DataFrame:
+    """Per source, the last priorities of bulky and of other documents that get a further copy."""
+    wholes = tilts.groupBy("stratum").agg(*[F.sum(n).alias(n) for n in ("n_docs", "whole_words")])
+    needs = tilts.select(*_BAND_KEY, "tilt").join(wholes, "stratum").join(targets, "stratum")
+    drawn = salted_join(_banded(sizes), needs, _BAND_KEY, ["doc_id"]).withColumns(
+        {"rate": _rate(cap), "needed": F.col("target") - F.col("whole_words")}
     )
-    drawn = salted_join(sizes, needs, ["stratum"], ["doc_id"]).withColumn("rate", _rate(cap))
     queue = (
-        drawn.groupBy("stratum", "n_docs", "needed", _priority(seed).alias("priority"))
-        .agg(F.sum("size").alias("words"))
+        drawn.groupBy("stratum", "n_docs", "target", "needed", _priority(seed).alias("priority"))
+        .agg(
+            F.sum("size").alias("words"),
+            F.sum(F.when(_is_bulky(), 0).otherwise(F.col("size"))).alias("fine"),
+        )
         .where(F.col("priority").isNotNull())
     )
     # Priorities have a density of at most 1/4. So a bucket holds no more than about the square root
     # of its source's documents, and the source has a few times as many buckets.
     bucket = F.floor(F.col("priority") * F.sqrt("n_docs") / 4)
-    queue = over_earlier_rows(
-        queue, ["stratum"], bucket, ["priority"], before=running_sum(F.col("words"))
+    words, fine = F.col("words"), F.col("fine")
+    sums = {"before": running_sum(words), "fine_before": running_sum(fine)}
+    queue = materialize(over_earlier_rows(queue, ["stratum"], bucket, ["priority"], **sums))
+
+    taken = queue.where(F.col("before") + words / 2 <= F.col("needed"))
+    rough = taken.groupBy("stratum").agg(
+        F.max("priority").alias("last_bulky"),
+        F.sum(words - fine).alias("bulky_words"),
+        (F.abs(F.max("needed") - F.sum(words)) <= _TOLERATED_MISS * F.max("target")).alias("near"),
+    )
+    fills_up = F.zeroifnull("bulky_words") + F.col("fine_before") + fine / 2 <= F.col("needed")
+    last_fine = F.when(F.col("near"), F.col("last_bulky")).when(fills_up, F.col("priority"))
+    return (
+        salted_join(queue, rough, ["stratum"], ["priority"], "left")
+        .groupBy("stratum", "last_bulky")
+        .agg(F.max(last_fine).alias("last_fine"))
     )
-    taken = queue.where(F.col("before") + F.col("words") / 2 <= F.col("needed"))
-    return taken.groupBy("stratum").agg(F.max("priority").alias("last_priority"))
 
 
 def _with_copies(rows: DataFrame, fitted: DataFrame, cap: int, seed: int) -> DataFrame:
-    rated = salted_join(rows, fitted, ["stratum"], ["doc_id"]).withColumn("rate", _rate(cap))
-    one_more = F.when(_priority(seed) <= F.col("last_priority"), 1).otherwise(0)
+    rated = salted_join(_banded(rows), fitted, _BAND_KEY, ["doc_id"]).withColumn("rate", _rate(cap))
+    last = F.when(_is_bulky(), F.col("last_bulky")).otherwise(F.col("last_fine"))
+    one_more = F.when(_priority(seed) <= last, 1).otherwise(0)
     return rated.withColumn("copies", F.floor("rate") + one_more)
