@@ -1,11 +1,12 @@
 """Signatures, their gating and the suppression of overlapping detections."""
 
 import re
+from itertools import permutations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import assert_matches_sql, by_id, documents
+from tests.llm.support import assert_matches_sql, by_id, documents, stored_texts
 from tickertrail.llm import queries
 from tickertrail.llm.license_signatures import SIGNATURES, Signature
 from tickertrail.llm.licenses import scan_licenses
@@ -23,6 +24,17 @@ STATEMENTS = {
     ],
     "Tous droits réservés.": ["all-rights-reserved"],
     "Ich komme mit, under the MITRE license, to admit license fees": [],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2", "mit"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR MIT-0": [
+        "gpl-2", "mit-0"
+    ],
+    "SPDX-License-Identifier: LicenseRef-Ours AND (ISC OR Zlib) AND ISC": ["isc", "zlib"],
+    "SPDX-License-Identifier: Zlib\nAsk Harvard or MIT.": ["zlib"],
+    "This is NOT licensed under the GNU General Public License version 3.": [],
+    "It isn't released under the MIT License but under the Apache License 2.0.": ["apache-2"],
+    "No longer distributed under the terms of the GNU GPL, and not in the public domain.": [],
+    "These photos aren’t covered by the CC BY-NC-SA 4.0 terms.": [],
+    "Licensed under the Apache License, Version 2.0; you may not use this file but": ["apache-2"],
 }
 
 
@@ -50,6 +62,26 @@ def test_containment_comes_before_priority(spark):
     assert len(rows[1].detections) == 6
 
 
+def brute_force_labels(text: str) -> list[str]:
+    """Every rule on the whole text, with no gate, and every hit compared with every other."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    joined, hits, standing = " ".join(words), [], []
+    for number, rule in enumerate(SIGNATURES):
+        for match in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", joined):
+            hits.append((number, set(range(*match.span("own" if match.groupdict() else 0)))))
+    for number, span in hits:
+        inside = any(span < other or span == other and n < number for n, other in hits)
+        if not inside and not any(span & other for _, other in standing):
+            standing.append((SIGNATURES[number], span))
+    return sorted({rule.label for rule, _ in standing if rule.score})
+
+
+def test_labels_against_brute_force(spark, small_data):
+    texts = [*stored_texts(small_data).values(), *map(" ".join, permutations(STATEMENTS, 2))]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [rows[n].labels for n in range(len(texts))] == list(map(brute_force_labels, texts))
+
+
 def test_the_query_matches_its_sql(spark, small_data, tmp_path):
     texts = [*STATEMENTS, "cc by nc_CC-BY-NC cc by ncé É" * 50, "cc by nc", None, ""]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")

@@ -3,7 +3,8 @@
 A line holds a label, a keyword and a regular expression. The expression is matched against whole
 words of a text that has been lower-cased and whose punctuation has become single spaces, so "v2.0"
 reads ``v2 0``. It is tried only on texts that have the keyword, which every match must contain.
-Within a group, a specific license stands before the general one that its wording includes.
+Within a group, a specific license stands before the general one that its wording includes. If
+an expression has a group ``own``, the rest of it is only context, and not part of the detection.
 """
 
 from typing import NamedTuple
@@ -20,8 +21,26 @@ _MACROS = {
     "<nc>": "non ?commercial",
     "<nd>": "no ?deriv(?:s|atives|ative works)",
     "<sa>": "share ?alike",
+    "<not>": "(?:not|never|no longer|(?:is|are|was|were|does|do)n[ ’]t)",
+    "<name>": r"(?:gnu )?\S+",
 }
 
+# Statements that a license does not apply. Each reaches into its name, and so suppresses it.
+_DENIALS = """
+    denied  licensed     <not> licensed <under><name>
+    denied  licenced     <not> licenced <under><name>
+    denied  released     <not> released <under><name>
+    denied  distributed  <not> distributed <under><name>
+    denied  published    <not> published <under><name>
+    denied  offered      <not> offered <under><name>
+    denied  provided     <not> provided <under><name>
+    denied  available    <not> (?:made )?available <under><name>
+    denied  fall         <not> fall <under><name>
+    denied  covered      <not> covered (?:by|under) (?:the |an? )?<name>
+    denied  subject      <not> subject to (?:the |an? )?<name>
+    denied  domain       <not> (?:in the )?public domain
+"""
+
 # Machine-readable tags.
 _IDENTIFIERS = """
     mit-0         spdx  <spdx> mit 0
@@ -294,9 +313,21 @@ def _signatures(table: str, score: float) -> list[Signature]:
     return [Signature(*line.split(maxsplit=2), score) for line in table.strip().splitlines()]
 
 
+def _operands(tags: list[Signature]) -> list[Signature]:
+    """The ``tags`` where they follow an OR or an AND, as in ``MIT OR Apache-2.0``."""
+    opening = _MACROS["<spdx>"]
+    names = [tag.pattern.removeprefix(f"{opening} ") for tag in tags]
+    exception = r"(?: with(?: \S+){1,2} (?:exception|note)(?: [0-9]+){0,2})?"
+    operand = rf"(?:{'|'.join(names)}|licenseref \S+)(?: only| or later)?{exception}"
+    patterns = (f"{opening}(?: {operand} (?:or|and))+? (?P<own>{name})" for name in names)
+    return [tag._replace(pattern=pattern) for tag, pattern in zip(tags, patterns)]
+
+
 # In order of priority.
 SIGNATURES = (
+    *_signatures(_DENIALS, 0.0),
     *_signatures(_IDENTIFIERS, 1.0),
+    *_operands(_signatures(_IDENTIFIERS, 1.0)),
     *_signatures(_TEXTS, 0.95),
     *_signatures(_LINKS, 0.9),
     *_signatures(_NOTICES, 0.9),

@@ -43,13 +43,14 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     A word is a run of digits, letters and non-ASCII characters. A detection has its words (from 0,
     end exclusive), its rule's index, label and score, and whether it is ``suppressed``. ``labels``
-    are those of the others, sorted, and ``score`` is their highest, or 0.
+    are those of the others, sorted, and ``score`` is their highest, or 0. A rule with the score 0,
+    such as a denial, only suppresses and gives no label.
 
     Null and empty texts have no words, and texts of any length are scanned whole. Repeated rows
     agree. Columns named like the outputs are replaced, and no rows give no rows.
     """
     scan = text_function(_Scanner(signatures).scan, f"n_words BIGINT, detections {_DETECTIONS}")
-    standing = F.filter("scanned.detections", lambda detection: ~detection["suppressed"])
+    standing = F.filter("scanned.detections", lambda hit: ~hit["suppressed"] & (hit["score"] > 0))
     return unpacked(
         packed(docs, scan(text_of()).alias("scanned")),
         n_words=F.col("scanned.n_words"),
@@ -98,8 +99,9 @@ class _Scanner:
     def _hits(self, rule: int, prepared: str):
         word, position = 0, 0
         for match in self._expressions[rule].finditer(prepared):
-            word, position = word + prepared.count(" ", position, match.start()), match.start()
-            yield _Hit(word, word + match[0].count(" "), rule)
+            start = match.start("own") - 1 if "own" in match.re.groupindex else match.start()
+            word, position = word + prepared.count(" ", position, start), start
+            yield _Hit(word, word + prepared.count(" ", start, match.end()), rule)
 
 
 def _unsuppressed(hits: list[_Hit]) -> set[_Hit]:
