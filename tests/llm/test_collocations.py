@@ -26,7 +26,7 @@ COUNTS = "lang STRING, phrase STRING, count BIGINT"
 def odd_rows() -> list[tuple]:
     """Made up: few words and every kind of blank, with null, repeated and very long rows."""
     draw = random.Random(0)
-    words = ["a", "A", "b", "É", "é", "😀", "ｚ", "x\xa0y", "\x00", "New York City hall", "a a a a a a"]
+    words = ["a", "A", "b", "É", "é", "😀", "ｚ", "x\xa0y", "\x00", "New York City hall", "a " * 6]
     blanks = [" "] * 20 + ["  ", "\t", " .", "", *".,;:!?\n\x0b\x0c\r\x1c\x85"]
 
     def text(n_words: int) -> str:
@@ -62,7 +62,7 @@ def brute_force(rows, mining: Mining) -> list[tuple]:
         ):
             words, n, cuts = phrase.split(" "), counts[lang, ""], []
             for cut in range(1, len(words)):
-                head, tail = counts[lang, " ".join(words[:cut])], counts[lang, " ".join(words[cut:])]
+                head, tail = (counts[lang, " ".join(part)] for part in (words[:cut], words[cut:]))
                 cuts.append((1000 * a * n // (head * tail), cut, head, tail))
             score, cut, head, tail = min(cuts)
             found.append((lang, phrase, a, head, tail, n, score, cut))
@@ -100,7 +100,7 @@ def test_too_few_words_give_no_collocations(spark, texts):
 def test_scores_are_exact_beyond_64_bits(spark):
     n, a = 2 * 10**13 + 3, 10**11 + 7
     rows = [("en", "", n), ("en", "x", 1000 * a), ("en", "y", n // 2 + 1), ("en", "x y", a)]
-    rows += [("de", "", 10**17), ("de", "x", 10**17), ("de", "y", 10**17), ("de", "x y", 10**17 - 1)]
+    rows += [("de", phrase, 10**17) for phrase in ("", "x", "y")] + [("de", "x y", 10**17 - 1)]
     scored = score_collocations(table(spark, COUNTS, rows))
     assert rows_of(scored.select("lang", "score")) == [("de", 999), ("en", 1)]
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import sentence
-from tests.support import table
+from tests.support import rows_of, table
 from tickertrail.llm import (
     decontamination,
     jaccard_join,
@@ -45,6 +45,13 @@ def equal_weights():
     return mixing.cycling_weights([1])
 
 
+def with_edits(docs):
+    edits = [(2, 0, 10**9, "new"), (2, 0, 10**9, "new"), (4, 0, 0, "new"), (None, 0, 0, "new")]
+    listed = table(docs.sparkSession, "doc_id INT, start INT, end INT, replacement STRING", edits)
+    counted = token_counts.count_tokens(docs, Vocabulary())
+    return token_counts.apply_edits(token_counts.attach_edits(counted, listed), Vocabulary())
+
+
 # Each operator, an expression on its result, and that expression's values for `ROWS`.
 CASES = {
     "quality": (quality.quality_ledger, "failures", [0, 0, 0, 0, 1, 1, 0]),
@@ -75,6 +82,7 @@ CASES = {
         "sign(n_tokens)",
         [1, 1, 1, 1, 0, 0, 1],
     ),
+    "edits": (with_edits, "n_tokens = 1", [False, True, True, False, True, False, False]),
     "components": (jaccard_join.near_duplicate_components, "component_id", [1, 1, 1, 3, 4, 5]),
     "mix": (lambda docs: mixing.plan_mix(docs, equal_weights()), "copies", [1, 3, 3, 1, 1, 1, 3]),
 }
@@ -88,6 +96,26 @@ FILTERS = {
         [1, *[2] * 6, 3, 4, 5, *[None] * 3],
     ),
 }
+# The operators that sum up a corpus, and their rows.
+SUMMARIES = {
+    "pairs": (lambda docs: jaccard_join.similar_pairs(docs)[0], []),
+    "membership": (
+        lambda docs: jaccard_join.similar_pairs(docs)[1],
+        [(1, 1), (2, 1), (2, 1), (3, 3), (4, 4), (5, 4)],
+    ),
+    "templates": (
+        lambda docs: line_templates.recurring_templates(docs, min_documents=3).drop("template"),
+        [(3, 1)] * 3,
+    ),
+    "ablation": (
+        lambda docs: quality.rule_ablation(quality.quality_ledger(docs)).where("n_failed > 0"),
+        [("too_short", 2, 2, 0)],
+    ),
+    "yields": (
+        lambda docs: quality.policy_yields(quality.quality_ledger(docs)).drop("words_kept"),
+        [(version, 5, 0) for version in quality.POLICIES],
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +146,15 @@ def test_filters_pass_other_columns_through(odd_docs, name):
     assert kept == [(doc_id, *["mine"] * 4) for doc_id in expected]
 
 
-@pytest.mark.parametrize("operator", [case[0] for case in [*CASES.values(), *FILTERS.values()]])
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_summaries_of_odd_rows(odd_docs, name):
+    operator, expected = SUMMARIES[name]
+    assert rows_of(operator(odd_docs)) == rows_of(expected)
+
+
+@pytest.mark.parametrize(
+    "operator", [case[0] for cases in (CASES, FILTERS, SUMMARIES) for case in cases.values()]
+)
 def test_no_rows_give_no_rows(spark, odd_docs, tmp_path, operator):
     odd_docs.limit(0).write.parquet(f"{tmp_path}/empty")
     assert operator(spark.read.parquet(f"{tmp_path}/empty")).collect() == []

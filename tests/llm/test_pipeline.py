@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import edited, prose, sentence
-from tests.support import table
+from tests.support import rows_of, table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 ITEM = prose("item", 30)
@@ -19,6 +19,7 @@ TEXTS = {
     21: f"{BODIES[4]} and a tail",
     **dict.fromkeys(range(30, 36), sentence("much copied", 70)),
     40: " ".join([sentence("leak", 60), *edited(ITEM, 3, seed=0)]),
+    45: f"{sentence('much copied', 70)}\n{sentence('remnant', 20)}",
     50: sentence("very long", 60_000),
 }
 
@@ -49,7 +50,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted, tmp_p
         removed[name] = sorted(before - {row.doc_id for row in docs.collect()})
     assert removed == {
         "quality_rules": [10, 11, 12],
-        "line_dedup": [31, 32, 33, 34, 35],
+        "line_dedup": [31, 32, 33, 34, 35, 45],
         "near_duplicates": [20, 21],
         "decontamination": [40],
     }
@@ -57,6 +58,43 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted, tmp_p
     assert docs.where("doc_id = 1").collect() == [cleaned] * 2
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [1, 1, 2, 3, None]),
+        ("line_dedup", [1, 1, 2, 3, 4, 5, None]),
+        ("near_duplicates", [1, 1, 3, 4, 5, None]),
+        ("decontamination", [1, 1, 2, 4, 5, None]),
+        ("source_mixing", [1, 1, 2, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, planted, name, kept):
+    long = " ".join([TEXTS[50], *ITEM])
+    texts = [(1, BODIES[0]), (1, BODIES[0]), (2, BODIES[0]), (3, long), (4, None), (5, "")]
+    texts += [(None, BODIES[0])]
+    docs = table(spark, DOCUMENTS, [(*row, None, None, None) for row in texts])
+    docs = docs.withColumns({column: F.lit("mine") for column in ("row", "matches", "copy")})
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, planted)
+    assert result.columns == docs.columns
+    copy = 0 if name == "source_mixing" else "mine"
+    found = rows_of(result.select("doc_id", "row", "matches", "copy"))
+    assert found == rows_of([(doc_id, "mine", "mine", copy) for doc_id in kept])
+    assert stage(spark, docs.limit(0), planted).collect() == []
+
+
+def test_the_script_stores_a_ledger_and_reports_on_it(spark, planted, tmp_path, configure, capsys):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    corpus_pipeline.main(["mix", planted, f"{tmp_path}/mix", "--ledger", f"{tmp_path}/ledger"])
+    ledger = spark.read.parquet(f"{tmp_path}/ledger")
+    assert "text" not in ledger.columns and ledger.count() == len(TEXTS) + 1
+    mix = spark.read.parquet(f"{tmp_path}/mix").collect()
+    assert min(len(row.text.split()) for row in mix) >= 50
+
+    corpus_pipeline.main(["ablate", f"{tmp_path}/ledger"])
+    assert "|shouting|1|1|90|" in capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.mark.parametrize("line_words", [(24, 25, 10), (5, 25, 5)])
 def test_a_quote_that_lost_its_inner_lines_is_still_dropped(spark, tmp_path, line_words):
     item = "\n".join(sentence(f"line {n}", n_words) for n, n_words in enumerate(line_words))

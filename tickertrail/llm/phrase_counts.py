@@ -149,7 +149,8 @@ class _Lot:
                 "count": arrays.sums(copies[places], runs),
                 "pointer": (self._max_words * places[runs[:-1]] + length - 1).astype(np.int32),
             }
-            by_length.append(pa.table(found | _shortened(fingerprints[order[runs[:-1]]], n_buckets)))
+            found |= _shortened(fingerprints[order[runs[:-1]]], n_buckets)
+            by_length.append(pa.table(found))
             starts = starts[continues[starts + length]]
         return pa.concat_tables(by_length).combine_chunks()
 
