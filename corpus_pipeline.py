@@ -1,16 +1,20 @@
 """From raw documents to a training mix, in five stages.
 
-    spark-submit corpus_pipeline.py DATA OUTPUT
+    spark-submit corpus_pipeline.py mix DATA OUTPUT [--ledger LEDGER]
+    spark-submit corpus_pipeline.py ablate LEDGER
 
 ``DATA`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage's result is written as
-Parquet and read again by the next, so a lost executor costs no more than its tasks.
+Parquet and read again by the next, so a lost executor costs no more than its tasks. The quality
+ledger, if stored, tells later what each rule and policy costs, without a text being read.
 
-Every stage takes a null text as empty and a long text whole, gives repeated rows the same fate,
-passes other columns through, and turns an empty table into an empty one. Rows without a ``doc_id``
-are filtered and mixed, but never compared with other documents.
+Every stage takes a null text as empty and a long text whole, gives repeated rows the same fate, and
+turns an empty table into an empty one. Other columns pass through, but for one named ``copy``,
+which the last stage replaces. Rows without a ``doc_id`` are filtered and mixed, but never compared
+with other documents.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +24,29 @@ from tickertrail.llm.frames import packed, unpacked
 from tickertrail.llm.jaccard_join import drop_near_duplicates
 from tickertrail.llm.line_templates import remove_template_lines
 from tickertrail.llm.mixing import cycling_weights, mix_documents
-from tickertrail.llm.quality import keep_good_documents
-from tickertrail.llm.queries import SOURCE_WEIGHTS, limit_batches, read_table
+from tickertrail.llm.quality import MIN_WORDS, keep_good_documents, policy_yields, rule_ablation
+from tickertrail.llm.queries import SOURCE_WEIGHTS, TELLING_ITEM_WORDS, limit_batches, read_table
 from tickertrail.llm.words import WORD_PATTERN
 from tickertrail.session import session_builder
 from tickertrail.sources.scratch import materialize, release
 
 
-def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_by_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None
+) -> DataFrame:
     """Keep the documents that pass the current quality policy, which empty texts never do."""
     limit_batches(spark)
-    return keep_good_documents(docs)
+    return keep_good_documents(docs, ledger_path=ledger_path)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines with recurring templates and update ``n_chars``.
 
-    A document that loses its last word this way goes, since earlier documents hold all of it.
+    A document that this leaves too short for the quality rules is a remnant of others, and goes.
     """
     cleaned = remove_template_lines(packed(docs, F.col("doc_id"), F.col("text")))
-    left = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD_PATTERN))
+    is_long_enough = F.regexp_count("text", F.lit(WORD_PATTERN)) >= MIN_WORDS
+    left = cleaned.where((F.size("dropped_lines") == 0) | is_long_enough)
     return unpacked(left, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
@@ -50,7 +57,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item or a long line of one, verbatim or edited."""
-    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
+    items = with_long_lines(read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, items, min_item_words=TELLING_ITEM_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,24 +75,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from the documents in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """The training mix made from the documents in ``sf_dir``, storing their ledger if asked to."""
+    stages = dict(STAGES) | {"quality_rules": partial(filter_by_quality, ledger_path=ledger_path)}
     docs = read_table(spark, sf_dir, "documents")
     finished = []
-    for _, stage in STAGES:
+    for stage in stages.values():
         docs = materialize(stage(spark, docs, sf_dir))
         release(*finished)
         finished = [docs]
     return docs
 
 
-def main() -> None:
-    """Run the stages and write the mix as Parquet to a folder that does not exist yet."""
+def main(argv: list[str] | None = None) -> None:
+    """Write the mix as Parquet to a new folder, or report on a stored ledger."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
-    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the mix")
-    arguments = parser.parse_args()
-    run(session_builder().getOrCreate(), arguments.data).write.parquet(arguments.output)
+    commands = parser.add_subparsers(dest="command", required=True)
+    mix = commands.add_parser("mix", help="run the stages")
+    mix.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    mix.add_argument("output", help="new folder for the mix")
+    mix.add_argument("--ledger", help="new folder for each document's measurements and failures")
+    ablate = commands.add_parser("ablate", help="show what each quality rule and policy costs")
+    ablate.add_argument("ledger", help="folder of a stored ledger")
+    arguments = parser.parse_args(argv)
+
+    spark = session_builder().getOrCreate()
+    if arguments.command == "mix":
+        run(spark, arguments.data, arguments.ledger).write.parquet(arguments.output)
+    else:
+        ledger = spark.read.parquet(arguments.ledger)
+        rule_ablation(ledger).orderBy(F.desc("n_failed"), "rule").show(64, truncate=False)
+        policy_yields(ledger).orderBy("version").show()
 
 
 if __name__ == "__main__":
