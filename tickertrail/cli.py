@@ -124,7 +124,7 @@ def _purge(arguments: argparse.Namespace) -> None:
     outcomes, folders = stores.purge(data.read("tracked_accounts"), data.candles)
     outcomes.groupBy("action").count().orderBy("action").show()
     if folders:
-        sys.exit("\n".join(["To finish the purge, delete these folders of earlier runs:", *folders]))
+        sys.exit("\n".join(["To finish, delete these folders of earlier runs:", *folders]))
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -54,7 +54,7 @@ class IncrementalResults:
             self._take_in(both.drop("ticker"), both)
 
     def _take_in(self, posts: DataFrame, candles: DataFrame) -> None:
-        """Merge arrivals into the results. Picks are stored last, so a stop leaves none unpriced."""
+        """Merge arrivals in. Picks are stored last, so that a stop leaves none unpriced."""
         known = self._picks.read()
         stored_date = F.col("stored_date")
         dated = first_mentions(posts).join(known.toDF(*PICK_KEY, "stored_date"), PICK_KEY, "left")

@@ -38,7 +38,7 @@ def price_picks(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFr
 
 
 def with_end_candles(picks: DataFrame, ends: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each pick's ``earliest`` and ``latest`` candle from its day on, given the day ``ends``."""
+    """Add each pick's ``earliest`` and ``latest`` candle from its day on, out of ``ends``."""
     return join_next_day(picks, "first_mention_date", ends, how, ["latest"]).drop("day")
 
 

@@ -2,7 +2,7 @@
 
 Spark writes to a hidden draft, and one rename makes that the next numbered folder. So a reader
 never sees half a write, and a streaming batch that is replayed takes effect once. This asks of the
-file system what Spark's streaming checkpoints do, an atomic rename, and allows one writer at a time.
+file system what Spark's streaming checkpoints do, an atomic rename. There is only one writer.
 
 Everything else is Spark's own: partitions are written by ``partitionBy``, found by partition
 discovery and skipped by the scan's partition filters.
@@ -222,4 +222,5 @@ class Table(_NumberedWrites):
         if rows is None or not self._partitioning:
             return []
         name, _, value = self._partitioning
-        return [f"{name}={row[0]}" for row in rows.select(value.cast("string")).distinct().collect()]
+        values = rows.select(value.cast("string")).distinct().collect()
+        return [f"{name}={text}" for (text,) in values]
