@@ -62,7 +62,7 @@ def test_a_failed_write_leaves_the_old_table(spark, keyed):
     assert rows_of(keyed.read()) == [("a", 1.0), ("b", 2.0)]
 
 
-def test_a_replayed_batch_takes_effect_once_and_an_older_one_is_refused(spark, tmp_path):
+def test_a_replayed_batch_takes_effect_once_and_one_out_of_turn_is_refused(spark, tmp_path):
     log = Log(spark, str(tmp_path), PAIRS)
     for batch_no in (0, 1, 1):
         stored = log.append(table(spark, PAIRS, [("a", float(batch_no))]), batch_no)
@@ -70,6 +70,8 @@ def test_a_replayed_batch_takes_effect_once_and_an_older_one_is_refused(spark, t
     assert log.read().count() == 2
     with pytest.raises(ValueError, match="beyond 0"):
         log.append(stored, 0)
+    with pytest.raises(ValueError, match="lacks those before 3"):
+        log.append(stored, 3)
 
 
 def test_only_the_newest_copy_of_a_partition_is_read(spark, keyed):

@@ -111,6 +111,8 @@ class _NumberedWrites:
             return current + 1
         if asked < current:
             raise ValueError(f"{self.path} is at version {current}, beyond {asked}")
+        if asked > current + 1:
+            raise ValueError(f"{self.path} is at version {current} and lacks those before {asked}")
         if asked > current:
             return asked
         # A stream's state advances only when its batch is computed, even one already stored.
