@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_matches_sql, sentence
 from tests.support import rows_of, table
-from tickertrail.llm import phrase_counts, queries
+from tickertrail.llm import packets, phrase_counts, queries
 from tickertrail.llm.collocations import (
     Mining,
     mine_collocations,
@@ -91,6 +91,12 @@ def test_counts_are_exact_even_if_nearly_all_fingerprints_collide(docs, monkeypa
     assert rows_of(frequent_phrases(docs, 8, 5)) == rows_of(expected)
 
 
+def test_counts_are_the_same_when_packets_are_relayed(docs, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 3)
+    expected = [(*key, n) for key, n in count_all(odd_rows(), Mining(8)).items()]
+    assert rows_of(frequent_phrases(docs, 8, 5)) == rows_of(expected)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " . "], ["only once"]])
 def test_too_few_words_give_no_collocations(spark, texts):
     docs = table(spark, DOCUMENTS, [(1, "en", text) for text in texts])

@@ -5,8 +5,9 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
-from tests.llm.support import by_id, documents, prose, sentence
+from tests.llm.support import by_id, documents, prose, sentence, stored_texts
 from tickertrail.llm.line_templates import recurring_templates, remove_template_lines
+from tickertrail.llm.queries import template_line_removal
 
 
 def page(number: int) -> list[str]:
@@ -55,6 +56,21 @@ def templates_of(line: str) -> set[tuple]:
     return found if tokens else set()
 
 
+def brute_force(texts: dict[int, str]) -> dict[int, str]:
+    holders = defaultdict(set)
+    for doc_id, text in texts.items():
+        for template in set().union(*map(templates_of, text.split("\n"))):
+            holders[template].add(doc_id)
+
+    def goes(doc_id: int, line: str) -> bool:
+        return any(len(holders[t]) >= 5 and min(holders[t]) < doc_id for t in templates_of(line))
+
+    return {
+        doc_id: "\n".join(line for line in text.split("\n") if not goes(doc_id, line))
+        for doc_id, text in texts.items()
+    }
+
+
 def test_random_lines_against_brute_force(spark):
     draw = random.Random(3)
     models = [prose(length, length) for length in [*range(1, 20), 45]]
@@ -65,16 +81,12 @@ def test_random_lines_against_brute_force(spark):
         ]
         return " ".join(n if draw.random() < 0.2 else w for w, n in zip(draw.choice(models), noise))
 
-    texts = [[line() for _ in range(draw.randint(1, 6))] for _ in range(70)]
-    holders = defaultdict(set)
-    for doc_id, lines in enumerate(texts):
-        for template in set().union(*map(templates_of, lines)):
-            holders[template].add(doc_id)
+    texts = {n: "\n".join(line() for _ in range(draw.randint(1, 6))) for n in range(70)}
+    rows = by_id(remove_template_lines(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in rows.items()} == brute_force(texts)
+    assert sum(len(row.dropped_lines) for row in rows.values()) > 20
 
-    def goes(doc_id: int, line: str) -> bool:
-        return any(len(holders[t]) >= 5 and min(holders[t]) < doc_id for t in templates_of(line))
 
-    rows = by_id(remove_template_lines(documents(spark, ["\n".join(lines) for lines in texts])))
-    for doc_id, lines in enumerate(texts):
-        assert rows[doc_id].text == "\n".join(line for line in lines if not goes(doc_id, line))
-    assert sum(len(row.dropped_lines) for row in rows.values()) > 20
+def test_the_query_against_brute_force(spark, small_data):
+    rows = by_id(template_line_removal(spark, small_data))
+    assert {n: row.text for n, row in rows.items()} == brute_force(stored_texts(small_data))

@@ -7,7 +7,6 @@ distance. Sampling a few positions of that embedding gives a hash under which ne
 collide, and repeating both the walk and the sampling makes a miss as rare as is wanted.
 """
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -74,7 +73,6 @@ def indexed_windows(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.nda
     return owners, (lengths[owners] - width) * stride // np.maximum(n_strides[owners], 1)
 
 
-@cache
 def calibrated_hashes(length: int, n_edits: int, width: int, recall: float, seed: int) -> Hashes:
     """As many hashes of windows as it takes to find ``recall`` of the copies with ``n_edits``.
 
