@@ -84,7 +84,8 @@ CASES = {
     ),
     "edits": (with_edits, "n_tokens = 1", [False, True, True, False, True, False, False]),
     "components": (jaccard_join.near_duplicate_components, "component_id", [1, 1, 1, 3, 4, 5]),
-    "mix": (lambda docs: mixing.plan_mix(docs, equal_weights()), "copies", [1, 3, 3, 1, 1, 1, 3]),
+    # The long text alone is a little over its source's target, so the short one is not taken.
+    "mix": (lambda docs: mixing.plan_mix(docs, equal_weights()), "copies", [0, 3, 3, 1, 1, 1, 3]),
 }
 # The operators that choose rows, and the ids that they return.
 FILTERS = {
@@ -93,7 +94,7 @@ FILTERS = {
     "duplicates": (jaccard_join.drop_near_duplicates, [1, 3, 4, 5, None]),
     "mix": (
         lambda docs: mixing.mix_documents(docs, equal_weights()),
-        [1, *[2] * 6, 3, 4, 5, *[None] * 3],
+        [*[2] * 6, 3, 4, 5, *[None] * 3],
     ),
 }
 # The operators that sum up a corpus, and their rows.

@@ -1,4 +1,4 @@
-"""Prepare text for training language models: filter, deduplicate, decontaminate, mix, tokenize.
+"""Prepare text for training language models: filter, deduplicate, decontaminate, mix, shard.
 
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless an
 operator says otherwise:
