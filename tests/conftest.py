@@ -15,6 +15,7 @@ def spark() -> SparkSession:
     """A local session far from UTC, so that any reliance on its time zone shows."""
     session = local_session(cores=8)
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    session.conf.set("spark.sql.maxMetadataStringLength", 1_000)
     session.sparkContext.setLogLevel("OFF")
     return session
 
