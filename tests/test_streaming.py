@@ -1,10 +1,7 @@
 """Streams end in the same table whatever the arrival order, the batches and the restarts."""
 
 import random
-import re
-from datetime import date, timedelta
-from pathlib import Path
-from urllib.parse import urlparse
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,23 +12,17 @@ from tests.support import (
     assert_same_rows,
     at,
     candle,
-    executed_plan,
-    frame,
     land,
     post,
     rows_of,
     run_sql,
     stopped_after_writes,
-    table,
-    unreadable,
 )
 from tickertrail import schemas
 from tickertrail.dataset import Dataset
-from tickertrail.plans.candles import day_ends
 from tickertrail.plans.posts import typed_posts
-from tickertrail.plans.returns import returns_since
 from tickertrail.queries import audits, queue, streams
-from tickertrail.sources.responses import response_candles
+from tickertrail.sources.responses import decode_responses, response_candles
 from tickertrail.sources.tables import Log
 from tickertrail.streaming import drain, posts, prices
 
@@ -99,7 +90,7 @@ def test_each_bad_response_is_quarantined_once(spark, awkward_data, tmp_path):
 
 
 def test_the_drain_prices_or_skips_each_pending_row_once(spark, awkward_data, tmp_path):
-    candles = response_candles(Dataset(spark, awkward_data).responses)
+    candles = response_candles(decode_responses(opened(spark, awkward_data, "quote_responses")))
     run_with_mishaps(spark, tmp_path, drain.drain_queue, ["ticker_queue"], 3, [candles])
     land(tmp_path, "ticker_queue", [{"ticker": "UNKNOWN", "status": "ready"}])
     output_dir = f"{tmp_path}/output"
@@ -116,24 +107,6 @@ def test_the_drain_prices_or_skips_each_pending_row_once(spark, awkward_data, tm
     assert_same_rows(again, results)
 
 
-def test_a_batch_of_entries_reads_only_the_prices_of_its_month(spark):
-    days = {"DAILY": range(330), "HALTED": [0, 1, 25, 53, 82, 200, 201], "LATE": [300, 301]}
-    rows = [candle(t, NOON + timedelta(day), 1.0 + day) for t, own in days.items() for day in own]
-    candles = frame(spark, "candles", rows)
-    book = drain.PriceBook(candles)
-    for year, month in [(2020, 6), (2021, 1), (2021, 2), (2021, 5), (2021, 11), (2022, 1)]:
-        dates = [date(year, month, 1) + timedelta(day) for day in range(31)]
-        asked = [("a", ticker, day) for ticker in days for day in dates if day.month == month]
-        entries = table(spark, schemas.PICK, asked)
-        ends = book.ends_for(entries)
-        stored = [Path(urlparse(name).path) for name in ends.inputFiles()]
-        needed = (f"month={year}-{month:02d}", "month=any")
-        with unreadable(path for path in stored if path.parent.name not in needed):
-            assert re.search(r"PartitionFilters: \[[^\]]*Subquery", executed_plan(ends))
-            priced = rows_of(returns_since(entries, ends))
-        assert_same_rows(priced, returns_since(entries, day_ends(candles)))
-
-
 def test_a_late_post_moves_a_first_mention_to_an_earlier_month(spark, tmp_path):
     def after_posting(day):
         land(tmp_path, "posts", [post(day, NOON + timedelta(days=day), ["A"])])

@@ -16,7 +16,7 @@ from tickertrail.session import session_builder
 from tickertrail.sources.database import URL_SETTING, Database
 from tickertrail.sources.inputs import FILES_PER_BATCH, read_input
 from tickertrail.sources.report import current_report
-from tickertrail.sources.responses import response_candles
+from tickertrail.sources.responses import decode_responses, response_candles
 from tickertrail.streaming import drain, posts, prices
 
 # Each streaming job with the inputs that it takes, in order.
@@ -142,7 +142,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         if name == "picks":
             return data.picks
         if name == "fetched_candles":
-            return response_candles(data.responses)
+            return response_candles(decode_responses(open_input("quote_responses")))
         rows = data.stream(name, arguments.files_per_batch)
         return typed_posts(rows) if name == "posts" else rows
 

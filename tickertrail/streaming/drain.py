@@ -1,61 +1,27 @@
 """Work through a stream of queue rows until none is pending."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickertrail import schemas
-from tickertrail.functions.times import month_label
-from tickertrail.plans.candles import DAY_ENDS, DAY_KEY, day_ends, ticker_days
+from tickertrail.operators.joins import salted_join
 from tickertrail.plans.queue import pending_entries
-from tickertrail.plans.returns import is_priced, price_picks
-from tickertrail.sources.scratch import cached, scratch_folder
-from tickertrail.sources.tables import Log, Partitioning, Table
+from tickertrail.plans.returns import returns_since
+from tickertrail.sources.scratch import cached
+from tickertrail.sources.tables import Log
+from tickertrail.streaming.price_book import PriceBook
 from tickertrail.streaming.runner import run_stream
 
-_FILED_ENDS = f"{DAY_ENDS}, serves STRING"
-_ANY_MONTH = "any"
-_SHORTEST_MONTH = 28
-
-
-class PriceBook:
-    """Fixed candles, laid out so that a batch of entries reads only the months of its mentions.
-
-    A day's ends are the base of every mention since the ticker's previous day, so they are filed
-    under those months, which are one or two. A ticker's first day, a day after a long halt and its
-    last day can serve a mention of any month, and have a small partition that every batch reads.
-    """
-
-    def __init__(self, candles: DataFrame):
-        self._candles = candles
-
-    def ends_for(self, entries: DataFrame) -> DataFrame:
-        """Day ends among which each entry finds its base and its ticker's latest candle."""
-        months = F.array(month_label("first_mention_date"), F.lit(_ANY_MONTH))
-        filed = self._table.read_partitions_of(entries.select(F.explode(months).alias("serves")))
-        return filed.join(entries.select("ticker").distinct(), "ticker", "left_semi").drop("serves")
-
-    @cached_property
-    def _table(self) -> Table:
-        """Written when first needed, so a run that finds nothing pending decodes no response."""
-        day, spark = F.col("day"), self._candles.sparkSession
-        previous, following = (shift(day).over(ticker_days()) for shift in (F.lag, F.lead))
-        is_ordinary = following.isNotNull() & (F.datediff(day, previous) <= _SHORTEST_MONTH)
-        own_months = F.array_distinct(F.array(month_label(previous + 1), month_label(day)))
-        months = F.when(is_ordinary, own_months).otherwise(F.lit([_ANY_MONTH]))
-        ends = day_ends(self._candles).withColumn("months", months)
-
-        monthly = Partitioning("month", "STRING", F.col("serves"))
-        table = Table(spark, scratch_folder(spark, "prices"), _FILED_ENDS, DAY_KEY, monthly)
-        table.replace(ends.withColumn("serves", F.explode("months")))
-        return table
+# Entries that agree in these are priced alike.
+_REQUEST = ["ticker", "first_mention_date"]
 
 
 def drain_queue(
     queue: DataFrame, candles: DataFrame, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Price each pending row against fixed ``candles``, and return the results table.
+    """Price each pending row by the candles that have landed by its turn; return the results table.
+
+    Both inputs are streams. Candles are taken into a `PriceBook` ahead of each batch of rows, so no
+    response is decoded by two runs, and none by a run that finds no new queue file.
 
     Rows without a candle go to ``skipped``. Both tables are plain Parquet, with one partition per
     batch. The stream's progress takes the place of marking rows busy: a second run reads only what
@@ -64,15 +30,16 @@ def drain_queue(
     spark = queue.sparkSession
     results = Log(spark, f"{output_dir}/results", schemas.RESULTS)
     skipped = Log(spark, f"{output_dir}/skipped", schemas.PICK)
-    book = PriceBook(candles)
+    book = PriceBook(spark, f"{output_dir}/price_book")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        with (
-            cached(batch) as entries,
-            cached(price_picks(entries, book.ends_for(entries), how="left")) as priced,
-        ):
-            results.append(priced.where(is_priced()), batch_no)
-            skipped.append(priced.where(~is_priced()), batch_no)
+        book.catch_up(candles)
+        with cached(batch) as entries:
+            stored = results.append(returns_since(entries, book.ends_for(entries)), batch_no)
+            # A replay may know more candles than its stored results did, so those have the say.
+            priced = stored.select(*_REQUEST).distinct()
+            rest = salted_join(entries, priced, _REQUEST, ["screen_name"], "left_anti")
+            skipped.append(rest, batch_no)
 
     run_stream(pending_entries(queue), apply_batch, output_dir, every)
     return results.read()
