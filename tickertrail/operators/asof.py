@@ -3,6 +3,8 @@
 A range join would pair every mention of a ticker with every one of its candles. Instead the
 distinct times asked for are sorted in among the series and answered once, and the answers return
 to the events by an equi-join on ticker and time, which spreads a busy ticker over its times.
+
+A task sorts an hour of a series at once, so thin a dense one first, as `candles.second_ends` does.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,6 +1,6 @@
 """From the raw price feed to clean series and daily bars.
 
-A ticker may have any number of candles, so these are only aggregated or walked hour by hour.
+A ticker may have any number of candles, so these are only aggregated or put in order by the second.
 Windows over a whole ticker are kept for daily rows, of which it has one per calendar day at most.
 """
 
@@ -19,14 +19,15 @@ from tickertrail.functions.prices import (
     price_deltas,
     relative_change,
 )
-from tickertrail.functions.times import HOUR, period_no, period_start, utc_day
+from tickertrail.functions.times import DAY, HOUR, period_start, utc_day
 from tickertrail.operators.joins import salted_join
-from tickertrail.operators.running import over_earlier_rows, running_count
+from tickertrail.operators.running import over_earlier_rows, running_sum
 from tickertrail.operators.versions import reduce_by_key
 from tickertrail.schemas import CANDLE_KEY
 
 DAY_KEY = ["ticker", "day"]
 DAY_ENDS = f"ticker STRING, day DATE, earliest {CANDLE_TYPE}, latest {CANDLE_TYPE}"
+_SECOND_KEY = ["ticker", "second"]
 
 
 def ticker_days() -> WindowSpec:
@@ -59,15 +60,34 @@ def candles_since(picks: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def newest_first(current: DataFrame) -> DataFrame:
-    """The ``current`` candles, each with its ``place`` in its series; 1 is the newest."""
-    numbered = over_earlier_rows(
-        current.drop("fetched_at"),
+    """The ``current`` candles, each with its ``place`` in its series; 1 is the newest.
+
+    Candles are sorted only within their second. The rest of a place comes from counts per second.
+    """
+    rows = current.withColumn("second", F.unix_seconds("ts"))
+    seconds = over_earlier_rows(
+        rows.groupBy(*_SECOND_KEY).count(),
         group=["ticker"],
-        bucket=-period_no("ts", HOUR),
-        order=[F.desc("ts")],
-        n_newer=running_count(),
+        bucket=-F.floor(F.col("second") / DAY),
+        order=[F.desc("second")],
+        n_newer=running_sum(F.col("count")),
     )
-    return numbered.select(*CANDLE_KEY, *PRICES, (F.col("n_newer") + 1).alias("place"))
+    own_second = Window.partitionBy(*_SECOND_KEY).orderBy(F.desc("ts"))
+    place = F.col("n_newer") + F.row_number().over(own_second)
+    return rows.join(seconds, _SECOND_KEY).select(*CANDLE_KEY, *PRICES, place.alias("place"))
+
+
+def second_ends(candles: DataFrame) -> DataFrame:
+    """The first and the last current candle of each ticker and second, as a series.
+
+    Posts are timed to the second, so no other candle is ever the nearest to one. However busy an
+    hour was, it shrinks to 7,200 candles before it is shuffled.
+    """
+    rows = timed_candles(candles).withColumn("second", F.unix_seconds("ts"))
+    ends = reduce_by_key(rows, _SECOND_KEY, *outer_candles(candle_struct(), candle_struct()))
+    is_single = F.col("earliest.ts") == F.col("latest.ts")
+    kept = F.when(is_single, F.array("latest")).otherwise(F.array("earliest", "latest"))
+    return ends.select("ticker", F.inline(kept))
 
 
 def series_endpoints(candles: DataFrame) -> DataFrame:

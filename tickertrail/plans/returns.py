@@ -11,7 +11,7 @@ from tickertrail.functions.times import seconds_between, utc_day
 from tickertrail.operators.asof import join_following, join_next_day, join_previous, join_within
 from tickertrail.operators.joins import salted_join
 from tickertrail.operators.versions import reduce_by_key
-from tickertrail.plans.candles import current_candles, outer_candles
+from tickertrail.plans.candles import outer_candles, second_ends
 from tickertrail.schemas import CANDLE_KEY, MENTION_KEY, PICK_KEY
 from tickertrail.sources.responses import OK
 
@@ -73,7 +73,7 @@ def returns_since(picks: DataFrame, ends: DataFrame, as_of: date | None = None)
 
 def returns_from_post_time(first_times: DataFrame, candles: DataFrame) -> DataFrame:
     """What a follower could have had: from the first open after the post to the last close."""
-    series = current_candles(candles).select(*CANDLE_KEY, "open", "close")
+    series = second_ends(candles).select(*CANDLE_KEY, "open", "close")
     entered = join_following(first_times, "first_posted_at", series)
     return entered.where(F.col("earliest").isNotNull()).select(
         *PICK_KEY,
@@ -87,7 +87,7 @@ def returns_from_post_time(first_times: DataFrame, candles: DataFrame) -> DataFr
 
 def price_at_mention(mentions: DataFrame, candles: DataFrame) -> DataFrame:
     """Each mention with the open of the last candle begun by then, and that candle's age."""
-    series = current_candles(candles).select(*CANDLE_KEY, "open")
+    series = second_ends(candles).select(*CANDLE_KEY, "open")
     return join_previous(mentions, "posted_at", series).select(
         *MENTION_KEY,
         F.col("previous.ts").alias("candle_ts"),
@@ -98,7 +98,7 @@ def price_at_mention(mentions: DataFrame, candles: DataFrame) -> DataFrame:
 
 def price_after_mention(mentions: DataFrame, candles: DataFrame, within_seconds: int) -> DataFrame:
     """Each mention with the open of the first candle to begin in the time after it, if any."""
-    series = current_candles(candles).select(*CANDLE_KEY, "open")
+    series = second_ends(candles).select(*CANDLE_KEY, "open")
     return join_within(mentions, "posted_at", series, within_seconds).select(
         *MENTION_KEY, F.col("next.ts").alias("candle_ts"), F.col("next.open").alias("price")
     )
