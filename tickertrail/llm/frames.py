@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays
+from tickertrail.sources.scratch import materialize
 
 # The hash of the text keeps apart the findings on rows that share an id but not a text.
 ROW_KEY = ["doc_id", "text_key"]
@@ -27,6 +28,28 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(*row_key(), text_of().alias("text"))
 
 
+class DistinctRows:
+    """The `identified_texts` of some documents as ``texts``, in which no row is repeated.
+
+    No hash can part the repeats of a row, so they would fill one task and multiply in every join
+    on `ROW_KEY`. Only rows that share their id are compared, and no other text is shuffled.
+    """
+
+    def __init__(self, docs: DataFrame):
+        rows = identified_texts(docs)
+        self._shared_ids = materialize(rows.groupBy("doc_id").count().where("count > 1"))
+        self._sharing = rows.join(self._shared_ids, "doc_id", "left_semi")
+        self.texts = self._unshared(rows).unionByName(materialize(self._sharing.distinct()))
+
+    def for_every_row(self, findings: DataFrame) -> DataFrame:
+        """``findings`` on the ``texts``, by `ROW_KEY`, each as often as its row had come."""
+        repeated = self._sharing.select(*ROW_KEY).join(findings, ROW_KEY)
+        return self._unshared(findings).unionByName(repeated)
+
+    def _unshared(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._shared_ids, "doc_id", "left_anti")
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable:
     """A column function that hands its texts to ``function`` one slice at a time."""
 

@@ -62,17 +62,19 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     columns are ignored, and no rows give no rows.
 
     Pairs that are already connected are not compared, so a large group of copies costs in
-    proportion to its size, not to its pairs.
+    proportion to its size, not to its pairs. A repeated row is compared once.
     """
-    sets = _shingle_sets(docs, similarity)
-    labelled = sets.join(_component_labels(sets, similarity), "doc_id", "left")
+    distinct = frames.DistinctRows(docs)
+    sets = _shingle_sets(distinct.texts, similarity)
+    sizes = distinct.for_every_row(sets.select(*ROW_KEY, "n_shingles"))
+    labelled = sizes.join(_component_labels(sets, similarity), "doc_id", "left")
     component = F.coalesce("label", "doc_id").alias("component_id")
     return labelled.select("doc_id", "n_shingles", component)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, that have the least id of their component or no id."""
-    sets = _shingle_sets(docs, similarity)
+    sets = _shingle_sets(frames.DistinctRows(docs).texts, similarity)
     labels = _component_labels(sets, similarity)
     copies = materialize(labels.where(F.col("label") != F.col("doc_id")).select("doc_id"))
     release(sets)
@@ -97,7 +99,8 @@ def similar_pairs(
     membership = salted_join(digests, firsts.drop("text_key"), ["digest"], ["doc_id"])
     chosen = firsts.select(F.col("representative_id").alias("doc_id"), "text_key")
 
-    sets = _shingle_sets(texts.join(chosen, ROW_KEY, "left_semi"), similarity)
+    representatives = frames.DistinctRows(texts.join(chosen, ROW_KEY, "left_semi"))
+    sets = _shingle_sets(representatives.texts, similarity)
     members = _members(sets, similarity).withColumn("grid", F.col("block"))
     pairs = frames.map_groups(
         _contenders(_grid_cells(members, similarity), sets, similarity),
@@ -108,7 +111,7 @@ def similar_pairs(
     return pairs.distinct(), membership.select("doc_id", "representative_id")
 
 
-def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: the size of its set, its recurring shingles, their count vector, its blocks."""
 
     def fingerprints(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +119,7 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return shingles, arrays.owners(offsets)
 
     describe = partial(_describe_sets, similarity=similarity)
-    return materialize(
-        map_with_census(frames.identified_texts(docs), fingerprints, describe, _SETS)
-    )
+    return materialize(map_with_census(texts, fingerprints, describe, _SETS))
 
 
 def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:

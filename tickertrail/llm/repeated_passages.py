@@ -139,7 +139,7 @@ def _sort_in_shards(texts: DataFrame, window: int, anchor: int, sharding: Shardi
 
 def _segments(docs: DataFrame, window: int, size: int) -> DataFrame:
     """Stretches of the texts' bytes, which overlap so that each window lies in exactly one."""
-    texts = frames.identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = frames.DistinctRows(docs).texts.withColumn("text", F.col("text").cast("binary"))
     last_start = F.greatest(F.octet_length("text") - window, F.lit(0))
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(size))))
     return starts.withColumn("text", F.substring("text", F.col("start") + 1, size + window - 1))
