@@ -10,13 +10,14 @@ The driver receives one number per pair of dimensions, whatever the number of ro
 """
 
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertrail.llm import arrays
@@ -28,6 +29,11 @@ _GRID_LIMIT = 2**61
 # An exact sum travels as its quotient and remainder by this, each of which fits a decimal.
 _CARRY = 2**64
 _ROWS_AT_ONCE = 8_192
+_STORED = """
+    steps BIGINT, offset BIGINT, n BIGINT, sums ARRAY<DECIMAL(38, 0)>,
+    components ARRAY<ARRAY<DOUBLE>>, variances ARRAY<DOUBLE>, explained ARRAY<DOUBLE>,
+    identity_error DOUBLE
+"""
 
 
 class Grid(NamedTuple):
@@ -113,6 +119,27 @@ def whiten(embeddings: DataFrame, whitening: Whitening) -> DataFrame:
     return unpacked(done, whitened=F.col("done.whitened"), deviation=F.col("done.deviation"))
 
 
+def write_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Store a fit in the new folder ``path``, so that later embeddings share its space."""
+    grid, n, sums, *measured, identity_error = whitening
+    row = (*grid, n, list(map(Decimal, sums)), *[own.tolist() for own in measured], identity_error)
+    spark.createDataFrame([row], _STORED).coalesce(1).write.parquet(path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that `write_whitening` stored, bit for bit."""
+    row = spark.read.schema(_STORED).parquet(path).first()
+    return Whitening(
+        Grid(row.steps, row.offset),
+        row.n,
+        tuple(map(int, row.sums)),
+        np.reshape(row.components, (len(row.sums), len(row.variances))),
+        np.array(row.variances),
+        np.array(row.explained),
+        row.identity_error,
+    )
+
+
 def cross_products(points: np.ndarray) -> np.ndarray:
     """``points.T @ points`` as exact Python integers, from AND-popcounts of bit planes."""
     lowest = points.min(axis=0)
