@@ -84,6 +84,31 @@ def test_only_the_newest_copy_of_a_partition_is_read(spark, keyed):
             assert rows_of(reader.read()) == [("a", 6.0), ("b", 4.0), ("c", 5.0)]
 
 
+def test_a_table_that_is_emptied_stays_empty_for_any_reader(spark, keyed):
+    keyed.replace(table(spark, PAIRS, [("a", 1.0)]))
+    assert keyed.replace(keyed.read().limit(0)).isEmpty()
+    assert Table(spark, keyed.path, PAIRS).read().isEmpty()
+
+
+def test_a_write_looks_into_no_folder_that_it_has_seen(spark, keyed):
+    keyed.replace(table(spark, PAIRS, [("a", 1.0)]))
+    for number in range(1, 50):
+        shutil.copytree(f"{keyed.path}/version=0", f"{keyed.path}/version={number}")
+    keyed.read()
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        keyed.upsert(table(spark, PAIRS, [("b", 2.0)]))
+        assert rows_of(keyed.read()) == [("a", 1.0), ("b", 2.0)]
+    listed = {folder for (_, folder), _ in listing.call_args_list}
+    assert listed == {keyed.path, f"{keyed.path}/version=50"}
+
+
+@pytest.mark.parametrize("names", [[], ["one"], ["a, b", "x=%2F", "line\nbreak", "Ж😀"]])
+def test_names_are_listed_as_they_are(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(files.list_names(spark, str(tmp_path))) == sorted(names)
+
+
 def many_pairs(spark, n_rows: int):
     return spark.range(n_rows).selectExpr("CAST(id AS STRING) AS name", "sqrt(id) AS value")
 
@@ -228,6 +253,29 @@ def test_refreshes_over_a_leftover_folder_leave_one_load_of_their_own(spark, tmp
             assert len(spark.catalog.listTables(namespace)) == 2
 
 
+@pytest.mark.parametrize("prefix", ["", "spark_catalog."])
+def test_sql_reads_the_earlier_load_until_the_new_one_is_whole(spark, tmp_path, prefix):
+    old, new = [("old", 1.0)], [("new", 2.0)]
+    with catalog.temporary_namespace(spark) as namespace:
+        name = f"{prefix}{namespace}.ours"
+
+        def refresh(batches, target=name):
+            return catalog.refresh_table(spark, target, PAIRS, str(tmp_path), batches)
+
+        def watched(*batches):
+            for batch in batches:
+                yield batch
+                assert rows_of(spark.sql(f"SELECT * FROM {name}")) == old
+
+        refresh([table(spark, PAIRS, old)], f"{name}_load_times")
+        refresh([table(spark, PAIRS, old)])
+        with pytest.raises(Exception, match="broken"):
+            refresh(watched(table(spark, PAIRS, new), failing(spark)))
+        assert rows_of(refresh(watched(table(spark, PAIRS, new), spark.table(name)))) == new + old
+        tables = {(found.name, found.tableType) for found in spark.catalog.listTables(namespace)}
+        assert tables == {("ours", "MANAGED"), ("ours_load_times", "MANAGED")}
+
+
 def test_only_the_runs_own_steps_can_be_released(spark, tmp_path):
     step = scratch.materialize(spark.range(3))
     [path, *_] = step.inputFiles()

@@ -1,8 +1,8 @@
 """Tables in Spark's catalog, for those who read the results with SQL."""
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from uuid import uuid4
 
 from pyspark.errors import SparkRuntimeException
@@ -13,37 +13,38 @@ from tickertrail.sources.scratch import scratch_folder
 
 _OWN_TABLE = "Loaded by tickertrail, and replaced whole on every refresh"
 _LOAD_INFIX = "_load_"
+_LOAD_ID = re.compile("[0-9a-f]{32}")
 
 
 def refresh_table(
     spark: SparkSession, name: str, schema: str, folder: str, batches: Iterable[DataFrame]
 ) -> DataFrame:
-    """Drop and recreate the table ``name``, append ``batches`` by column position, and read it.
+    """Recreate the table ``name`` from ``batches``, appended by column position, and read it.
+
+    The load is made under a name of its own and takes the table's place only once it is whole. So
+    SQL never reads half a load, and one that fails leaves the table as it was.
 
     Every load is a managed table, so the catalog disposes of the one before. A table of that name
     that was made in any other way is refused. A missing namespace is made in ``folder``.
 
     A catalog held in memory forgets its tables but leaves their folders. Where such a folder is in
-    the way, its files stay: the load gets a name of its own, and ``name`` becomes a view of it.
+    the way, its files stay: the load keeps its own name, and ``name`` becomes a view of it.
     """
     if namespace := name.rpartition(".")[0]:
         _create_namespace(spark, namespace, f"{folder}/{uuid4().hex}")
-    _drop_earlier_load(spark, name)
+    earlier = _earlier_loads(spark, name)
 
-    load, columns = name, StructType.fromDDL(schema)
-    create = partial(spark.catalog.createTable, source="parquet", description=_OWN_TABLE)
+    load, columns = f"{name}{_LOAD_INFIX}{uuid4().hex}", StructType.fromDDL(schema)
+    spark.catalog.createTable(load, source="parquet", schema=columns, description=_OWN_TABLE)
     try:
-        create(load, schema=columns)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-            raise
-        load = f"{name}{_LOAD_INFIX}{uuid4().hex}"
-        create(load, schema=columns)
-    for batch in batches:
-        batch.write.insertInto(load)
-    if load != name:
-        # A view cannot hold parameters. Spark has already accepted both names as identifiers.
-        spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_TABLE}' AS SELECT * FROM {load}")
+        for batch in batches:
+            batch.write.insertInto(load)
+    except Exception:
+        _drop(spark, "TABLE", load)
+        raise
+    for kind, earlier_name in earlier:
+        _drop(spark, kind, earlier_name)
+    _put_in_place(spark, load, name)
     return spark.table(name)
 
 
@@ -58,18 +59,35 @@ def temporary_namespace(spark: SparkSession) -> Iterator[str]:
         spark.sql("DROP NAMESPACE IDENTIFIER(:name) CASCADE", args={"name": name})
 
 
-def _drop_earlier_load(spark: SparkSession, name: str) -> None:
-    """Drop ``name``, and any load under a name of its own, also one that a stopped run left."""
+def _earlier_loads(spark: SparkSession, name: str) -> list[tuple[str, str]]:
+    """The kind and the name of all that holds a load of ``name``, also a stopped run's."""
+    loads = []
     if spark.catalog.tableExists(name):
         found = spark.catalog.getTable(name)
         if found.description != _OWN_TABLE:
             raise ValueError(f"the table {name} exists and was not made by tickertrail")
-        kind = "VIEW" if found.tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} IDENTIFIER(:name)", args={"name": name})
+        loads.append(("VIEW" if found.tableType == "VIEW" else "TABLE", name))
     namespace, dot, short_name = name.rpartition(".")
-    for load in spark.catalog.listTables(namespace or None, f"{short_name}{_LOAD_INFIX}*"):
-        if load.description == _OWN_TABLE:
-            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": namespace + dot + load.name})
+    prefix = short_name + _LOAD_INFIX
+    for load in spark.catalog.listTables(namespace or None, f"{prefix}*"):
+        if load.description == _OWN_TABLE and _LOAD_ID.fullmatch(load.name, len(prefix)):
+            loads.append(("TABLE", namespace + dot + load.name))
+    return loads
+
+
+def _put_in_place(spark: SparkSession, load: str, name: str) -> None:
+    # A view cannot hold parameters. Spark has already accepted both names as identifiers.
+    short_name = name.rpartition(".")[2]
+    try:
+        spark.sql(f"ALTER TABLE {load} RENAME TO {short_name}")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_TABLE}' AS SELECT * FROM {load}")
+
+
+def _drop(spark: SparkSession, kind: str, name: str) -> None:
+    spark.sql(f"DROP {kind} IDENTIFIER(:name)", args={"name": name})
 
 
 def _create_namespace(spark: SparkSession, name: str, location: str) -> None:

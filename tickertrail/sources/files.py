@@ -11,9 +11,13 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _own_folders: set[str] = set()
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,7 +38,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    entries = file_system.listStatus(location)
+    # The paths leave the JVM as one text, because a call per entry costs more than the listing.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

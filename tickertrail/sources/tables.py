@@ -9,6 +9,7 @@ discovery and skipped by the scan's partition filters.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tickertrail.sources import files
 from tickertrail.sources.scratch import cached
 
 _DRAFT = "_draft"
+# What stands for the name of a partition in a table that has none.
+_WHOLE = ""
 
 
 class Partitioning(NamedTuple):
@@ -202,22 +205,40 @@ class Table(_NumberedWrites):
         """The folders that the current rows are not in: older copies and abandoned drafts."""
         names = files.list_names(self.spark, self.path)
         drafts = [f"{self.path}/{name}" for name in names if name.startswith(_DRAFT)]
-        copies = self._copies(None)
-        current = set(dict(copies).values())
-        return drafts + [folder for _, folder in copies if folder not in current]
+        current = set(self._newest_copies(None).values())
+        copies = (folder for n in self._numbers() for folder in self._copies_in(n).values())
+        return drafts + [folder for folder in copies if folder not in current]
 
     def _scan(self, version: int | None) -> DataFrame:
-        return self._open(list(dict(self._copies(version)).values()))
-
-    def _copies(self, version: int | None) -> list[tuple[str, str]]:
-        """The name and the folder of every copy of a partition, oldest first."""
-        writes = [self._folder(number) for number in self._numbers(version)]
-        listed = ((write, name) for write in writes for name in files.list_names(self.spark, write))
-        copies = [(name, f"{write}/{name}") for write, name in listed if "=" in name]
-        return copies or [("", write) for write in writes]
+        return self._open(list(self._newest_copies(version).values()))
+
+    def _newest_copies(self, version: int | None) -> dict[str, str]:
+        """The folder of each partition by its name, as of the write ``version``."""
+        newest = {}
+        for number in reversed(self._numbers(version)):
+            if number not in self._known_writes:
+                self._known_writes[number] = self._copies_in(number)
+            for name, folder in self._known_writes[number].items():
+                newest.setdefault(name, folder)
+            if _WHOLE in newest:
+                break
+        return newest
+
+    @cached_property
+    def _known_writes(self) -> dict[int, dict[str, str]]:
+        """A write gains no partition later, so a long-running stream looks into each only once."""
+        return {}
+
+    def _copies_in(self, number: int) -> dict[str, str]:
+        write = self._folder(number)
+        names = files.list_names(self.spark, write)
+        # Without partitions, Spark writes a file even for no rows.
+        if any(name.startswith("part-") for name in names):
+            return {_WHOLE: write}
+        return {name: f"{write}/{name}" for name in names if "=" in name}
 
     def _partitions(self) -> set[str]:
-        return {name for name, _ in self._copies(None) if name}
+        return set(self._newest_copies(None)) - {_WHOLE}
 
     def _partitions_of(self, rows: DataFrame | None) -> list[str]:
         """The partitions that removing ``rows`` may leave empty, for which Spark writes nothing."""
