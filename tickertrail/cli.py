@@ -1,4 +1,4 @@
-"""The command line: run the daily report, a delivery, a purge, a streaming job or any query."""
+"""The command line: run the daily report, a delivery, a purge, a stream, a retry or any query."""
 
 import argparse
 import sys
@@ -73,6 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.set_defaults(run=_stream)
+
+    retry = commands.add_parser("retry", help="price skipped queue rows whose prices have landed")
+    retry.add_argument("--data", required=True, help="folder with the landed inputs")
+    retry.add_argument("--output", required=True, help="folder of a stopped queue stream")
+    retry.set_defaults(run=_retry)
     return parser
 
 
@@ -148,3 +153,11 @@ def _stream(arguments: argparse.Namespace) -> None:
 
     job, inputs = _STREAMS[arguments.name]
     job(*map(open_input, inputs), arguments.output, arguments.every)
+
+
+def _retry(arguments: argparse.Namespace) -> None:
+    data = Dataset(session_builder().getOrCreate(), arguments.data)
+    candles = response_candles(decode_responses(data.stream("quote_responses")))
+    print(f"Priced {drain.retry_skipped(candles, arguments.output).count()} skipped rows")
+    unpriced = drain.DrainTables(data.spark, arguments.output).unpriced()
+    unpriced.groupBy("reason").count().orderBy("reason").show(truncate=False)

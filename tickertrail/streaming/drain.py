@@ -1,20 +1,59 @@
-"""Work through a stream of queue rows until none is pending."""
+"""Work through a stream of queue rows until none is pending, and return to those it skipped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertrail import schemas
 from tickertrail.operators.joins import salted_join
 from tickertrail.plans.queue import pending_entries
-from tickertrail.plans.returns import returns_since
-from tickertrail.sources.scratch import cached
+from tickertrail.plans.returns import NO_CANDLE_IN_RANGE, returns_since
+from tickertrail.sources.scratch import cached, materialize, release
 from tickertrail.sources.tables import Log
 from tickertrail.streaming.price_book import PriceBook
 from tickertrail.streaming.runner import run_stream
 
+# Why a skipped entry has no result, besides `NO_CANDLE_IN_RANGE`.
+INCOMPLETE_ENTRY = "incomplete_entry"
+UNQUOTED_TICKER = "unquoted_ticker"
+AWAITING_RETRY = "awaiting_retry"
+
 # Entries that agree in these are priced alike.
 _REQUEST = ["ticker", "first_mention_date"]
 
 
+class DrainTables:
+    """What a drain keeps in ``output_dir``. The logs are plain Parquet, partitioned by batch.
+
+    Each pending row is in ``results`` or in ``skipped``, and a skipped one may be ``recovered``.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.results = Log(spark, f"{output_dir}/results", schemas.RESULTS)
+        self.skipped = Log(spark, f"{output_dir}/skipped", schemas.PICK)
+        self.recovered = Log(spark, f"{output_dir}/recovered", schemas.RESULTS)
+        self.book = PriceBook(spark, f"{output_dir}/price_book")
+
+    def unpriced(self) -> DataFrame:
+        """The skipped rows that still have no result, repeats included, with the ``reason``."""
+        skipped = self.skipped.read()
+        rows = skipped.exceptAll(self.recovered.read().select(*skipped.columns))
+        covered = salted_join(rows, self.book.last_days(), ["ticker"], ["screen_name"], "left")
+        reason = (
+            F.when(F.isnull("ticker") | F.isnull("first_mention_date"), INCOMPLETE_ENTRY)
+            .when(F.isnull("last_day"), UNQUOTED_TICKER)
+            .when(F.col("last_day") < F.col("first_mention_date"), NO_CANDLE_IN_RANGE)
+            .otherwise(AWAITING_RETRY)
+        )
+        return covered.select(*skipped.columns, reason.alias("reason"))
+
+    def outcomes(self) -> DataFrame:
+        """Every drained row with its ``outcome``: priced, recovered, or why it has null deltas."""
+        priced = self.results.read().withColumn("outcome", F.lit("priced"))
+        recovered = self.recovered.read().withColumn("outcome", F.lit("recovered"))
+        unpriced = self.unpriced().withColumnRenamed("reason", "outcome")
+        return priced.union(recovered).unionByName(unpriced, allowMissingColumns=True)
+
+
 def drain_queue(
     queue: DataFrame, candles: DataFrame, output_dir: str, every: str | None = None
 ) -> DataFrame:
@@ -23,23 +62,36 @@ def drain_queue(
     Both inputs are streams. Candles are taken into a `PriceBook` ahead of each batch of rows, so no
     response is decoded by two runs, and none by a run that finds no new queue file.
 
-    Rows without a candle go to ``skipped``. Both tables are plain Parquet, with one partition per
-    batch. The stream's progress takes the place of marking rows busy: a second run reads only what
-    has landed since the first.
+    Rows without a candle go to ``skipped`` (see `DrainTables`). The stream's progress takes the
+    place of marking rows busy: a second run reads only what has landed since the first.
     """
-    spark = queue.sparkSession
-    results = Log(spark, f"{output_dir}/results", schemas.RESULTS)
-    skipped = Log(spark, f"{output_dir}/skipped", schemas.PICK)
-    book = PriceBook(spark, f"{output_dir}/price_book")
+    tables = DrainTables(queue.sparkSession, output_dir)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        book.catch_up(candles)
+        tables.book.catch_up(candles)
         with cached(batch) as entries:
-            stored = results.append(returns_since(entries, book.ends_for(entries)), batch_no)
+            results = returns_since(entries, tables.book.ends_for(entries))
             # A replay may know more candles than its stored results did, so those have the say.
-            priced = stored.select(*_REQUEST).distinct()
+            priced = tables.results.append(results, batch_no).select(*_REQUEST).distinct()
             rest = salted_join(entries, priced, _REQUEST, ["screen_name"], "left_anti")
-            skipped.append(rest, batch_no)
+            tables.skipped.append(rest, batch_no)
 
     run_stream(pending_entries(queue), apply_batch, output_dir, every)
-    return results.read()
+    return tables.results.read()
+
+
+def retry_skipped(candles: DataFrame, output_dir: str) -> DataFrame:
+    """Price the skipped rows whose candles have landed since; return the results that this adds.
+
+    ``candles`` is the stream that the drain was given, and the drain must not be running. Only rows
+    that can now be priced cause any history to be read. Their results are the one record of
+    progress, so a retry can be stopped or repeated without losing or doubling a row.
+    """
+    tables = DrainTables(candles.sparkSession, output_dir)
+    if tables.results.version() < 0:
+        raise ValueError(f"no queue has been drained into {output_dir}")
+    tables.book.catch_up(candles)
+    due = materialize(tables.unpriced().where(F.col("reason") == AWAITING_RETRY).drop("reason"))
+    recovered = tables.recovered.append(returns_since(due, tables.book.ends_for(due)))
+    release(due)
+    return recovered

@@ -60,6 +60,10 @@ class PriceBook:
         tickers = picks.select("ticker").distinct()
         return merge_day_ends(offered.join(tickers, "ticker", "left_semi"))
 
+    def last_days(self) -> DataFrame:
+        """Each ticker's ``last_day`` with a candle, without reading the history."""
+        return self._landmarks.read().groupBy("ticker").agg(F.max("day").alias("last_day"))
+
 
 def _landmarks_among(ends: DataFrame) -> DataFrame:
     """The days that are not known to have both a later day and one within reach before them.
