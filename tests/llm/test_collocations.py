@@ -97,6 +97,24 @@ def test_counts_are_the_same_when_packets_are_relayed(docs, monkeypatch):
     assert rows_of(frequent_phrases(docs, 8, 5)) == rows_of(expected)
 
 
+def test_a_word_that_every_lot_has_fills_no_bucket(spark, monkeypatch):
+    n_docs, n_lots, unpack = 600, 60, packets.CompressedRoute.unpack
+
+    def unpack_few(route, some):
+        entries = unpack(route, some)
+        if len(entries) > n_lots // 4:
+            raise MemoryError(f"{len(entries)} entries in one group")
+        return entries
+
+    monkeypatch.setattr(packets.CompressedRoute, "unpack", unpack_few)
+    monkeypatch.setattr(phrase_counts, "LOT_BYTES", 70 * n_docs // n_lots)
+    docs = spark.range(n_docs).selectExpr("id AS doc_id", "'common' AS text", "'en' AS lang")
+    with pytest.raises(Exception, match="entries in one group"):
+        frequent_phrases(docs, 2, 2)
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 4)
+    assert rows_of(frequent_phrases(docs, 2, 2)) == [("en", "", n_docs), ("en", "common", n_docs)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " . "], ["only once"]])
 def test_too_few_words_give_no_collocations(spark, texts):
     docs = table(spark, DOCUMENTS, [(1, "en", text) for text in texts])

@@ -5,7 +5,7 @@ end up holding a single entry once ``n`` is large. So beyond a few thousand addr
 the entries for a whole range of them, and a further shuffle regroups such rows into finer ranges.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -67,17 +67,25 @@ class Route(NamedTuple):
             entries[name] = values if is_full else values.repeat((sizes // lengths).repeat(lengths))
         return entries
 
-    def deliver(self, packets: DataFrame) -> GroupedData:
-        """The senders' packets, grouped by address."""
+    def deliver(self, packets: DataFrame, on_relay: Callable | None = None) -> GroupedData:
+        """The senders' packets, grouped by address.
+
+        ``on_relay`` takes a relay's entries and the range of addresses that it serves, and returns
+        the entries to send on. It may combine them, or give them other addresses of that range.
+        """
         for hop in range(1, len(self._range_widths())):
-            packets = self._relay(packets, hop)
+            packets = self._relay(packets, hop, on_relay)
         return dealt_evenly(packets, "stop", self.n)
 
-    def _relay(self, packets: DataFrame, hop: int) -> DataFrame:
+    def _relay(self, packets: DataFrame, hop: int, on_relay: Callable | None) -> DataFrame:
         """A relay hears from as many senders as it has ranges, and so holds one sender's worth."""
 
         def regroup(some: pa.Table) -> pa.Table:
-            return self.pack(self.unpack(some), some["sender"][0].as_py(), hop)
+            entries = self.unpack(some)
+            if on_relay:
+                stop, width = some["stop"][0].as_py(), self._range_widths()[hop - 1]
+                entries = on_relay(entries, range(self.n)[stop * width : (stop + 1) * width])
+            return self.pack(entries, some["sender"][0].as_py(), hop)
 
         relay = (F.col("sender") / self._range_widths()[-2]).cast("int")
         relays = packets.withColumn("sender", relay).groupBy("stop", "sender")

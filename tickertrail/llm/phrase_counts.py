@@ -11,11 +11,13 @@ the texts are dealt into lots of a few megabytes, and phrases take shape only at
 3. The lots read the text at those pointers, and the buckets count once more, now by text. That
    parts the phrases that had collided, and drops those that were frequent only together.
 
-However common a phrase is, its bucket hears of it once per lot. Nothing is broadcast but, if Spark
-finds it small, the list of ids that several rows share.
+However common a phrase is, its bucket hears of it at most once per lot. Where lots are so many that
+packets are relayed, the relays add up its counts and spread its pointers, so that a bucket does not
+grow with the corpus. Nothing is broadcast but, if Spark finds it small, the list of ids that
+several rows share.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,7 @@ _BASE = 0x9E3779B97F4A7C15
 _SLOT_BITS = 20
 
 _POINTERS = {"bucket": "INT", "lot": "INT", "count": "BIGINT", "pointer": "INT"}
+# A negative ``slot`` marks a guest: an entry known to be frequent, whose own bucket is ``~slot``.
 _FINGERPRINTS = _POINTERS | {"slot": "INT"}
 # An entry's ``name`` is its language, a line feed and its phrase.
 _PHRASES = {"bucket": "INT", "count": "BIGINT", "name": "STRING"}
@@ -90,19 +93,24 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFra
         return phrases.pack(lot.spelled_out(pointers.unpack(chosen)), lot.number)
 
     def recount(bucket: pa.Table) -> pa.Table:
-        entries = phrases.unpack(bucket)
-        totals = entries.group_by("name", use_threads=False).aggregate([("count", "sum")])
-        is_frequent = pc.greater_equal(totals["count_sum"], min_count)
+        totals = _added_up(phrases.unpack(bucket)).select(["name", "count"])
+        is_frequent = pc.greater_equal(totals["count"], min_count)
         return totals.filter(pc.or_(is_frequent, pc.ends_with(totals["name"], "\n")))
 
-    buckets = fingerprints.deliver(lots.applyInArrow(fingerprint, fingerprints.schema))
+    buckets = fingerprints.deliver(
+        lots.applyInArrow(fingerprint, fingerprints.schema),
+        on_relay=partial(_with_surplus_spread, min_count=min_count),
+    )
     chosen = pointers.deliver(buckets.applyInArrow(choose, pointers.schema))
-    spelled = phrases.deliver(lots.cogroup(chosen).applyInArrow(spell, phrases.schema))
+    spelled = phrases.deliver(
+        lots.cogroup(chosen).applyInArrow(spell, phrases.schema),
+        on_relay=lambda entries, _: _added_up(entries),
+    )
     phrase = F.substring_index("name", "\n", -1)
-    counted = spelled.applyInArrow(recount, "name STRING, count_sum BIGINT").select(
+    counted = spelled.applyInArrow(recount, "name STRING, count BIGINT").select(
         F.left("name", F.length("name") - F.length(phrase) - 1).alias("lang"),
         phrase.alias("phrase"),
-        F.col("count_sum").alias("count"),
+        "count",
     )
     stored = materialize(counted)
     release(shared_ids)
@@ -115,10 +123,34 @@ def _with_copies_counted(texts: DataFrame, shared_ids: DataFrame) -> DataFrame:
     return single.union(texts.join(shared_ids, "id", "left_semi").groupBy(*texts.columns).count())
 
 
+def _with_surplus_spread(entries: pa.Table, buckets: range, min_count: int) -> pa.Table:
+    """Make guests in all ``buckets`` of the entries beyond those that prove a slot frequent."""
+    ordered = entries.sort_by([("bucket", "ascending"), ("slot", "ascending")])
+    own, slots, counts, lots = (ordered[n].to_numpy() for n in ("bucket", "slot", "count", "lot"))
+    runs, totals = arrays.run_offsets(own, slots), arrays.offsets_of(counts)
+    counted_before = totals[:-1] - totals[runs[:-1]].repeat(np.diff(runs))
+    is_surplus = (counted_before >= min_count) & (slots >= 0)
+    hosts = np.where(is_surplus, buckets.start + lots % len(buckets), own)
+    return _with_columns(ordered, bucket=hosts, slot=np.where(is_surplus, ~own, slots))
+
+
 def _frequent_entries(entries: pa.Table, min_count: int) -> pa.Table:
-    slots = entries["slot"].to_numpy()
-    is_frequent = np.bincount(slots, entries["count"].to_numpy()) >= min_count
-    return entries.filter(is_frequent[slots])
+    """The entries of a bucket's frequent slots, and its guests with their own buckets restored."""
+    is_guest = entries["slot"].to_numpy() < 0
+    own, guests = entries.filter(~is_guest), entries.filter(is_guest)
+    slots = own["slot"].to_numpy()
+    is_frequent = np.bincount(slots, own["count"].to_numpy()) >= min_count
+    restored = _with_columns(guests, bucket=~guests["slot"].to_numpy())
+    return pa.concat_tables([own.filter(is_frequent[slots]), restored]).combine_chunks()
+
+
+def _added_up(phrases: pa.Table) -> pa.Table:
+    totals = phrases.group_by(["bucket", "name"], use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"}).combine_chunks()
+
+
+def _with_columns(entries: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(entries.column_names, entries.columns)) | columns)
 
 
 class _Lot:
