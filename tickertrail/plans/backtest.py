@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertrail.operators.joins import salted_join
-from tickertrail.plans.candles import ticker_days
+from tickertrail.plans.candles import DAY_KEY, ticker_days
 from tickertrail.plans.market import INDEX_BASE, market_index
 from tickertrail.plans.picks import at_base, return_after
 from tickertrail.sources.scratch import materialize
@@ -12,6 +12,7 @@ from tickertrail.sources.scratch import materialize
 HOLDING_BARS = 20
 MIN_MATURED = 5
 MIN_WIN_PERCENT = 60
+_DAYS_PER_MASK = 64
 
 
 def follow_leaders(
@@ -36,19 +37,13 @@ def follow_leaders(
     based = materialize(at_base(picks, outcomes))
     trusted = _trusted_days(based, min_matured, min_win_percent)
     followed = salted_join(based, trusted, ["screen_name", "base_day"], ["ticker"], "left_semi")
+    followed = materialize(followed.select("screen_name", "ticker", "base_day"))
 
-    ahead = ticker_days().rowsBetween(1, holding_bars)
-    held = F.collect_list(F.struct("day", "day_return")).over(ahead).alias("held")
-    holdings = bars.select("ticker", F.col("day").alias("base_day"), held)
+    ledger = materialize(_ledger(followed, bars, holding_bars))
     days = (
-        salted_join(followed, holdings, ["ticker", "base_day"], spread_by=["screen_name"])
-        .select("screen_name", F.inline("held"))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("n_positions"),
-            F.count_distinct("screen_name").alias("n_accounts"),
-            F.avg("day_return").alias("strategy_return"),
-        )
+        _daily_positions(ledger)
+        .join(_daily_accounts(followed, ledger), "day")
+        .select("day", "n_positions", "n_accounts", "strategy_return")
     )
     growth = F.product(1 + F.col("strategy_return")).over(Window.orderBy("day"))
     level = (INDEX_BASE * growth).alias("strategy_level")
@@ -72,3 +67,58 @@ def _trusted_days(based: DataFrame, min_matured: int, min_win_percent: int) -> D
     n_matured = F.col("n_matured")
     is_good = (n_matured >= min_matured) & (100 * F.col("n_won") >= min_win_percent * n_matured)
     return records.where(is_good).select("screen_name", F.col("day").alias("base_day"))
+
+
+def _ledger(followed: DataFrame, bars: DataFrame, holding_bars: int) -> DataFrame:
+    """The bars on which picks are held, with their number, or bought, with the days to hold them.
+
+    Picks are counted before they meet the bars, so a ticker has two rows per day at most.
+    """
+    purchases = followed.groupBy("ticker", F.col("base_day").alias("day")).agg(
+        F.count("ticker").alias("n_bought")
+    )
+    is_bought = F.col("n_bought") > 0
+    n_held = F.sum("n_bought").over(ticker_days().rowsBetween(-holding_bars, -1))
+    days_ahead = F.collect_list("day").over(ticker_days().rowsBetween(1, holding_bars))
+    return (
+        bars.unionByName(purchases, allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy(*DAY_KEY)
+        .agg(F.max("day_return").alias("day_return"), F.max("n_bought").alias("n_bought"))
+        .withColumns({"n_held": n_held, "days_to_hold": F.when(is_bought, days_ahead)})
+        .where(is_bought | (F.col("n_held") > 0))
+        .select(*DAY_KEY, "day_return", "n_held", "days_to_hold")
+    )
+
+
+def _daily_positions(ledger: DataFrame) -> DataFrame:
+    """Each day's number of picks held and their mean return; a bar weighs as much as its picks."""
+    n_held, day_return = F.col("n_held"), F.col("day_return")
+    mean_return = F.sum(n_held * day_return) / F.sum(F.when(day_return.isNotNull(), n_held))
+    days = ledger.where(n_held > 0).groupBy("day")
+    return days.agg(F.sum(n_held).alias("n_positions"), mean_return.alias("strategy_return"))
+
+
+def _daily_accounts(followed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each day's exact number of accounts with a pick held.
+
+    The days of a pick travel as the bits of a ``mask``, counted from its ``start``. They become
+    rows again only once an account's masks are merged, and are counted before the next shuffle.
+    """
+    offset = F.pmod(F.unix_date("day"), F.lit(_DAYS_PER_MASK))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    holdings = (
+        ledger.withColumnRenamed("day", "base_day")
+        .withColumn("day", F.explode("days_to_hold"))
+        .groupBy("ticker", "base_day", F.date_sub("day", offset).alias("start"))
+        .agg(F.bit_or(bit).alias("mask"))
+    )
+    return (
+        salted_join(followed, holdings, ["ticker", "base_day"], spread_by=["screen_name"])
+        .groupBy("screen_name", "start")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("offset", F.explode(F.lit(list(range(_DAYS_PER_MASK)))))
+        .where(F.getbit("mask", "offset") == 1)
+        .groupBy(F.date_add("start", "offset").alias("day"))
+        .agg(F.count("*").alias("n_accounts"))
+    )
