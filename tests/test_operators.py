@@ -2,9 +2,11 @@
 
 import random
 import statistics
+import weakref
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, table
-from tickertrail.operators import asof, itemsets
+from tickertrail.operators import asof, bootstrap, itemsets
 from tickertrail.operators.bootstrap import bootstrap_mean
 from tickertrail.operators.components import connected_components
 from tickertrail.operators.joins import salted_join, tiled_join
@@ -157,3 +159,20 @@ def test_bootstrap_intervals_do_not_depend_on_chunks_or_partitions(spark, chunk_
         assert (size, mean) == (len(groups[group]), pytest.approx(groups[group].mean()))
         means = chance.choice(groups[group], (50_000, size)).mean(axis=1)
         assert 0.02 < (means < low).mean() < 0.08 and 0.92 < (means < high).mean() < 0.98
+
+
+def test_bootstrap_holds_the_sums_of_few_groups_at_once(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    chunk_sums, held = bootstrap._chunk_sums, []
+
+    def watched(*arguments):
+        sums = chunk_sums(*arguments)
+        held[:] = [earlier for earlier in held if earlier() is not None] + [weakref.ref(sums)]
+        if len(held) * sums.nbytes > 4_000_000:
+            raise MemoryError(f"the sums of {len(held)} groups are held at once")
+        return sums
+
+    rows = spark.range(6_000).selectExpr("id % 3000 AS g", "id", "double(id % 3000) AS v")
+    with mock.patch.object(bootstrap, "_chunk_sums", watched):
+        intervals = rows_of(bootstrap_mean(rows, "g", "v"))
+    assert intervals == rows_of([(g, 2, float(g), float(g), float(g)) for g in range(3_000)])

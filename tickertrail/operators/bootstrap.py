@@ -7,9 +7,10 @@ make exactly as many draws, with the same odds, as one task holding the whole gr
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tickertrail.sources.scratch import materialize
 RESAMPLES = 1_000
 CHUNK_SIZE = 2_048
 _NUMBERING_BUCKETS = 1_024
+_SUMS_PER_BATCH = 2**17
 
 # The helpers below travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,16 +41,11 @@ def bootstrap_mean(
 
     The rows must be distinct and without nulls. The result depends on nothing but their content.
     """
-
-    @F.pandas_udf("array<double>")
-    def resample(chunks: pd.DataFrame) -> pd.Series:
-        return pd.Series([_chunk_sums(row, chunk_size, resamples) for row in chunks.itertuples()])
-
     chunks = materialize(_chunks(materialize(rows), group, value, min_size, chunk_size))
-    task = F.struct(F.xxhash64(group).alias("seed"), "summary.size", "chunk_no", "values")
-    resampled = chunks.select(group, "summary", resample(task).alias("sums"))
     is_whole = F.col("summary.size") <= chunk_size
-    totals = resampled.where(is_whole).unionByName(_add_chunks(resampled.where(~is_whole), group))
+    whole = _resample(chunks.where(is_whole), group, chunk_size, resamples)
+    parts = _resample(chunks.where(~is_whole), group, chunk_size, resamples)
+    totals = whole.unionByName(_add_chunks(parts, group))
 
     def mean_at(place: int) -> Column:
         mean = F.element_at("sums", place) / F.col("summary.size")
@@ -88,6 +85,27 @@ def _chunks(rows: DataFrame, group: str, value: str, min_size: int, chunk_size:
     return salted_join(chunks, large_enough, [group], spread_by=["chunk_no"])
 
 
+def _resample(chunks: DataFrame, group: str, chunk_size: int, resamples: int) -> DataFrame:
+    """Each chunk's group and summary, with its ``sums``: one per resample.
+
+    The sums of a small chunk are far larger than its values. So they leave Python about a megabyte
+    at a time, however many chunks came in one batch.
+    """
+    n_chunks = max(1, _SUMS_PER_BATCH // resamples)
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), n_chunks):
+                groups, summaries, tasks = batch.slice(start, n_chunks).columns
+                sums = [_chunk_sums(task, chunk_size, resamples) for task in tasks]
+                columns = [groups, summaries, pa.array(sums, from_pandas=True)]
+                yield pa.record_batch(columns, names=[group, "summary", "sums"])
+
+    task = F.struct(F.xxhash64(group).alias("seed"), "summary.size", "chunk_no", "values")
+    schema = chunks.select(group, "summary", F.lit(None).cast("array<double>").alias("sums")).schema
+    return chunks.select(group, "summary", task.alias("_task")).mapInArrow(resample, schema)
+
+
 def _add_chunks(resampled: DataFrame, group: str) -> DataFrame:
     """Add up, resample by resample, the sums of a group's chunks."""
     return (
@@ -99,11 +117,12 @@ def _add_chunks(resampled: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _chunk_sums(chunk: tuple, chunk_size: int, resamples: int) -> np.ndarray:
+def _chunk_sums(chunk: pa.StructScalar, chunk_size: int, resamples: int) -> np.ndarray:
     """For each resample, the sum of the draws that fall on this chunk."""
-    seed = int(chunk.seed) % 2**64
-    draws = _draws_on_chunk(seed, chunk.size, chunk.chunk_no, chunk_size, resamples)
-    drawn = np.random.default_rng([seed, chunk.chunk_no]).choice(chunk.values, draws.sum())
+    seed, chunk_no = chunk["seed"].as_py() % 2**64, chunk["chunk_no"].as_py()
+    values = chunk["values"].values.to_numpy(zero_copy_only=False)
+    draws = _draws_on_chunk(seed, chunk["size"].as_py(), chunk_no, chunk_size, resamples)
+    drawn = np.random.default_rng([seed, chunk_no]).choice(values, draws.sum())
     return np.bincount(np.repeat(np.arange(resamples), draws), drawn, minlength=resamples)
 
 
