@@ -13,7 +13,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,6 +135,17 @@ def executed_plan(result: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def counted(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``tally`` whenever Spark computes it."""
+
+    @F.udf("boolean")
+    def count_row():
+        tally.add(1)
+        return True
+
+    return rows.where(count_row.asNondeterministic()())
+
+
 @contextmanager
 def unreadable(paths):
     """Fill the files with zeros while the block runs, so that reading any of them fails."""

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from tests.support import (
     assert_same_rows,
     at,
     candle,
+    counted,
     post,
     rows_of,
     run_sql,
@@ -94,6 +96,40 @@ def test_a_purge_by_hand_and_a_second_that_writes_nothing(data, tmp_path):
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+def test_a_purge_judges_and_prices_only_once(data, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stores = loaded(data, tmp_path)
+    n_posts, n_candles = (data.spark.sparkContext.accumulator(0) for _ in range(2))
+    posts = counted(stores.posts.read(), n_posts)
+    with mock.patch.object(stores.posts, "read", return_value=posts):
+        done = stores.purge(data.read("tracked_accounts"), counted(data.candles, n_candles))
+    assert_same_rows(done.outcomes, OUTCOMES)
+    # Ahead of the rewrite, one pass goes over the posts' texts and one over their keys.
+    assert n_posts.value == 2 * len(ERASED + REMAINING)
+    assert n_candles.value == data.candles.count()
+
+
+def test_posts_without_symbols_time_text_or_account(spark, tmp_path):
+    noon = at("2021-01-04 12:00")
+    # These posts are made up for the test.
+    posts = [
+        *[post(1, noon, [], "ours", "RT @gone: no symbols")] * 2,
+        {**post(2, noon, [], "ours", "RT @gone: no entities"), "entities": None},
+        post(3, None, ["A"], "ours", "RT @gone: no time"),
+        post(4, None, [], "gone", None),
+        *[post(5, noon, [], "ours", None)] * 2,
+        post(6, noon, ["A", None], "ours", None),
+        post(7, noon, ["A"], None),
+    ]
+    inputs = {"candles": [candle("A", noon, 1.0)], "tracked_accounts": [{"screen_name": "ours"}]}
+    odd = Dataset(spark, write_dataset(tmp_path / "data", posts=posts, **inputs))
+    stores = loaded(odd, tmp_path / "output")
+    kept = ("ours", "A", noon.date(), *[0.0] * 4, "kept")
+    assert_same_rows(purge(odd, stores).outcomes, [kept, (None, "A", *[None] * 5, "erased")])
+    # A null key matches no stored row.
+    assert rows_of(stores.posts.read().select("id")) == [(5,), (5,), (6,), (7,)]
+
+
 @pytest.mark.parametrize("n_writes", [1, 2])
 def test_a_rerun_finishes_a_stopped_purge(data, tmp_path, n_writes):
     stores = loaded(data, tmp_path)

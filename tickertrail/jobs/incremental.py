@@ -55,22 +55,33 @@ class IncrementalResults:
 
     def _take_in(self, posts: DataFrame, candles: DataFrame) -> None:
         """Merge arrivals in. Picks are stored last, so that a stop leaves none unpriced."""
-        known = self._picks.read()
-        stored_date = F.col("stored_date")
-        dated = first_mentions(posts).join(known.toDF(*PICK_KEY, "stored_date"), PICK_KEY, "left")
-        is_moved = stored_date.isNull() | (F.col("first_mention_date") < stored_date)
-        with cached(dated.where(is_moved).drop("stored_date")) as moved:
+        with cached(_merge_picks(self._picks.read(), first_mentions(posts))) as picks:
+            moved = picks.where("is_moved").drop("is_moved")
+            unmoved = picks.where(~F.col("is_moved")).drop("is_moved")
             arrived = self._ends.append(day_ends(candles))
-            found = with_end_candles(moved, self._history_of(moved))
-            with cached(found.unionByName(with_end_candles(known, arrived))) as both:
+            # A first delivery is the whole history, and already has one row per ticker and day.
+            history = self._history_of(moved) if self._ends.version() > 0 else arrived
+            found = with_end_candles(moved, history)
+            with cached(found.unionByName(with_end_candles(unmoved, arrived))) as both:
                 self._results.upsert(repriced(self._results.read(), both))
-            self._picks.upsert(moved)
+            self._picks.replace(picks)
 
     def _history_of(self, picks: DataFrame) -> DataFrame:
-        """The day ends of the picks' tickers, from the earliest of their days on."""
-        starts = picks.groupBy("ticker").agg(F.min("first_mention_date").alias("day"))
-        logged = self._ends.read_partitions_from(starts)
-        return merge_day_ends(logged.join(starts, "ticker", "left_semi"))
+        """The day ends of the picks' tickers, each from the day of its earliest pick on."""
+        days = picks.select("ticker", F.col("first_mention_date").alias("day"))
+        starts = days.groupBy(F.col("ticker").alias("picked")).agg(F.min("day").alias("start"))
+        is_needed = (F.col("ticker") == F.col("picked")) & (F.col("day") >= F.col("start"))
+        logged = self._ends.read_partitions_from(days)
+        return merge_day_ends(logged.join(starts, is_needed, "left_semi"))
+
+
+def _merge_picks(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All picks at their earliest dates, and whether each ``is_moved``: new, or dated back."""
+    date, stored_date = F.col("first_mention_date"), F.col("stored_date")
+    both = arrived.join(known.toDF(*PICK_KEY, "stored_date"), PICK_KEY, "full")
+    earliest = F.least(date, stored_date)
+    is_moved = ~earliest.eqNullSafe(stored_date)
+    return both.select(*PICK_KEY, earliest.alias("first_mention_date"), is_moved.alias("is_moved"))
 
 
 def compare_results(previous: DataFrame, current: DataFrame) -> DataFrame:

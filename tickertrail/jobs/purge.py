@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertrail import schemas
 from tickertrail.functions.times import utc_day
-from tickertrail.functions.wording import reposted_account
+from tickertrail.functions.wording import is_repost, reposted_account
 from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import candles_since, day_ends
 from tickertrail.plans.mentions import first_mentions
@@ -59,28 +59,29 @@ class AccountStores:
         So a rerun finishes a stopped purge, and purging again writes nothing.
         """
         listed = materialize(tracked.select("screen_name").dropna().distinct())
-        judged, before = _with_fate(self.posts.read(), listed), self.results.read()
-        self._correct_results(judged, listed, candles)
-        erased = materialize(judged.where("is_erased").select(*_FETCH_KEY).distinct())
+        raw = self.posts.read()
+        judged = materialize(_judge_listed_posts(typed_posts(raw), listed))
+        dates = self.results.read().select(*PICK_KEY, "first_mention_date")
+        before = materialize(_mark_listed(dates, "screen_name", listed, "is_listed", ["ticker"]))
+        self._correct_results(judged, before, candles)
+        erased = materialize(_erased_keys(raw, judged, listed))
         if not erased.isEmpty():
             self.posts.delete(erased)
-        outcomes = materialize(_outcomes(before, self.results.read(), listed))
-        release(listed, erased)
+        outcomes = materialize(_outcomes(before, self.results.read()))
+        release(listed, judged, before, erased)
         return Purge(outcomes, self._clear_superseded())
 
-    def _correct_results(self, judged: DataFrame, listed: DataFrame, candles: DataFrame) -> None:
-        stored = self.results.read()
-        reposts = judged.where(F.col("is_listed") & F.col("is_erased"))
-        by_reposts = first_mentions(typed_posts(reposts))
+    def _correct_results(self, judged: DataFrame, before: DataFrame, candles: DataFrame) -> None:
+        by_reposts = first_mentions(judged.where("is_erased"))
+        stored, unlisted = before.where("is_listed"), before.where(~F.col("is_listed"))
         doubtful = materialize(by_reposts.join(stored, by_reposts.columns, "left_semi"))
-        unlisted = salted_join(stored, listed, ["screen_name"], ["ticker"], "left_anti")
         outdated = unlisted.select(*PICK_KEY).unionByName(doubtful.select(*PICK_KEY))
         if not outdated.isEmpty():
-            remaining = typed_posts(of_accounts(judged.where(~F.col("is_erased")), doubtful))
+            remaining = of_accounts(judged.where(~F.col("is_erased")), doubtful)
             picks = materialize(first_mentions(remaining).join(doubtful, PICK_KEY, "left_semi"))
-            corrected = returns_since(picks, day_ends(candles_since(picks, candles)))
+            corrected = materialize(returns_since(picks, day_ends(candles_since(picks, candles))))
             self.results.upsert(corrected, removed=outdated)
-            release(picks)
+            release(picks, corrected)
         release(doubtful)
 
     def _clear_superseded(self) -> list[str]:
@@ -94,25 +95,41 @@ class AccountStores:
         return left
 
 
-def _with_fate(raw_posts: DataFrame, listed: DataFrame) -> DataFrame:
-    """Raw posts with whether their account ``is_listed``, and whether each ``is_erased``."""
-    sourced = raw_posts.withColumn("source", F.coalesce(reposted_account("text"), "screen_name"))
+def _judge_listed_posts(posts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The listed accounts' posts that may date a pick or be erased, and whether each ``is_erased``.
+
+    A post without symbols that reposts nobody can do neither, so it is left out before the joins.
+    """
+    relevant = posts.where((F.size("symbols") > 0) | is_repost("text"))
+    judged = _with_fate(relevant, listed).where("is_listed")
+    return judged.select(*_FETCH_KEY, "posted_at", "symbols", "is_erased")
+
+
+def _with_fate(posts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Posts with whether their account ``is_listed``, and whether each ``is_erased``."""
+    sourced = posts.withColumn("source", F.coalesce(reposted_account("text"), "screen_name"))
     marked = _mark_listed(sourced, "screen_name", listed, "is_listed", _FETCH_KEY)
     marked = _mark_listed(marked, "source", listed, "has_listed_source", _FETCH_KEY)
     return marked.withColumn("is_erased", ~(F.col("is_listed") & F.col("has_listed_source")))
 
 
-def _outcomes(before: DataFrame, after: DataFrame, listed: DataFrame) -> DataFrame:
+def _erased_keys(raw_posts: DataFrame, judged: DataFrame, listed: DataFrame) -> DataFrame:
+    """The keys of all posts to erase. An unlisted account's go whatever their text says."""
+    keys = raw_posts.select(*_FETCH_KEY)
+    unlisted = salted_join(keys, listed, ["screen_name"], _FETCH_KEY, "left_anti")
+    return unlisted.unionByName(judged.where("is_erased").select(*_FETCH_KEY)).distinct()
+
+
+def _outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     old_date, date = F.col("old_date"), F.col("first_mention_date")
-    earlier = before.select(*PICK_KEY, date.alias("old_date"))
+    earlier = before.withColumnRenamed("first_mention_date", "old_date")
     action = (
         F.when(~F.col("is_listed"), "erased")
         .when(date.isNull(), "withdrawn")
         .when(date != old_date, "redated")
         .otherwise("kept")
     )
-    marked = _mark_listed(earlier, "screen_name", listed, "is_listed", ["ticker"])
-    return marked.join(after, PICK_KEY, "left").select(*RESULT_COLUMNS, action.alias("action"))
+    return earlier.join(after, PICK_KEY, "left").select(*RESULT_COLUMNS, action.alias("action"))
 
 
 def _mark_listed(
