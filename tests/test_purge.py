@@ -20,6 +20,7 @@ from tests.support import (
 )
 from tickertrail.cli import main
 from tickertrail.dataset import Dataset
+from tickertrail.jobs import purge as purging
 from tickertrail.jobs.purge import AccountStores
 from tickertrail.queries.upserts import REMAINING_POSTS_SQL
 
@@ -104,11 +105,40 @@ def test_a_purge_judges_and_prices_only_once(data, tmp_path, configure):
     with mock.patch.object(stores.posts, "read", return_value=posts):
         done = stores.purge(data.read("tracked_accounts"), counted(data.candles, n_candles))
     assert_same_rows(done.outcomes, OUTCOMES)
-    # Ahead of the rewrite, one pass goes over the posts' texts and one over their keys.
+    # Ahead of the rewrite, one pass dates the picks and one finds the posts to erase.
     assert n_posts.value == 2 * len(ERASED + REMAINING)
     assert n_candles.value == data.candles.count()
 
 
+def test_judged_posts_are_not_stored_to_be_read_again(data, tmp_path):
+    stores = loaded(data, tmp_path)
+    with mock.patch.object(purging, "materialize", wraps=purging.materialize) as materialize:
+        assert_same_rows(purge(data, stores).outcomes, OUTCOMES)
+    assert not any("symbols" in call.args[0].columns for call in materialize.call_args_list)
+
+
+def test_rows_that_share_a_key_or_lack_part_of_it(spark, tmp_path):
+    # These posts are made up for the test.
+    posts = [
+        posted(1, 4, "A", text="RT @gone: one of two texts"),
+        posted(1, 5, "A", text="the other text"),
+        {**posted(2, 4, "B", text="RT @gone: no id"), "id": None},
+        posted(3, 6, "B", text="RT @ours: a tracked source"),
+        posted(4, 4, "B", None, "RT @ours: no account"),
+    ]
+    candles = [candle(ticker, at("2021-01-07"), 1.0) for ticker in "AB"]
+    inputs = {"candles": candles, "tracked_accounts": [{"screen_name": "ours"}]}
+    odd = Dataset(spark, write_dataset(tmp_path / "data", posts=posts, **inputs))
+    stores = loaded(odd, tmp_path / "output")
+    expected = [
+        ("ours", "A", date(2021, 1, 5), *[0.0] * 4, "redated"),
+        ("ours", "B", date(2021, 1, 6), *[0.0] * 4, "redated"),
+        (None, "B", *[None] * 5, "erased"),
+    ]
+    assert_same_rows(purge(odd, stores).outcomes, expected)
+    assert_same_rows(stores.posts.read().select("id"), [(None,), (3,), (4,)])
+
+
 def test_posts_without_symbols_time_text_or_account(spark, tmp_path):
     noon = at("2021-01-04 12:00")
     # These posts are made up for the test.

@@ -12,7 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, table, unreadable
+from tests.support import (
+    assert_same_rows,
+    counted,
+    executed_plan,
+    frame,
+    rows_of,
+    table,
+    unreadable,
+)
 from tickertrail.sources import catalog, files, report, scratch
 from tickertrail.sources.database import Database
 from tickertrail.sources.post_files import land_posts, read_landed_posts
@@ -125,6 +133,16 @@ def test_a_change_neither_reads_nor_copies_other_partitions(spark, tmp_path):
     assert (len(rows), rows["9"], rows["x"], "0" in rows) == (20_000, 0.5, 1.0, False)
 
 
+def test_a_delete_finds_its_partitions_in_one_pass(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), PAIRS, ["name"], by_initial())
+    stored.replace(table(spark, PAIRS, [("a", 1.0), ("ab", 2.0), ("b", 3.0), ("c", 4.0)]))
+    n_removed = spark.sparkContext.accumulator(0)
+    stored.delete(counted(table(spark, PAIRS, [("a", 1.0), ("b", 3.0)]), n_removed))
+    assert rows_of(stored.read()) == [("ab", 2.0), ("c", 4.0)]
+    # The other pass is the join that takes the rows out.
+    assert n_removed.value == 2 * 2
+
+
 def test_a_hundred_appends_copy_nothing_and_any_reader_opens_the_log(spark, tmp_path):
     log, one_row = Log(spark, str(tmp_path), PAIRS), many_pairs(spark, 1).coalesce(1)
     for _ in range(100):

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertrail import schemas
@@ -10,7 +10,7 @@ from tickertrail.functions.times import utc_day
 from tickertrail.functions.wording import is_repost, reposted_account
 from tickertrail.operators.joins import salted_join
 from tickertrail.plans.candles import candles_since, day_ends
-from tickertrail.plans.mentions import first_mentions
+from tickertrail.plans.mentions import first_mentions, named_tickers
 from tickertrail.plans.posts import of_accounts, typed_posts
 from tickertrail.plans.returns import RESULT_COLUMNS, returns_since
 from tickertrail.schemas import PICK_KEY, POST_KEY
@@ -20,6 +20,8 @@ from tickertrail.sources.tables import Table, by_month
 
 # Raw posts that agree in these columns are copies.
 _FETCH_KEY = [*POST_KEY, "fetched_at"]
+# Spreads the reposts of one source by columns that their picks need anyway.
+_POST_SPREAD = ["screen_name", "posted_at"]
 
 
 class Purge(NamedTuple):
@@ -60,25 +62,24 @@ class AccountStores:
         """
         listed = materialize(tracked.select("screen_name").dropna().distinct())
         raw = self.posts.read()
-        judged = materialize(_judge_listed_posts(typed_posts(raw), listed))
         dates = self.results.read().select(*PICK_KEY, "first_mention_date")
         before = materialize(_mark_listed(dates, "screen_name", listed, "is_listed", ["ticker"]))
-        self._correct_results(judged, before, candles)
-        erased = materialize(_erased_keys(raw, judged, listed))
+        self._correct_results(_judge_listed_posts(typed_posts(raw), listed), before, candles)
+        erased = materialize(_erased_keys(raw, listed))
         if not erased.isEmpty():
-            self.posts.delete(erased)
+            self.posts.delete(erased.distinct())
         outcomes = materialize(_outcomes(before, self.results.read()))
-        release(listed, judged, before, erased)
+        release(listed, before, erased)
         return Purge(outcomes, self._clear_superseded())
 
     def _correct_results(self, judged: DataFrame, before: DataFrame, candles: DataFrame) -> None:
-        by_reposts = first_mentions(judged.where("is_erased"))
         stored, unlisted = before.where("is_listed"), before.where(~F.col("is_listed"))
-        doubtful = materialize(by_reposts.join(stored, by_reposts.columns, "left_semi"))
+        dated = stored.withColumnRenamed("first_mention_date", "erased_date")
+        reposted = _reposted_picks(judged)
+        doubtful = materialize(reposted.join(dated, [*PICK_KEY, "erased_date"], "left_semi"))
         outdated = unlisted.select(*PICK_KEY).unionByName(doubtful.select(*PICK_KEY))
         if not outdated.isEmpty():
-            remaining = of_accounts(judged.where(~F.col("is_erased")), doubtful)
-            picks = materialize(first_mentions(remaining).join(doubtful, PICK_KEY, "left_semi"))
+            picks = materialize(doubtful.drop("erased_date").dropna(subset="first_mention_date"))
             corrected = materialize(returns_since(picks, day_ends(candles_since(picks, candles))))
             self.results.upsert(corrected, removed=outdated)
             release(picks, corrected)
@@ -96,28 +97,42 @@ class AccountStores:
 
 
 def _judge_listed_posts(posts: DataFrame, listed: DataFrame) -> DataFrame:
-    """The listed accounts' posts that may date a pick or be erased, and whether each ``is_erased``.
+    """The listed accounts' posts that may date a pick, and whether each ``is_erased``."""
+    sourced = posts.where(F.size("symbols") > 0).withColumn("source", _source())
+    narrow = sourced.select(*_FETCH_KEY, "posted_at", "symbols", "source")
+    return _with_fate(of_accounts(narrow, listed), listed)
 
-    A post without symbols that reposts nobody can do neither, so it is left out before the joins.
-    """
-    relevant = posts.where((F.size("symbols") > 0) | is_repost("text"))
-    judged = _with_fate(relevant, listed).where("is_listed")
-    return judged.select(*_FETCH_KEY, "posted_at", "symbols", "is_erased")
+
+def _with_fate(listed_posts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Listed accounts' posts with whether each ``is_erased``, which its ``source`` decides."""
+    marked = _mark_listed(listed_posts, "source", listed, "has_listed_source", _POST_SPREAD)
+    return marked.withColumn("is_erased", ~F.col("has_listed_source"))
+
+
+def _source() -> Column:
+    """The account whose words a post holds: the one it reposts, or else its own."""
+    return F.coalesce(F.when(is_repost("text"), reposted_account("text")), "screen_name")
 
 
-def _with_fate(posts: DataFrame, listed: DataFrame) -> DataFrame:
-    """Posts with whether their account ``is_listed``, and whether each ``is_erased``."""
-    sourced = posts.withColumn("source", F.coalesce(reposted_account("text"), "screen_name"))
-    marked = _mark_listed(sourced, "screen_name", listed, "is_listed", _FETCH_KEY)
-    marked = _mark_listed(marked, "source", listed, "has_listed_source", _FETCH_KEY)
-    return marked.withColumn("is_erased", ~(F.col("is_listed") & F.col("has_listed_source")))
+def _reposted_picks(judged: DataFrame) -> DataFrame:
+    """The picks that an erased post names, each with the ``erased_date`` of the first such post.
+
+    ``first_mention_date`` is what the remaining posts give, and null if none names the pick.
+    """
+    is_erased, posted_at = F.col("is_erased"), F.col("posted_at")
+    picks = named_tickers(judged).groupBy(*PICK_KEY).agg(
+        utc_day(F.min(F.when(is_erased, posted_at))).alias("erased_date"),
+        utc_day(F.min(F.when(~is_erased, posted_at))).alias("first_mention_date"),
+    )
+    return picks.where(F.isnotnull("erased_date"))
 
 
-def _erased_keys(raw_posts: DataFrame, judged: DataFrame, listed: DataFrame) -> DataFrame:
-    """The keys of all posts to erase. An unlisted account's go whatever their text says."""
-    keys = raw_posts.select(*_FETCH_KEY)
-    unlisted = salted_join(keys, listed, ["screen_name"], _FETCH_KEY, "left_anti")
-    return unlisted.unionByName(judged.where("is_erased").select(*_FETCH_KEY)).distinct()
+def _erased_keys(raw_posts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The keys, with repeats, of the posts whose own account or whose source is not listed."""
+    accounts = F.explode(F.array_distinct(F.array("screen_name", _source())))
+    involved = raw_posts.select(*_FETCH_KEY, accounts.alias("account"))
+    names = listed.withColumnRenamed("screen_name", "account")
+    return salted_join(involved, names, ["account"], _FETCH_KEY, "left_anti").select(*_FETCH_KEY)
 
 
 def _outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
