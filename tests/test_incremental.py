@@ -3,13 +3,16 @@
 from datetime import date
 from unittest import mock
 
-from tests.support import assert_same_rows, at, candle, counted, frame, post, rows_of
+from tests.support import assert_same_rows, at, candle, counted, executed_plan, frame, post, rows_of
 from tickertrail.jobs import incremental
 from tickertrail.plans.posts import typed_posts
+from tickertrail.plans.returns import LIVE_RESULTS, repriced
+from tickertrail.schemas import PICK_KEY
 from tickertrail.sources.tables import Table
 
 DAYS = {day: at(f"2021-01-{day:02d}") for day in (4, 5, 6, 7)}
 CANDLES = [candle(ticker, DAYS[day], 2.0**day) for ticker in "AB" for day in (4, 5, 6)]
+ENDS = ["earliest", "latest"]
 
 
 def update(spark, folder, mentions, candles):
@@ -36,6 +39,26 @@ def test_the_stored_picks_are_read_once(spark, tmp_path):
     assert n_picks.value == 2
 
 
+def test_the_stored_results_are_merged_in_one_pass_without_a_join(spark, tmp_path):
+    update(spark, tmp_path, [("a", "A", 4), ("a", "B", 6)], CANDLES)
+    results = Table(spark, f"{tmp_path}/results", LIVE_RESULTS, PICK_KEY)
+    found = results.read().where("ticker = 'A'").select(*PICK_KEY, "first_mention_date", *ENDS)
+    assert "Join" not in executed_plan(repriced(results.read(), found))
+
+    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        changes = update(spark, tmp_path, [("b", "B", 5)], [candle("A", DAYS[7], 128.0)])
+    expected = [("a", "A", 4, 7.0, "repriced"), ("a", "B", 6, 0.0, "kept")]
+    assert_same_rows(changes, [*expected, ("b", "B", 5, 1.0, "inserted")])
+    # Two of these are the versions that the report compares.
+    assert [call.args[0].path for call in read.call_args_list].count(results.path) == 3
+
+
+def test_stored_results_of_a_null_account_stay_apart_even_as_copies(spark, tmp_path):
+    for n_updates in (1, 2, 3):
+        changes = update(spark, tmp_path, [(None, "A", 4)], CANDLES)
+        assert_same_rows(changes, [(None, "A", 4, 3.0, "inserted")] * n_updates)
+
+
 def test_history_is_merged_from_each_tickers_own_earliest_pick(spark, tmp_path):
     merge = mock.Mock(wraps=incremental.merge_day_ends)
     with mock.patch.object(incremental, "merge_day_ends", merge):

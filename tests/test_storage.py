@@ -60,6 +60,20 @@ def test_upserts_removals_and_earlier_versions(spark, keyed):
     assert rows_of(keyed.replace(table(spark, PAIRS, [("z", 0.0)]))) == [("z", 0.0)]
 
 
+def test_an_upsert_that_merges_new_values_with_stored_ones(spark, tmp_path):
+    def add_up(stored, rows):
+        return stored.unionByName(rows).groupBy("name").agg(F.sum("value").alias("value"))
+
+    totals = Table(spark, str(tmp_path), PAIRS, ["name"])
+    first = table(spark, PAIRS, [("a", 1.0), ("a", 2.0), ("b", 1.0), (None, 1.0)])
+    totals.upsert(first, merge=add_up)
+    totals.upsert(table(spark, PAIRS, [("a", 4.0), ("c", 5.0), (None, 6.0)]), merge=add_up)
+    expected = [("a", 7.0), ("b", 1.0), ("c", 5.0), (None, 1.0), (None, 6.0)]
+    assert_same_rows(totals.read(), expected)
+    with pytest.raises(ValueError, match="no removals"):
+        totals.upsert(first, removed=first, merge=add_up)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, keyed):
     keyed.replace(table(spark, PAIRS, [("a", 1.0)]))
     for write in (keyed.replace, keyed.upsert):

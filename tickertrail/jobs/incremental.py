results_incremental_upsert: merge stored results in one pass

Symptom: Each update read and shuffled the stored results twice, once to reprice and once to replace them, and cached two copies of the changes in between.
Evidence: On 0.07 GB it read 5,711,607 rows in 63 stages, shuffled 463 MB and took 832 CPU seconds a GB and 0.38 GB of disk.
Fix: Table.upsert takes a merge function, so stored results and new candles meet in one aggregate without caches; a first delivery also skips the lookup for picks stored earlier, as there are none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1366 -> 1003 s, shuffle 5.83 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 3.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 273 MB; at 6 GB of input CPU 4003 -> 3009 s, shuffle 34.45 -> 24.17 GB, spill 0.00 -> 0.00 GB, read 39.01 -> 22.53 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 605 -> 436 MB; with hot keys, at 1 GB of input CPU 1192 -> 1068 s, shuffle 5.39 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 3.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 223 MB.

@@ -56,16 +56,20 @@ class IncrementalResults:
     def _take_in(self, posts: DataFrame, candles: DataFrame) -> None:
         """Merge arrivals in. Picks are stored last, so that a stop leaves none unpriced."""
         with cached(_merge_picks(self._picks.read(), first_mentions(posts))) as picks:
-            moved = picks.where("is_moved").drop("is_moved")
-            unmoved = picks.where(~F.col("is_moved")).drop("is_moved")
             arrived = self._ends.append(day_ends(candles))
-            # A first delivery is the whole history, and already has one row per ticker and day.
-            history = self._history_of(moved) if self._ends.version() > 0 else arrived
-            found = with_end_candles(moved, history)
-            with cached(found.unionByName(with_end_candles(unmoved, arrived))) as both:
-                self._results.upsert(repriced(self._results.read(), both))
+            self._results.upsert(self._candles_for(picks, arrived), merge=repriced)
             self._picks.replace(picks)
 
+    def _candles_for(self, picks: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The picks' end candles: from the history if they have moved, else from ``arrived``."""
+        # A first delivery is the whole history, and already has one row per ticker and day.
+        if self._ends.version() == 0:
+            return with_end_candles(picks.drop("is_moved"), arrived)
+        moved = picks.where("is_moved").drop("is_moved")
+        unmoved = picks.where(~F.col("is_moved")).drop("is_moved")
+        found = with_end_candles(moved, self._history_of(moved))
+        return found.unionByName(with_end_candles(unmoved, arrived))
+
     def _history_of(self, picks: DataFrame) -> DataFrame:
         """The day ends of the picks' tickers, each from the day of its earliest pick on."""
         days = picks.select("ticker", F.col("first_mention_date").alias("day"))

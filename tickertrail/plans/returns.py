@@ -43,14 +43,13 @@ def with_end_candles(picks: DataFrame, ends: DataFrame, how: str = "inner") -> D
 
 
 def repriced(stored: DataFrame, found: DataFrame) -> DataFrame:
-    """The `LIVE_RESULTS` of the picks for which `with_end_candles` has ``found`` more candles.
+    """The `LIVE_RESULTS` of the picks that are ``stored`` or that `with_end_candles` has ``found``.
 
     A date and a base only move back, and a latest candle only forward, so deliveries may come in
     any order and taking one in twice changes nothing.
     """
-    known = stored.join(found, PICK_KEY, "left_semi").select(*found.columns)
     merged = reduce_by_key(
-        known.unionByName(found),
+        stored.select(*found.columns).unionByName(found),
         PICK_KEY,
         F.min("first_mention_date").alias("first_mention_date"),
         *outer_candles(F.col("earliest"), F.col("latest")),

@@ -8,8 +8,9 @@ Everything else is Spark's own: partitions are written by ``partitionBy``, found
 discovery and skipped by the scan's partition filters.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -183,17 +184,29 @@ class Table(_NumberedWrites):
         return self.read()
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        removed: DataFrame | None = None,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Take out the stored rows ``removed``, and insert or replace ``rows``, one per ``key``.
 
         Keys are never null. A row that moves to another partition must also be among ``removed``,
         as it was. A stream passes its batch number as ``version``.
+
+        If new values depend on the stored ones, ``merge(stored, rows)`` gives the row of every key
+        in either. The table is then read once and rewritten whole, which suits large changes.
         """
         if not self._key:
             raise ValueError(f"{self.path} needs a key to take upserts")
+        if merge and (removed is not None or self._partitioning):
+            raise ValueError(f"a merge into {self.path} takes no removals and no partitions")
         if (number := self._next_number(rows, version)) is None:
             return
+        if merge:
+            self._commit(self._merged(rows, merge), number)
+            return
         if not self._numbers():
             self._commit(self._typed(rows), number)
             return
@@ -218,6 +231,16 @@ class Table(_NumberedWrites):
         copies = (folder for n in self._numbers() for folder in self._copies_in(n).values())
         return drafts + [folder for folder in copies if folder not in current]
 
+    def _merged(
+        self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The content after a merge. As in a join, a stored row with a null key matches nothing."""
+        stored = self.read()
+        # Parquet's null counts let the scan for such rows skip every row group that has none.
+        lacks_key = reduce(or_, map(F.isnull, self._key))
+        merged = self._typed(merge(stored.where(~lacks_key), rows))
+        return merged.unionByName(stored.where(lacks_key))
+
     def _scan(self, version: int | None) -> DataFrame:
         return self._open(list(self._newest_copies(version).values()))
 
