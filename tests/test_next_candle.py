@@ -1,11 +1,14 @@
 """A batch is matched without reading it back, and looks for earlier mentions only once."""
 
+import re
 from datetime import timedelta
 from unittest import mock
 
-from tests.support import assert_same_rows, at, candle, counted, land, post
+from tests.support import assert_same_rows, at, candle, counted, executed_plan, land, post, table
 from tickertrail.dataset import Dataset
 from tickertrail.plans.posts import typed_posts
+from tickertrail.plans.returns import price_after_mention
+from tickertrail.schemas import MENTIONS
 from tickertrail.sources.tables import Log
 from tickertrail.streaming.prices import match_next_candle
 
@@ -33,6 +36,27 @@ def test_only_earlier_batches_are_read_from_the_logs_and_only_once(spark, tmp_pa
         assert n_logged.value == 2
 
 
+def test_a_batch_is_not_listed_again_after_it_is_logged(spark, tmp_path):
+    with mock.patch.object(Log, "_open", autospec=True, side_effect=Log._open) as open_log:
+        first = matches_after(spark, tmp_path, [post(1, NOON, ["A"])], [candle("A", SOON, 1.0)])
+    assert_same_rows(first, [("author_a", "A", SOON, 1.0)])
+    assert not any(call.args[1] for call in open_log.call_args_list)
+    for log in ("mention_log", "candle_log"):
+        assert spark.read.parquet(f"{tmp_path}/output/{log}").count() == 1
+
+
+def test_a_match_reads_no_price_but_the_open(spark, tmp_path):
+    versions = [(1.0, 9.0), (2.0, 1.0), (2.0, None), (None, 9.0)]
+    rows = [{**candle("A", SOON, 1.0), "open": first, "close": last} for first, last in versions]
+    land(tmp_path, "candles", rows)
+    mentions = table(spark, MENTIONS, [("a", "A", NOON), (None, "A", NOON), ("a", None, NOON)])
+    matched = price_after_mention(mentions, Dataset(spark, str(tmp_path)).candles, 3_600)
+    expected = [("a", "A", SOON, 2.0), (None, "A", SOON, 2.0), ("a", None, None, None)]
+    assert_same_rows(matched.drop("posted_at"), expected)
+    [scanned] = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(matched))
+    assert re.findall(r"(\w+)#", scanned) == ["ticker", "ts", "open", "fetched_at"]
+
+
 def test_repeats_corrections_and_nulls_within_a_batch(spark, tmp_path):
     posts = [*[post(1, NOON, ["A", "B", "C", None], "a")] * 2, post(2, NOON, ["A"], None)]
     candles = [
